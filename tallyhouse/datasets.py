@@ -99,4 +99,5 @@ CONVERSIONS = _dataset(
 )
 
 DATASETS = (USERS, PRODUCTS, CAMPAIGNS, AD_EVENTS, CONVERSIONS)
+ACTIVITY = (AD_EVENTS, CONVERSIONS)
 DATASETS_BY_NAME = {dataset.name: dataset for dataset in DATASETS}

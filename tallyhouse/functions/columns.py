@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,12 +16,20 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, conditions)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, conditions)
+
+
+def added(terms: Iterable[Column]) -> Column:
+    return reduce(operator.add, terms)
 
 
 def present(*columns: ColumnOrName) -> Column:
@@ -33,7 +41,11 @@ def or_zero(column: ColumnOrName) -> Column:
     return F.coalesce(column, F.lit(0))
 
 
-def labels_where(conditions: dict[str, Column]) -> Column:
+def or_false(condition: ColumnOrName) -> Column:
+    return F.coalesce(condition, F.lit(False))
+
+
+def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition holds, as an array in the given order."""
     return F.array_compact(
         F.array(*(F.when(condition, label) for label, condition in conditions.items()))

@@ -23,4 +23,7 @@ def is_touch() -> Column:
 
 def count_touches() -> list[Column]:
     """Aggregates: the `impressions` and `clicks` among a group's ad events."""
-    return [F.count_if(is_impression()).alias("impressions"), F.count_if(is_click()).alias("clicks")]
+    return [
+        F.count_if(is_impression()).alias("impressions"),
+        F.count_if(is_click()).alias("clicks"),
+    ]

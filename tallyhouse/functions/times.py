@@ -6,7 +6,8 @@ session's zone, which moves times around a clock change. Nothing here depends on
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 KEY_TIME_FORMAT = "%Y%m%d_%H%M%S"
 KEY_TIME_PATTERN = "yyyyMMdd_HHmmss"
 
-_EPOCH = datetime(1970, 1, 1)
+MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_DAY = 86_400
 
 
 def time_literal(moment: datetime) -> Column:
@@ -38,23 +40,35 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(date_of(time), "month")
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The exact time from `start` to `end`, as a decimal number of seconds."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+def calendar_months(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """How many calendar months the date `end` lies after the date `start`."""
+    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
 
 
-def epoch_seconds(time: ColumnOrName) -> Column:
-    return seconds_between(time_literal(_EPOCH), time)
+def date_among(time: ColumnOrName, days: Collection[date | None]) -> Column:
+    """Whether the time falls on one of `days`, which may include the null date."""
+    day = date_of(time)
+    listed = day.isin(sorted(each for each in days if each is not None))
+    return listed | day.isNull() if None in days else listed
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
+    return (seconds * MICROS_PER_SECOND).cast("long")
 
 
 def slot_of(time: ColumnOrName, length: timedelta) -> Column:
     """The number of the slot that holds the time, when time is cut into slots of whole seconds."""
-    time = as_column(time)
     day = date_of(time)
-    second = F.unix_date(day).cast("long") * 86_400 + (time - day.cast("timestamp_ntz")).cast("long")
+    second_of_day = (as_column(time) - day.cast("timestamp_ntz")).cast("long")
+    second = F.unix_date(day).cast("long") * SECONDS_PER_DAY + second_of_day
     return F.floor(second / int(length.total_seconds()))
 
 
+def slot_start(slot: ColumnOrName, length: timedelta) -> Column:
+    return time_literal(datetime(1970, 1, 1)) + F.lit(length) * as_column(slot)
+
+
 def key_time_text(time: ColumnOrName) -> Column:
     """The time as it is written in a batch key."""
     return F.translate(F.substring(as_column(time).cast("string"), 1, 19), " -:", "_")

@@ -25,7 +25,7 @@ class Model:
     build: Callable[..., DataFrame]
     reads: tuple[str, ...]
     layer: str | None = None
-    order_by: Callable[[], list[Column]] | None = None
+    order_by: Callable[[], Column] | None = None
 
 
 def raw_name(dataset: Dataset) -> str:
@@ -36,54 +36,63 @@ def staging_name(dataset: Dataset) -> str:
     return f"stg_{dataset.name}"
 
 
-def _by_date() -> list[Column]:
-    return [F.asc_nulls_last("date")]
+def _staging_model(dataset: Dataset) -> Model:
+    build = partial(current_rows, dataset=dataset)
+    return Model(staging_name(dataset), build, (raw_name(dataset),), "staging")
 
 
-def _by_revenue() -> list[Column]:
-    return [F.desc_nulls_last("total_revenue")]
+_BY_DATE = partial(F.asc_nulls_last, "date")
+_BY_REVENUE = partial(F.desc_nulls_last, "total_revenue")
 
+_WITH_CHANNEL = ("stg_campaigns", CAMPAIGN_DAYS)
+_WITH_PLATFORM = (CAMPAIGN_DIMENSION, CAMPAIGN_DAYS)
+_SALES = ("stg_products", "stg_conversions")
 
-STAGING = tuple(
-    Model(staging_name(dataset), partial(current_rows, dataset=dataset), (raw_name(dataset),), "staging")
-    for dataset in DATASETS
-)
+STAGING = tuple(map(_staging_model, DATASETS))
 
 # Both are stored because many marts read them, and each takes a pass over all ad events.
 SHARED = (
-    Model(CAMPAIGN_DAYS, intermediate.campaign_days, ("stg_ad_events", "stg_conversions"), "intermediate"),
-    Model(CAMPAIGN_DIMENSION, intermediate.campaign_dimension, ("stg_campaigns", "stg_ad_events"), "intermediate"),
+    Model(
+        CAMPAIGN_DAYS,
+        intermediate.campaign_days,
+        ("stg_ad_events", "stg_conversions"),
+        "intermediate",
+    ),
+    Model(
+        CAMPAIGN_DIMENSION,
+        intermediate.campaign_dimension,
+        ("stg_campaigns", "stg_ad_events"),
+        "intermediate",
+    ),
 )
 
 VIEWS = (
-    Model("int_channel_performance", intermediate.channel_performance, ("stg_campaigns", CAMPAIGN_DAYS)),
-    Model("int_platform_performance", intermediate.platform_performance, (CAMPAIGN_DIMENSION, CAMPAIGN_DAYS)),
-    Model("int_daily_metrics", intermediate.daily_metrics, (CAMPAIGN_DAYS,), order_by=_by_date),
-    Model("int_product_performance", intermediate.product_performance, ("stg_products", "stg_conversions")),
+    Model("int_channel_performance", intermediate.channel_performance, _WITH_CHANNEL),
+    Model("int_platform_performance", intermediate.platform_performance, _WITH_PLATFORM),
+    Model("int_daily_metrics", intermediate.daily_metrics, (CAMPAIGN_DAYS,), order_by=_BY_DATE),
+    Model("int_product_performance", intermediate.product_performance, _SALES),
 )
 
 MARTS = (
-    Model("fct_campaign", marketing.campaign_scorecard, (CAMPAIGN_DIMENSION, CAMPAIGN_DAYS), "marts_marketing"),
-    Model("fct_channel_metrics", marketing.channel_metrics, ("stg_campaigns", CAMPAIGN_DAYS), "marts_marketing"),
-    Model("fct_platform", marketing.platform_metrics, (CAMPAIGN_DIMENSION, CAMPAIGN_DAYS), "marts_marketing"),
-    Model(
-        "fct_conversion_funnel", marketing.conversion_funnel, (CAMPAIGN_DIMENSION, CAMPAIGN_DAYS), "marts_marketing"
-    ),
-    Model("fct_time_series", marketing.time_series, (CAMPAIGN_DAYS,), "marts_marketing", _by_date),
-    Model("mart_campaign_insights", marketing.campaign_insights, ("stg_campaigns", CAMPAIGN_DAYS), "marts"),
+    Model("fct_campaign", marketing.campaign_scorecard, _WITH_PLATFORM, "marts_marketing"),
+    Model("fct_channel_metrics", marketing.channel_metrics, _WITH_CHANNEL, "marts_marketing"),
+    Model("fct_platform", marketing.platform_metrics, _WITH_PLATFORM, "marts_marketing"),
+    Model("fct_conversion_funnel", marketing.conversion_funnel, _WITH_PLATFORM, "marts_marketing"),
+    Model("fct_time_series", marketing.time_series, (CAMPAIGN_DAYS,), "marts_marketing", _BY_DATE),
+    Model("mart_campaign_insights", marketing.campaign_insights, _WITH_CHANNEL, "marts"),
     Model(
         "fct_product_sales",
         products.product_sales,
-        ("stg_products", "stg_conversions", CAMPAIGN_DIMENSION),
+        (*_SALES, CAMPAIGN_DIMENSION),
         "marts_product",
-        _by_revenue,
+        _BY_REVENUE,
     ),
     Model(
         "fct_category_performance",
         products.category_performance,
-        ("stg_products", "int_product_performance", "stg_conversions", "stg_campaigns"),
+        (*_SALES, "stg_campaigns", "int_product_performance"),
         "marts_product",
-        _by_revenue,
+        _BY_REVENUE,
     ),
 )
 
@@ -99,4 +108,4 @@ def derive(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
 def in_order(name: str, rows: DataFrame) -> DataFrame:
     """Sort a model for its reader. Stored tables have no order, so writing never pays for one."""
     order_by = MODELS[name].order_by
-    return rows if order_by is None else rows.orderBy(*order_by())
+    return rows if order_by is None else rows.orderBy(order_by())

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.datasets import LOADED_AT
-from tallyhouse.functions.columns import or_zero, present
+from tallyhouse.functions.columns import ColumnOrName, or_zero, present
 from tallyhouse.functions.events import is_click, is_impression
 from tallyhouse.functions.money import from_cents, sum_amounts, to_cents
 from tallyhouse.functions.times import date_of, month_of
 from tallyhouse.models import measures
 from tallyhouse.models.measures import MEASURES, measures_as, roll_up
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import lookup, stack
 
 CAMPAIGN_DAY_KEYS = ("campaign_id", "date")
 TALLIES = ("events", "impressions", "clicks", "conversions", "cents")
@@ -30,9 +30,11 @@ def campaign_day_schema() -> StructType:
     )
 
 
-def campaign_tallies(events: DataFrame, conversions: DataFrame, weight: Column | None = None) -> DataFrame:
+def campaign_tallies(
+    events: DataFrame, conversions: DataFrame, weight: Column | None = None
+) -> DataFrame:
     """What each ad event and conversion adds to its campaign and date, times `weight` if given."""
-    one = F.lit(1).cast("long") if weight is None else weight.cast("long")
+    one = (F.lit(1) if weight is None else weight).cast("long")
     where = ["campaign_id", date_of("timestamp").alias("date"), LOADED_AT]
     seen = events.select(
         *where,
@@ -64,15 +66,28 @@ def campaign_days(events: DataFrame, conversions: DataFrame) -> DataFrame:
 
 def campaign_dimension(campaigns: DataFrame, events: DataFrame) -> DataFrame:
     """Each campaign with its platform: the commonest among its ad events, the greatest on a tie."""
-    votes = events.where(present("campaign_id", "platform")).groupBy("campaign_id", "platform").count()
+    ballot = ("campaign_id", "platform")
+    votes = events.where(present(*ballot)).groupBy(*ballot).count()
     platforms = votes.groupBy("campaign_id").agg(
         F.max(F.struct("count", "platform"))["platform"].alias("platform")
     )
-    return campaigns.join(platforms, "campaign_id", "left").select(
-        "campaign_id", F.col("name").alias("campaign_name"), "channel", "platform", "start_date", "end_date"
+    return campaigns.join(platforms, "campaign_id", "left").selectExpr(
+        "campaign_id", "name AS campaign_name", "channel", "platform", "start_date", "end_date"
     )
 
 
+def with_channel(activity: DataFrame, campaigns: DataFrame, row_id: str) -> DataFrame:
+    """Ad events or conversions with their campaign's channel, null if the campaign is unknown."""
+    channels = campaigns.select("campaign_id", "channel")
+    return lookup(activity, channels, "campaign_id", spread_by=row_id)
+
+
+def with_category(conversions: DataFrame, products: DataFrame) -> DataFrame:
+    """Conversions with their product's category, null if the product is unknown."""
+    categories = products.select("product_id", "category")
+    return lookup(conversions, categories, "product_id", spread_by="conversion_id")
+
+
 def campaign_totals(days: DataFrame) -> DataFrame:
     """One row per campaign id, so that joining the campaigns meets no hot key."""
     return roll_up(days, "campaign_id")
@@ -107,11 +122,14 @@ def platform_performance(dimension: DataFrame, days: DataFrame) -> DataFrame:
 def daily_metrics(days: DataFrame) -> DataFrame:
     """All campaign-days, summed per date."""
     return roll_up(days, "date").select(
-        "date", *measures_as("daily"), measures.conversion_rate().alias("daily_conversion_rate"), LOADED_AT
+        "date",
+        *measures_as("daily"),
+        measures.conversion_rate().alias("daily_conversion_rate"),
+        LOADED_AT,
     )
 
 
-def sales(conversions: DataFrame, *keys: str | Column) -> DataFrame:
+def sales(conversions: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The number of conversions, their revenue (null if none has any) and their newest stamp."""
     return conversions.groupBy(*keys).agg(
         F.count("*").alias("conversions"),

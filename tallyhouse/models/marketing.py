@@ -42,7 +42,7 @@ def channel_metrics(campaigns: DataFrame, days: DataFrame) -> DataFrame:
         measures.average_order_value().alias("monthly_aov"),
         measures.revenue_per_click().alias("monthly_rpc"),
     ]
-    return _overview(known, "channel", {"monthly_metrics": Breakdown("month", by_month)})
+    return _overview(known, "channel", monthly_metrics=Breakdown("month", by_month))
 
 
 def platform_metrics(dimension: DataFrame, days: DataFrame) -> DataFrame:
@@ -63,11 +63,12 @@ def platform_metrics(dimension: DataFrame, days: DataFrame) -> DataFrame:
     return _overview(
         known,
         "platform",
-        {"channel_metrics": Breakdown("channel", by_channel), "monthly_metrics": Breakdown("month", by_month)},
+        channel_metrics=Breakdown("channel", by_channel),
+        monthly_metrics=Breakdown("month", by_month),
     )
 
 
-def _overview(performance: DataFrame, key: str, breakdowns: dict[str, Breakdown]) -> DataFrame:
+def _overview(performance: DataFrame, key: str, **breakdowns: Breakdown) -> DataFrame:
     """The common shape of the channel and platform marts. A null key is not broken down."""
     nested = with_breakdowns(performance, key, totals(), breakdowns)
     return fill_empty_arrays(nested, *breakdowns, keep_where=F.col(key).isNotNull()).select(
@@ -90,11 +91,11 @@ def conversion_funnel(dimension: DataFrame, days: DataFrame) -> DataFrame:
     """
     per_campaign = campaign_totals(days)
     overall = roll_up(per_campaign).withColumn("segment", F.lit(ALL_CAMPAIGNS))
-    segments = F.array(
-        F.struct(F.lit("Channel: ").alias("kind"), F.col("channel").alias("value")),
-        F.struct(F.lit("Platform: ").alias("kind"), F.col("platform").alias("value")),
+    known = per_campaign.join(dimension, "campaign_id").selectExpr(
+        *MEASURES,
+        LOADED_AT,
+        "stack(2, 'Channel: ', channel, 'Platform: ', platform) AS (kind, value)",
     )
-    known = per_campaign.join(dimension, "campaign_id").select(*MEASURES, LOADED_AT, F.inline(segments))
     by_segment = roll_up(known, "kind", "value").withColumn("segment", F.concat("kind", "value"))
     return overall.unionByName(by_segment.drop("kind", "value")).select(
         "segment",
@@ -136,7 +137,8 @@ def time_series(days: DataFrame) -> DataFrame:
             "cvr": ratio(sums["conversions"], sums["clicks"]),
             "rpc": ratio(sums["revenue"], sums["clicks"]),
         }
-        return [F.col(period), *(value.alias(f"{period}ly_{name}") for name, value in (sums | rates).items())]
+        figures = (value.alias(f"{period}ly_{name}") for name, value in (sums | rates).items())
+        return [F.col(period), *figures]
 
     newest = [F.max(LOADED_AT).over(Window.partitionBy(period)) for period in ("week", "month")]
     return daily.select(
@@ -149,12 +151,25 @@ def time_series(days: DataFrame) -> DataFrame:
     )
 
 
+def period_metrics(days: DataFrame, period: str) -> DataFrame:
+    """One row per `week` or per `month`, with the figures that the time series repeats daily."""
+    start_of = {"week": week_of, "month": month_of}[period]
+    return roll_up(days, start_of("date").alias(period)).select(
+        period,
+        *measures_as(f"{period}ly"),
+        measures.click_through_rate().alias(f"{period}ly_ctr"),
+        measures.conversion_rate().alias(f"{period}ly_cvr"),
+        measures.revenue_per_click().alias(f"{period}ly_rpc"),
+        LOADED_AT,
+    )
+
+
 def campaign_insights(campaigns: DataFrame, days: DataFrame) -> DataFrame:
     """Every campaign-day with its rates in percent and its unit revenues, to two decimals.
 
     A campaign has at most one row per date here, so even the largest is no hot key in the join.
     """
-    names = campaigns.select("campaign_id", F.col("name").alias("campaign_name"), "channel")
+    names = campaigns.selectExpr("campaign_id", "name AS campaign_name", "channel")
 
     def percent(part: str, base: str) -> Column:
         return nearest_quotient(F.col(part) * 10_000, base) / 100

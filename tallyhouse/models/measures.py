@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import LOADED_AT
-from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.columns import ColumnOrName, named
 from tallyhouse.functions.money import sum_amounts
 from tallyhouse.functions.ratios import per_mille, ratio
 
@@ -26,7 +26,7 @@ def totals() -> dict[str, Column]:
 
 def roll_up(performance: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Sum performance to a coarser grain. The columns keep their names, so this can be repeated."""
-    return performance.groupBy(*keys).agg(*(value.alias(name) for name, value in totals().items()))
+    return performance.groupBy(*keys).agg(*named(totals()))
 
 
 def measures_as(prefix: str) -> list[Column]:

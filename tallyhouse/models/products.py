@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import LOADED_AT
-from tallyhouse.functions.columns import or_zero
+from tallyhouse.functions.columns import or_zero, present
 from tallyhouse.functions.money import from_cents, sum_amounts, to_cents
 from tallyhouse.functions.ratios import ratio
 from tallyhouse.functions.times import month_of
+from tallyhouse.models.intermediate import sales
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.nested import Breakdown, fill_empty_arrays, ordered_array, with_breakdowns
@@ -17,31 +18,6 @@ from tallyhouse.operators.nested import Breakdown, fill_empty_arrays, ordered_ar
 TOP_PRODUCTS = 5
 
 
-def _sales_totals() -> dict[str, Column]:
-    return {"conversions": F.sum("conversions"), "revenue": sum_amounts("revenue"), LOADED_AT: F.max(LOADED_AT)}
-
-
-def _sales_by(dimension: str, prefix: str, only_where: str | None = None) -> Breakdown:
-    fields = [F.col(name).alias(f"{prefix}_{name}") for name in ("conversions", "revenue")]
-    return Breakdown(dimension, fields, only_where)
-
-
-def _monthly_sales(conversions: DataFrame, campaigns: DataFrame, *attributes: str) -> DataFrame:
-    """Sales per product, month and campaign attributes; `known` is null for an unknown campaign.
-
-    A product has few such rows however well it sells.
-    """
-    details = campaigns.select("campaign_id", F.lit(True).alias("known"), *attributes)
-    placed = lookup(
-        conversions.where(F.col("product_id").isNotNull()), details, "campaign_id", spread_by="conversion_id"
-    )
-    return (
-        placed.withColumns({"month": month_of("timestamp"), "conversions": F.lit(1)})
-        .groupBy("product_id", "month", "known", *attributes)
-        .agg(*(value.alias(name) for name, value in _sales_totals().items()))
-    )
-
-
 def product_sales(products: DataFrame, conversions: DataFrame, dimension: DataFrame) -> DataFrame:
     """Totals of every product, with nested sales by month, by channel and by platform.
 
@@ -54,7 +30,7 @@ def product_sales(products: DataFrame, conversions: DataFrame, dimension: DataFr
     }
     monthly = _monthly_sales(conversions, dimension, "channel", "platform")
     sold = with_breakdowns(monthly, "product_id", _sales_totals(), breakdowns)
-    catalogue = products.select("product_id", F.col("name").alias("product_name"), "category")
+    catalogue = products.selectExpr("product_id", "name AS product_name", "category")
     return fill_empty_arrays(catalogue.join(sold, "product_id", "left"), *breakdowns).select(
         *catalogue.columns,
         or_zero("conversions").alias("total_conversions"),
@@ -64,22 +40,16 @@ def product_sales(products: DataFrame, conversions: DataFrame, dimension: DataFr
     )
 
 
-def best_sellers(performance: DataFrame, limit: int = TOP_PRODUCTS) -> DataFrame:
-    """Each category's products with the most revenue; ties go to the smaller id, unsold ones last."""
-    in_category = performance.where(F.col("category").isNotNull())
-    return top_per_key(in_category, ["category"], [F.desc_nulls_last("revenue"), F.asc("product_id")], limit)
-
-
 def category_performance(
-    products: DataFrame, performance: DataFrame, conversions: DataFrame, campaigns: DataFrame
+    products: DataFrame, conversions: DataFrame, campaigns: DataFrame, performance: DataFrame
 ) -> DataFrame:
     """Totals of every category, with its best sellers and nested sales by month and by channel.
 
     `avg_price` is the revenue per conversion, not the mean list price.
     """
+    categorised = performance.where(present("category"))
     summary = (
-        performance.where(F.col("category").isNotNull())
-        .groupBy("category")
+        categorised.groupBy("category")
         .agg(
             F.count("*").alias("product_count"),
             F.sum("conversions").alias("total_conversions"),
@@ -88,10 +58,6 @@ def category_performance(
         )
         .withColumn("avg_price", ratio("total_revenue", "total_conversions"))
     )
-    entry = F.struct("product_id", F.col("name").alias("product_name"), "conversions", "revenue")
-    by_revenue = [F.col("revenue").isNull(), -F.col("revenue"), F.col("product_id")]
-    top = best_sellers(performance).groupBy("category").agg(ordered_array(entry, by_revenue).alias("top_products"))
-
     breakdowns = {
         "monthly_performance": _sales_by("month", "monthly"),
         "channel_performance": _sales_by("channel", "channel", only_where="known"),
@@ -100,5 +66,40 @@ def category_performance(
         products.select("product_id", "category"), "product_id"
     )
     sold = with_breakdowns(monthly, "category", _sales_totals(), breakdowns)
-    mart = summary.join(top, "category").join(sold, "category", "left")
-    return fill_empty_arrays(mart, *breakdowns).select(*summary.columns, "top_products", *breakdowns, LOADED_AT)
+    mart = summary.join(_best_sellers(categorised), "category").join(sold, "category", "left")
+    return fill_empty_arrays(mart, *breakdowns).select(
+        *summary.columns, "top_products", *breakdowns, LOADED_AT
+    )
+
+
+def _best_sellers(performance: DataFrame) -> DataFrame:
+    """Each category's products with the most revenue; ties go to the smaller id, unsold last."""
+    by_revenue = [F.desc_nulls_last("revenue"), F.asc("product_id")]
+    best = top_per_key(performance, ["category"], by_revenue, TOP_PRODUCTS, rank="rank")
+    entry = F.struct("product_id", F.col("name").alias("product_name"), "conversions", "revenue")
+    return best.groupBy("category").agg(ordered_array(entry, ["rank"]).alias("top_products"))
+
+
+def _monthly_sales(conversions: DataFrame, campaigns: DataFrame, *attributes: str) -> DataFrame:
+    """Sales per product, month and campaign attributes; `known` is null for an unknown campaign.
+
+    A product has few such rows however well it sells.
+    """
+    details = campaigns.select("campaign_id", F.lit(True).alias("known"), *attributes)
+    placed = lookup(
+        conversions.where(present("product_id")), details, "campaign_id", spread_by="conversion_id"
+    )
+    return sales(placed, "product_id", month_of("timestamp").alias("month"), "known", *attributes)
+
+
+def _sales_totals() -> dict[str, Column]:
+    return {
+        "conversions": F.sum("conversions"),
+        "revenue": sum_amounts("revenue"),
+        LOADED_AT: F.max(LOADED_AT),
+    }
+
+
+def _sales_by(dimension: str, prefix: str, only_where: str | None = None) -> Breakdown:
+    fields = [F.col(name).alias(f"{prefix}_{name}") for name in ("conversions", "revenue")]
+    return Breakdown(dimension, fields, only_where)

@@ -1,63 +1,78 @@
 """Building one model straight from the raw logs of a data folder.
 
-A stored model is written to its place in `warehouse_dir`, by default a new folder in the
+A stored model is written to its place in the warehouse `out_dir`, by default a new folder in the
 session's shared one, and read back from there. The models that it reads are computed on the way
 and not stored; `tallyhouse.plans.build` builds a whole warehouse and shares that work.
+
+The flat tables at the end unnest the marts' arrays, for dashboards that cannot read nested data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.graph import in_order
+from tallyhouse.models.graph import CAMPAIGN_DAYS, in_order
+from tallyhouse.models.marketing import period_metrics
 from tallyhouse.models.warehouse import Warehouse, derive_from_raw
+from tallyhouse.operators.nested import unnest
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.workspace import output_folder
 
 
-def _stored(name: str, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    warehouse = Warehouse(spark, output_folder(spark, warehouse_dir, name).path)
-    warehouse.replace(name, derive_from_raw(Snapshot(spark, data_dir), name))
-    return warehouse.read(name)
+def model(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any model by name, neither stored nor sorted."""
+    return derive_from_raw(Snapshot(spark, data_dir), name)
+
+
+def _stored(name: str, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    warehouse = Warehouse(output_folder(spark, out_dir, name))
+    return in_order(name, warehouse.replace(name, model(name, spark, data_dir)))
 
 
 def _view(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    return in_order(name, derive_from_raw(Snapshot(spark, data_dir), name))
+    return in_order(name, model(name, spark, data_dir))
+
 
+def _flat(name: str, array: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    mart = model(name, spark, data_dir)
+    return unnest(mart, mart.columns[:1], array)
 
-def stg_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+
+def stg_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest version of each user."""
-    return _stored("stg_users", spark, data_dir, warehouse_dir)
+    return _stored("stg_users", spark, data_dir, out_dir)
 
 
-def stg_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stg_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest version of each product."""
-    return _stored("stg_products", spark, data_dir, warehouse_dir)
+    return _stored("stg_products", spark, data_dir, out_dir)
 
 
-def stg_campaigns(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stg_campaigns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest version of each campaign."""
-    return _stored("stg_campaigns", spark, data_dir, warehouse_dir)
+    return _stored("stg_campaigns", spark, data_dir, out_dir)
 
 
-def stg_ad_events(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stg_ad_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest version of each ad event."""
-    return _stored("stg_ad_events", spark, data_dir, warehouse_dir)
+    return _stored("stg_ad_events", spark, data_dir, out_dir)
 
 
-def stg_conversions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stg_conversions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest version of each conversion."""
-    return _stored("stg_conversions", spark, data_dir, warehouse_dir)
+    return _stored("stg_conversions", spark, data_dir, out_dir)
 
 
-def int_campaign_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def int_campaign_performance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Impressions, clicks and same-day conversions and revenue per campaign and date."""
-    return _stored("int_campaign_performance", spark, data_dir, warehouse_dir)
+    return _stored("int_campaign_performance", spark, data_dir, out_dir)
 
 
-def dim_campaign(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_campaign(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each campaign with the platform on which most of its ad events occur."""
-    return _stored("dim_campaign", spark, data_dir, warehouse_dir)
+    return _stored("dim_campaign", spark, data_dir, out_dir)
 
 
 def int_channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,41 +95,104 @@ def int_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _view("int_product_performance", spark, data_dir)
 
 
-def fct_campaign(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fct_campaign(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The campaign scorecard: lifetime totals and rates, idle campaigns included."""
-    return _stored("fct_campaign", spark, data_dir, warehouse_dir)
+    return _stored("fct_campaign", spark, data_dir, out_dir)
 
 
-def fct_channel_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fct_channel_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Totals and rates per channel, with a nested breakdown by month."""
-    return _stored("fct_channel_metrics", spark, data_dir, warehouse_dir)
+    return _stored("fct_channel_metrics", spark, data_dir, out_dir)
 
 
-def fct_platform(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fct_platform(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Totals and rates per platform, with nested breakdowns by channel and by month."""
-    return _stored("fct_platform", spark, data_dir, warehouse_dir)
+    return _stored("fct_platform", spark, data_dir, out_dir)
 
 
-def fct_conversion_funnel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fct_conversion_funnel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The funnel from impressions to conversions: overall, per channel and per platform."""
-    return _stored("fct_conversion_funnel", spark, data_dir, warehouse_dir)
+    return _stored("fct_conversion_funnel", spark, data_dir, out_dir)
 
 
-def fct_time_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fct_time_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily totals with moving averages and their week's and month's figures, by date."""
-    return _stored("fct_time_series", spark, data_dir, warehouse_dir)
+    return _stored("fct_time_series", spark, data_dir, out_dir)
 
 
-def mart_campaign_insights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def mart_campaign_insights(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The daily campaign report, with rates in percent and unit revenues to two decimals."""
-    return _stored("mart_campaign_insights", spark, data_dir, warehouse_dir)
+    return _stored("mart_campaign_insights", spark, data_dir, out_dir)
 
 
-def fct_product_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fct_product_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Products with nested sales by month, channel and platform, best sellers first."""
-    return _stored("fct_product_sales", spark, data_dir, warehouse_dir)
+    return _stored("fct_product_sales", spark, data_dir, out_dir)
 
 
-def fct_category_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fct_category_performance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Categories with their five best sellers and nested sales, highest revenue first."""
-    return _stored("fct_category_performance", spark, data_dir, warehouse_dir)
+    return _stored("fct_category_performance", spark, data_dir, out_dir)
+
+
+def weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and rates of all campaigns per week."""
+    return period_metrics(model(CAMPAIGN_DAYS, spark, data_dir), "week")
+
+
+def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and rates of all campaigns per month."""
+    return period_metrics(model(CAMPAIGN_DAYS, spark, data_dir), "month")
+
+
+def channel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and rates per channel and month."""
+    return _flat("fct_channel_metrics", "monthly_metrics", spark, data_dir)
+
+
+def platform_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and rates per platform and month."""
+    return _flat("fct_platform", "monthly_metrics", spark, data_dir)
+
+
+def platform_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and rates per platform and channel."""
+    return _flat("fct_platform", "channel_metrics", spark, data_dir)
+
+
+def product_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per product and month."""
+    return _flat("fct_product_sales", "monthly_sales", spark, data_dir)
+
+
+def product_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per product and channel."""
+    return _flat("fct_product_sales", "sales_by_channel", spark, data_dir)
+
+
+def product_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per product and platform."""
+    return _flat("fct_product_sales", "sales_by_platform", spark, data_dir)
+
+
+def category_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per category and month."""
+    return _flat("fct_category_performance", "monthly_performance", spark, data_dir)
+
+
+def category_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per category and channel."""
+    return _flat("fct_category_performance", "channel_performance", spark, data_dir)
+
+
+def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best sellers of each category."""
+    return _flat("fct_category_performance", "top_products", spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.datasets import DATASETS, Dataset
 from tallyhouse.models.graph import CAMPAIGN_DAYS, MODELS, derive, in_order, raw_name, staging_name
@@ -26,26 +26,27 @@ def derive_from_raw(snapshot: Snapshot, name: str) -> DataFrame:
 class Warehouse:
     """Stores each model in `<layer>/<name>` and reads it back by name."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.raw_folder = self.folder / "raw"
+    def __init__(self, folder: Folder):
+        self.spark = folder.spark
+        self.folder = folder
+        self.raw_folder = folder / "raw"
         self.campaign_days = DatedTable(self._location(CAMPAIGN_DAYS), campaign_day_schema())
 
     def raw(self, dataset: Dataset) -> RawTable:
         return RawTable(self.raw_folder / raw_table_name(dataset), dataset)
 
     def staging(self, dataset: Dataset) -> KeyedTable:
-        return KeyedTable(self._location(staging_name(dataset)), dataset.raw_schema, [dataset.key])
+        return KeyedTable.of(dataset, self._location(staging_name(dataset)))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole contents of a stored model."""
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole contents of a stored model, and return the stored rows."""
         if name in _STAGED:
             self.staging(_STAGED[name]).replace(rows)
         elif name == CAMPAIGN_DAYS:
             self.campaign_days.replace(rows)
         else:
-            store(rows, self._location(name))
+            return store(rows, self._location(name))
+        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
         """A raw table or a model, in no particular order; a view is computed from stored models."""

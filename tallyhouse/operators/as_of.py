@@ -8,9 +8,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import present
+from tallyhouse.functions.columns import or_zero, present
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.running import running, time_slice
+from tallyhouse.operators.skew import key_bucket
 
 
 def as_of_join(
@@ -40,16 +41,17 @@ def as_of_join(
         F.struct(candidate_time, *details).alias(name),
         F.lit(False).alias("_asks"),
     )
-    asking = rows.withColumns({"_at": at, "_asks": F.lit(True)})
-    answerable = present(*keys, "_at")
+    # Rows that can match nothing are scattered over timelines of their own.
+    stray = F.when(~present(*keys, at), key_bucket(rows.columns))
+    asking = rows.withColumns({"_at": at, "_asks": F.lit(True), "_stray": stray})
     answered = running(
-        stack([offers, asking.where(answerable)]),
-        keys,
+        stack([offers, asking]),
+        [*keys, "_stray"],
         order_by=[F.desc("_at") if forward else F.asc("_at"), "_asks"],
-        slice_by=-time_slice("_at") if forward else time_slice("_at"),
+        slice_by=or_zero(-time_slice("_at") if forward else time_slice("_at")),
         measures={name: (F.min if forward else F.max, F.col(name))},
     ).where("_asks")
+    match = F.col(name)
     if within is not None:
-        near = F.abs(F.col("_at") - F.col(name)[candidate_time]) <= F.lit(within)
-        answered = answered.withColumn(name, F.when(near, F.col(name)))
-    return stack([answered, asking.where(~answerable)]).select(*rows.columns, name)
+        match = F.when(F.abs(F.col("_at") - match[candidate_time]) <= F.lit(within), match)
+    return answered.select(*rows.columns, match.alias(name))

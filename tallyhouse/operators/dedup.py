@@ -8,22 +8,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import LOADED_AT, Dataset
+from tallyhouse.functions.columns import ColumnOrName
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str | Column], order_by: Sequence[Column], limit: int = 1
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    order_by: Sequence[Column],
+    limit: int = 1,
+    rank: str | None = None,
 ) -> DataFrame:
-    """The first `limit` rows of every key.
+    """The first `limit` rows of every key, numbered from 1 in the column `rank` if one is named.
 
     Spark applies the limit inside each task before the shuffle, so a key with very many rows
     sends only `limit` of them per task.
     """
+    name = rank or "_rank"
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn("_position", position).where(F.col("_position") <= limit).drop("_position")
+    best = rows.withColumn(name, position).where(F.col(name) <= limit)
+    return best if rank else best.drop(name)
 
 
 def current_rows(
-    log: DataFrame, dataset: Dataset, within: Sequence[str | Column] = ()
+    log: DataFrame, dataset: Dataset, within: Sequence[ColumnOrName] = ()
 ) -> DataFrame:
     """The current row of every id: its latest load, then its greatest other columns.
 
@@ -33,6 +40,12 @@ def current_rows(
     return top_per_key(log, [dataset.key, *within], order_by)
 
 
+def current_rows_where(log: DataFrame, dataset: Dataset, condition: Column) -> DataFrame:
+    """The current rows that meet a condition. Only ids that ever met it are deduplicated."""
+    candidates = log.where(condition).select(dataset.key)
+    return current_rows(log.join(candidates, dataset.key, "left_semi"), dataset).where(condition)
+
+
 def first_deliveries(log: DataFrame, dataset: Dataset) -> DataFrame:
     """The first row of every id: its earliest load, then its greatest other columns."""
     rivals = [F.desc_nulls_last(column) for column in dataset.attributes]

@@ -19,7 +19,7 @@ def lookup(
     spread_by: str | Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Join `rows`, whose keys may be hot, with `table`; `how` is left, inner, left_semi or left_anti.
+    """Join `rows`, whose keys may be hot, with `table`: left, inner, left_semi or left_anti.
 
     A table within the session's broadcast limit is broadcast. Beyond it, the rows of hot keys
     (null is one) are salted by a hash of `spread_by`, and only the table rows of those keys are
@@ -31,19 +31,13 @@ def lookup(
 
     spread = [spread_by] if isinstance(spread_by, str) else spread_by
     hot = hot_buckets(rows, keys)
-    salted = with_parts(rows, keys, hot).withColumn("_salt", F.pmod(F.hash(*spread), PARTS))
+    salted = with_parts(rows, keys, hot).withColumn("_salt", F.pmod(F.xxhash64(*spread), PARTS))
     repeated = with_parts(table, keys, hot).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1))
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col(PARTS) - 1))
     )
     return salted.drop(PARTS).join(repeated.drop(PARTS), [*keys, "_salt"], how).drop("_salt")
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    others = keys.select(*(F.col(key).alias(f"_other_{key}") for key in keys.columns))
-    same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys.columns]
-    return rows.join(others, same, how)
-
-
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of `keys` in its columns; two nulls are equal."""
     return _filter_by_keys(rows, keys, "left_semi")
@@ -54,6 +48,12 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_anti")
 
 
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    others = keys.toDF(*(f"_other_{key}" for key in keys.columns))
+    same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys.columns]
+    return rows.join(F.broadcast(others) if fits_broadcast(keys) else others.distinct(), same, how)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName, as_column, named
+
 
 @dataclass(frozen=True)
 class Breakdown:
@@ -22,9 +24,15 @@ class Breakdown:
     only_where: str | None = None
 
 
-def ordered_array(entry: Column, order_by: Sequence[Column], where: Column | None = None) -> Column:
-    """Aggregate: a group's entries in ascending order. Only for groups of bounded size."""
-    keyed = F.struct(*(key.alias(f"key_{n}") for n, key in enumerate(order_by)), entry.alias("entry"))
+def ordered_array(
+    entry: ColumnOrName, order_by: Sequence[ColumnOrName], where: Column | None = None
+) -> Column:
+    """Aggregate: a group's entries by ascending `order_by`, then by themselves.
+
+    Only for groups of bounded size.
+    """
+    keys = [as_column(key).alias(f"key_{n}") for n, key in enumerate(order_by)]
+    keyed = F.struct(*keys, as_column(entry).alias("entry"))
     return F.sort_array(F.collect_list(keyed if where is None else F.when(where, keyed)))["entry"]
 
 
@@ -36,16 +44,16 @@ def with_breakdowns(
     Arrays ascend by their dimension, null last. All levels come from one pass of grouping sets,
     so `rows` is read once and nothing is joined. An array is as long as its dimension has values.
     """
-    levels = [
-        [key, part.dimension, *([part.only_where] if part.only_where else [])]
-        for part in breakdowns.values()
-    ]
-    columns = list(dict.fromkeys(column for level in levels for column in level))
+    levels = {
+        name: [key, part.dimension, *([part.only_where] if part.only_where else [])]
+        for name, part in breakdowns.items()
+    }
+    columns = list(dict.fromkeys(column for level in levels.values() for column in level))
     level_name = F.coalesce(
-        *(F.when(F.grouping(level[1]) == 0, name) for name, level in zip(breakdowns, levels))
+        *(F.when(F.grouping(part.dimension) == 0, name) for name, part in breakdowns.items())
     )
-    groups = rows.groupingSets([[key], *levels], *columns).agg(
-        level_name.alias("_level"), *(value.alias(name) for name, value in measures.items())
+    groups = rows.groupingSets([[key], *levels.values()], *columns).agg(
+        level_name.alias("_level"), *named(measures)
     )
 
     def entries(name: str, part: Breakdown) -> Column:
@@ -56,8 +64,9 @@ def with_breakdowns(
             wanted & F.col(part.only_where) if part.only_where else wanted,
         )
 
+    is_total = F.col("_level").isNull()
     return groups.groupBy(key).agg(
-        *(F.max(F.when(F.col("_level").isNull(), F.col(name))).alias(name) for name in measures),
+        *(F.max(F.when(is_total, F.col(name))).alias(name) for name in measures),
         *(entries(name, part).alias(name) for name, part in breakdowns.items()),
     )
 
@@ -69,9 +78,21 @@ def fill_empty_arrays(rows: DataFrame, *arrays: str, keep_where: Column | None =
     """
 
     def filled(name: str) -> Column:
-        fields = rows.schema[name].dataType.elementType
-        blank = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
         keep = F.size(name) > 0 if keep_where is None else (F.size(name) > 0) & keep_where
-        return F.when(keep, F.col(name)).otherwise(F.array(blank))
+        return F.when(keep, F.col(name)).otherwise(F.array(_blank_entry(rows, name)))
 
     return rows.withColumns({name: filled(name) for name in arrays})
+
+
+def unnest(rows: DataFrame, keys: Sequence[str], array: str) -> DataFrame:
+    """One flat row per entry of a filled array, with its `position` from 1; blanks give none."""
+    entries = rows.select(*keys, F.posexplode(array).alias("offset", "entry"))
+    return entries.where(F.col("entry") != _blank_entry(rows, array)).select(
+        *keys, (F.col("offset") + 1).alias("position"), "entry.*"
+    )
+
+
+def _blank_entry(rows: DataFrame, array: str) -> Column:
+    entry = rows.schema[array].dataType.elementType
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in entry)
+    return F.expr(f"struct({', '.join(nulls)})")

@@ -5,15 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.running import running
-
-# Slices per factor e in magnitude; all 64-bit integers together make fewer than 100,000 slices.
-_SLICES_PER_E = 1024
-_BEFORE_ALL_SLICES = -64 * _SLICES_PER_E
+from tallyhouse.operators.running import ranked
 
 
 def exact_quantiles(
@@ -25,23 +21,26 @@ def exact_quantiles(
     nothing is interpolated. Null values are ignored.
     """
     number = F.col(value)
-    histogram = rows.where(number.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    # A key's size stands in a row without a value, which sorts first and is carried down from there.
+    histogram = (
+        rows.where(number.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    )
+    # A key's size stands in a row without a value, which sorts first and is carried down from it.
     sizes = histogram.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
-    magnitude = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _SLICES_PER_E)
-    cumulative = running(
+    cumulative = ranked(
         stack([sizes, histogram]),
         keys,
         order_by=[F.asc_nulls_first(value)],
-        slice_by=F.coalesce(magnitude, F.lit(_BEFORE_ALL_SLICES)),
+        rank="_rank",
         measures={"_position": (F.sum, F.col("_copies")), "_size": (F.max, F.col("_size"))},
     )
+
+    def quantile(q: Fraction) -> Column:
+        reached = F.col("_position") * q.denominator >= F.col("_size") * q.numerator
+        return F.min(F.when(reached, number))
+
     total = F.sum(number.cast("decimal(20,0)") * F.col("_copies")).cast("double")
     return cumulative.groupBy(*keys).agg(
         F.max("_size").alias("count"),
         (total / F.max("_size")).alias("mean"),
-        *(
-            F.min(F.when(F.col("_position") * q.denominator >= F.col("_size") * q.numerator, number)).alias(name)
-            for name, q in fractions.items()
-        ),
+        *(quantile(q).alias(name) for name, q in fractions.items()),
     )

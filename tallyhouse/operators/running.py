@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import any_of
+from tallyhouse.functions.columns import ColumnOrName, any_of
 from tallyhouse.functions.times import slot_of
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.skew import PARTS, hot_buckets, with_parts
@@ -21,7 +21,7 @@ Measure = tuple[Callable[[str], Column], Column]
 TIME_SLICE = timedelta(minutes=10)
 
 
-def time_slice(time: str | Column) -> Column:
+def time_slice(time: ColumnOrName) -> Column:
     """Slices for `running` along a timestamp."""
     return slot_of(time, TIME_SLICE)
 
@@ -30,7 +30,7 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     *,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[ColumnOrName],
     slice_by: Column,
     measures: Mapping[str, Measure],
     include_current: bool = True,
@@ -42,37 +42,9 @@ def running(
     summarised, the summaries are chained into an opening balance per slice, and every slice then
     runs on its own from that balance.
     """
-    inputs = {name: value for name, (_, value) in measures.items()}
-    is_hot = F.col(PARTS) > 1
-    sliced = with_parts(rows, keys, hot_buckets(rows, keys)).withColumns(
-        {"_slice": F.when(is_hot, slice_by).otherwise(0), **inputs}
-    )
-
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        sliced.where(is_hot)
-        .groupBy(*keys, "_slice")
-        .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
-        .withColumns(_over(measures, earlier_slices))
-        .where(any_of(F.col(name).isNotNull() for name in measures))
-        .withColumn("_opening", F.lit(True))
-    )
-
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.desc_nulls_last("_opening"), *order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
-    )
-    return (
-        stack([sliced.drop(PARTS), openings])
-        .withColumns(_over(measures, so_far))
-        .where(F.col("_opening").isNull())
-        .drop("_slice", "_opening")
-    )
-
-
-def _over(measures: Mapping[str, Measure], window: Window) -> dict[str, Column]:
-    return {name: combine(name).over(window) for name, (combine, _) in measures.items()}
+    marked = with_parts(rows, keys, hot_buckets(rows, keys))
+    sliced = marked.withColumn("_slice", F.when(F.col(PARTS) > 1, slice_by))
+    return _by_slices(sliced, F.col(PARTS) > 1, keys, order_by, measures, include_current)
 
 
 def ranked(
@@ -89,11 +61,41 @@ def ranked(
     range partitions, which are even whatever the values are; they are written down because
     another evaluation would sample other bounds.
     """
-    ranges = rows.repartitionByRange(*keys, *order_by).withColumn("_range", F.spark_partition_id())
-    return running(
-        materialize(ranges),
-        keys,
-        order_by=order_by,
-        slice_by=F.col("_range"),
-        measures={rank: (F.sum, F.lit(1)), **(measures or {})},
-    ).drop("_range")
+    ranges = rows.repartitionByRange(*keys, *order_by).withColumn("_slice", F.spark_partition_id())
+    counted = {rank: (F.sum, F.lit(1)), **(measures or {})}
+    return _by_slices(materialize(ranges), F.lit(True), keys, order_by, counted, True)
+
+
+def _by_slices(
+    sliced: DataFrame,
+    is_cut: Column,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    measures: Mapping[str, Measure],
+    include_current: bool,
+) -> DataFrame:
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: combine(name).over(window) for name, (combine, _) in measures.items()}
+
+    inputs = sliced.withColumns({name: value for name, (_, value) in measures.items()})
+    earlier_slices = (
+        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    openings = (
+        inputs.where(is_cut)
+        .groupBy(*keys, "_slice")
+        .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
+        .withColumns({**over(earlier_slices), "_opening": F.lit(True)})
+        .where(any_of(F.col(name).isNotNull() for name in measures))
+    )
+    so_far = (
+        Window.partitionBy(*keys, "_slice")
+        .orderBy(F.desc_nulls_last("_opening"), *order_by)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
+    )
+    return (
+        stack([inputs.drop(PARTS), openings])
+        .withColumns(over(so_far))
+        .where(F.col("_opening").isNull())
+        .drop("_slice", "_opening")
+    )

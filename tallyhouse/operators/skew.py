@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName
+
 PARTS = "_parts"
 
 KEY_BUCKETS = 16_384
-MIN_PART_ROWS = 500
+
+# A key is not split into parts of fewer rows than this setting says.
+MIN_PART_ROWS_SETTING = "spark.tallyhouse.minPartRows"
+DEFAULT_MIN_PART_ROWS = 1_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,10 +26,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return limit >= 0 and estimated_bytes(rows) <= limit
 
 
-def _bucket(keys: Sequence[str]) -> Column:
+def key_bucket(keys: Sequence[ColumnOrName]) -> Column:
     return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(KEY_BUCKETS))
 
 
@@ -36,11 +41,12 @@ def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     recomputed stage sees the same buckets. An ordinary key that shares a bucket with a hot one is
     treated as hot, which is harmless.
     """
-    sizes = rows.groupBy(_bucket(keys).alias("_bucket")).count()
+    least = int(rows.sparkSession.conf.get(MIN_PART_ROWS_SETTING, str(DEFAULT_MIN_PART_ROWS)))
+    sizes = rows.groupBy(key_bucket(keys).alias("_bucket")).count()
     with_total = sizes.agg(
         F.collect_list(F.struct("_bucket", "count")).alias("sizes"), F.sum("count").alias("total")
     ).select(F.inline("sizes"), "total")
-    fair_share = F.greatest(F.col("total") / KEY_BUCKETS, F.lit(MIN_PART_ROWS))
+    fair_share = F.greatest(F.col("total") / KEY_BUCKETS, F.lit(least))
     parts = F.floor(F.col("count") / fair_share).cast("int")
     return with_total.select("_bucket", parts.alias(PARTS)).where(F.col(PARTS) > 1)
 
@@ -48,7 +54,8 @@ def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_parts(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add `PARTS`: into how many parts the row's key should be split, 1 for an ordinary key."""
     return (
-        rows.withColumn("_bucket", _bucket(keys))
+        rows.withColumn("_bucket", key_bucket(keys))
         .join(F.broadcast(hot), "_bucket", "left")
-        .select(*rows.columns, F.coalesce(PARTS, F.lit(1)).alias(PARTS))
+        .drop("_bucket")
+        .fillna({PARTS: 1})
     )

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,26 +27,31 @@ class Folder:
         return self.path
 
     def exists(self) -> bool:
-        return self._fs().exists(self._at())
+        return self._fs.exists(self._location)
 
     def create(self) -> Folder:
-        self._fs().mkdirs(self._at())
+        self._fs.mkdirs(self._location)
         return self
 
     def names(self) -> list[str]:
-        """The sorted names of the entries, without the hidden ones; none if the folder is missing."""
+        """The sorted names of the entries that are not hidden; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs().listStatus(self._at()))
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def finished_names(self) -> list[str]:
+        """The sorted names of the subfolders that a Spark job has marked as completely written."""
+        markers = self._fs.globStatus((self / "*/_SUCCESS")._location)
+        return sorted(marker.getPath().getParent().getName() for marker in markers or ())
+
     def move_to(self, target: Folder) -> None:
         """Give this folder the path of `target`, which must not exist."""
-        if target.exists() or not self._fs().rename(self._at(), target._at()):
+        if target.exists() or not self._fs.rename(self._location, target._location):
             raise OSError(f"could not move {self} to {target}")
 
     def read_record(self, name: str) -> dict[str, Any]:
-        stream = self._fs().open(self._at(name))
+        stream = self._fs.open((self / name)._location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -55,25 +65,33 @@ class Folder:
         target = self / name
         if target.exists():
             return
-        draft = self / f".{name}.draft"
-        stream = self._fs().create(draft._at(), True)
+        draft = self / f".{name}.{uuid.uuid4().hex}"
+        stream = self._fs.create(draft._location, False)
         try:
             stream.write(bytearray(json.dumps(record).encode()))
         finally:
             stream.close()
         draft.move_to(target)
 
-    def create_for_this_run(self) -> Folder:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.create()
-        self._fs().deleteOnExit(self._at())
-        return self
+    def scratch_until_exit(self) -> Folder:
+        """Make a new, hidden subfolder that is removed when the application ends."""
+        folder = (self / f"_scratch-{uuid.uuid4().hex}").create()
+        self._fs.deleteOnExit(folder._location)
+        return folder
+
+    @contextmanager
+    def scratch(self) -> Iterator[Folder]:
+        """Make a new, hidden subfolder that is removed when the block ends."""
+        folder = (self / f"_scratch-{uuid.uuid4().hex}").create()
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._location, True)
 
-    def _at(self, name: str | None = None):
-        path = self.path if name is None else f"{self.path}/{name}"
-        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+    @cached_property
+    def _location(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    def _fs(self):
-        return self._at().getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

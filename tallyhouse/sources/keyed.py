@@ -1,193 +1,175 @@
-"""Upserts on plain Parquet, at a cost that follows the batch and not the table.
+"""Upserts on plain Parquet that write the batch and not the table.
 
 Ids are random, so any sizeable batch touches every file of a table, and rewriting the touched
-files would mean rewriting everything. A keyed table instead keeps a base folder and one folder
-per change, and reading lays the changes over the base. Once enough changes have piled up they are
-folded into a new base.
+files would mean rewriting everything. A keyed table is instead a Parquet table partitioned into a
+base and the changes since, and its rows are the latest per key. Once enough changes have piled up
+they are folded into a new base.
 
-A folder counts only when Spark has marked it complete, and is never modified afterwards. A write
-that fails therefore leaves the table as it was, and readers are never disturbed.
+A partition counts only when Spark has marked it complete, and is never modified afterwards. A
+write that fails therefore leaves the table as it was, and readers are never disturbed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
+from tallyhouse.datasets import Dataset
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.joins import stack, with_keys, without_keys
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.tables import empty_frame
+from tallyhouse.sources.tables import conform, with_text_column
+from tallyhouse.sources.workspace import small_frame
 
 # In a change: 1 on a row that the table gains, -1 on a row that it loses.
 SIGN = "_sign"
 
-_VERSION = "_version"
 _BASE, _CHANGE = "base", "change"
 
 
-@dataclass(frozen=True)
-class _Part:
-    """One folder of a table, named `<version>-<kind>-<label>`."""
-
-    version: int
-    kind: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.version:09d}-{self.kind}-{self.label}"
-
-    @staticmethod
-    def parse(name: str) -> _Part:
-        version, kind, label = name.split("-", 2)
-        return _Part(int(version), kind, label)
-
-
 class KeyedTable:
     """A table with one row per key, for one writer at a time. Null is a key value like any other.
 
-    Every change may carry a `label`, such as the name of the batch that caused it. A change whose
-    label the table has seen is not applied again, which makes a job safe to repeat even when it
-    adds to totals or updates several tables.
+    Its folders are named `part=<number>-<base or change>-<label>`. The label is optional and names
+    the cause of a change, such as a batch. A change whose label the table has seen is not applied
+    again, which makes a job safe to repeat even when it adds to totals or updates several tables.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str], max_changes: int = 24):
+    def __init__(
+        self, folder: Folder, schema: StructType | str, keys: Sequence[str], max_changes: int = 24
+    ):
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self.values = [name for name in schema.names if name not in self.keys]
         self.max_changes = max_changes
 
-    def exists(self) -> bool:
-        return bool(self._live_parts())
+    @classmethod
+    def of(cls, dataset: Dataset, folder: Folder) -> KeyedTable:
+        """A table of a dataset's stamped rows, keyed by their id."""
+        return cls(folder, dataset.raw_schema, [dataset.key])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with `only`, those that equal one of its rows in its key columns."""
+        """The rows as of now; with `only`, those that equal one of its rows in its key columns."""
         parts = self._live_parts()
-        if len(parts) <= 1:
-            rows = self._scan(parts)
-            return (rows if only is None else with_keys(rows, only)).select(*self.schema.names)
-        if only is not None:
-            return self._newest(with_keys(self._scan(parts), only))
-        changes = self._scan(parts[1:])
-        untouched = without_keys(self._scan(parts[:1]), changes.select(*self.keys))
-        return untouched.select(*self.schema.names).unionByName(self._newest(changes))
+        if len(parts) > 1 and only is None:
+            changes = self._scan(parts[1:])
+            untouched = without_keys(self._scan(parts[:1]), changes.select(*self.keys))
+            return untouched.unionByName(self._latest(changes)).drop("part", SIGN)
+        rows = self._scan(parts) if only is None else with_keys(self._scan(parts), only)
+        return (self._latest(rows) if len(parts) > 1 else rows).drop("part", SIGN)
 
     def high_water_mark(self, column: str) -> Any:
         """The greatest value of a column that upserts only ever raise; None for an empty table."""
         parts = self._live_parts()
         return self._scan(parts).agg(F.max(column)).first()[0] if parts else None
 
-    def has_applied(self, label: str) -> bool:
-        return self._labelled(label) is not None
-
     def obsolete_folders(self) -> list[str]:
-        """The folders that reading no longer needs, for a retention job to expire."""
-        live = {part.name for part in self._live_parts()}
-        return [(self.folder / name).path for name in self.folder.names() if name not in live]
+        """The folders that reading no longer needs, for a retention policy to expire."""
+        base = min(self._live_parts(), default="")
+        return [(self.folder / name).path for name in self.folder.names() if name < base]
 
-    def create_if_missing(self) -> None:
-        if not self.exists():
-            self.replace(empty_frame(self.folder, self.schema))
+    def create_if_missing(self, rows: DataFrame | None = None) -> None:
+        """Start the table with `rows`, or empty, unless it exists."""
+        if not self._live_parts():
+            self.replace(self.read() if rows is None else rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the whole contents."""
-        self._write(rows.to(self.schema), _BASE, "")
+        self._write(conform(rows, self.schema), _BASE, "")
 
     def upsert(self, rows: DataFrame, label: str = "", removing: DataFrame | None = None) -> None:
         """Insert `rows`, one per key, or put them in place of the stored rows of their keys.
 
         The keys in `removing` are deleted unless `rows` has them. The table is not read.
         """
-        changes = [rows.to(self.schema).withColumn(SIGN, F.lit(1))]
+        changes = [conform(rows, self.schema).withColumn(SIGN, F.lit(1))]
         if removing is not None:
-            changes.append(removing.select(*self.keys).withColumn(SIGN, F.lit(-1)))
+            changes.append(removing.select(*self.keys, F.lit(-1).alias(SIGN)))
         self._commit(stack(changes), label)
 
-    def keep_greatest(self, rows: DataFrame, precedence: Sequence[str], label: str = "") -> DataFrame:
+    def keep_greatest(
+        self, rows: DataFrame, precedence: Sequence[str], label: str = ""
+    ) -> DataFrame:
         """Merge versions in: each key keeps its greatest by `precedence`, which lists all values.
 
         Returns the rows that the table gained and lost, with their `SIGN`.
         """
         return self._merge(rows, precedence, F.max(F.struct(*precedence)), label)
 
-    def accumulate(self, deltas: DataFrame, label: str, alive: Column) -> DataFrame:
-        """Add `deltas` to the stored totals of their keys; a key goes when `alive` no longer holds.
+    def accumulate(self, deltas: DataFrame, label: str, count: str) -> DataFrame:
+        """Add `deltas` to the stored totals of their keys. A key goes when its `count` reaches 0.
 
-        `alive` is an aggregate over the stored row and the deltas. Returns the rows that the table
-        gained and lost, with their `SIGN`.
+        Returns the rows that the table gained and lost, with their `SIGN`.
         """
-        totals = F.struct(*(or_zero(F.sum(name)).alias(name) for name in self.values))
-        return self._merge(deltas, self.values, F.when(alive, totals), label)
-
-    def _merge(self, rows: DataFrame, values: Sequence[str], merged: Column, label: str) -> DataFrame:
-        stored = self.read(only=rows.select(*self.keys).distinct()).withColumn("_stored", F.lit(True))
-        images = (
-            stack([stored, rows.to(self.schema)])
+        values = [name for name in self.schema.names if name not in self.keys]
+        totals = F.struct(*(or_zero(F.sum(name)).alias(name) for name in values))
+        return self._merge(deltas, values, F.when(F.sum(count) > 0, totals), label)
+
+    def _merge(
+        self, rows: DataFrame, values: Sequence[str], merged: Column, label: str
+    ) -> DataFrame:
+        stored = self.read(only=rows.select(*self.keys)).withColumn("_stored", F.lit(True))
+        before = F.max(F.when(F.col("_stored"), F.struct(*values)))
+        changes = (
+            stack([stored, conform(rows, self.schema)])
             .groupBy(*self.keys)
-            .agg(F.max(F.when(F.col("_stored"), F.struct(*values))).alias("before"), merged.alias("after"))
-            .where(~F.col("before").eqNullSafe(F.col("after")))
-        )
-        signed = F.array(
-            F.struct(F.lit(-1).alias(SIGN), F.col("before").alias("row")),
-            F.struct(F.lit(1).alias(SIGN), F.col("after").alias("row")),
+            .agg(before.alias("before"), merged.alias("after"))
+            .where("before IS DISTINCT FROM after")
+            .selectExpr(*self.keys, f"explode(map(-1, before, 1, after)) AS ({SIGN}, image)")
+            .where("image IS NOT NULL")
+            .select(*self.keys, "image.*", SIGN)
         )
-        changes = images.select(*self.keys, F.inline(signed)).where(F.col("row").isNotNull())
-        part = self._commit(changes.select(*self.keys, "row.*", SIGN), label)
-        return self._scan([part]).drop(_VERSION)
-
-    def _commit(self, changes: DataFrame, label: str) -> _Part:
-        applied = self._labelled(label) if label else None
-        if applied is not None:
-            return applied
-        live = self._live_parts()
-        if not live:
-            return self._write(changes.where(F.col(SIGN) > 0).select(*self.schema.names), _BASE, label)
-        part = self._write(changes.select(*self.schema.names, SIGN), _CHANGE, label)
-        if len(live) >= self.max_changes:
+        return self._scan([self._commit(changes, label)]).drop("part")
+
+    def _commit(self, changes: DataFrame, label: str) -> str:
+        """Store a change unless its label is there already, and return its folder's name."""
+        finished = self.folder.finished_names()
+        for name in finished:
+            if label and _label(name) == label:
+                return name
+        changes = changes.select(*self.schema.names, SIGN)
+        if not finished:
+            return self._write(changes.where(F.col(SIGN) > 0).drop(SIGN), _BASE, label)
+        if len(_since_base(finished)) > self.max_changes:
             self.replace(self.read())
-        return part
+        return self._write(changes, _CHANGE, label)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> _Part:
-        part = _Part(1 + max((part.version for part in self._parts()), default=0), kind, label)
-        if kind == _CHANGE:
-            rows = rows.withColumn(_VERSION, F.lit(part.version).cast("long"))
+    def _write(self, rows: DataFrame, kind: str, label: str) -> str:
+        number = 1 + max(map(_number, self.folder.names()), default=0)
+        name = f"part={number:09d}-{kind}-{label}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet((self.folder / part.name).path)
-        return part
+        writer.parquet((self.folder / name).path)
+        return name
 
-    def _parts(self) -> list[_Part]:
-        return [_Part.parse(name) for name in self.folder.names()]
+    def _live_parts(self) -> list[str]:
+        return _since_base(self.folder.finished_names())
 
-    def _is_complete(self, part: _Part) -> bool:
-        return (self.folder / part.name / "_SUCCESS").exists()
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        schema = with_text_column(StructType(list(self.schema)).add(SIGN, IntegerType()), "part")
+        if not parts:
+            return small_frame(self.folder.spark, [], schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*((self.folder / name).path for name in parts)).fillna({SIGN: 1})
 
-    def _labelled(self, label: str) -> _Part | None:
-        return next((p for p in self._parts() if p.label == label and self._is_complete(p)), None)
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = top_per_key(versions, self.keys, [F.desc("part"), F.desc(SIGN)])
+        return latest.where(F.col(SIGN) > 0)
 
-    def _live_parts(self) -> list[_Part]:
-        """The newest complete base, then the complete changes since."""
-        live = []
-        for part in filter(self._is_complete, reversed(self._parts())):
-            live.append(part)
-            if part.kind == _BASE:
-                break
-        return live[::-1]
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(SIGN, "int").add(_VERSION, "long")
-        if not parts:
-            return empty_frame(self.folder, schema)
-        rows = self.folder.spark.read.schema(schema).parquet(*((self.folder / p.name).path for p in parts))
-        return rows.fillna({SIGN: 1, _VERSION: 0})
+def _number(name: str) -> int:
+    return int(name.removeprefix("part=").split("-")[0])
+
+
+def _label(name: str) -> str:
+    return name.split("-", 2)[2]
+
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = top_per_key(versions, self.keys, [F.desc(_VERSION), F.desc(SIGN)])
-        return newest.where(F.col(SIGN) > 0).select(*self.schema.names)
+def _since_base(names: list[str]) -> list[str]:
+    """The newest base, then the changes since."""
+    bases = [index for index, name in enumerate(names) if name.split("-")[1] == _BASE]
+    return names[bases[-1] :] if bases else []

@@ -1,24 +1,30 @@
-"""The landing folder, where producers leave batches under `<dataset>/<yyyyMMdd_HHmmss>.parquet`."""
+"""The landing folder, where producers leave batches as `<dataset>/<yyyyMMdd_HHmmss>.parquet`."""
 
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import BATCH_AT, DATASETS_BY_NAME, LOADED_AT, Dataset
 from tallyhouse.functions.times import KEY_TIME_FORMAT, key_time_text, parse_key_time
+from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.tables import conform, write_partitions
+from tallyhouse.sources.workspace import small_frame
 
 _FILE_NAME = r"([0-9]{8}_[0-9]{6})\.parquet"
 
+# Spark's file source ignores a file that is more than this much older than the newest one it has
+# seen. A straggler must be loaded however long it took to arrive.
+_ANY_FILE_AGE = "36500d"
+
 
 class UnreadableBatchError(RuntimeError):
     """A batch file is damaged or does not have its dataset's columns."""
@@ -54,31 +60,28 @@ class Batch:
 class Landing:
     """Publishes, lists, checks and reads batches. A published batch never changes."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
+    def __init__(self, folder: Folder):
+        self.spark = folder.spark
+        self.folder = folder
 
     def publish(self, dataset: Dataset, rows: DataFrame) -> list[Batch]:
         """Write the rows of each `batch_at` under its key, and return these batches.
 
-        All batches are written in one pass, out of sight, and each then gets its key, so that a
-        loader never finds half a batch. A key that exists already is left alone.
+        All batches are written in one pass, out of sight, and each then gets its key, oldest
+        first, so that a loader never finds half a batch. A key that exists already is left alone.
         """
-        drafts = (self.folder / f"_publishing-{uuid.uuid4().hex}").create_for_this_run() / "batches"
-        (
-            rows.withColumn("batch", key_time_text(BATCH_AT))
-            .to(dataset.batch_schema.add("batch", "string"))
-            .hint("rebalance", "batch")
-            .write.partitionBy("batch")
-            .parquet(drafts.path)
-        )
+        named = conform(rows, dataset.landing_schema).withColumn(BATCH_AT, key_time_text(BATCH_AT))
         batches = []
-        for draft in drafts.names():
-            batch = Batch(dataset, datetime.strptime(draft, f"batch={KEY_TIME_FORMAT}"))
-            (self.folder / dataset.name).create()
-            if not (self.folder / batch.key).exists():
-                (drafts / draft).move_to(self.folder / batch.key)
-            batches.append(batch)
+        with self.folder.scratch() as scratch:
+            drafts = scratch / "batches"
+            write_partitions(named, drafts, BATCH_AT, keep_others=False)
+            for draft in drafts.names():
+                batch = Batch(dataset, datetime.strptime(draft, f"{BATCH_AT}={KEY_TIME_FORMAT}"))
+                if not batches:
+                    (self.folder / dataset.name).create()
+                if not (target := self.folder / batch.key).exists():
+                    (drafts / draft).move_to(target)
+                batches.append(batch)
         return batches
 
     def publish_metadata(self, last_timestamp: datetime) -> None:
@@ -93,30 +96,50 @@ class Landing:
         keys = (f"{dataset.name}/{name}" for name in (self.folder / dataset.name).names())
         return [batch for batch in map(Batch.from_key, keys) if batch is not None]
 
-    def faults(self, batch: Batch) -> list[str]:
-        """Why a batch cannot be loaded, judged by its own columns; order and extras do not matter."""
-        try:
-            found = self.spark.read.parquet((self.folder / batch.key).path).schema
-        except (PySparkException, Py4JJavaError) as error:
-            raise UnreadableBatchError(f"{batch.key} is not readable as Parquet") from error
-        return [f"missing column {name}" for name in batch.dataset.columns if name not in found.names]
+    def faults(self, batches: Sequence[Batch]) -> dict[Batch, str]:
+        """Why batches cannot be loaded, each judged by its own columns.
+
+        The order of the columns and extra ones do not matter.
+        """
+        found = concurrently(self.spark, self._fault, batches)
+        return {batch: fault for batch, fault in zip(batches, found) if fault is not None}
+
+    def check(self, batches: Sequence[Batch]) -> None:
+        """Raise an error that names every batch that cannot be loaded."""
+        if faults := self.faults(batches):
+            raise UnreadableBatchError(
+                "; ".join(f"{batch.key}: {fault}" for batch, fault in faults.items())
+            )
 
     def read(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of batches of one dataset, by column name, stamped with their batch's time."""
-        dataset = batches[0].dataset
-        reader = self.spark.read.schema(dataset.batch_schema).option("ignoreCorruptFiles", "false")
-        rows = reader.parquet(*((self.folder / batch.key).path for batch in batches))
+        reader = self.spark.read.schema(batches[0].dataset.batch_schema)
+        paths = [(self.folder / batch.key).path for batch in batches]
+        rows = reader.option("ignoreCorruptFiles", "false").parquet(*paths)
         return rows.withColumn(LOADED_AT, _batch_time())
 
-    def stream(self, dataset: Dataset) -> DataFrame:
+    def read_all(self, dataset: Dataset) -> DataFrame:
+        batches = self.batches(dataset)
+        return self.read(batches) if batches else small_frame(self.spark, [], dataset.raw_schema)
+
+    def stream(self, dataset: Dataset, files_per_trigger: int | None = None) -> DataFrame:
         """Like `read`, for all present and future batches of a dataset."""
-        rows = (
-            self.spark.readStream.schema(dataset.batch_schema)
-            .option("recursiveFileLookup", "true")
-            .parquet((self.folder / dataset.name).create().path)
+        reader = self.spark.readStream.schema(dataset.batch_schema).options(
+            recursiveFileLookup="true", maxFileAge=_ANY_FILE_AGE
         )
+        if files_per_trigger is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        rows = reader.parquet((self.folder / dataset.name).create().path)
         return rows.withColumn(LOADED_AT, _batch_time()).where(F.col(LOADED_AT).isNotNull())
 
+    def _fault(self, batch: Batch) -> str | None:
+        try:
+            found = self.spark.read.parquet((self.folder / batch.key).path).columns
+        except (PySparkException, Py4JJavaError):
+            return "not readable as Parquet"
+        missing = [name for name in batch.dataset.columns if name not in found]
+        return f"missing column {', '.join(missing)}" if missing else None
+
 
 def _batch_time() -> Column:
     """The time in the key of the file that a row was read from."""

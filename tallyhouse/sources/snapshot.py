@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.datasets import Dataset
+from tallyhouse.datasets import BATCH_AT, LOADED_AT, Dataset
 from tallyhouse.operators.dedup import current_rows
 from tallyhouse.sources.files import Folder
 
@@ -17,7 +17,7 @@ def raw_table_name(dataset: Dataset) -> str:
 
 
 class Snapshot:
-    """A folder of `raw_<dataset>.parquet`, `landing_<dataset>.parquet` and `batch_manifest.parquet`.
+    """A folder of `raw_<dataset>.parquet`, `landing_<dataset>.parquet`, `batch_manifest.parquet`.
 
     Each may be a file or a folder of files, and only those that a job reads need exist. The `raw`
     folder of a warehouse is such a snapshot.
@@ -35,13 +35,31 @@ class Snapshot:
         """The current row of every id."""
         return current_rows(self.raw(dataset), dataset)
 
+    def stream(self, dataset: Dataset) -> DataFrame:
+        """The raw log as a stream: first its history, then every load that is added to it."""
+        return (
+            self.spark.readStream.schema(dataset.raw_schema)
+            .option("recursiveFileLookup", "true")
+            .parquet((self.folder / raw_table_name(dataset)).path)
+        )
+
     def landing(self, dataset: Dataset) -> DataFrame:
         """The rows of the batches that are not loaded yet, with their `batch_at`."""
         return self._read(f"landing_{dataset.name}.parquet", dataset.landing_schema)
 
+    def arrivals(self, dataset: Dataset) -> DataFrame:
+        """The waiting rows as they will be loaded: stamped with the time of their batch."""
+        return self.landing(dataset).withColumnRenamed(BATCH_AT, LOADED_AT)
+
     def manifest(self) -> DataFrame:
         """The keys that the producer's runs reported."""
         return self._read("batch_manifest.parquet", StructType.fromDDL(MANIFEST_SCHEMA))
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet((self.folder / name).path).select(*schema.names)
+        rows = self.spark.read.schema(schema).parquet((self.folder / name).path)
+        return rows.select(*schema.names)
+
+
+def current(spark: SparkSession, data_dir: str, *datasets: Dataset) -> list[DataFrame]:
+    """The current rows of several datasets of a data folder."""
+    return [Snapshot(spark, data_dir).current(dataset) for dataset in datasets]

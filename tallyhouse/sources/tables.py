@@ -8,15 +8,15 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.datasets import LOADED_AT, Dataset
 from tallyhouse.functions.times import KEY_TIME_FORMAT, key_time_text, time_literal
 from tallyhouse.operators.skew import estimated_bytes
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.workspace import materialize, small_frame
+from tallyhouse.sources.workspace import materialized, small_frame
 
 # The name that Spark gives to the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -24,12 +24,27 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TASK_BYTES = 128 * 1024 * 1024
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, found by name and cast to its types. A missing one is an error."""
+    missing = [name for name in schema.names if name not in rows.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    return rows.to(schema)
+
+
 def store(rows: DataFrame, table: Folder) -> DataFrame:
     """Replace a table's contents with `rows`, and return the stored rows."""
     rows.write.mode("overwrite").parquet(table.path)
     return table.spark.read.schema(rows.schema).parquet(table.path)
 
 
+def read_table(table: Folder, schema: StructType) -> DataFrame:
+    """The schema's columns of a table; no rows if nothing was written yet."""
+    if not table.exists():
+        return small_frame(table.spark, [], schema)
+    return table.spark.read.schema(schema).parquet(table.path).select(*schema.names)
+
+
 def write_partitions(rows: DataFrame, table: Folder, column: str, *, keep_others: bool) -> None:
     """Write one folder per value of `column`, in few files however the rows are spread.
 
@@ -47,8 +62,8 @@ def write_partitions(rows: DataFrame, table: Folder, column: str, *, keep_others
     )
 
 
-def empty_frame(folder: Folder, schema: StructType) -> DataFrame:
-    return small_frame(folder.spark, [], schema.toDDL())
+def with_text_column(schema: StructType, name: str) -> StructType:
+    return StructType(list(schema)).add(name, StringType())
 
 
 class AppendTable:
@@ -59,13 +74,13 @@ class AppendTable:
         self.schema = schema
 
     def append(self, rows: DataFrame, part: str) -> None:
-        rows.to(self.schema).write.mode("overwrite").parquet((self.folder / f"part={part}").path)
+        store(conform(rows, self.schema), self.folder / f"part={part}")
 
     def read(self) -> DataFrame:
-        if not self.folder.names():
-            return empty_frame(self.folder, self.schema)
-        rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
-        return rows.select(*self.schema.names)
+        return read_table(self.folder, self.schema)
+
+    def read_with_part(self) -> DataFrame:
+        return read_table(self.folder, with_text_column(self.schema, "part"))
 
 
 class RawTable:
@@ -80,37 +95,43 @@ class RawTable:
         self.schema = dataset.raw_schema
 
     def create_if_missing(self) -> None:
-        if not self.folder.names():
-            store(empty_frame(self.folder, self.schema), self.folder / "load=00000000_000000")
+        """Store the declared schema without rows, so that any Parquet reader can open the table."""
+        if not self.folder.exists():
+            nothing = small_frame(self.folder.spark, [], self.schema)
+            store(nothing, self.folder / "load=00000000_000000")
 
     def import_history(self, rows: DataFrame) -> None:
         """Take over rows that were stamped elsewhere, from any number of loads."""
         newest = rows.agg(F.max(LOADED_AT)).first()[0]
-        if newest is None:
-            self.create_if_missing()
-        else:
-            store(rows.to(self.schema), self.folder / f"load={newest.strftime(KEY_TIME_FORMAT)}_history")
+        if newest is not None:
+            store(conform(rows, self.schema), self.folder / f"load={_stamp_text(newest)}-history")
 
-    def append(self, rows: DataFrame, suffix: str = "") -> None:
-        """Add stamped rows by column name. Appending a load again replaces it, so it is there once.
+    def append(self, rows: DataFrame, piece: str | None = None) -> None:
+        """Add rows that are stamped with the times of their batches, by column name.
 
-        A load that comes in several pieces needs another `suffix` for each.
+        Appending a batch again replaces it, so it is there once. A batch that comes in several
+        pieces needs another `piece` name for each.
         """
-        loads = rows.to(self.schema).withColumn("load", F.concat(key_time_text(LOADED_AT), F.lit(suffix)))
+        load = F.concat_ws("-", key_time_text(LOADED_AT), F.lit(piece))
+        loads = conform(rows, self.schema).withColumn("load", load)
         write_partitions(loads, self.folder, "load", keep_others=True)
 
-    def read(self, after: datetime | None = None) -> DataFrame:
-        """All rows, or those stamped strictly later than `after`."""
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """All rows, or those stamped at `since` or later."""
         rows = self.read_with_load()
-        if after is not None:
-            recent = F.col("load") >= after.strftime(KEY_TIME_FORMAT)
-            rows = rows.where(recent & (F.col(LOADED_AT) > time_literal(after)))
+        if since is not None:
+            recent = F.col("load") >= _stamp_text(since)
+            rows = rows.where(recent & (F.col(LOADED_AT) >= time_literal(since)))
         return rows.drop("load")
 
     def read_with_load(self) -> DataFrame:
         """All rows, with the name of their folder as `load`."""
-        schema = StructType(list(self.schema)).add("load", "string")
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
+        return read_table(self.folder, with_text_column(self.schema, "load"))
+
+
+def _stamp_text(stamp: datetime) -> str:
+    """Text that sorts as the stamps do; a whole second is written as in a batch key."""
+    return stamp.strftime(KEY_TIME_FORMAT + (".%f" if stamp.microsecond else ""))
 
 
 class DatedTable:
@@ -121,39 +142,29 @@ class DatedTable:
         self.schema = schema
 
     def read(self) -> DataFrame:
-        if not self.folder.names():
-            return empty_frame(self.folder, self.schema)
-        rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
-        return rows.select(*self.schema.names)
+        return read_table(self.folder, self.schema)
 
     def newest_date(self) -> date | None:
         """The greatest date with rows, found from the newest folder downwards."""
         for name in reversed(self.folder.names()):
             day = name.removeprefix("date=")
-            rows = self.folder.spark.read.schema(self.schema).parquet((self.folder / name).path)
-            if day != _NULL_PARTITION and not rows.isEmpty():
+            if day != _NULL_PARTITION and not read_table(self.folder / name, self.schema).isEmpty():
                 return date.fromisoformat(day)
         return None
 
     def replace(self, rows: DataFrame) -> None:
-        write_partitions(rows.to(self.schema), self.folder, "date", keep_others=False)
+        write_partitions(conform(rows, self.schema), self.folder, "date", keep_others=False)
 
     def write_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in `rows`; all others stay as they are."""
-        write_partitions(rows.to(self.schema), self.folder, "date", keep_others=True)
+        write_partitions(conform(rows, self.schema), self.folder, "date", keep_others=True)
 
     def rewrite_dates(self, days: Collection[date | None], rows: DataFrame) -> None:
         """Make `rows` the whole contents of these dates; a date without rows becomes empty."""
-        rows = materialize(rows)
-        self.write_dates(rows)
-        written = {row.date for row in rows.select("date").distinct().collect()}
+        with materialized(self.folder.spark, rows) as computed:
+            self.write_dates(computed)
+            written = {row.date for row in computed.select("date").distinct().collect()}
         for day in set(days) - written:
             partition = self.folder / f"date={_NULL_PARTITION if day is None else day}"
             if partition.exists():
-                store(empty_frame(self.folder, self.schema).drop("date"), partition)
-
-
-def date_among(day: Column, days: Collection[date | None]) -> Column:
-    """Whether a date is one of `days`, which may include the null date."""
-    listed = day.isin([each for each in days if each is not None])
-    return listed | day.isNull() if None in days else listed
+                store(small_frame(self.folder.spark, [], self.schema).drop("date"), partition)

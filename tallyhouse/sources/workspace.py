@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,26 +30,41 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def output_folder(spark: SparkSession, path: str | None, job: str) -> Folder:
+def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder:
     """Where a job stores its tables: `path`, or else a new folder in the shared one."""
     if path is not None:
         return Folder(spark, path)
-    folder = shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
-    logger.info("%s stores its tables in %s", job, folder)
+    folder = shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    logger.info("storing %s in %s", purpose, folder)
     return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and go on from the stored result, which outlives any executor."""
-    spark = rows.sparkSession
-    scratch = (shared_folder(spark) / f"scratch-{uuid.uuid4().hex}").create_for_this_run()
+    """Compute `rows` once and go on from the stored result, which outlives any executor.
+
+    Unlike a checkpoint, the result has a known size and can be read column by column. It is
+    removed when the application ends.
+    """
+    return _written(rows, shared_folder(rows.sparkSession).scratch_until_exit())
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for jobs that never end: the result is removed when the block is left."""
+    with shared_folder(spark).scratch() as scratch:
+        yield _written(rows, scratch)
+
+
+def _written(rows: DataFrame, scratch: Folder) -> DataFrame:
     path = (scratch / "rows").path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return scratch.spark.read.schema(rows.schema).parquet(path)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few local rows. Going through Arrow spares starting Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
