@@ -18,19 +18,23 @@ def lookup(
     *,
     spread_by: str | Sequence[str],
     how: str = "left",
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, with `table`: left, inner, left_semi or left_anti.
 
     A table within the session's broadcast limit is broadcast. Beyond it, the rows of hot keys
     (null is one) are salted by a hash of `spread_by`, and only the table rows of those keys are
     repeated. `spread_by` should tell the rows of one key apart, as a row id does.
+
+    Finding the hot keys takes a pass over `rows`, or over `census` if that has the same keys and
+    is cheaper to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
     spread = [spread_by] if isinstance(spread_by, str) else spread_by
-    hot = hot_buckets(rows, keys)
+    hot = hot_buckets(rows if census is None else census, keys)
     salted = with_parts(rows, keys, hot).withColumn("_salt", F.pmod(F.xxhash64(*spread), PARTS))
     repeated = with_parts(table, keys, hot).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col(PARTS) - 1))

@@ -152,7 +152,7 @@ def incremental_campaign_daily(
     """The campaign-days that monthly runs under the high-water rule would have stored."""
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir, "monthly-runs")
     table = Warehouse(out / "warehouse").campaign_days
-    incremental.replay_monthly_runs(table, {each: snapshot.raw(each) for each in ACTIVITY})
+    incremental.replay_monthly_runs(table, snapshot.logs(ACTIVITY))
     return table.read()
 
 
@@ -162,7 +162,7 @@ def restate_campaign_daily(
     """Store the history's campaign-days, then rewrite the dates that the waiting rows touch."""
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir, "restatement")
     table = Warehouse(out / "warehouse").campaign_days
-    history = {each: snapshot.raw(each) for each in ACTIVITY}
+    history = snapshot.logs(ACTIVITY)
     arrivals = {each: snapshot.arrivals(each) for each in ACTIVITY}
     incremental.extend_campaign_days(table, incremental.from_logs(history))
     logs = {each: history[each].unionByName(arrivals[each]) for each in ACTIVITY}

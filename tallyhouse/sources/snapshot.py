@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,6 +33,9 @@ class Snapshot:
         """Every loaded row, repeats and old versions included."""
         return self._read(raw_table_name(dataset), dataset.raw_schema)
 
+    def logs(self, datasets: Iterable[Dataset]) -> dict[Dataset, DataFrame]:
+        return {dataset: self.raw(dataset) for dataset in datasets}
+
     def current(self, dataset: Dataset) -> DataFrame:
         """The current row of every id."""
         return current_rows(self.raw(dataset), dataset)
