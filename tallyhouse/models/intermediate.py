@@ -88,6 +88,24 @@ def with_category(conversions: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(conversions, categories, "product_id", spread_by="conversion_id")
 
 
+def daily_by_channel(
+    activity: DataFrame, campaigns: DataFrame, value: Column, name: str
+) -> DataFrame:
+    """The sum of `value` per channel and date; rows without either are left out.
+
+    Summing per campaign first leaves no hot key in the join.
+    """
+    channels = campaigns.where(present("channel")).select("campaign_id", "channel")
+    return (
+        activity.where(present("timestamp"))
+        .groupBy("campaign_id", date_of("timestamp").alias("date"))
+        .agg(F.sum(value).alias(name))
+        .join(channels, "campaign_id")
+        .groupBy("channel", "date")
+        .agg(or_zero(F.sum(name)).alias(name))
+    )
+
+
 def campaign_totals(days: DataFrame) -> DataFrame:
     """One row per campaign id, so that joining the campaigns meets no hot key."""
     return roll_up(days, "campaign_id")

@@ -33,13 +33,37 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    spread = [spread_by] if isinstance(spread_by, str) else spread_by
     hot = hot_buckets(rows if census is None else census, keys)
-    salted = with_parts(rows, keys, hot).withColumn("_salt", F.pmod(F.xxhash64(*spread), PARTS))
-    repeated = with_parts(table, keys, hot).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col(PARTS) - 1))
-    )
-    return salted.drop(PARTS).join(repeated.drop(PARTS), [*keys, "_salt"], how).drop("_salt")
+    salted = _salted(rows, keys, hot, spread_by, "_salt")
+    return salted.join(_repeated(table, keys, hot, "_salt"), [*keys, "_salt"], how).drop("_salt")
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: tuple[str, str]
+) -> DataFrame:
+    """An inner join whose keys may be hot on either side, with a `spread_by` column for each.
+
+    A hot key is cut into parts on both sides, and every two parts meet in a task of their own.
+    """
+    hot_left, hot_right = hot_buckets(left, keys), hot_buckets(right, keys)
+    rows = _repeated(_salted(left, keys, hot_left, spread_by[0], "_x"), keys, hot_right, "_y")
+    others = _repeated(_salted(right, keys, hot_right, spread_by[1], "_y"), keys, hot_left, "_x")
+    return rows.join(others, [*keys, "_x", "_y"]).drop("_x", "_y")
+
+
+def _salted(
+    rows: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: str | Sequence[str], salt: str
+) -> DataFrame:
+    """Each row in one of the parts of its key."""
+    spread = [spread_by] if isinstance(spread_by, str) else spread_by
+    part = F.pmod(F.xxhash64(*spread), PARTS)
+    return with_parts(rows, keys, hot).withColumn(salt, part).drop(PARTS)
+
+
+def _repeated(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
+    """Each row in all the parts of its key."""
+    parts = F.sequence(F.lit(0).cast("long"), F.col(PARTS) - 1)
+    return with_parts(rows, keys, hot).withColumn(salt, F.explode(parts)).drop(PARTS)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,3 +68,11 @@ def small_frame(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def collect_at_most(rows: DataFrame, limit: int) -> list[Row]:
+    """Fetch a summary that is expected to be small. A larger one is an error, never cut short."""
+    fetched = rows.take(limit + 1)
+    if len(fetched) > limit:
+        raise ValueError(f"expected at most {limit} rows of {', '.join(rows.columns)}")
+    return fetched
