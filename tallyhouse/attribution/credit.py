@@ -11,11 +11,11 @@ from tallyhouse.attribution import journeys
 from tallyhouse.attribution.journeys import LOOKBACK
 from tallyhouse.functions.columns import or_zero, present
 from tallyhouse.functions.events import is_click
-from tallyhouse.functions.ratios import ratio, whole_quotient
+from tallyhouse.functions.ratios import ratio
 from tallyhouse.functions.times import micros_between, slot_start
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.running import running, time_slice
+from tallyhouse.operators.running import number_slice, running, time_slice
 from tallyhouse.sources.workspace import materialize
 
 HALF_LIFE = timedelta(days=7)
@@ -33,7 +33,6 @@ _CREDITS = (
 
 # Decimals add and subtract exactly, so a share that is taken back leaves no trace.
 _EXACT = "decimal(38,20)"
-_POSITIONS_PER_SLICE = 65_536
 
 
 def last_click(events: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def multi_touch(events: DataFrame, conversions: DataFrame) -> DataFrame:
         stack([touches, _switches(ranges.where(has_touches))]),
         ["user_id"],
         order_by=["position", F.asc_nulls_first("campaign_id")],
-        slice_by=whole_quotient("position", F.lit(_POSITIONS_PER_SLICE)),
+        slice_by=number_slice("position"),
         measures={name: (F.sum, F.col(name)) for name in _CREDITS},
     ).where(present("campaign_id"))
     everything = dict.fromkeys(_CREDITS, or_zero("revenue")) | {"linear_conversions": F.lit(1)}

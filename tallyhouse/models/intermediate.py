@@ -12,15 +12,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.datasets import LOADED_AT
 from tallyhouse.functions.columns import ColumnOrName, or_zero, present
-from tallyhouse.functions.events import is_click, is_impression
-from tallyhouse.functions.money import from_cents, sum_amounts, to_cents
+from tallyhouse.functions.events import count_touches
+from tallyhouse.functions.money import from_cents, sum_amounts, sum_cents
 from tallyhouse.functions.times import date_of, month_of
 from tallyhouse.models import measures
 from tallyhouse.models.measures import MEASURES, measures_as, roll_up
 from tallyhouse.operators.joins import lookup, stack
 
 CAMPAIGN_DAY_KEYS = ("campaign_id", "date")
-TALLIES = ("events", "impressions", "clicks", "conversions", "cents")
 
 
 def campaign_day_schema() -> StructType:
@@ -30,38 +29,29 @@ def campaign_day_schema() -> StructType:
     )
 
 
-def campaign_tallies(
-    events: DataFrame, conversions: DataFrame, weight: Column | None = None
-) -> DataFrame:
-    """What each ad event and conversion adds to its campaign and date, times `weight` if given."""
-    one = (F.lit(1) if weight is None else weight).cast("long")
-    where = ["campaign_id", date_of("timestamp").alias("date"), LOADED_AT]
-    seen = events.select(
-        *where,
-        one.alias("events"),
-        F.when(is_impression(), one).alias("impressions"),
-        F.when(is_click(), one).alias("clicks"),
-    )
-    bought = conversions.where(present("campaign_id", "timestamp")).select(
-        *where, one.alias("conversions"), (one * to_cents("revenue")).alias("cents")
-    )
-    return stack([seen, bought])
-
-
-def campaign_days_from_tallies(tallies: DataFrame) -> DataFrame:
-    sums = tallies.groupBy(*CAMPAIGN_DAY_KEYS).agg(
-        *(or_zero(F.sum(name)).alias(name) for name in TALLIES), F.max(LOADED_AT).alias(LOADED_AT)
-    )
-    days = sums.where(F.col("events") > 0).withColumn("revenue", from_cents("cents"))
-    return days.select(*CAMPAIGN_DAY_KEYS, *MEASURES, LOADED_AT)
-
-
 def campaign_days(events: DataFrame, conversions: DataFrame) -> DataFrame:
     """Impressions, clicks, conversions and revenue per campaign-day.
 
     Events and conversions are summed together in one shuffle instead of being joined.
     """
-    return campaign_days_from_tallies(campaign_tallies(events, conversions))
+    shared = ["campaign_id", date_of("timestamp").alias("date"), LOADED_AT]
+    seen = events.select(*shared, "event_type", F.lit(True).alias("is_event"))
+    bought = conversions.where(present("campaign_id", "timestamp")).select(
+        *shared, "revenue", F.lit(False).alias("is_event")
+    )
+    return (
+        stack([seen, bought])
+        .groupBy(*CAMPAIGN_DAY_KEYS)
+        .agg(
+            *count_touches(),
+            F.count_if(~F.col("is_event")).alias("conversions"),
+            from_cents(sum_cents("revenue")).alias("revenue"),
+            F.max(LOADED_AT).alias(LOADED_AT),
+            F.max("is_event").alias("has_event"),
+        )
+        .where("has_event")
+        .drop("has_event")
+    )
 
 
 def campaign_dimension(campaigns: DataFrame, events: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ def time_slice(time: ColumnOrName) -> Column:
     return slot_of(time, TIME_SLICE)
 
 
+def number_slice(number: ColumnOrName) -> Column:
+    """Slices for `running` along a rank or position."""
+    return F.shiftright(number, 16)
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -16,15 +16,11 @@ from tallyhouse.datasets import BATCH_AT, DATASETS_BY_NAME, LOADED_AT, Dataset
 from tallyhouse.functions.times import KEY_TIME_FORMAT, key_time_text, parse_key_time
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.tables import conform, write_partitions
+from tallyhouse.sources.tables import conform, stream_table, write_partitions
 from tallyhouse.sources.workspace import small_frame
 
 _FILE_NAME = r"([0-9]{8}_[0-9]{6})\.parquet"
 
-# Spark's file source ignores a file that is more than this much older than the newest one it has
-# seen. A straggler must be loaded however long it took to arrive.
-_ANY_FILE_AGE = "36500d"
-
 
 class UnreadableBatchError(RuntimeError):
     """A batch file is damaged or does not have its dataset's columns."""
@@ -124,12 +120,8 @@ class Landing:
 
     def stream(self, dataset: Dataset, files_per_trigger: int | None = None) -> DataFrame:
         """Like `read`, for all present and future batches of a dataset."""
-        reader = self.spark.readStream.schema(dataset.batch_schema).options(
-            recursiveFileLookup="true", maxFileAge=_ANY_FILE_AGE
-        )
-        if files_per_trigger is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        rows = reader.parquet((self.folder / dataset.name).create().path)
+        folder = (self.folder / dataset.name).create()
+        rows = stream_table(folder, dataset.batch_schema, files_per_trigger)
         return rows.withColumn(LOADED_AT, _batch_time()).where(F.col(LOADED_AT).isNotNull())
 
     def _fault(self, batch: Batch) -> str | None:

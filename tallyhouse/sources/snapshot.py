@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.datasets import BATCH_AT, LOADED_AT, Dataset
 from tallyhouse.operators.dedup import current_rows
+from tallyhouse.operators.joins import stack
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.tables import stream_table
 
 MANIFEST_SCHEMA = "object_key string, run_at timestamp_ntz"
 
@@ -40,12 +42,11 @@ class Snapshot:
         """The current row of every id."""
         return current_rows(self.raw(dataset), dataset)
 
-    def stream(self, dataset: Dataset) -> DataFrame:
-        """The raw log as a stream: first its history, then every load that is added to it."""
-        return (
-            self.spark.readStream.schema(dataset.raw_schema)
-            .option("recursiveFileLookup", "true")
-            .parquet((self.folder / raw_table_name(dataset)).path)
+    def stream(self, *datasets: Dataset, files_per_trigger: int | None = None) -> DataFrame:
+        """Raw logs, stacked into one stream: first their history, then every load that is added."""
+        return stack(
+            stream_table(self.folder / raw_table_name(each), each.raw_schema, files_per_trigger)
+            for each in datasets
         )
 
     def landing(self, dataset: Dataset) -> DataFrame:

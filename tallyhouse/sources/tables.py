@@ -23,6 +23,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _TASK_BYTES = 128 * 1024 * 1024
 
+# Spark's file source ignores a file that is more than this much older than the newest one it has
+# seen. A straggler must be loaded however long it took to arrive.
+_ANY_FILE_AGE = "36500d"
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, found by name and cast to its types. A missing one is an error."""
@@ -45,6 +49,18 @@ def read_table(table: Folder, schema: StructType) -> DataFrame:
     return table.spark.read.schema(schema).parquet(table.path).select(*schema.names)
 
 
+def stream_table(
+    table: Folder, schema: StructType, files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of all present and future files of a table, whatever its subfolders are."""
+    reader = table.spark.readStream.schema(schema).options(
+        recursiveFileLookup="true", maxFileAge=_ANY_FILE_AGE
+    )
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(table.path)
+
+
 def write_partitions(rows: DataFrame, table: Folder, column: str, *, keep_others: bool) -> None:
     """Write one folder per value of `column`, in few files however the rows are spread.
 
@@ -67,18 +83,33 @@ def with_text_column(schema: StructType, name: str) -> StructType:
 
 
 class AppendTable:
-    """A table that grows by named parts. Appending a part again replaces it."""
+    """A table that grows by named parts. Appending a part again replaces it.
 
-    def __init__(self, folder: Folder, schema: StructType):
+    Files are sorted by the column `sort_by`, if given, so that filters on it skip most of a file.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType | str, sort_by: str | None = None):
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.sort_by = sort_by
 
-    def append(self, rows: DataFrame, part: str) -> None:
-        store(conform(rows, self.schema), self.folder / f"part={part}")
+    def append(self, rows: DataFrame, part: str) -> DataFrame:
+        """Store `rows` as that part, and return the stored rows."""
+        rows = conform(rows, self.schema)
+        ordered = rows if self.sort_by is None else rows.sortWithinPartitions(self.sort_by)
+        return store(ordered, self.folder / f"part={part}")
 
     def read(self) -> DataFrame:
         return read_table(self.folder, self.schema)
 
+    def parts_before(self, part: str) -> list[str]:
+        return [name for name in self.folder.names() if name < f"part={part}"]
+
+    def read_before(self, part: str) -> DataFrame:
+        """The rows of the parts whose names sort before this one."""
+        paths = [(self.folder / name).path for name in self.parts_before(part)]
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+
     def read_with_part(self) -> DataFrame:
         return read_table(self.folder, with_text_column(self.schema, "part"))
 
