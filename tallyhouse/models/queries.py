@@ -19,22 +19,18 @@ from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.workspace import output_folder
 
 
-def model(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any model by name, neither stored nor sorted."""
-    return derive_from_raw(Snapshot(spark, data_dir), name)
-
-
 def _stored(name: str, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     warehouse = Warehouse(output_folder(spark, out_dir, name))
-    return in_order(name, warehouse.replace(name, model(name, spark, data_dir)))
+    rows = derive_from_raw(Snapshot(spark, data_dir), name)
+    return in_order(name, warehouse.replace(name, rows))
 
 
 def _view(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    return in_order(name, model(name, spark, data_dir))
+    return in_order(name, derive_from_raw(Snapshot(spark, data_dir), name))
 
 
 def _flat(name: str, array: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = model(name, spark, data_dir)
+    mart = derive_from_raw(Snapshot(spark, data_dir), name)
     return unnest(mart, mart.columns[:1], array)
 
 
@@ -145,12 +141,12 @@ def fct_category_performance(
 
 def weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and rates of all campaigns per week."""
-    return period_metrics(model(CAMPAIGN_DAYS, spark, data_dir), "week")
+    return period_metrics(derive_from_raw(Snapshot(spark, data_dir), CAMPAIGN_DAYS), "week")
 
 
 def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and rates of all campaigns per month."""
-    return period_metrics(model(CAMPAIGN_DAYS, spark, data_dir), "month")
+    return period_metrics(derive_from_raw(Snapshot(spark, data_dir), CAMPAIGN_DAYS), "month")
 
 
 def channel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,21 +58,25 @@ def shared_pairs(holdings: DataFrame) -> DataFrame:
 
 
 def _with_degrees(holdings: DataFrame) -> DataFrame:
-    """The edges that can lie on a cycle, each end as a struct that orders all nodes by degree."""
+    """The edges that can lie on a cycle, each end as a struct that sorts by degree."""
     edges = holdings
     for side, other in (("owner", "item"), ("item", "owner")):
         degrees = holdings.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
         busy = degrees.where(F.col(f"{side}_degree") >= 2)
         edges = lookup(edges, busy, side, spread_by=other, how="inner")
     return edges.selectExpr(
-        "struct(owner_degree AS degree, 0 AS side, owner AS id) AS owner",
-        "struct(item_degree AS degree, 1 AS side, item AS id) AS item",
+        "struct(owner_degree AS degree, owner AS id) AS owner",
+        "struct(item_degree AS degree, item AS id) AS item",
     )
 
 
 def _walks(edges: DataFrame, side: str, via: str) -> DataFrame:
-    """All walks from a `start` on one side over a `middle` to an `end`, both less busy than it."""
-    onward = edges.select(F.col(via).alias("middle"), F.col(side).alias("end"))
-    downward = onward.withColumnRenamed("end", "start").where(F.col("start") > F.col("middle"))
+    """All walks from a `start` on one side over a `middle` to an `end`, both less busy than it.
+
+    An item counts as busier than an owner of the same degree.
+    """
+    busier_side = F.expr("IF(owner.degree > item.degree, 'owner', 'item')")
+    downward = edges.where(busier_side == side).selectExpr(f"{side} AS start", f"{via} AS middle")
+    onward = edges.selectExpr(f"{via} AS middle", f"{side} AS end")
     walks = lookup(onward, downward, "middle", spread_by="end", how="inner")
     return walks.where(F.col("start") > F.col("end"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.datasets import ACTIVITY, AD_EVENTS, CAMPAIGNS, CONVERSIONS, USERS
 from tallyhouse.models.graph import CAMPAIGN_DAYS, CAMPAIGN_DIMENSION
-from tallyhouse.models.queries import model
+from tallyhouse.models.warehouse import derive_from_raw
 from tallyhouse.reports import campaigns, catalogue, customers, identity
 from tallyhouse.sources.snapshot import Snapshot, current
 
@@ -17,19 +17,19 @@ SCORING_DATE = date(2024, 5, 1)
 
 def marketing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign performance by channel, platform and month, with all subtotals."""
-    dimension = model(CAMPAIGN_DIMENSION, spark, data_dir)
-    return campaigns.cube(dimension, model(CAMPAIGN_DAYS, spark, data_dir))
+    dimension = _model(CAMPAIGN_DIMENSION, spark, data_dir)
+    return campaigns.cube(dimension, _model(CAMPAIGN_DAYS, spark, data_dir))
 
 
 def top_campaigns_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's ten best-earning campaigns per month, and where they stood a month earlier."""
-    days = model(CAMPAIGN_DAYS, spark, data_dir)
+    days = _model(CAMPAIGN_DAYS, spark, data_dir)
     return campaigns.monthly_leaders(*current(spark, data_dir, CAMPAIGNS), days)
 
 
 def campaign_calendar_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily series per campaign, with 7- and 30-day sums and revenue to date."""
-    return campaigns.calendar_series(model(CAMPAIGN_DAYS, spark, data_dir))
+    return campaigns.calendar_series(_model(CAMPAIGN_DAYS, spark, data_dir))
 
 
 def channel_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +59,13 @@ def user_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All earning products by rank: A makes the first 80% of revenue, B the next 15%."""
-    return catalogue.abc_classes(model("int_product_performance", spark, data_dir))
+    return catalogue.abc_classes(_model("int_product_performance", spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that the same users buy, for cross-selling."""
     return catalogue.bought_together(*current(spark, data_dir, CONVERSIONS))
+
+
+def _model(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    return derive_from_raw(Snapshot(spark, data_dir), name)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.session import create_session
 from tallyhouse.sources.files import Folder
 from tests.awkward import awkward_tables
-from tests.support import AS_AT_SCALE, settings, write_tables
+from tests.support import AS_AT_SCALE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,10 +29,13 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
-@pytest.fixture
-def as_at_scale(spark) -> Iterator[None]:
-    with settings(spark, AS_AT_SCALE):
-        yield
+@pytest.fixture(scope="session")
+def at_scale(spark) -> SparkSession:
+    """A session in which a few rows take the paths that are meant for very large inputs."""
+    session = spark.newSession()
+    for key, value in AS_AT_SCALE.items():
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -49,12 +52,3 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["shop", "awkward"])
-def data_dir(request, shop_dirs, awkward_dir) -> str:
-    """The shop's data under ordinary settings, then awkward rows on the paths for large inputs."""
-    if request.param == "shop":
-        return str(shop_dirs / "sf0.01")
-    request.getfixturevalue("as_at_scale")
-    return awkward_dir

@@ -14,9 +14,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from tallyhouse.datasets import DATASETS
+from tallyhouse.datasets import DATASETS, Dataset
 from tallyhouse.operators.skew import MIN_PART_ROWS_SETTING
 from tallyhouse.plain_sql import plain_sql
+from tallyhouse.sources.landing import Batch
+from tallyhouse.sources.workspace import small_frame
 
 # Nothing is broadcast by size and a few rows make a key hot. The zone has a clock change.
 AS_AT_SCALE = {
@@ -52,9 +54,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def write_file(path: Path, schema: pa.Schema, rows: Iterable[Sequence]) -> None:
+    """Write a Parquet file that appears under its name only once it is whole."""
     path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(records, schema), draft)
+    draft.replace(path)
+
+
+def write_batch(landing: Path, dataset: Dataset, time: datetime, rows: Iterable[Sequence]) -> str:
+    """Leave a batch as a single file, as an outside producer would, and return its key."""
+    key = Batch(dataset, time).key
+    write_file(landing / key, to_arrow_schema(dataset.batch_schema), rows)
+    return key
 
 
 def write_tables(directory: Path, **tables: Iterable[Sequence]) -> str:
@@ -64,6 +76,11 @@ def write_tables(directory: Path, **tables: Iterable[Sequence]) -> str:
     return str(directory)
 
 
+def frame_of(spark: SparkSession, dataset: Dataset, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of a dataset's business columns, all with one load stamp."""
+    return small_frame(spark, [(*row, at("2024-06-01")) for row in rows], dataset.raw_schema)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A result as tuples, in an order that does not depend on the plan."""
     return _sorted_rows(frame.toArrow())
@@ -76,8 +93,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_result(name: str, data_dir: str) -> pa.Table:
+    return run_sql(plain_sql(name), data_dir)
+
+
 def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_table(frame, run_sql(plain_sql(name), data_dir))
+    assert_same_table(frame, sql_result(name, data_dir))
 
 
 def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
