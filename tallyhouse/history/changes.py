@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.datasets import LOADED_AT, Dataset
 from tallyhouse.functions.columns import labels_where
 from tallyhouse.operators.dedup import current_rows
+from tallyhouse.operators.joins import lookup
 
 
 def change_feed(log: DataFrame, arrivals: DataFrame, dataset: Dataset) -> DataFrame:
@@ -22,7 +23,8 @@ def change_feed(log: DataFrame, arrivals: DataFrame, dataset: Dataset) -> DataFr
         whole_row = F.struct(*dataset.precedence).alias(name)
         return current_rows(rows, dataset).select(dataset.key, whole_row)
 
-    known = log.join(arrivals.select(dataset.key), dataset.key, "left_semi")
+    ids = arrivals.select(dataset.key).distinct()
+    known = lookup(log, ids, dataset.key, spread_by=dataset.precedence, how="left_semi")
     pairs = winners(arrivals, "new").join(winners(known, "old"), dataset.key, "left")
     old, new = F.col("old"), F.col("new")
     is_newer = new[LOADED_AT] > old[LOADED_AT]

@@ -41,9 +41,13 @@ def current_rows(
 
 
 def current_rows_where(log: DataFrame, dataset: Dataset, condition: Column) -> DataFrame:
-    """The current rows that meet a condition. Only ids that ever met it are deduplicated."""
-    candidates = log.where(condition).select(dataset.key)
-    return current_rows(log.join(candidates, dataset.key, "left_semi"), dataset).where(condition)
+    """The current rows that meet a condition.
+
+    Loads before the first row that meets it can neither add to these nor supersede one, so for a
+    condition on recent dates only the end of the log is shuffled.
+    """
+    first_load = log.where(condition).agg(F.min(LOADED_AT)).scalar()
+    return current_rows(log.where(F.col(LOADED_AT) >= first_load), dataset).where(condition)
 
 
 def first_deliveries(log: DataFrame, dataset: Dataset) -> DataFrame:

@@ -66,19 +66,22 @@ def _repeated(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -
     return with_parts(rows, keys, hot).withColumn(salt, F.explode(parts)).drop(PARTS)
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of `keys` in its columns; two nulls are equal."""
-    return _filter_by_keys(rows, keys, "left_semi")
+def with_keys(rows: DataFrame, keys: DataFrame, never_null: str | None = None) -> DataFrame:
+    """The rows that equal a row of `keys` in its columns; two nulls are equal.
+
+    The column `never_null` is compared plainly, which lets Spark use buckets on it.
+    """
+    return _filter_by_keys(rows, keys, never_null, "left_semi")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal no row of `keys` in its columns; two nulls are equal."""
-    return _filter_by_keys(rows, keys, "left_anti")
+def without_keys(rows: DataFrame, keys: DataFrame, never_null: str | None = None) -> DataFrame:
+    """The rows that `with_keys` leaves out."""
+    return _filter_by_keys(rows, keys, never_null, "left_anti")
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, plain: str | None, how: str) -> DataFrame:
     others = keys.toDF(*(f"_other_{key}" for key in keys.columns))
-    same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys.columns]
+    same = [F.expr(f"{key} {'=' if key == plain else '<=>'} _other_{key}") for key in keys.columns]
     return rows.join(F.broadcast(others) if fits_broadcast(keys) else others.distinct(), same, how)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from tallyhouse.models.warehouse import Warehouse
 from tallyhouse.operators.joins import stack
 from tallyhouse.session import concurrently
 from tallyhouse.sources.snapshot import Snapshot
+from tallyhouse.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -54,10 +56,21 @@ def full_refresh(snapshot: Snapshot, warehouse: Warehouse) -> Tables:
 
 
 def rebuild_marts(warehouse: Warehouse) -> Tables:
-    """Build everything that follows from the stored staging tables and campaign-days."""
-    kept = [*(model.name for model in graph.STAGING), graph.CAMPAIGN_DAYS]
+    """Build everything that follows from the stored staging tables and campaign-days.
+
+    A staging table that several models read has its recent changes merged in once for all.
+    """
     layers = ([graph.MODELS[graph.CAMPAIGN_DIMENSION]], graph.VIEWS, graph.MARTS)
-    return build_layers(warehouse, layers, {name: warehouse.table(name) for name in kept})
+    readers = Counter(name for layer in layers for model in layer for name in model.reads)
+    staged = [model.name for model in graph.STAGING]
+
+    def read(name: str) -> DataFrame:
+        rows = warehouse.table(name)
+        return materialize(rows) if name in staged and readers[name] > 1 else rows
+
+    kept = [*staged, graph.CAMPAIGN_DAYS]
+    inputs = dict(zip(kept, concurrently(warehouse.spark, read, kept)))
+    return build_layers(warehouse, layers, inputs)
 
 
 def inventory(tables: Tables) -> DataFrame:

@@ -6,9 +6,12 @@ from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
-from tallyhouse.datasets import ACTIVITY, DATASETS, Dataset
+from pyspark.sql import DataFrame
+
+from tallyhouse.datasets import ACTIVITY, DATASETS, LOADED_AT, Dataset
 from tallyhouse.models import graph
 from tallyhouse.models.warehouse import Warehouse
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import incremental
 from tallyhouse.plans.build import Tables, build_layers, raw_tables, rebuild_marts
 from tallyhouse.plans.loading import Loader
@@ -64,7 +67,11 @@ def run_restatement(warehouse: Warehouse, since: datetime) -> Tables:
     def stage(dataset: Dataset) -> None:
         warehouse.staging(dataset).keep_greatest(arrivals[dataset], dataset.precedence)
 
+    def all_versions(dataset: Dataset) -> DataFrame:
+        # Hourly runs may have superseded a version already, which only the raw log still knows.
+        log, ids = warehouse.raw(dataset).read(), arrivals[dataset].select(dataset.key).distinct()
+        return lookup(log, ids, dataset.key, spread_by=LOADED_AT, how="left_semi")
+
     concurrently(warehouse.spark, stage, DATASETS)
-    logs = {dataset: warehouse.raw(dataset).read() for dataset in ACTIVITY}
-    incremental.restate_campaign_days(warehouse.campaign_days, logs, arrivals)
+    incremental.restate_dates_of(warehouse, map(all_versions, ACTIVITY))
     return rebuild_marts(warehouse)

@@ -7,10 +7,11 @@ Restating recomputes every date that arriving rows touch, and so equals a full r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.datasets import ACTIVITY, LOADED_AT, Dataset
 from tallyhouse.functions.times import date_among, date_of, month_of
@@ -18,6 +19,7 @@ from tallyhouse.models.intermediate import campaign_days
 from tallyhouse.models.warehouse import Warehouse
 from tallyhouse.operators.dedup import current_rows, current_rows_where
 from tallyhouse.operators.joins import stack
+from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import DatedTable
 
 Logs = Mapping[Dataset, DataFrame]
@@ -50,7 +52,7 @@ def refresh_staging(warehouse: Warehouse, dataset: Dataset, *, inclusive: bool =
     table has no mark and is built whole. With `inclusive`, rows at the mark are taken again.
     """
     raw, staging = warehouse.raw(dataset), warehouse.staging(dataset)
-    mark = staging.high_water_mark(LOADED_AT)
+    mark = staging.high_water_mark()
     if mark is None:
         staging.replace(current_rows(raw.read(), dataset))
         return
@@ -83,20 +85,31 @@ def replay_monthly_runs(table: DatedTable, logs: Logs) -> None:
         extend_campaign_days(table, from_logs(visible))
 
 
-def restate_campaign_days(table: DatedTable, logs: Logs, arrivals: Logs) -> set[date | None]:
-    """Rewrite the dates of the arriving rows and of all other versions of their ids.
+def absorb_arrivals(warehouse: Warehouse, arrivals: Logs) -> set[date | None]:
+    """Merge whole batches of activity into staging, however old, and restate the dates they change.
 
-    `logs` must already include `arrivals`. Returns the rewritten dates.
+    Staging keeps its change under a digest of the batches' stamps. A run that stopped halfway
+    therefore finds the same dates when it is repeated, though the old versions are gone by then.
     """
-    versions = stack(
-        logs[dataset]
-        .join(arrivals[dataset].select(dataset.key), dataset.key, "left_semi")
-        .select(date_of("timestamp").alias("date"))
-        for dataset in ACTIVITY
-    )
-    days = {row.date for row in versions.distinct().collect()}
+    stamps = stack(rows.select(LOADED_AT) for rows in arrivals.values()).distinct()
+    label = stamps.agg(F.hex(F.bit_xor(F.xxhash64(LOADED_AT)))).first()[0]
+    if label is None:
+        return set()
+
+    def stage(dataset: Dataset) -> DataFrame:
+        staging = warehouse.staging(dataset)
+        return staging.keep_greatest(arrivals[dataset], dataset.precedence, label)
+
+    return restate_dates_of(warehouse, concurrently(warehouse.spark, stage, arrivals))
+
+
+def restate_dates_of(warehouse: Warehouse, versions: Iterable[DataFrame]) -> set[date | None]:
+    """Recompute from staging the campaign-days of every date in `versions`; return these dates."""
+    dates = stack(rows.select(date_of("timestamp").alias("date")) for rows in versions)
+    days = {row.date for row in dates.distinct().collect()}
     if days:
-        table.rewrite_dates(days, _campaign_days(from_logs(logs), date_among("timestamp", days)))
+        restated = _campaign_days(from_staging(warehouse), date_among("timestamp", days))
+        warehouse.campaign_days.rewrite_dates(days, restated)
     return days
 
 

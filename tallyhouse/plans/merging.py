@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import DATASETS, LOADED_AT, Dataset
+from tallyhouse.datasets import DATASETS, Dataset
 from tallyhouse.operators.dedup import current_rows
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Folder
@@ -25,7 +25,7 @@ def merge_batch(table: KeyedTable, landing: Landing, batch: Batch) -> None:
 
 def merge_batch_if_newer(table: KeyedTable, landing: Landing, batch: Batch) -> None:
     """Merge a batch only if it is later than the table's high-water mark; else it is not read."""
-    mark = table.high_water_mark(LOADED_AT)
+    mark = table.high_water_mark()
     if mark is None or batch.at > mark:
         merge_batch(table, landing, batch)
     else:

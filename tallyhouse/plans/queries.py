@@ -8,6 +8,7 @@ shared one: batch files in `landing`, tables in `warehouse`.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,11 +111,7 @@ def merge_latest_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge each dataset's newest batch into its current rows; return what became of every id."""
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir, "merge")
     tables = out / "warehouse"
-
-    def start_from_history(dataset: Dataset) -> None:
-        KeyedTable.of(dataset, tables / dataset.name).create_if_missing(snapshot.current(dataset))
-
-    concurrently(spark, start_from_history, DATASETS)
+    _stage_history(snapshot, {each: KeyedTable.of(each, tables / each.name) for each in DATASETS})
     merged = merging.merge_latest_batches(publish(snapshot, out / "landing"), tables)
     return stack(
         rows.withColumns({"dataset": F.lit(dataset.name), "id": F.col(dataset.key)})
@@ -161,13 +158,14 @@ def restate_campaign_daily(
 ) -> DataFrame:
     """Store the history's campaign-days, then rewrite the dates that the waiting rows touch."""
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir, "restatement")
-    table = Warehouse(out / "warehouse").campaign_days
-    history = snapshot.logs(ACTIVITY)
+    warehouse = Warehouse(out / "warehouse")
+    if warehouse.campaign_days.newest_date() is None:
+        _stage_history(snapshot, {each: warehouse.staging(each) for each in ACTIVITY})
+        staged = incremental.from_staging(warehouse)
+        incremental.extend_campaign_days(warehouse.campaign_days, staged)
     arrivals = {each: snapshot.arrivals(each) for each in ACTIVITY}
-    incremental.extend_campaign_days(table, incremental.from_logs(history))
-    logs = {each: history[each].unionByName(arrivals[each]) for each in ACTIVITY}
-    incremental.restate_campaign_days(table, logs, arrivals)
-    return table.read()
+    incremental.absorb_arrivals(warehouse, arrivals)
+    return warehouse.campaign_days.read()
 
 
 def incremental_product_sales(
@@ -181,3 +179,12 @@ def incremental_product_sales(
     for batch in landing.batches(CONVERSIONS):
         totals.apply(landing.read([batch]), batch.name)
     return totals.read()
+
+
+def _stage_history(snapshot: Snapshot, tables: Mapping[Dataset, KeyedTable]) -> None:
+    """Start those of the tables that do not exist yet with their dataset's current rows."""
+
+    def stage(dataset: Dataset) -> None:
+        tables[dataset].create_if_missing(snapshot.current(dataset))
+
+    concurrently(snapshot.spark, stage, tables)

@@ -12,6 +12,9 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Write options under which Spark leaves the marker that `Folder.finished_names` looks for.
+MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store, addressed as Spark addresses it."""
@@ -26,6 +29,11 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 

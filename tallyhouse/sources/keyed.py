@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet that write the batch and not the table.
+"""Upserts on plain Parquet that write and shuffle the batch, and not the table.
 
 Ids are random, so any sizeable batch touches every file of a table, and rewriting the touched
 files would mean rewriting everything. A keyed table is instead a Parquet table partitioned into a
@@ -12,17 +12,20 @@ write that fails therefore leaves the table as it was, and readers are never dis
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from tallyhouse.datasets import Dataset
+from tallyhouse.datasets import LOADED_AT, Dataset
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.joins import stack, with_keys, without_keys
-from tallyhouse.sources.files import Folder
+from tallyhouse.operators.skew import fits_broadcast
+from tallyhouse.sources.buckets import bucket_count, read_buckets, write_buckets
+from tallyhouse.sources.files import MARK_WHEN_FINISHED, Folder
 from tallyhouse.sources.tables import conform, with_text_column
 from tallyhouse.sources.workspace import small_frame
 
@@ -32,26 +35,55 @@ SIGN = "_sign"
 _BASE, _CHANGE = "base", "change"
 
 
+class _Part(NamedTuple):
+    """One write. `buckets` is 0 unless it is bucketed, and `label` may be empty."""
+
+    number: int
+    kind: str
+    buckets: int
+    label: str
+
+    @classmethod
+    def named(cls, name: str) -> _Part:
+        number, kind, buckets, label = name.removeprefix("part=").split("-", 3)
+        return cls(int(number), kind, int(buckets), label)
+
+    @property
+    def name(self) -> str:
+        return f"part={self.number:09d}-{self.kind}-{self.buckets}-{self.label}"
+
+
 class KeyedTable:
-    """A table with one row per key, for one writer at a time. Null is a key value like any other.
+    """A table with one row per key, for one writer at a time.
+
+    A change may carry a label that names its cause, such as a batch. A change whose label the table
+    has seen is not applied again, which makes a job safe to repeat even when it adds to totals or
+    updates several tables.
 
-    Its folders are named `part=<number>-<base or change>-<label>`. The label is optional and names
-    the cause of a change, such as a batch. A change whose label the table has seen is not applied
-    again, which makes a job safe to repeat even when it adds to totals or updates several tables.
+    Null is a key value like any other, except in `id_column`, where it is an error. That key column
+    must have few rows per value: a large base is bucketed by it, so that joining a batch with the
+    base shuffles only the batch.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType | str, keys: Sequence[str], max_changes: int = 24
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        keys: Sequence[str],
+        *,
+        id_column: str | None = None,
+        max_changes: int = 24,
     ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.id_column = id_column
         self.max_changes = max_changes
 
     @classmethod
     def of(cls, dataset: Dataset, folder: Folder) -> KeyedTable:
         """A table of a dataset's stamped rows, keyed by their id."""
-        return cls(folder, dataset.raw_schema, [dataset.key])
+        return cls(folder, dataset.raw_schema, [dataset.key], id_column=dataset.key)
 
     def exists(self) -> bool:
         return bool(self._live_parts())
@@ -59,21 +91,34 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows as of now; with `only`, those that equal one of its rows in its key columns."""
         parts = self._live_parts()
-        if len(parts) > 1 and only is None:
-            changes = self._scan(parts[1:])
-            untouched = without_keys(self._scan(parts[:1]), changes.select(*self.keys))
-            return untouched.unionByName(self._latest(changes)).drop("part", SIGN)
-        rows = self._scan(parts) if only is None else with_keys(self._scan(parts), only)
-        return (self._latest(rows) if len(parts) > 1 else rows).drop("part", SIGN)
-
-    def high_water_mark(self, column: str) -> Any:
-        """The greatest value of a column that upserts only ever raise; None for an empty table."""
-        parts = self._live_parts()
-        return self._scan(parts).agg(F.max(column)).first()[0] if parts else None
+        if len(parts) <= 1:
+            rows = self._scan(parts, only)
+        elif only is not None:
+            rows = self._latest(self._scan(parts, only))
+        else:
+            base, changes = self._scan(parts[:1]), self._scan(parts[1:])
+            untouched = without_keys(base, changes.select(*self.keys), self.id_column)
+            rows = stack([untouched, self._latest(changes)])
+        return rows.select(*self.schema.names)
+
+    def high_water_mark(self) -> datetime | None:
+        """The greatest load stamp written since the base; None for an empty table.
+
+        The mark is noted with the newest part, so the next call reads only the parts after it.
+        """
+        parts, notes = self._live_parts(), self.folder / "_marks"
+        noted = set(notes.names())
+        known = max((n + 1 for n, part in enumerate(parts) if part.name in noted), default=0)
+        mark = notes.read_record(parts[known - 1].name)[LOADED_AT] if known else ""
+        if parts[known:]:
+            newest = self._scan(parts[known:]).agg(F.max(LOADED_AT)).first()[0]
+            mark = max(mark, newest.isoformat() if newest else "")
+            notes.write_record(parts[-1].name, {LOADED_AT: mark})
+        return datetime.fromisoformat(mark) if mark else None
 
     def obsolete_folders(self) -> list[str]:
         """The folders that reading no longer needs, for a retention policy to expire."""
-        base = min(self._live_parts(), default="")
+        base = min((part.name for part in self._live_parts()), default="")
         return [(self.folder / name).path for name in self.folder.names() if name < base]
 
     def create_if_missing(self, rows: DataFrame | None = None) -> None:
@@ -83,7 +128,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the whole contents."""
-        self._write(conform(rows, self.schema), _BASE, "")
+        self._write(conform(rows, self.schema).withColumn(SIGN, F.lit(1)), _BASE, "")
 
     def upsert(self, rows: DataFrame, label: str = "", removing: DataFrame | None = None) -> None:
         """Insert `rows`, one per key, or put them in place of the stored rows of their keys.
@@ -102,26 +147,42 @@ class KeyedTable:
 
         Returns the rows that the table gained and lost, with their `SIGN`.
         """
-        return self._merge(rows, precedence, F.max(F.struct(*precedence)), label)
+        return self._merge(rows, precedence, F.greatest("before", "arrived"), label, touched=rows)
 
     def accumulate(self, deltas: DataFrame, label: str, count: str) -> DataFrame:
         """Add `deltas` to the stored totals of their keys. A key goes when its `count` reaches 0.
 
         Returns the rows that the table gained and lost, with their `SIGN`.
         """
+
+        def total(name: str) -> Column:
+            return or_zero(f"before.{name}") + or_zero(f"arrived.{name}")
+
         values = [name for name in self.schema.names if name not in self.keys]
-        totals = F.struct(*(or_zero(F.sum(name)).alias(name) for name in values))
-        return self._merge(deltas, values, F.when(F.sum(count) > 0, totals), label)
+        sums = deltas.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in values))
+        after = F.when(total(count) > 0, F.struct(*(total(name).alias(name) for name in values)))
+        return self._merge(sums, values, after, label, touched=deltas)
 
     def _merge(
-        self, rows: DataFrame, values: Sequence[str], merged: Column, label: str
+        self, rows: DataFrame, values: Sequence[str], after: Column, label: str, touched: DataFrame
     ) -> DataFrame:
-        stored = self.read(only=rows.select(*self.keys)).withColumn("_stored", F.lit(True))
-        before = F.max(F.when(F.col("_stored"), F.struct(*values)))
+        """Commit the `touched` keys whose struct of `values` changes.
+
+        `after` computes it from the stored one, `before`, and the greatest in `rows`, `arrived`.
+        """
+        stored = self._scan(self._live_parts(), touched.select(*self.keys))
+        image = F.struct(*values)
+        versions = [
+            stored.select(*self.keys, F.struct("part", SIGN, image.alias("image")).alias("stored")),
+            conform(rows, self.schema).select(*self.keys, image.alias("arrived")),
+        ]
+        newest = F.max("stored")
+        before = F.when(newest[SIGN] > 0, newest["image"])
         changes = (
-            stack([stored, conform(rows, self.schema)])
+            stack(versions)
             .groupBy(*self.keys)
-            .agg(before.alias("before"), merged.alias("after"))
+            .agg(before.alias("before"), F.max("arrived").alias("arrived"))
+            .withColumn("after", after)
             .where("before IS DISTINCT FROM after")
             .selectExpr(*self.keys, f"explode(map(-1, before, 1, after)) AS ({SIGN}, image)")
             .where("image IS NOT NULL")
@@ -129,50 +190,63 @@ class KeyedTable:
         )
         return self._scan([self._commit(changes, label)]).drop("part")
 
-    def _commit(self, changes: DataFrame, label: str) -> str:
-        """Store a change unless its label is there already, and return its folder's name."""
-        finished = self.folder.finished_names()
-        for name in finished:
-            if label and _label(name) == label:
-                return name
-        changes = changes.select(*self.schema.names, SIGN)
+    def _commit(self, changes: DataFrame, label: str) -> _Part:
+        """Store a change unless its label is there already."""
+        finished = self._finished_parts()
+        for part in finished:
+            if label and part.label == label:
+                return part
         if not finished:
-            return self._write(changes.where(F.col(SIGN) > 0).drop(SIGN), _BASE, label)
+            return self._write(changes.where(F.col(SIGN) > 0), _BASE, label)
         if len(_since_base(finished)) > self.max_changes:
             self.replace(self.read())
         return self._write(changes, _CHANGE, label)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> str:
-        number = 1 + max(map(_number, self.folder.names()), default=0)
-        name = f"part={number:09d}-{kind}-{label}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet((self.folder / name).path)
-        return name
-
-    def _live_parts(self) -> list[str]:
-        return _since_base(self.folder.finished_names())
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        schema = with_text_column(StructType(list(self.schema)).add(SIGN, IntegerType()), "part")
+    def _write(self, rows: DataFrame, kind: str, label: str) -> _Part:
+        rows = rows.select(*self.schema.names, SIGN)
+        buckets = 0
+        if self.id_column is not None:
+            failure = F.raise_error(f"{self.id_column} must not be null")
+            rows = rows.where(F.when(F.col(self.id_column).isNull(), failure).otherwise(True))
+            if kind == _BASE and not fits_broadcast(rows):
+                buckets = bucket_count(self.folder.spark)
+        number = 1 + max((_Part.named(name).number for name in self.folder.names()), default=0)
+        part = _Part(number, kind, buckets, label)
+        if buckets:
+            write_buckets(rows, self.folder / part.name, self.id_column, buckets)
+        else:
+            rows.write.options(**MARK_WHEN_FINISHED).parquet((self.folder / part.name).path)
+        return part
+
+    def _finished_parts(self) -> list[_Part]:
+        return [_Part.named(name) for name in self.folder.finished_names()]
+
+    def _live_parts(self) -> list[_Part]:
+        return _since_base(self._finished_parts())
+
+    def _scan(self, parts: Sequence[_Part], only: DataFrame | None = None) -> DataFrame:
+        """The parts' rows, with their `SIGN` and a column `part` that sorts as the writes do."""
+        signed = StructType(list(self.schema)).add(SIGN, IntegerType())
+        schema = with_text_column(signed, "part")
         if not parts:
             return small_frame(self.folder.spark, [], schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*((self.folder / name).path for name in parts)).fillna({SIGN: 1})
+        scans = []
+        if (base := parts[0]).buckets:
+            rows = read_buckets(self.folder / base.name, signed, self.id_column, base.buckets)
+            scans.append(rows.withColumn("part", F.lit("")))
+        if paths := [(self.folder / part.name).path for part in parts if not part.buckets]:
+            reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+            scans.append(reader.parquet(*paths))
+        if only is not None:
+            scans = [with_keys(rows, only, self.id_column) for rows in scans]
+        return stack(scans)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = top_per_key(versions, self.keys, [F.desc("part"), F.desc(SIGN)])
         return latest.where(F.col(SIGN) > 0)
 
 
-def _number(name: str) -> int:
-    return int(name.removeprefix("part=").split("-")[0])
-
-
-def _label(name: str) -> str:
-    return name.split("-", 2)[2]
-
-
-def _since_base(names: list[str]) -> list[str]:
+def _since_base(parts: list[_Part]) -> list[_Part]:
     """The newest base, then the changes since."""
-    bases = [index for index, name in enumerate(names) if name.split("-")[1] == _BASE]
-    return names[bases[-1] :] if bases else []
+    bases = [index for index, part in enumerate(parts) if part.kind == _BASE]
+    return parts[bases[-1] :] if bases else []

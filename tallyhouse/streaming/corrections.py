@@ -71,6 +71,7 @@ class LiveCategorySales(StreamingJob):
             folder / "conversions",
             with_text_column(CONVERSIONS.raw_schema, "category"),
             [CONVERSIONS.key],
+            id_column=CONVERSIONS.key,
         )
         group, sums = "category string, date date", "conversions bigint, cents bigint"
         self.buyers = KeyedTable(

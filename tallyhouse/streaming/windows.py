@@ -74,6 +74,7 @@ class UserSessions(StreamingJob):
             "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
             "events bigint, clicks bigint",
             ["user_id", "session_start"],
+            id_column="user_id",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -15,7 +15,11 @@ from tests.support import AS_AT_SCALE, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
+    }
     session = create_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:

@@ -112,6 +112,16 @@ def test_rows_at_the_high_water_mark_count_only_if_inclusive(spark, warehouse, i
     assert_rows(warehouse.campaign_days.read().select("clicks"), [(clicks,)])
 
 
+def test_a_restatement_that_failed_after_staging_is_finished_by_the_next(
+    spark, tmp_path, awkward_dir, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(incremental, "restate_dates_of", lambda *_: 1 / 0)
+        queries.restate_campaign_daily(spark, awkward_dir, str(tmp_path))
+    restated = queries.restate_campaign_daily(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(restated, "restate_campaign_daily", awkward_dir)
+
+
 def test_a_restatement_after_an_hourly_run_equals_a_full_build(
     spark, folder, tmp_path, warehouse, awkward_dir
 ):

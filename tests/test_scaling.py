@@ -11,8 +11,10 @@ from tallyhouse.models.graph import MODELS
 from tallyhouse.models.warehouse import Warehouse, derive_from_raw
 from tallyhouse.operators.joins import grid_join, lookup
 from tallyhouse.operators.running import running
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.snapshot import Snapshot
-from tests.support import at, settings
+from tests.support import assert_rows, at, settings
 
 ROWS = 90_000
 
@@ -82,6 +84,18 @@ def test_models_use_no_python_and_no_nested_loops(at_scale, awkward_dir, capsys,
     assert not [word for word in ("Python", "CartesianProduct", "NestedLoop") if word in plan]
 
 
+def test_a_large_staging_table_meets_its_changes_without_being_shuffled(cluster, tmp_path, capsys):
+    table = KeyedTable(Folder(cluster, str(tmp_path / "it's 100%")), "id long, n int", ["id"], id_column="id")
+    table.replace(cluster.range(1_000).withColumn("n", F.lit(0)))
+    table.upsert(cluster.range(990, 1_010).withColumn("n", F.lit(1)))
+
+    assert_rows(table.read().groupBy("n").count(), [(0, 990), (1, 20)])
+    assert_rows(table.read(only=cluster.range(989, 991)), [(989, 0), (990, 1)])
+    assert "Bucketed: true" in plan_of(table.read(), capsys)
+    assert "Bucketed: true" in plan_of(table.read(only=cluster.range(5)), capsys)
+    assert not [each for each in cluster.catalog.listTables() if not each.isTemporary]
+
+
 def test_recent_loads_are_read_without_touching_the_history(folder, awkward_dir, capsys):
     raw = Warehouse(folder).raw(AD_EVENTS)
     raw.import_history(Snapshot(folder.spark, awkward_dir).raw(AD_EVENTS))

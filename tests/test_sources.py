@@ -25,7 +25,7 @@ from tallyhouse.sources.workspace import (
     shared_folder,
     small_frame,
 )
-from tests.support import assert_rows, at, write_batch, write_tables
+from tests.support import assert_rows, at, frame_of, write_batch, write_tables
 
 PAIRS = "key string, value bigint"
 
@@ -85,6 +85,28 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, pairs):
     assert_rows(table.read(), [("a", 2)])
 
 
+def test_a_null_id_is_refused(spark, folder):
+    products = KeyedTable.of(PRODUCTS, folder / "products")
+    with pytest.raises(PySparkException, match="product_id must not be null"):
+        products.upsert(frame_of(spark, PRODUCTS, [(None, "Tent", None, 1.0)]))
+    assert not products.exists()
+
+
+def test_the_high_water_mark_follows_upserts_and_rebuilds(spark, folder):
+    products = KeyedTable.of(PRODUCTS, folder / "products")
+    early, middle, late = (at(f"2024-01-01 06:00:{second}") for second in ("00", "00.5", "01"))
+
+    def mark_after(write, *stamps):
+        write(small_frame(spark, [(str(s), None, None, None, s) for s in stamps], products.schema))
+        return products.high_water_mark()
+
+    assert mark_after(products.replace) is None
+    assert mark_after(products.upsert, middle) == middle
+    assert mark_after(products.upsert, early) == middle
+    assert mark_after(products.upsert, late) == products.high_water_mark() == late
+    assert mark_after(products.replace, early) == early
+
+
 def test_a_reader_is_not_disturbed_by_a_later_write(table, pairs):
     table.replace(pairs(("a", 1)))
     before = table.read()
