@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.attribution import journeys
-from tallyhouse.functions.columns import present
+from tallyhouse.functions.columns import named, present
 from tallyhouse.functions.events import is_click, is_impression
 from tallyhouse.functions.ratios import ratio
 from tallyhouse.functions.times import MICROS_PER_SECOND, micros_between
@@ -47,12 +47,11 @@ def conversion_lags(events: DataFrame, conversions: DataFrame, campaigns: DataFr
             micros_between("first.timestamp", "timestamp").alias("micros"),
         )
     )
-    fractions = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
+    shares = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
     by_channel = with_channel(lags, campaigns, "conversion_id")
-    return exact_quantiles(by_channel, ["channel"], "micros", fractions).select(
-        "channel",
-        F.col("count").alias("conversions"),
-        *((F.col(each) / MICROS_PER_SECOND).alias(f"{each}_seconds") for each in ("mean", *fractions)),
+    in_seconds = {f"{name}_seconds": F.col(name) / MICROS_PER_SECOND for name in ("mean", *shares)}
+    return exact_quantiles(by_channel, ["channel"], "micros", shares).select(
+        "channel", F.col("count").alias("conversions"), *named(in_seconds)
     )
 
 

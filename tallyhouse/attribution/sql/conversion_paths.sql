@@ -2,7 +2,7 @@ WITH labelled AS (
     SELECT
         *,
         coalesce(channel, 'unknown') AS label,
-        lag(coalesce(channel, 'unknown')) OVER (PARTITION BY conversion_id ORDER BY step) AS previous
+        lag(label) OVER (PARTITION BY conversion_id ORDER BY step) AS previous
     FROM journey_steps
 ),
 spelled AS (

@@ -17,7 +17,11 @@ outcomes AS (
     FROM units
 ),
 mixes AS (
-    SELECT mix, bit_count(mix) AS size, count(converts) AS n, coalesce(avg(converts::INT), 0) AS worth
+    SELECT
+        mix,
+        bit_count(mix) AS size,
+        count(converts) AS n,
+        coalesce(avg(converts::INT), 0) AS worth
     FROM range(64) AS every (mix)
     LEFT JOIN outcomes USING (mix)
     GROUP BY mix

@@ -80,6 +80,11 @@ def _hourly(spark: SparkSession, options: Namespace) -> DataFrame:
     return build.inventory(hourly.run_hourly(landing, warehouse, keys, inclusive=options.inclusive))
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """the same without loading, for a warehouse that a stream feeds"""
+    return build.inventory(hourly.refresh_models(_warehouse(spark, options)))
+
+
 def _restate(spark: SparkSession, options: Namespace) -> DataFrame:
     """take in the late rows and corrections that hourly runs passed over"""
     return build.inventory(hourly.run_restatement(_warehouse(spark, options), options.since))
@@ -101,6 +106,11 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
         query.awaitTermination()
 
 
+def _register(spark: SparkSession, options: Namespace) -> None:
+    """enter the marts in Spark's catalog, for dashboard tools"""
+    _warehouse(spark, options).register_marts()
+
+
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """run Spark SQL over the models of a warehouse"""
     _warehouse(spark, options).register_views()
@@ -159,12 +169,14 @@ def _parser() -> ArgumentParser:
     scheduled.add_argument(
         "--inclusive", action="store_true", help="process the newest stamp and date again"
     )
+    add("refresh", _refresh, "warehouse")
     add("restate", _restate, "warehouse").add_argument(
         "--since", required=True, type=datetime.fromisoformat, help="the oldest stamp to look at"
     )
     add("watch", _watch, "landing", "warehouse").add_argument(
         "--every", type=float, metavar="SECONDS", help="keep running, and look for files so often"
     )
+    add("register", _register, "warehouse")
     add("sql", _sql, "warehouse").add_argument("statement")
     add("query", _query, "data").add_argument(
         "name", choices=catalog.all_queries(), metavar="name", help="as shown by the list command"

@@ -8,24 +8,20 @@ from pyspark.sql import functions as F
 from tallyhouse.datasets import LOADED_AT, Dataset
 from tallyhouse.functions.columns import labels_where
 from tallyhouse.operators.dedup import current_rows
-from tallyhouse.operators.joins import lookup
 
 
 def change_feed(log: DataFrame, arrivals: DataFrame, dataset: Dataset) -> DataFrame:
     """What the newest arriving row of each id would do to its current row.
 
     `change_type` is insert, stale (not later than the current row), unchanged or update, and an
-    update lists its `changed_columns`. The structs `old` and `new` hold both rows. Only the ids
-    that arrive are looked up in the log.
+    update lists its `changed_columns`. The structs `old` and `new` hold both rows.
     """
 
     def winners(rows: DataFrame, name: str) -> DataFrame:
         whole_row = F.struct(*dataset.precedence).alias(name)
         return current_rows(rows, dataset).select(dataset.key, whole_row)
 
-    ids = arrivals.select(dataset.key).distinct()
-    known = lookup(log, ids, dataset.key, spread_by=dataset.precedence, how="left_semi")
-    pairs = winners(arrivals, "new").join(winners(known, "old"), dataset.key, "left")
+    pairs = winners(arrivals, "new").join(winners(log, "old"), dataset.key, "left")
     old, new = F.col("old"), F.col("new")
     is_newer = new[LOADED_AT] > old[LOADED_AT]
     differences = {name: is_newer & ~new[name].eqNullSafe(old[name]) for name in dataset.attributes}

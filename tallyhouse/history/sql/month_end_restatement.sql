@@ -1,6 +1,8 @@
 WITH months AS (
     SELECT report_month, row_number() OVER (ORDER BY report_month) AS report
-    FROM (SELECT DISTINCT date_trunc('month', _loaded_at)::DATE AS report_month FROM raw_conversions)
+    FROM (
+        SELECT DISTINCT date_trunc('month', _loaded_at)::DATE AS report_month FROM raw_conversions
+    )
 ),
 reports AS (
     SELECT

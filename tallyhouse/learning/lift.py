@@ -102,12 +102,10 @@ def _units(exposures: DataFrame, conversions: DataFrame, users: DataFrame) -> Da
         counts = [F.sum("conversions").over(past), F.sum("touches").over(past), campaigns]
         return F.xxhash64("month", "segment", *map(_size_class, counts))
 
-    return monthly.withColumns(
-        {
-            "stratum": stratum(F.col("campaigns")),
-            "stratum_without_one": stratum(F.col("campaigns") - 1),
-        }
-    ).where("is_member").select("user_id", "month", "conversions", "stratum", "stratum_without_one")
+    seen = F.col("campaigns")
+    strata = {"stratum": stratum(seen), "stratum_without_one": stratum(seen - 1)}
+    units = monthly.withColumns(strata).where("is_member")
+    return units.select("user_id", "month", "conversions", *strata)
 
 
 def _size_class(count: Column) -> Column:

@@ -1,7 +1,7 @@
 """Learning each model from a data folder.
 
 A model with a `cutoff` learns only from what happened before that date, so that what followed can
-be used to judge it.
+be used to test it.
 """
 
 from __future__ import annotations

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.datasets import DATASETS, Dataset
-from tallyhouse.models.graph import CAMPAIGN_DAYS, MODELS, derive, in_order, raw_name, staging_name
+from tallyhouse.models.graph import (
+    CAMPAIGN_DAYS,
+    MARTS,
+    MODELS,
+    derive,
+    in_order,
+    raw_name,
+    staging_name,
+)
 from tallyhouse.models.intermediate import campaign_day_schema
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.keyed import KeyedTable
@@ -69,5 +77,14 @@ class Warehouse:
         for name in names or MODELS:
             self.read(name).createOrReplaceTempView(name)
 
+    def register_marts(self) -> None:
+        """Enter the marts in the catalog as `<layer>.<name>`, where dashboard tools find them."""
+        for mart in MARTS:
+            table = f"{mart.layer}.{mart.name}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {mart.layer}")
+            if not self.spark.catalog.tableExists(table):
+                self.spark.catalog.createTable(table, self._location(mart.name).uri, "parquet")
+            self.spark.catalog.refreshTable(table)
+
     def _location(self, name: str) -> Folder:
         return self.folder / MODELS[name].layer / name

@@ -1,12 +1,16 @@
-"""Daily series without gaps."""
+"""Work whose size is bounded by the calendar: gap-free series and sets of dates."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import date_of
+from tallyhouse.operators.joins import stack
+
 
 def fill_dates(
     daily: DataFrame,
@@ -24,7 +28,8 @@ def fill_dates(
     """
     in_order = Window.partitionBy(*keys).orderBy("date")
     own = F.col("date")
-    start = own if first is None else F.when(F.lag(own).over(in_order).isNull(), first).otherwise(own)
+    is_first = F.lag(own).over(in_order).isNull()
+    start = own if first is None else F.when(is_first, first).otherwise(own)
     end = F.coalesce(F.date_sub(F.lead(own).over(in_order), 1), own if last is None else last)
     is_filled = F.col("_day") != own
     return (
@@ -38,3 +43,9 @@ def fill_dates(
             *(F.when(is_filled, 0).otherwise(F.col(name)).alias(name) for name in measures),
         )
     )
+
+
+def dates_in(*activity: DataFrame) -> set[date | None]:
+    """The dates of the frames' `timestamp`, null included: no more than the calendar has."""
+    dates = stack(rows.select(date_of("timestamp").alias("date")) for rows in activity)
+    return {row.date for row in dates.distinct().collect()}

@@ -8,10 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.datasets import ACTIVITY, DATASETS, LOADED_AT, Dataset
+from tallyhouse.datasets import ACTIVITY, DATASETS, Dataset
 from tallyhouse.models import graph
 from tallyhouse.models.warehouse import Warehouse
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import with_keys
 from tallyhouse.plans import incremental
 from tallyhouse.plans.build import Tables, build_layers, raw_tables, rebuild_marts
 from tallyhouse.plans.loading import Loader
@@ -44,12 +44,19 @@ def adopt_history(snapshot: Snapshot, warehouse: Warehouse) -> None:
 def run_hourly(
     landing: Landing, warehouse: Warehouse, keys: Collection[str], *, inclusive: bool = False
 ) -> Tables:
-    """Load the batches that `keys` names, refresh by high-water marks, and rebuild all marts.
+    """Load the batches that `keys` names, then refresh the models.
 
-    A failed load stops the run before any model is touched. With `inclusive`, the newest stamp and
-    the newest date are processed again.
+    A failed load stops the run before any model is touched.
     """
     Loader(landing, warehouse).load_listed(keys)
+    return refresh_models(warehouse, inclusive=inclusive)
+
+
+def refresh_models(warehouse: Warehouse, *, inclusive: bool = False) -> Tables:
+    """Extend staging and the campaign-days past their high-water marks, and rebuild all marts.
+
+    With `inclusive`, the newest stamp and the newest date are processed again.
+    """
     refresh = partial(incremental.refresh_staging, warehouse, inclusive=inclusive)
     concurrently(warehouse.spark, refresh, DATASETS)
     staged = incremental.from_staging(warehouse)
@@ -69,8 +76,8 @@ def run_restatement(warehouse: Warehouse, since: datetime) -> Tables:
 
     def all_versions(dataset: Dataset) -> DataFrame:
         # Hourly runs may have superseded a version already, which only the raw log still knows.
-        log, ids = warehouse.raw(dataset).read(), arrivals[dataset].select(dataset.key).distinct()
-        return lookup(log, ids, dataset.key, spread_by=LOADED_AT, how="left_semi")
+        versions = warehouse.raw(dataset).read().select(dataset.key, "timestamp").distinct()
+        return with_keys(versions, arrivals[dataset].select(dataset.key), dataset.key)
 
     concurrently(warehouse.spark, stage, DATASETS)
     incremental.restate_dates_of(warehouse, map(all_versions, ACTIVITY))

@@ -17,6 +17,7 @@ from tallyhouse.datasets import ACTIVITY, LOADED_AT, Dataset
 from tallyhouse.functions.times import date_among, date_of, month_of
 from tallyhouse.models.intermediate import campaign_days
 from tallyhouse.models.warehouse import Warehouse
+from tallyhouse.operators.calendar import dates_in
 from tallyhouse.operators.dedup import current_rows, current_rows_where
 from tallyhouse.operators.joins import stack
 from tallyhouse.session import concurrently
@@ -105,8 +106,7 @@ def absorb_arrivals(warehouse: Warehouse, arrivals: Logs) -> set[date | None]:
 
 def restate_dates_of(warehouse: Warehouse, versions: Iterable[DataFrame]) -> set[date | None]:
     """Recompute from staging the campaign-days of every date in `versions`; return these dates."""
-    dates = stack(rows.select(date_of("timestamp").alias("date")) for rows in versions)
-    days = {row.date for row in dates.distinct().collect()}
+    days = dates_in(*versions)
     if days:
         restated = _campaign_days(from_staging(warehouse), date_among("timestamp", days))
         warehouse.campaign_days.rewrite_dates(days, restated)

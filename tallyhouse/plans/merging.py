@@ -53,7 +53,7 @@ def merge_latest_batches(landing: Landing, tables: Folder) -> dict[Dataset, Data
 
 
 def _with_actions(after: DataFrame, before: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    delivered = batch.select(key)
+    delivered = batch.select(key).distinct()
     matched = before.select(key, F.lit(True).alias("matched")).join(delivered, key, "left_semi")
     actions = (
         delivered.unionByName(matched, allowMissingColumns=True)

@@ -13,6 +13,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.quality.checks import REFERENCES
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import store
+from tallyhouse.sources.workspace import materialize
 
 # Anonymous buyers, conversions without a campaign and a revenue of zero are all valid.
 REJECTION_REASONS = {
@@ -39,7 +40,7 @@ def quarantine(
     conversions: DataFrame, known: Mapping[Dataset, DataFrame], folder: Folder
 ) -> DataFrame:
     """Store each conversion in exactly one of two tables, and return the quarantined ones."""
-    judged = with_rejection_reasons(conversions, known)
-    rejected = store(judged.where(F.size("reasons") > 0), folder / "quarantined_conversions")
-    store(conversions.join(rejected, CONVERSIONS.key, "left_anti"), folder / "clean_conversions")
-    return rejected
+    judged = materialize(with_rejection_reasons(conversions, known))
+    is_clean = F.size("reasons") == 0
+    store(judged.where(is_clean).drop("reasons"), folder / "clean_conversions")
+    return store(judged.where(~is_clean), folder / "quarantined_conversions")

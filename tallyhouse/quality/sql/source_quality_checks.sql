@@ -36,7 +36,7 @@ ad_events AS (
 ),
 conversions AS (
     SELECT
-        conversion_id IN (SELECT conversion_id FROM raw_conversions GROUP BY ALL HAVING count(*) > 1)
+        conversion_id IN (SELECT conversion_id FROM raw_conversions GROUP BY 1 HAVING count(*) > 1)
             AS "conversion_id repeated",
         COLUMNS(* EXCLUDE (conversion_id, _loaded_at)) IS NULL AS '\0 not_null',
         revenue <= 0 AS "revenue positive",

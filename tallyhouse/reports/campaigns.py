@@ -47,7 +47,10 @@ def cube(dimension: DataFrame, days: DataFrame) -> DataFrame:
         )
         .select(
             level.alias("rollup_level"),
-            *("channel", "platform", "month", "campaigns"),
+            "channel",
+            "platform",
+            "month",
+            "campaigns",
             *MEASURES,
             click_through_rate().alias("ctr"),
         )

@@ -8,7 +8,8 @@ WITH seen AS (
 calendar AS (
     SELECT
         channel,
-        unnest((SELECT generate_series(min(date), max(date), INTERVAL 1 DAY) FROM seen))::DATE AS date
+        unnest((SELECT generate_series(min(date), max(date), INTERVAL 1 DAY) FROM seen))::DATE
+            AS date
     FROM (SELECT DISTINCT channel FROM seen)
 ),
 series AS (

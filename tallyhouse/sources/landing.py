@@ -21,6 +21,9 @@ from tallyhouse.sources.workspace import small_frame
 
 _FILE_NAME = r"([0-9]{8}_[0-9]{6})\.parquet"
 
+# The types that Spark's Parquet reader widens to a declared one.
+_WIDENED = {"int": "double", "float": "double"}
+
 
 class UnreadableBatchError(RuntimeError):
     """A batch file is damaged or does not have its dataset's columns."""
@@ -126,11 +129,17 @@ class Landing:
 
     def _fault(self, batch: Batch) -> str | None:
         try:
-            found = self.spark.read.parquet((self.folder / batch.key).path).columns
+            found = dict(self.spark.read.parquet((self.folder / batch.key).path).dtypes)
         except (PySparkException, Py4JJavaError):
             return "not readable as Parquet"
-        missing = [name for name in batch.dataset.columns if name not in found]
-        return f"missing column {', '.join(missing)}" if missing else None
+        faults = []
+        for field in batch.dataset.fields:
+            kind, declared = found.get(field.name), field.dataType.simpleString()
+            if kind is None:
+                faults.append(f"missing column {field.name}")
+            elif declared not in (kind, _WIDENED.get(kind)):
+                faults.append(f"column {field.name} is {kind}, not {declared}")
+        return ", ".join(faults) or None
 
 
 def _batch_time() -> Column:

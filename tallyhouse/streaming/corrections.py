@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tallyhouse.datasets import ACTIVITY, CONVERSIONS, Dataset
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import from_cents, to_cents
-from tallyhouse.functions.times import date_of
+from tallyhouse.functions.times import date_among, date_of
 from tallyhouse.models import intermediate
+from tallyhouse.operators.calendar import dates_in
+from tallyhouse.operators.dedup import current_rows
 from tallyhouse.operators.joins import stack, with_keys
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Folder
@@ -44,13 +46,14 @@ class LiveCampaignDays(StreamingJob):
             return self.current[dataset].keep_greatest(own, dataset.precedence, label)
 
         changes = stack(concurrently(self.spark, merge, ACTIVITY))
-        activity = [_dated(table.read()) for table in self.current.values()]
+        activity = [table.read() for table in self.current.values()]
         if not self.days.exists():
             self.days.upsert(intermediate.campaign_days(*activity), label)
-            return
-        touched = _dated(changes).select(*self.days.keys).distinct()
-        recomputed = intermediate.campaign_days(*(with_keys(each, touched) for each in activity))
-        self.days.upsert(recomputed, label, removing=touched)
+        elif dates := dates_in(changes):
+            recent = (each.where(date_among("timestamp", dates)) for each in activity)
+            touched = _dated(changes).select(*self.days.keys).distinct()
+            recomputed = with_keys(intermediate.campaign_days(*recent), touched)
+            self.days.upsert(recomputed, label, removing=touched)
 
     def read(self) -> DataFrame:
         return self.days.read()
@@ -83,7 +86,7 @@ class LiveCategorySales(StreamingJob):
 
     def apply(self, rows: DataFrame, label: str) -> None:
         sign = F.col(SIGN)
-        categorised = intermediate.with_category(rows, self.products)
+        categorised = intermediate.with_category(current_rows(rows, CONVERSIONS), self.products)
         precedence = [*CONVERSIONS.precedence, "category"]
         sales = _dated(self.conversions.keep_greatest(categorised, precedence, label)).withColumns(
             {"conversions": sign, "cents": sign * to_cents("revenue")}

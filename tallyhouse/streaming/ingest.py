@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.datasets import LOADED_AT, Dataset
 from tallyhouse.functions.times import time_literal
@@ -28,6 +29,10 @@ class RawIngest(StreamingJob):
         self.raw = warehouse.raw(dataset)
         self.staging = warehouse.staging(dataset)
 
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        self.raw.create_if_missing()
+        return super().start(stream, every)
+
     def apply(self, rows: DataFrame, label: str) -> None:
         self.raw.append(rows, piece=label)
         self.staging.keep_greatest(rows, self.dataset.precedence, label)

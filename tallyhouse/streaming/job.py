@@ -48,7 +48,11 @@ class StreamingJob(ABC):
         """The job's result as of now."""
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Look for new files `every` so often; without that, stop when those present are done."""
+        """Look for new files `every` so often; without that, stop when those present are done.
+
+        State stays cut into as many parts as on the first start: the session's shuffle partitions
+        if it sets them, else one per core.
+        """
         trigger = (
             {"availableNow": True}
             if every is None
@@ -61,7 +65,9 @@ class StreamingJob(ABC):
             .foreachBatch(lambda rows, number: self.apply(rows, f"{number:09d}"))
             .trigger(**trigger)
         )
-        with defaults(stream.sparkSession, _STATE_ON_DISK):
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
+        with defaults(stream.sparkSession, settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ class ClickMatcher(StreamingJob):
             return
         days = new.select(F.explode(F.sequence(F.col("date") - 1, F.col("date") + 1)).alias("date"))
         is_near = F.col("date").isin([row.date for row in days.distinct().collect()])
-        old, matched = (each.read_before(label).where(is_near) for each in (self.seen, self.matches))
+        old = self.seen.read_before(label).where(is_near)
+        matched = self.matches.read_before(label).where(is_near)
         pairs = stack([_pairs(new, stack([old, new])), _pairs(old, new)])
         self.matches.append(pairs.subtract(matched), label)
 

@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = create_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")

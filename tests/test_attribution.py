@@ -125,5 +125,6 @@ def test_removal_effects_are_null_if_no_path_converts(spark):
 
 def test_a_damaged_channel_column_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(markov, "MAX_CHANNELS", 1)
+    events, sales = journey(spark, [("a", TICK), ("b", TICK)])
     with pytest.raises(ValueError, match="found 2 channels"):
-        markov.removal_effects(*journey(spark, [("a", TICK), ("b", TICK)]), channels(spark, "a", "b"))
+        markov.removal_effects(events, sales, channels(spark, "a", "b"))

@@ -16,7 +16,15 @@ from tallyhouse.learning.clustering import FEATURES, cluster_buyers
 from tallyhouse.learning.forecast import forecast_revenue
 from tallyhouse.learning.lift import incremental_lift
 from tests.awkward import LOADS, awkward_tables
-from tests.support import assert_matches_sql, assert_rows, at, frame_of, rows_of, sql_result, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame_of,
+    rows_of,
+    sql_result,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +66,10 @@ def other_future_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize(
     ("query", "outcomes"),
-    [(queries.click_rate_model, "clicked_impressions"), (queries.purchase_propensity, "april_buyers")],
+    [
+        (queries.click_rate_model, "clicked_impressions"),
+        (queries.purchase_propensity, "april_buyers"),
+    ],
 )
 def test_chances_are_defined_and_blind_to_the_future(
     at_scale, awkward_dir, other_future_dir, query, outcomes
@@ -93,9 +104,11 @@ def test_clusters_are_tight_and_settled(spark, shop):
     assert (distances.argmin(axis=1) == buyers.cluster).mean() >= 0.97
 
 
-@pytest.mark.parametrize(("revenues", "clusters"), [([5.0, 5.0], [0, 0]), ([-1.0, None, 9.0], [0, 0, 1])])
-def test_equal_buyers_share_a_cluster(spark, revenues, clusters):
-    sales = [(f"v{n}", f"u{n}", "p", "c", at("2024-01-01"), paid) for n, paid in enumerate(revenues)]
+@pytest.mark.parametrize(
+    ("amounts", "clusters"), [([5.0, 5.0], [0, 0]), ([-1.0, None, 9.0], [0, 0, 1])]
+)
+def test_equal_buyers_share_a_cluster(spark, amounts, clusters):
+    sales = [(f"v{n}", f"u{n}", "p", "c", at("2024-01-01"), paid) for n, paid in enumerate(amounts)]
     result = cluster_buyers(frame_of(spark, CONVERSIONS, sales), date(2024, 2, 1))
     assert [row.cluster for row in result.orderBy("user_id").collect()] == clusters
 

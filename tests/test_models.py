@@ -80,7 +80,8 @@ def test_the_scorecard_keeps_idle_campaigns_and_breaks_platform_ties_upwards(war
 
 def test_insights_are_percentages_and_round_exact_halves_up(warehouse):
     monday = warehouse.read("mart_campaign_insights").where("conversions = 2")
-    assert_rows(monday.select("ctr", "conversion_rate", "revenue_per_conversion"), [(None, 200, 1.01)])
+    rates = monday.select("ctr", "conversion_rate", "revenue_per_conversion")
+    assert_rows(rates, [(None, 200.0, 1.01)])
 
 
 def test_only_the_overall_funnel_counts_unknown_campaigns(warehouse):
@@ -124,6 +125,12 @@ def test_models_can_be_queried_in_sql(spark, warehouse):
     assert_rows(channels, [("Video", 2)])
 
 
+def test_marts_can_be_entered_in_the_catalog(spark, warehouse):
+    warehouse.register_marts()
+    assert spark.table("marts_marketing.fct_campaign").count() == 2
+    assert spark.table("marts_product.fct_product_sales").count() == 7
+
+
 def test_a_rebuild_replaces_every_model(spark, folder, shop_dirs, awkward_dir):
     rebuilt = Warehouse(folder)
     for data_dir in (str(shop_dirs / "sf0.001"), awkward_dir):

@@ -126,9 +126,8 @@ def test_as_of_join_finds_the_nearest_candidate(at_scale, forward):
 
 
 def test_fill_dates_reaches_the_given_bounds(at_scale):
-    daily = small_frame(
-        at_scale, [("a", date(2024, 3, 9), 4), ("a", date(2024, 3, 11), 5)], "k string, date date, n int"
-    )
+    rows = [("a", date(2024, 3, 9), 4), ("a", date(2024, 3, 11), 5)]
+    daily = small_frame(at_scale, rows, "k string, date date, n int")
     bounds = {"first": F.lit(date(2024, 3, 8)), "last": F.lit(date(2024, 3, 12))}
     expected = [("a", date(2024, 3, day), n == 0, n) for day, n in enumerate([0, 4, 0, 5, 0], 8)]
     assert_rows(fill_dates(daily, ["k"], ["n"], **bounds), expected)
@@ -162,7 +161,8 @@ def test_shared_pairs_equal_comparing_all_pairs(at_scale):
         for a, b in combinations(sorted(owners), 2)
         if len(owners[a] & owners[b]) >= 2
     ]
-    assert_rows(shared_pairs(small_frame(at_scale, holdings, "owner string, item string")), expected)
+    result = shared_pairs(small_frame(at_scale, holdings, "owner string, item string"))
+    assert_rows(result, expected)
 
 
 def test_one_owner_of_everything_is_not_paired_up(spark):

@@ -1,6 +1,6 @@
 """Every query on the shop's data, on awkward rows and on empty tables, against its plain SQL.
 
-Queries without SQL only have to run here; their results are judged beside their package's tests.
+Queries without SQL only have to run here; their results are tested with their package.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def check(name: str, session: SparkSession, data_dir: str) -> None:
 
 @pytest.fixture(scope="module", params=["shop", "awkward", "empty"])
 def checks(request, spark, at_scale, shop_dirs, awkward_dir, empty_dir) -> Iterator[dict]:
-    """The checks of the selected queries. Each mostly waits on tiny jobs, so several run at once."""
+    """The selected queries' checks. Each mostly waits on tiny jobs, so several run at once."""
     inputs = {
         "shop": (spark, str(shop_dirs / "sf0.01")),
         "awkward": (at_scale, awkward_dir),

@@ -85,7 +85,8 @@ def test_models_use_no_python_and_no_nested_loops(at_scale, awkward_dir, capsys,
 
 
 def test_a_large_staging_table_meets_its_changes_without_being_shuffled(cluster, tmp_path, capsys):
-    table = KeyedTable(Folder(cluster, str(tmp_path / "it's 100%")), "id long, n int", ["id"], id_column="id")
+    oddly_named = Folder(cluster, str(tmp_path / "it's 100%"))
+    table = KeyedTable(oddly_named, "id long, n int", ["id"], id_column="id")
     table.replace(cluster.range(1_000).withColumn("n", F.lit(0)))
     table.upsert(cluster.range(990, 1_010).withColumn("n", F.lit(1)))
 

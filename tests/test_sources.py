@@ -7,6 +7,7 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -25,7 +26,7 @@ from tallyhouse.sources.workspace import (
     shared_folder,
     small_frame,
 )
-from tests.support import assert_rows, at, frame_of, write_batch, write_tables
+from tests.support import assert_rows, at, frame_of, write_batch, write_file, write_tables
 
 PAIRS = "key string, value bigint"
 
@@ -128,7 +129,8 @@ def test_rewriting_dates_leaves_other_dates_files_alone(spark, folder, tmp_path)
     dated.replace(rows)
     untouched = list((tmp_path / f"date={first}").iterdir())
 
-    dated.rewrite_dates([None, second, third], dated.read().where("n = 2").withColumn("n", F.lit(9)))
+    corrected = dated.read().where("n = 2").withColumn("n", F.lit(9))
+    dated.rewrite_dates([None, second, third], corrected)
 
     assert_rows(dated.read(), [(1, first), (9, second)])
     assert dated.newest_date() == second
@@ -165,9 +167,18 @@ def test_batches_are_ordered_by_the_time_in_their_names(folder, tmp_path):
     assert [batch.at for batch in Landing(folder).batches(USERS)] == sorted(times)
 
 
+def test_a_column_of_another_type_is_a_fault_unless_it_widens(folder, tmp_path):
+    batch = Batch(PRODUCTS, at("2024-01-01"))
+    columns = {"product_id": pa.int64(), "name": pa.string(), "price": pa.float32()}
+    write_file(tmp_path / batch.key, pa.schema(columns), [])
+    fault = "column product_id is bigint, not string, missing column category"
+    assert Landing(folder).faults([batch]) == {batch: fault}
+
+
 def test_publishing_twice_leaves_one_copy_and_a_record(spark, folder, tmp_path):
     sale = ("v", None, "p", None, at("2024-01-01"), 1.5)
-    data = write_tables(tmp_path / "data", landing_conversions=[(*sale, at("2024-01-02 06:00"))] * 2)
+    waiting = [(*sale, at("2024-01-02 06:00"))] * 2
+    data = write_tables(tmp_path / "data", landing_conversions=waiting)
     for _ in range(2):
         publish(Snapshot(spark, data), folder / "landing")
 
