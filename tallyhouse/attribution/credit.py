@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.attribution import journeys
 from tallyhouse.attribution.journeys import LOOKBACK
-from tallyhouse.functions.columns import or_zero, present
+from tallyhouse.functions.columns import named, or_zero, present
 from tallyhouse.functions.events import is_click
 from tallyhouse.functions.ratios import ratio
 from tallyhouse.functions.times import micros_between, slot_start
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.running import number_slice, running, time_slice
+from tallyhouse.operators.ranges import covering_sums
+from tallyhouse.operators.running import running, time_slice
 from tallyhouse.sources.workspace import materialize
 
 HALF_LIFE = timedelta(days=7)
@@ -31,9 +32,6 @@ _CREDITS = (
     "linear_conversions",
 )
 
-# Decimals add and subtract exactly, so a share that is taken back leaves no trace.
-_EXACT = "decimal(38,20)"
-
 
 def last_click(events: DataFrame, conversions: DataFrame) -> DataFrame:
     """Each conversion with the last click of its journey, beside the campaign of the checkout."""
@@ -59,67 +57,62 @@ def last_click(events: DataFrame, conversions: DataFrame) -> DataFrame:
 def multi_touch(events: DataFrame, conversions: DataFrame) -> DataFrame:
     """Each campaign's revenue by first touch, by last touch, in equal shares and by position.
 
-    A conversion without touches goes to the null campaign. Every rule pays a fixed amount to each
-    touch of a range, so the amount is switched on where the range starts and off behind it, and a
-    running sum tells each touch what it gets from all conversions together.
+    A conversion without touches goes to the null campaign.
     """
-    relevant = materialize(journeys.journey_touches(events, conversions).drop("event_type"))
-    touches, ranges = journeys.number_journeys(relevant, conversions)
+    touches, ranges = journeys.number_journeys(*journeys.find_journeys(events, conversions))
     has_touches = F.col("position_last") > F.col("position_before")
-    paid = running(
-        stack([touches, _switches(ranges.where(has_touches))]),
-        ["user_id"],
-        order_by=["position", F.asc_nulls_first("campaign_id")],
-        slice_by=number_slice("position"),
-        measures={name: (F.sum, F.col(name)) for name in _CREDITS},
-    ).where(present("campaign_id"))
-    everything = dict.fromkeys(_CREDITS, or_zero("revenue")) | {"linear_conversions": F.lit(1)}
-    direct = ranges.where(~has_touches).select(*_amounts(**everything))
+    payments = _payments(ranges.where(has_touches))
+    paid = covering_sums(touches, payments, "user_id", "position", _CREDITS)
+    everything = dict.fromkeys(_CREDITS, or_zero("revenue")) | {"linear_conversions": F.lit(1.0)}
     return (
-        stack([paid, direct])
+        stack([paid, ranges.where(~has_touches).select(*named(everything))])
         .groupBy("campaign_id")
-        .agg(*(F.sum(name).cast("double").alias(name) for name in _CREDITS))
+        .agg(*(F.sum(name).alias(name) for name in _CREDITS))
     )
 
 
-def _switches(ranges: DataFrame) -> DataFrame:
-    """By how much the credit per touch changes at each `position` of a user."""
+def _payments(ranges: DataFrame) -> DataFrame:
+    """The rules, as what a conversion pays to each touch from position `start` to `end`."""
     first, last = F.col("position_before") + 1, F.col("position_last")
     count, revenue = last - first + 1, or_zero("revenue")
     to_each_end = revenue * F.when(count > 2, END_SHARE).otherwise(0.5)
 
     def pay(start: Column, end: Column, **amounts: Column) -> Column:
-        return F.struct(start.alias("start"), end.alias("end"), *_amounts(**amounts))
+        nothing = dict.fromkeys(_CREDITS, F.lit(0.0))
+        return F.struct(start.alias("start"), end.alias("end"), *named(nothing | amounts))
 
     payments = F.array(
         pay(first, first, first_touch_revenue=revenue, position_revenue=to_each_end),
         pay(last, last, last_touch_revenue=revenue, position_revenue=to_each_end),
         pay(first + 1, last - 1, position_revenue=ratio(revenue * MIDDLE_SHARE, count - 2)),
-        pay(first, last, linear_revenue=ratio(revenue, count), linear_conversions=1 / count),
-    )
-    return (
-        ranges.select("user_id", F.inline(payments))
-        .where("start <= end")
-        .selectExpr("*", "explode(map(true, start, false, end + 1)) AS (is_on, position)")
-        .selectExpr(
-            "user_id", "position", *(f"IF(is_on, {name}, -{name}) AS {name}" for name in _CREDITS)
-        )
+        pay(first, last, linear_revenue=revenue / count, linear_conversions=1 / count),
     )
+    return ranges.select("user_id", F.inline(payments))
 
 
-def _amounts(**amounts: Column) -> list[Column]:
-    return [amounts.get(name, F.lit(0)).cast(_EXACT).alias(name) for name in _CREDITS]
+def time_decay(events: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Each conversion's credit per campaign of its journey; a touch's weight halves weekly."""
+    touches, sales = journeys.find_journeys(events, conversions)
+    ledger = materialize(journeys.encounters(touches, sales, "campaign_id"))
+    weights = materialize(_decayed_weights(ledger, touches))
+    totals = weights.groupBy("conversion_id").agg(F.sum("weight").alias("total"))
+    credit = F.col("weight") / F.col("total")
+    return lookup(weights, totals, "conversion_id", spread_by="campaign_id").select(
+        "conversion_id",
+        "campaign_id",
+        "touches",
+        credit.alias("credit"),
+        (credit * F.col("revenue")).alias("credited_revenue"),
+    )
 
 
-def time_decay(events: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Each conversion's credit per campaign of its journey; a touch's weight halves weekly.
+def _decayed_weights(ledger: DataFrame, touches: DataFrame) -> DataFrame:
+    """The number and summed `weight` of the touches behind each conversion and campaign.
 
     A window is the head of one block and the tail of the block before. Heads are summed forwards
     and tails backwards, per user and campaign, and each conversion reads both sums off. Weights
-    are relative to the start of the conversion's block, which cancels out of the shares.
+    are relative to the start of the conversion's block, which cancels out of its shares.
     """
-    touches = materialize(journeys.journey_touches(events, conversions))
-    ledger = materialize(journeys.encounters(touches, conversions, "campaign_id"))
     block, is_tail = journeys.block(), F.col("is_tail")
 
     def in_both_parts(head: Column, tail: Column, name: str) -> Column:
@@ -146,17 +139,8 @@ def time_decay(events: DataFrame, conversions: DataFrame) -> DataFrame:
             "weight": (F.sum, F.col("weight")),
         },
     )
-    weights = materialize(
+    return (
         sums.where(present("conversion_id"))
         .groupBy("conversion_id", "campaign_id", "revenue")
         .agg(F.sum("touches").alias("touches"), F.sum("weight").alias("weight"))
     )
-    totals = weights.groupBy("conversion_id").agg(F.sum("weight").alias("total"))
-    credit = F.col("weight") / F.col("total")
-    return lookup(weights, totals, "conversion_id", spread_by="campaign_id").select(
-        "conversion_id",
-        "campaign_id",
-        "touches",
-        credit.alias("credit"),
-        (credit * F.col("revenue")).alias("credited_revenue"),
-    )

@@ -28,10 +28,17 @@ from tallyhouse.sources.workspace import materialize
 LOOKBACK = timedelta(days=30)
 UNKNOWN_CHANNEL = "unknown"
 
+_SALE = ("user_id", "timestamp", "conversion_id", "revenue")
+
 # The order of what happens at one instant, which puts both ends inside a window.
 _OPENS, _TOUCH, _CLOSES = range(3)
 
 
+class Journeys(NamedTuple):
+    touches: DataFrame
+    conversions: DataFrame
+
+
 def window_start() -> Column:
     return F.col("timestamp") - F.lit(LOOKBACK)
 
@@ -49,13 +56,25 @@ def all_touches(events: DataFrame) -> DataFrame:
 
 def traceable(conversions: DataFrame) -> DataFrame:
     """The conversions that can have a journey."""
-    return conversions.where(present("user_id", "timestamp")).select(
-        "user_id", "timestamp", "conversion_id", "revenue"
-    )
+    return conversions.where(present("user_id", "timestamp")).select(*_SALE)
+
+
+def find_journeys(
+    events: DataFrame, conversions: DataFrame, campaigns: DataFrame | None = None
+) -> Journeys:
+    """All conversions, and the touches that belong to any journey, stored for repeated use.
+
+    With `campaigns`, each touch gets its campaign's `channel`, or else `UNKNOWN_CHANNEL`.
+    """
+    sales = materialize(conversions.select(*_SALE))
+    touches = _touches_in_windows(events, sales)
+    if campaigns is not None:
+        touches = with_channel(touches, campaigns, "event_id").fillna({"channel": UNKNOWN_CHANNEL})
+    return Journeys(materialize(touches), sales)
 
 
-def journey_touches(events: DataFrame, conversions: DataFrame) -> DataFrame:
-    """The touches that belong to any journey, each once. Usually these are a small part of all.
+def _touches_in_windows(events: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The touches that lie in any window, each once.
 
     A touch does if a conversion follows in its own block, or soon enough in the next.
     """
@@ -79,10 +98,6 @@ def journey_touches(events: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def with_journey_channel(touches: DataFrame, campaigns: DataFrame) -> DataFrame:
-    return with_channel(touches, campaigns, "event_id").fillna({"channel": UNKNOWN_CHANNEL})
-
-
 def encounters(touches: DataFrame, conversions: DataFrame, column: str) -> DataFrame:
     """Each conversion once for every value of `column` that occurs in its journey."""
     blocks = F.posexplode(F.array(block(), block() + 1)).alias("blocks_back", "block")
@@ -108,14 +123,9 @@ def encounters(touches: DataFrame, conversions: DataFrame, column: str) -> DataF
     return met.where(in_window).select(*bought.columns, column)
 
 
-class NumberedJourneys(NamedTuple):
-    touches: DataFrame
-    conversions: DataFrame
-
-
 def number_journeys(
     touches: DataFrame, conversions: DataFrame, counters: Mapping[str, Column] | None = None
-) -> NumberedJourneys:
+) -> Journeys:
     """Turn journeys into ranges of numbers.
 
     Each user's touches get a `position` from 1. Each conversion gets `position_before` and
@@ -147,4 +157,4 @@ def number_journeys(
         )
     )
     numbered = timeline.where(is_touch_row).drop("kind", "conversion_id", "revenue")
-    return NumberedJourneys(numbered, ranges)
+    return Journeys(numbered, materialize(ranges))

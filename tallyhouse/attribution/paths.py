@@ -27,14 +27,14 @@ def assists(events: DataFrame, conversions: DataFrame, campaigns: DataFrame) ->
     The last touch closes, and every other channel of the journey assists once. A view-through
     conversion is one without any click in its journey.
     """
-    touches = _channel_touches(events, conversions, campaigns)
-    involved = journeys.encounters(touches, conversions, "channel").select("channel", "revenue")
+    touches, sales = journeys.find_journeys(events, conversions, campaigns)
+    involved = journeys.encounters(touches, sales, "channel").select("channel", "revenue")
     closes = present("has_click")
     closed, closed_cents = F.count_if(closes), sum_cents(F.when(closes, F.col("revenue")))
     assisted = F.count_if(~closes) - closed
     assisted_cents = sum_cents(F.when(~closes, F.col("revenue"))) - closed_cents
     return (
-        stack([involved, _closings(touches, conversions)])
+        stack([involved, _closings(touches, sales)])
         .groupBy("channel")
         .agg(
             closed.alias("closed_conversions"),
@@ -72,17 +72,10 @@ def path_counts(events: DataFrame, conversions: DataFrame, campaigns: DataFrame)
     steps and only then spelled out, so the work follows the length of the paths, not the number
     of their touches.
     """
-    with_previous = running(
-        _channel_touches(events, conversions, campaigns).drop("campaign_id", "event_type"),
-        ["user_id"],
-        order_by=["timestamp", "event_id"],
-        slice_by=time_slice("timestamp"),
-        measures={"previous": (F.max, _placed_channel())},
-        include_current=False,
-    )
-    is_new_step = ~F.col("channel").eqNullSafe(F.col("previous.channel"))
-    marked = materialize(with_previous.withColumn("is_new_step", is_new_step).drop("previous"))
-    touches, ranges = journeys.number_journeys(marked, conversions, {"step": F.col("is_new_step")})
+    found = journeys.find_journeys(events, conversions, campaigns)
+    marked = materialize(_mark_steps(found.touches))
+    counters = {"step": F.col("is_new_step")}
+    touches, ranges = journeys.number_journeys(marked, found.conversions, counters)
 
     length = F.col("position_last") - F.col("position_before")
     sums = [
@@ -107,6 +100,20 @@ def path_counts(events: DataFrame, conversions: DataFrame, campaigns: DataFrame)
     )
 
 
+def _mark_steps(touches: DataFrame) -> DataFrame:
+    """Add `is_new_step`: whether the channel is another than that of the user's touch before."""
+    with_previous = running(
+        touches.select("user_id", "timestamp", "event_id", "channel"),
+        ["user_id"],
+        order_by=["timestamp", "event_id"],
+        slice_by=time_slice("timestamp"),
+        measures={"previous": (F.max, _placed_channel())},
+        include_current=False,
+    )
+    is_new_step = ~F.col("channel").eqNullSafe(F.col("previous.channel"))
+    return with_previous.withColumn("is_new_step", is_new_step).drop("previous")
+
+
 def _spelled_out(spans: DataFrame, touches: DataFrame) -> DataFrame:
     """Add each span's `path`, read from pages that hold a bounded number of a user's steps."""
 
@@ -135,11 +142,6 @@ def _spelled_out(spans: DataFrame, touches: DataFrame) -> DataFrame:
     )
 
 
-def _channel_touches(events: DataFrame, conversions: DataFrame, campaigns: DataFrame) -> DataFrame:
-    touches = materialize(journeys.journey_touches(events, conversions))
-    return materialize(journeys.with_journey_channel(touches, campaigns))
-
-
 def _placed_channel() -> Column:
     """A touch's channel, in a struct that sorts as the touches do."""
     return F.struct("timestamp", "event_id", "channel")

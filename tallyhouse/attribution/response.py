@@ -65,7 +65,7 @@ def ordered_funnel(events: DataFrame, conversions: DataFrame) -> DataFrame:
     def time_if(condition: Column) -> Column:
         return F.when(condition, F.col("timestamp"))
 
-    touches = journeys.all_touches(events)
+    touches = materialize(journeys.all_touches(events))
     bought = conversions.where(present(*_CONTACT, "timestamp")).select(*_CONTACT, "timestamp")
     viewers = materialize(
         stack([touches, bought])

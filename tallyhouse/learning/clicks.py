@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_false, or_zero, present
-from tallyhouse.functions.events import is_click, is_impression
+from tallyhouse.functions.events import is_click, is_impression, is_touch
 from tallyhouse.functions.times import date_of
 from tallyhouse.learning.classifier import fit_classifier, with_probability
-from tallyhouse.models.intermediate import with_channel
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.workspace import materialize
@@ -34,12 +33,11 @@ def click_probabilities(
     events: DataFrame, campaigns: DataFrame, users: DataFrame, cutoff: date
 ) -> DataFrame:
     """Score the impressions from `cutoff` on, having learned only from the events before it."""
-    impressions = materialize(_with_next_click(events))
-    segments = users.select("user_id", "segment")
-    channelled = with_channel(impressions, campaigns, "event_id")
-    examples = materialize(
-        lookup(channelled, segments, "user_id", spread_by="event_id", census=impressions)
-    )
+    touches = materialize(events.where(is_touch() & present(*_CONTACT, "timestamp")))
+    examples = _with_next_click(touches)
+    for table in (campaigns.select("campaign_id", "channel"), users.select("user_id", "segment")):
+        examples = lookup(examples, table, table.columns[0], spread_by="event_id", census=touches)
+    examples = materialize(examples)
     clicked_in_time = or_false(F.col("clicked_on") < cutoff)
     training = examples.where(F.col("shown_on") < cutoff).withColumn("clicked", clicked_in_time)
     model = fit_classifier(training, FEATURES, "clicked")
@@ -60,12 +58,11 @@ def click_probabilities(
     )
 
 
-def _with_next_click(events: DataFrame) -> DataFrame:
+def _with_next_click(touches: DataFrame) -> DataFrame:
     """Each impression, with the date of the user's click on that campaign straight after it."""
-    placed = events.where(present(*_CONTACT, "timestamp"))
     followed = as_of_join(
-        placed.where(is_impression()).select("event_id", *_CONTACT, "timestamp", "platform"),
-        placed.where(is_click()).select(*_CONTACT, "timestamp"),
+        touches.where(is_impression()).select("event_id", *_CONTACT, "timestamp", "platform"),
+        touches.where(is_click()).select(*_CONTACT, "timestamp"),
         _CONTACT,
         at=F.col("timestamp"),
         candidate_time="timestamp",

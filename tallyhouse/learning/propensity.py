@@ -26,25 +26,27 @@ def purchase_probabilities(
     The model learns from the same question asked a month earlier, whose answer is known by the
     cutoff. `bought` is what then really happened, and is never shown to the model.
     """
+    months = F.explode(F.array(F.add_months(F.lit(cutoff), -1), F.lit(cutoff))).alias("month")
+    counts = _activity_counts()
+    day = date_of("timestamp").alias("day")
     activity = stack(
         [
-            events.select("user_id", "timestamp", "event_type"),
-            conversions.select("user_id", "timestamp", F.lit(True).alias("is_sale")),
+            events.select("user_id", day, "event_type"),
+            conversions.select("user_id", day, F.lit(True).alias("is_sale")),
         ]
     )
-    months = F.explode(F.array(F.add_months(F.lit(cutoff), -1), F.lit(cutoff)))
-    day = date_of("timestamp")
-    in_month = (day >= F.col("month")) & (day < F.add_months("month", 1))
-    counts = _activity_counts(F.datediff("month", day))
+    is_history = F.col("days_before").between(1, max(HISTORY_DAYS))
+    is_outcome = F.expr("is_sale AND day >= month AND day < add_months(month, 1)")
     histories = (
-        activity.where(present("user_id", "timestamp"))
-        .withColumn("month", months)
+        activity.select("*", months)
+        .withColumn("days_before", F.datediff("month", "day"))
+        .where(present("user_id") & (is_history | is_outcome))
         .groupBy("user_id", "month")
-        .agg(F.max(F.col("is_sale") & in_month).alias("bought"), *named(counts))
+        .agg(F.max(~is_history).alias("bought"), *named(counts))
     )
     tenure = F.least(F.datediff("month", "signup_date"), F.lit(max(HISTORY_DAYS)))
     examples = materialize(
-        users.select("user_id", "segment", "signup_date", months.alias("month"))
+        users.select("user_id", "segment", "signup_date", months)
         .where("signup_date < month")
         .join(histories, ["user_id", "month"], "left")
         .withColumns({"bought": or_false("bought"), "tenure": F.log1p(tenure)})
@@ -56,11 +58,11 @@ def purchase_probabilities(
     return scored.select("user_id", "bought", "purchase_probability")
 
 
-def _activity_counts(days_before: Column) -> dict[str, Column]:
+def _activity_counts() -> dict[str, Column]:
     """Aggregates on a logarithmic scale, on which a crawler is an outlier of ordinary size."""
     kinds = {"impressions": is_impression(), "clicks": is_click(), "sales": F.col("is_sale")}
     return {
-        f"{name}_{days}d": F.log1p(F.count_if(kind & days_before.between(1, days)))
+        f"{name}_{days}d": F.log1p(F.count_if(kind & F.col("days_before").between(1, days)))
         for name, kind in kinds.items()
         for days in HISTORY_DAYS
     }

@@ -25,6 +25,9 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, listing a table's folders directly is quicker than a job with a task for each.
+LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -35,15 +38,24 @@ def create_session(
     builder = SparkSession.builder.appName("tallyhouse")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
+    if is_local(spark):
+        _set_missing(spark, {**LOCAL_DEFAULTS, **partition_per_core(spark)})
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def partition_per_core(spark: SparkSession) -> dict[str, str]:
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of `settings` that the session does not set itself, until the block ends."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+    missing = _set_missing(spark, settings)
     try:
         yield
     finally:
@@ -51,6 +63,13 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(key)
 
 
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

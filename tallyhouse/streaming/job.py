@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import defaults
+from tallyhouse.session import defaults, partition_per_core
 from tallyhouse.sources.files import Folder
 
 # Nothing is dropped for lateness, so state grows with the stream and must not live on the heap.
@@ -65,9 +65,7 @@ class StreamingJob(ABC):
             .foreachBatch(lambda rows, number: self.apply(rows, f"{number:09d}"))
             .trigger(**trigger)
         )
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
-        with defaults(stream.sparkSession, settings):
+        with defaults(stream.sparkSession, _STATE_ON_DISK | partition_per_core(self.spark)):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import shared_pairs
 from tallyhouse.operators.joins import grid_join, lookup, with_keys, without_keys
 from tallyhouse.operators.quantiles import exact_quantiles
+from tallyhouse.operators.ranges import covering_sums
 from tallyhouse.operators.running import ranked, running, time_slice
 from tallyhouse.operators.similarity import similar_sets
 from tallyhouse.sources.workspace import small_frame
@@ -125,6 +126,27 @@ def test_as_of_join_finds_the_nearest_candidate(at_scale, forward):
     assert_rows(result, [(*row, nearest(row[1], row[2])) for row in skewed_rows(150, 6)])
 
 
+def test_covering_sums_equal_testing_every_range(at_scale):
+    draw = random.Random(11)
+    rows = [(key, number * 1_000) for number, key, _, _ in skewed_rows(300, 11)]
+    ranges = [
+        (key, position, position + draw.randrange(-2, 90) * 1_000, draw.choice([None, -0.7, 1 / 3]))
+        for key, position in draw.sample(rows, 60)
+    ]
+    result = covering_sums(
+        small_frame(at_scale, rows, "key string, position bigint"),
+        small_frame(at_scale, ranges, "key string, start bigint, end bigint, amount double"),
+        "key",
+        "position",
+        ["amount"],
+    )
+    expected = [
+        (key, n, sum(x or 0 for own, start, end, x in ranges if own == key and start <= n <= end))
+        for key, n in rows
+    ]
+    assert_rows(result, expected)
+
+
 def test_fill_dates_reaches_the_given_bounds(at_scale):
     rows = [("a", date(2024, 3, 9), 4), ("a", date(2024, 3, 11), 5)]
     daily = small_frame(at_scale, rows, "k string, date date, n int")
