@@ -69,12 +69,12 @@ def extend_campaign_days(
 
     With `inclusive`, the newest date, which may have been stored while it lasted, is redone.
     """
-    newest = table.newest_date()
-    if newest is None:
-        table.replace(_campaign_days(current, None))
-    else:
-        first = newest if inclusive else newest + timedelta(days=1)
-        table.write_dates(_campaign_days(current, date_of("timestamp") >= first))
+    with table.extending() as newest:
+        if newest is None:
+            table.replace(_campaign_days(current, None))
+        else:
+            day = date_of("timestamp")
+            table.write_dates(_campaign_days(current, day >= newest if inclusive else day > newest))
 
 
 def replay_monthly_runs(table: DatedTable, logs: Logs) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,21 @@ def hourly_warehouse_run(
     warehouse = Warehouse(out / "warehouse")
     hourly.adopt_history(snapshot, warehouse)
     landing = publish(snapshot, out / "landing")
-    tables = hourly.run_hourly(landing, warehouse, reported_keys(snapshot.manifest()))
-    scorecard = tables["fct_campaign"]
-    totals = [name for name in scorecard.columns if name.startswith("total_")]
-    return scorecard.select("campaign_id", "campaign_name", "channel", *totals, LOADED_AT)
+    keys = reported_keys(snapshot.manifest())
+    return _campaign_totals(hourly.run_hourly(landing, warehouse, keys))
+
+
+def restating_warehouse_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Like the hourly run, but late rows and corrections count: the totals equal a full build's."""
+    snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir, "restating")
+    warehouse = Warehouse(out / "warehouse")
+    hourly.adopt_history(snapshot, warehouse)
+    landing = publish(snapshot, out / "landing")
+    Loader(landing, warehouse).load_listed(reported_keys(snapshot.manifest()))
+    stamps = (batch.at for dataset in DATASETS for batch in landing.batches(dataset))
+    return _campaign_totals(hourly.run_restatement(warehouse, min(stamps, default=datetime.max)))
 
 
 def publish_batch_files(
@@ -181,6 +193,12 @@ def incremental_product_sales(
     return totals.read()
 
 
+def _campaign_totals(tables: build.Tables) -> DataFrame:
+    scorecard = tables["fct_campaign"]
+    totals = [name for name in scorecard.columns if name.startswith("total_")]
+    return scorecard.select("campaign_id", "campaign_name", "channel", *totals, LOADED_AT)
+
+
 def _stage_history(snapshot: Snapshot, tables: Mapping[Dataset, KeyedTable]) -> None:
     """Start those of the tables that do not exist yet with their dataset's current rows."""
 

@@ -5,7 +5,8 @@ Every write here can be repeated: it replaces what the same write left before.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -183,6 +184,23 @@ class DatedTable:
                 return date.fromisoformat(day)
         return None
 
+    @contextmanager
+    def extending(self) -> Iterator[date | None]:
+        """Give the date after which the block is to add rows: the newest, or None if there is none.
+
+        Spark moves new dates into place one by one, so a failed block may leave gaps below the
+        newest. The next one is therefore given the same date again.
+        """
+        notes = Folder(self.folder.spark, f"{self.folder.path}.extensions")
+        names = notes.names()
+        run = f"{len(names) // 2:09d}"
+        if len(names) % 2 == 0:
+            newest = self.newest_date()
+            notes.write_record(f"{run}-begun.json", {"after": newest and newest.isoformat()})
+        after = notes.read_record(f"{run}-begun.json")["after"]
+        yield after and date.fromisoformat(after)
+        notes.write_record(f"{run}-ended.json", {})
+
     def replace(self, rows: DataFrame) -> None:
         write_partitions(conform(rows, self.schema), self.folder, "date", keep_others=False)
 

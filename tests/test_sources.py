@@ -137,6 +137,19 @@ def test_rewriting_dates_leaves_other_dates_files_alone(spark, folder, tmp_path)
     assert list((tmp_path / f"date={first}").iterdir()) == untouched
 
 
+def test_a_failed_extension_is_done_again_from_the_same_date(spark, folder):
+    first, last = date(2024, 1, 1), date(2024, 1, 9)
+    rows = small_frame(spark, [(1, first), (9, last)], "n int, date date")
+    dated = DatedTable(folder / "days", rows.schema)
+    dated.replace(rows.where("n = 1"))
+    with pytest.raises(InterruptedError), dated.extending():
+        dated.write_dates(rows)
+        raise InterruptedError
+    for expected in (first, last):
+        with dated.extending() as after:
+            assert after == expected
+
+
 def test_appending_a_batch_again_replaces_it(spark, folder):
     raw = RawTable(folder / "raw", PRODUCTS)
     rows = [("p", "Tent", None, 1.0, at(stamp)) for stamp in ("2024-01-01", "2024-01-02 03:04:05")]
