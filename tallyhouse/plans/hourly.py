@@ -35,9 +35,12 @@ def adopt_history(snapshot: Snapshot, warehouse: Warehouse) -> None:
     """Once per warehouse: import the raw logs and build the tables that hourly runs extend."""
     if (warehouse.folder / _ADOPTED).exists():
         return
-    import_raw(snapshot, warehouse)
     layers = (graph.STAGING, [graph.MODELS[graph.CAMPAIGN_DAYS]])
-    build_layers(warehouse, layers, raw_tables(snapshot))
+    steps = [
+        partial(import_raw, snapshot, warehouse),
+        partial(build_layers, warehouse, layers, raw_tables(snapshot)),
+    ]
+    concurrently(warehouse.spark, lambda step: step(), steps)
     warehouse.folder.write_record(_ADOPTED, {"from": snapshot.folder.path})
 
 

@@ -76,10 +76,15 @@ def _row_checks(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def _relationship_check(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """References are counted per value first, so a hot one is looked up once."""
+    """References are counted per value first, so a hot one is looked up once.
+
+    Reading `deliveries` as the row checks do lets Spark share one shuffle of the log among all.
+    """
     (column,) = ids.columns
-    uses = stack([rows.select(column, F.lit(1).alias("use")), ids.withColumn("known", F.lit(1))])
-    values = uses.groupBy(column).agg(F.count("use").alias("uses"), F.max("known").alias("known"))
+    uses = stack([rows.select(column, "deliveries"), ids.withColumn("known", F.lit(True))])
+    values = uses.groupBy(column).agg(
+        F.count("deliveries").alias("uses"), F.max("known").alias("known")
+    )
     is_broken = F.col(column).isNotNull() & F.col("known").isNull()
     return values.agg(
         F.lit(column).alias("column_name"),

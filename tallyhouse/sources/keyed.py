@@ -15,12 +15,11 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from tallyhouse.datasets import LOADED_AT, Dataset
-from tallyhouse.functions.columns import or_zero
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.joins import stack, with_keys, without_keys
 from tallyhouse.operators.skew import fits_broadcast
@@ -33,6 +32,7 @@ from tallyhouse.sources.workspace import small_frame
 SIGN = "_sign"
 
 _BASE, _CHANGE = "base", "change"
+_KEY_HASH = "_key_hash"
 
 
 class _Part(NamedTuple):
@@ -60,9 +60,9 @@ class KeyedTable:
     has seen is not applied again, which makes a job safe to repeat even when it adds to totals or
     updates several tables.
 
-    Null is a key value like any other, except in `id_column`, where it is an error. That key column
-    must have few rows per value: a large base is bucketed by it, so that joining a batch with the
-    base shuffles only the batch.
+    Null is a key value like any other, except in `id_column`: a key column with few rows per value,
+    in which null is an error. A large base is bucketed by that column, or without one by a hash of
+    the key, so that looking up a batch's keys shuffles only the batch.
     """
 
     def __init__(
@@ -79,6 +79,8 @@ class KeyedTable:
         self.keys = list(keys)
         self.id_column = id_column
         self.max_changes = max_changes
+        self._bucket_column = id_column or _KEY_HASH
+        self._bucket_value = id_column or f"xxhash64({', '.join(self.keys)})"
 
     @classmethod
     def of(cls, dataset: Dataset, folder: Folder) -> KeyedTable:
@@ -147,48 +149,48 @@ class KeyedTable:
 
         Returns the rows that the table gained and lost, with their `SIGN`.
         """
-        return self._merge(rows, precedence, F.greatest("before", "arrived"), label, touched=rows)
+        return self._merge(rows, precedence, "greatest(before, arrived)", label, touched=rows)
 
     def accumulate(self, deltas: DataFrame, label: str, count: str) -> DataFrame:
         """Add `deltas` to the stored totals of their keys. A key goes when its `count` reaches 0.
 
         Returns the rows that the table gained and lost, with their `SIGN`.
         """
-
-        def total(name: str) -> Column:
-            return or_zero(f"before.{name}") + or_zero(f"arrived.{name}")
-
         values = [name for name in self.schema.names if name not in self.keys]
         sums = deltas.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in values))
-        after = F.when(total(count) > 0, F.struct(*(total(name).alias(name) for name in values)))
+        totals = {name: f"nvl(before.{name}, 0) + nvl(arrived.{name}, 0)" for name in values}
+        fields = ", ".join(f"{total} AS {name}" for name, total in totals.items())
+        after = f"IF({totals[count]} > 0, struct({fields}), NULL)"
         return self._merge(sums, values, after, label, touched=deltas)
 
     def _merge(
-        self, rows: DataFrame, values: Sequence[str], after: Column, label: str, touched: DataFrame
+        self, rows: DataFrame, values: Sequence[str], after: str, label: str, touched: DataFrame
     ) -> DataFrame:
-        """Commit the `touched` keys whose struct of `values` changes.
+        """Commit those of the `touched` keys whose struct of `values` changes.
 
-        `after` computes it from the stored one, `before`, and the greatest in `rows`, `arrived`.
+        The SQL expression `after` computes that struct from the stored one, `before`, and from the
+        key's greatest in `rows`, `arrived`. Where it is null, the key is removed.
         """
-        stored = self._scan(self._live_parts(), touched.select(*self.keys))
-        image = F.struct(*values)
-        versions = [
-            stored.select(*self.keys, F.struct("part", SIGN, image.alias("image")).alias("stored")),
-            conform(rows, self.schema).select(*self.keys, image.alias("arrived")),
-        ]
-        newest = F.max("stored")
-        before = F.when(newest[SIGN] > 0, newest["image"])
+        wanted = touched.selectExpr(f"{self._bucket_value} AS {self._bucket_column}")
+        image = f"struct({', '.join(values)})"
+        stored = self._scan(self._live_parts(), wanted).selectExpr(
+            *self.keys, f"struct(part, {SIGN}, {image} AS image) AS stored"
+        )
+        arrived = conform(rows, self.schema).selectExpr(*self.keys, f"{image} AS arrived")
         changes = (
-            stack(versions)
+            stack([stored, arrived])
             .groupBy(*self.keys)
-            .agg(before.alias("before"), F.max("arrived").alias("arrived"))
-            .withColumn("after", after)
+            .agg(
+                F.expr(f"IF(max(stored).{SIGN} > 0, max(stored).image, NULL) AS before"),
+                F.expr("max(arrived) AS arrived"),
+            )
+            .selectExpr("*", f"{after} AS after")
             .where("before IS DISTINCT FROM after")
             .selectExpr(*self.keys, f"explode(map(-1, before, 1, after)) AS ({SIGN}, image)")
             .where("image IS NOT NULL")
             .select(*self.keys, "image.*", SIGN)
         )
-        return self._scan([self._commit(changes, label)]).drop("part")
+        return self._scan([self._commit(changes, label)]).drop("part", _KEY_HASH)
 
     def _commit(self, changes: DataFrame, label: str) -> _Part:
         """Store a change unless its label is there already."""
@@ -204,16 +206,17 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> _Part:
         rows = rows.select(*self.schema.names, SIGN)
-        buckets = 0
-        if self.id_column is not None:
-            failure = F.raise_error(f"{self.id_column} must not be null")
-            rows = rows.where(F.when(F.col(self.id_column).isNull(), failure).otherwise(True))
-            if kind == _BASE and not fits_broadcast(rows):
-                buckets = bucket_count(self.folder.spark)
+        if self.id_column is None:
+            rows = rows.withColumn(_KEY_HASH, F.expr(self._bucket_value))
+        else:
+            failure = f"raise_error('{self.id_column} must not be null')"
+            rows = rows.where(f"IF({self.id_column} IS NULL, {failure}, true)")
+        is_large_base = kind == _BASE and not fits_broadcast(rows)
+        buckets = bucket_count(self.folder.spark) if is_large_base else 0
         number = 1 + max((_Part.named(name).number for name in self.folder.names()), default=0)
         part = _Part(number, kind, buckets, label)
         if buckets:
-            write_buckets(rows, self.folder / part.name, self.id_column, buckets)
+            write_buckets(rows, self.folder / part.name, self._bucket_column, buckets)
         else:
             rows.write.options(**MARK_WHEN_FINISHED).parquet((self.folder / part.name).path)
         return part
@@ -226,19 +229,21 @@ class KeyedTable:
 
     def _scan(self, parts: Sequence[_Part], only: DataFrame | None = None) -> DataFrame:
         """The parts' rows, with their `SIGN` and a column `part` that sorts as the writes do."""
-        signed = StructType(list(self.schema)).add(SIGN, IntegerType())
-        schema = with_text_column(signed, "part")
+        stored = StructType(list(self.schema)).add(SIGN, IntegerType())
+        if self.id_column is None:
+            stored.add(_KEY_HASH, LongType())
+        schema = with_text_column(stored, "part")
         if not parts:
             return small_frame(self.folder.spark, [], schema)
         scans = []
         if (base := parts[0]).buckets:
-            rows = read_buckets(self.folder / base.name, signed, self.id_column, base.buckets)
+            rows = read_buckets(self.folder / base.name, stored, self._bucket_column, base.buckets)
             scans.append(rows.withColumn("part", F.lit("")))
         if paths := [(self.folder / part.name).path for part in parts if not part.buckets]:
             reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
             scans.append(reader.parquet(*paths))
         if only is not None:
-            scans = [with_keys(rows, only, self.id_column) for rows in scans]
+            scans = [with_keys(rows, only, self._bucket_column) for rows in scans]
         return stack(scans)
 
     def _latest(self, versions: DataFrame) -> DataFrame:

@@ -63,16 +63,9 @@ def stream_table(
 
 
 def write_partitions(rows: DataFrame, table: Folder, column: str, *, keep_others: bool) -> None:
-    """Write one folder per value of `column`, in few files however the rows are spread.
-
-    Large inputs are rebalanced, which gives a hot value several tasks. Spark would merge a small
-    input into a single task that creates every file in turn, so that is spread over all cores.
-    """
-    cores = table.spark.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) <= _TASK_BYTES
-    spread = rows.repartition(cores, column) if is_small else rows.hint("rebalance", column)
+    """Write one folder per value of `column`; each task makes a file for every value it holds."""
     (
-        spread.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(column)
         .parquet(table.path)
@@ -202,11 +195,11 @@ class DatedTable:
         notes.write_record(f"{run}-ended.json", {})
 
     def replace(self, rows: DataFrame) -> None:
-        write_partitions(conform(rows, self.schema), self.folder, "date", keep_others=False)
+        write_partitions(self._by_date(rows), self.folder, "date", keep_others=False)
 
     def write_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in `rows`; all others stay as they are."""
-        write_partitions(conform(rows, self.schema), self.folder, "date", keep_others=True)
+        write_partitions(self._by_date(rows), self.folder, "date", keep_others=True)
 
     def rewrite_dates(self, days: Collection[date | None], rows: DataFrame) -> None:
         """Make `rows` the whole contents of these dates; a date without rows becomes empty."""
@@ -217,3 +210,14 @@ class DatedTable:
             partition = self.folder / f"date={_NULL_PARTITION if day is None else day}"
             if partition.exists():
                 store(small_frame(self.folder.spark, [], self.schema).drop("date"), partition)
+
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        """Bring each date's rows together, so that it gets few files.
+
+        Large inputs are rebalanced, which gives a busy date several tasks. Spark would merge a
+        small one into one task that creates every file in turn, so that is spread over all cores.
+        """
+        rows = conform(rows, self.schema)
+        if estimated_bytes(rows) > _TASK_BYTES:
+            return rows.hint("rebalance", "date")
+        return rows.repartition(self.folder.spark.sparkContext.defaultParallelism, "date")

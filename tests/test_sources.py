@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.datasets import CONVERSIONS, PRODUCTS, USERS
 from tallyhouse.plans.publishing import publish
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.keyed import SIGN, KeyedTable
 from tallyhouse.sources.landing import Batch, Landing
 from tallyhouse.sources.snapshot import Snapshot
@@ -31,14 +32,16 @@ from tests.support import assert_rows, at, frame_of, write_batch, write_file, wr
 PAIRS = "key string, value bigint"
 
 
-@pytest.fixture
-def table(folder) -> KeyedTable:
-    return KeyedTable(folder / "table", PAIRS, ["key"], max_changes=3)
+@pytest.fixture(params=["spark", "at_scale"])
+def table(request, tmp_path) -> KeyedTable:
+    """A keyed table with a plain base, then one with a bucketed base."""
+    folder = Folder(request.getfixturevalue(request.param), str(tmp_path))
+    return KeyedTable(folder, PAIRS, ["key"], max_changes=2)
 
 
 @pytest.fixture
-def pairs(spark):
-    return lambda *rows: small_frame(spark, rows, PAIRS)
+def pairs(table):
+    return lambda *rows: small_frame(table.folder.spark, rows, PAIRS)
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(table, pairs):
