@@ -37,19 +37,25 @@ def monthly_reach(sketches: DataFrame, key: str) -> DataFrame:
     return (
         sketches.withColumn("month", month_of("date"))
         .groupingSets([[key, "month"], [key]], key, "month")
-        .agg(
-            F.sum("events").alias("events"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("reach"),
-        )
+        .agg(F.sum("events").alias("events"), F.hll_union_agg("users").alias("users"))
+        .select(key, "month", "events", _estimate("users").alias("reach"))
     )
 
 
 def rolling_reach(sketches: DataFrame, key: str, spans: Sequence[int] = ROLLING_DAYS) -> DataFrame:
     """Per `key` and date, the estimated distinct users of the trailing `spans` of calendar days."""
     by_day = Window.partitionBy(key).orderBy(F.unix_date("date"))
+    merged = {
+        f"users_{days}d": F.hll_union_agg("users").over(by_day.rangeBetween(1 - days, 0))
+        for days in spans
+    }
+    estimates = (_estimate(name).alias(name) for name in merged)
+    return sketches.withColumns(merged).select(key, "date", "events", *estimates)
+
 
-    def users(days: int) -> Column:
-        merged = F.hll_union_agg("users").over(by_day.rangeBetween(1 - days, Window.currentRow))
-        return F.hll_sketch_estimate(merged).alias(f"users_{days}d")
+def _estimate(sketch: str) -> Column:
+    """An estimate that depends on the set of users only.
 
-    return sketches.select(key, "date", "events", *map(users, spans))
+    A sketch also keeps a running estimate, which depends on their order. Merging discards that.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

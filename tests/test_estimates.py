@@ -45,6 +45,20 @@ def test_stored_sketches_answer_without_the_events(spark, tmp_path, awkward_dir)
     assert_rows(reach.monthly_reach(sketches, "channel"), rows_of(result))
 
 
+def test_reach_does_not_depend_on_how_the_rows_are_spread(spark):
+    def estimates(partitions: int) -> list[tuple]:
+        events = spark.range(0, 30_000, numPartitions=partitions).selectExpr(
+            "string(id * 7919 % 30000) AS user_id",
+            "IF(id < 3000, 'browser', NULL) AS platform",
+            "TIMESTAMP_NTZ '2024-01-01' + id % 3 * INTERVAL 1 DAY AS timestamp",
+        )
+        sketches = reach.daily_sketches(events.sortWithinPartitions(F.rand(partitions)), "platform")
+        spans = (reach.monthly_reach, reach.rolling_reach)
+        return [row for span in spans for row in rows_of(span(sketches, "platform"))]
+
+    assert estimates(1) == estimates(23)
+
+
 def test_percentiles_are_values_near_their_rank(spark, data_dir):
     result = queries.approx_order_value_quantiles(spark, data_dir)
     estimated, exact = beside_exact(result, "sorted_order_values", data_dir)
