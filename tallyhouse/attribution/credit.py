@@ -16,7 +16,7 @@ from tallyhouse.functions.times import micros_between, slot_start
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranges import covering_sums
-from tallyhouse.operators.running import running, time_slice
+from tallyhouse.operators.running import running
 from tallyhouse.sources.workspace import materialize
 
 HALF_LIFE = timedelta(days=7)
@@ -113,7 +113,7 @@ def _decayed_weights(ledger: DataFrame, touches: DataFrame) -> DataFrame:
     and tails backwards, per user and campaign, and each conversion reads both sums off. Weights
     are relative to the start of the conversion's block, which cancels out of its shares.
     """
-    block, is_tail = journeys.block(), F.col("is_tail")
+    block = journeys.block()
 
     def in_both_parts(head: Column, tail: Column, name: str) -> Column:
         return F.explode(F.create_map(F.lit(False), head, F.lit(True), tail)).alias("is_tail", name)
@@ -122,18 +122,18 @@ def _decayed_weights(ledger: DataFrame, touches: DataFrame) -> DataFrame:
     weighed = touches.select(
         "user_id",
         "campaign_id",
+        "event_id",
         F.col("timestamp").alias("at"),
         in_both_parts(block, block + 1, "block"),
     ).withColumn("weight", F.pow(2.0, offset / (HALF_LIFE / timedelta.resolution)))
     readings = ledger.withColumn("block", block).select(
         "*", in_both_parts(F.col("timestamp"), journeys.window_start(), "at")
     )
-    direction = F.when(is_tail, -1).otherwise(1)
+    along = F.when(F.col("is_tail"), -offset).otherwise(offset)
     sums = running(
-        stack([weighed, readings]),
+        stack([weighed, readings]).withColumn("along", along),
         ["user_id", "campaign_id", "block", "is_tail"],
-        order_by=[direction * offset, F.asc_nulls_first("conversion_id")],
-        slice_by=direction * time_slice("at"),
+        order_by=["along", F.asc_nulls_first("conversion_id"), "event_id"],
         measures={
             "touches": (F.sum, F.when(present("weight"), 1)),
             "weight": (F.sum, F.col("weight")),

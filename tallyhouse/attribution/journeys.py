@@ -22,7 +22,7 @@ from tallyhouse.functions.events import is_touch
 from tallyhouse.functions.times import slot_of
 from tallyhouse.models.intermediate import with_channel
 from tallyhouse.operators.joins import grid_join, lookup, stack
-from tallyhouse.operators.running import running, time_slice
+from tallyhouse.operators.running import running
 from tallyhouse.sources.workspace import materialize
 
 LOOKBACK = timedelta(days=30)
@@ -142,8 +142,7 @@ def number_journeys(
     timeline = running(
         stack([touches.withColumn("kind", F.lit(_TOUCH)), windows]),
         ["user_id"],
-        order_by=["timestamp", "kind", "event_id"],
-        slice_by=time_slice("timestamp"),
+        order_by=["timestamp", "kind", "event_id", "conversion_id"],
         measures={name: (F.sum, F.when(is_touch_row & rule, 1)) for name, rule in counted.items()},
     )
     timeline = materialize(timeline.drop("timestamp", "event_id"))

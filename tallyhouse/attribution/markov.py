@@ -17,7 +17,7 @@ from tallyhouse.attribution import journeys
 from tallyhouse.functions.columns import present
 from tallyhouse.models.intermediate import with_channel
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.running import running, time_slice
+from tallyhouse.operators.running import running
 from tallyhouse.sources.workspace import collect_at_most, materialize, small_frame
 
 # The chain is solved as a dense matrix. More channels than this mean that the column is damaged.
@@ -43,18 +43,14 @@ def transitions(events: DataFrame, conversions: DataFrame, campaigns: DataFrame)
     steps of their own: they are what enters a channel and does not leave it.
     """
     touches = with_channel(journeys.all_touches(events), campaigns, "event_id")
-    moments = stack(
-        [
-            touches.where(present("channel")).select("user_id", "timestamp", "event_id", "channel"),
-            journeys.traceable(conversions).select("user_id", "timestamp"),
-        ]
-    ).withColumn("is_sale", F.col("channel").isNull())
-    order = ["timestamp", "is_sale", "event_id"]
+    seen = touches.where(present("channel")).select("user_id", "timestamp", "event_id", "channel")
+    moments = stack([seen, journeys.traceable(conversions).drop("revenue")])
+    # Nulls sort first, so a touch comes before a conversion of the same instant.
+    order = ["timestamp", "conversion_id", "event_id"]
     linked = running(
         materialize(moments),
         ["user_id"],
         order_by=order,
-        slice_by=time_slice("timestamp"),
         measures={"previous": (F.max, F.struct(*order, "channel"))},
         include_current=False,
     )

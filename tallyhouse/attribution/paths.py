@@ -12,7 +12,7 @@ from tallyhouse.functions.money import from_cents, sum_cents
 from tallyhouse.functions.ratios import ratio, whole_quotient
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.nested import ordered_array
-from tallyhouse.operators.running import running, time_slice
+from tallyhouse.operators.running import running
 from tallyhouse.sources.workspace import materialize
 
 DIRECT_PATH = "direct"
@@ -52,8 +52,7 @@ def _closings(touches: DataFrame, conversions: DataFrame) -> DataFrame:
     timeline = running(
         stack([touches, journeys.traceable(conversions)]),
         ["user_id"],
-        order_by=["timestamp", F.asc_nulls_first("conversion_id")],
-        slice_by=time_slice("timestamp"),
+        order_by=["timestamp", F.asc_nulls_first("conversion_id"), "event_id"],
         measures={
             "last": (F.max, F.when(present("event_id"), _placed_channel())),
             "clicked_at": (F.max, F.when(is_click(), F.col("timestamp"))),
@@ -106,7 +105,6 @@ def _mark_steps(touches: DataFrame) -> DataFrame:
         touches.select("user_id", "timestamp", "event_id", "channel"),
         ["user_id"],
         order_by=["timestamp", "event_id"],
-        slice_by=time_slice("timestamp"),
         measures={"previous": (F.max, _placed_channel())},
         include_current=False,
     )

@@ -32,7 +32,7 @@ def conversion_lags(events: DataFrame, conversions: DataFrame, campaigns: DataFr
     bought = conversions.where(present(*_CONTACT, "timestamp"))
     matched = as_of_join(
         bought.select("conversion_id", *_CONTACT, "timestamp"),
-        journeys.all_touches(events).select(*_CONTACT, "timestamp"),
+        journeys.all_touches(events).drop("event_type"),
         _CONTACT,
         at=journeys.window_start(),
         candidate_time="timestamp",

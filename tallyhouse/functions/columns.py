@@ -24,10 +24,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def added(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 

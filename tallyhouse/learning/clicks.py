@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_false, or_zero, present
-from tallyhouse.functions.events import is_click, is_impression, is_touch
+from tallyhouse.functions.events import is_click, is_impression
 from tallyhouse.functions.times import date_of
 from tallyhouse.learning.classifier import fit_classifier, with_probability
 from tallyhouse.operators.as_of import as_of_join
@@ -33,10 +33,11 @@ def click_probabilities(
     events: DataFrame, campaigns: DataFrame, users: DataFrame, cutoff: date
 ) -> DataFrame:
     """Score the impressions from `cutoff` on, having learned only from the events before it."""
-    touches = materialize(events.where(is_touch() & present(*_CONTACT, "timestamp")))
-    examples = _with_next_click(touches)
-    for table in (campaigns.select("campaign_id", "channel"), users.select("user_id", "segment")):
-        examples = lookup(examples, table, table.columns[0], spread_by="event_id", census=touches)
+    examples = impressions = materialize(_with_next_click(events))
+    traits = {"campaign_id": (campaigns, "channel"), "user_id": (users, "segment")}
+    for key, (table, trait) in traits.items():
+        known = table.select(key, trait)
+        examples = lookup(examples, known, key, spread_by="event_id", census=impressions)
     examples = materialize(examples)
     clicked_in_time = or_false(F.col("clicked_on") < cutoff)
     training = examples.where(F.col("shown_on") < cutoff).withColumn("clicked", clicked_in_time)
@@ -58,11 +59,12 @@ def click_probabilities(
     )
 
 
-def _with_next_click(touches: DataFrame) -> DataFrame:
+def _with_next_click(events: DataFrame) -> DataFrame:
     """Each impression, with the date of the user's click on that campaign straight after it."""
+    placed = events.where(present(*_CONTACT, "timestamp"))
     followed = as_of_join(
-        touches.where(is_impression()).select("event_id", *_CONTACT, "timestamp", "platform"),
-        touches.where(is_click()).select(*_CONTACT, "timestamp"),
+        placed.where(is_impression()).select("event_id", *_CONTACT, "timestamp", "platform"),
+        placed.where(is_click()).select("event_id", *_CONTACT, "timestamp"),
         _CONTACT,
         at=F.col("timestamp"),
         candidate_time="timestamp",

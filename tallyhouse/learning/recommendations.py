@@ -18,7 +18,7 @@ from tallyhouse.functions.times import date_of
 from tallyhouse.operators.cooccurrence import shared_pairs
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.running import number_slice, ranked, running
+from tallyhouse.operators.running import ranked, running
 from tallyhouse.sources.workspace import materialize
 
 LIST_LENGTH = 10
@@ -79,13 +79,7 @@ def _by_rules(holdings: DataFrame) -> DataFrame:
 
 def _popular_enough(holdings: DataFrame, length: int) -> DataFrame:
     """The first `length` ranks for every owner, and one more for each of them that is owned."""
-    numbered = running(
-        holdings,
-        ["owner"],
-        order_by=["item"],
-        slice_by=number_slice("item"),
-        measures={"nth": (F.sum, F.lit(1))},
-    )
+    numbered = running(holdings, ["owner"], order_by=["item"], measures={"nth": (F.sum, F.lit(1))})
     nth = F.col("nth")
     ranks = F.sequence(F.when(nth == 1, 1).otherwise(nth + length), nth + length)
     needed = numbered.where((nth == 1) | (F.col("item") < nth + length))

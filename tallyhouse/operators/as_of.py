@@ -8,10 +8,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import or_zero, present
+from tallyhouse.functions.columns import present
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.running import running, time_slice
-from tallyhouse.operators.skew import key_bucket
+from tallyhouse.operators.running import running
+from tallyhouse.sources.workspace import materialize
 
 
 def as_of_join(
@@ -40,15 +40,14 @@ def as_of_join(
         F.col(candidate_time).alias("_at"),
         F.struct(candidate_time, *details).alias(name),
         F.lit(False).alias("_asks"),
+        F.hash(*candidates.columns).alias("_tie"),
     )
-    # Rows that can match nothing are scattered over timelines of their own.
-    stray = F.when(~present(*keys, at), key_bucket(rows.columns))
-    asking = rows.withColumns({"_at": at, "_asks": F.lit(True), "_stray": stray})
+    asking = rows.withColumns({"_at": at, "_asks": F.lit(True), "_tie": F.hash(*rows.columns)})
+    in_time = F.desc_nulls_first("_at") if forward else F.asc_nulls_first("_at")
     answered = running(
-        stack([offers, asking]),
-        [*keys, "_stray"],
-        order_by=[F.desc("_at") if forward else F.asc("_at"), "_asks"],
-        slice_by=or_zero(-time_slice("_at") if forward else time_slice("_at")),
+        materialize(stack([offers, asking])),
+        keys,
+        order_by=[in_time, "_asks", "_tie"],
         measures={name: (F.min if forward else F.max, F.col(name))},
     ).where("_asks")
     match = F.col(name)

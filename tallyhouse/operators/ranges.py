@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named, or_zero
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.running import number_slice, running
+from tallyhouse.operators.running import running
+from tallyhouse.sources.workspace import materialize
 
 # An amount is carried as whole millionths, and billionths of a millionth. Integers add and
 # subtract exactly, so a range that has ended leaves no trace, and they are faster than decimals.
@@ -25,17 +26,21 @@ def covering_sums(
     rest. The cost is linear however long the ranges are and however many overlap.
     """
     edges = F.create_map(F.lit(1), "start", F.lit(-1), F.col("end") + 1)
-    switches = ranges.where("start <= end").select("*", F.explode(edges).alias("_sign", position))
-    parts = {}
+    sign, parts = F.col("_sign"), {}
     for name in amounts:
         scaled = F.col(name) * _COARSE
-        parts[f"_coarse_{name}"] = F.col("_sign") * F.floor(scaled)
-        parts[f"_fine_{name}"] = F.col("_sign") * F.floor((scaled - F.floor(scaled)) * _FINE)
+        parts[f"_coarse_{name}"] = F.sum(sign * F.floor(scaled))
+        parts[f"_fine_{name}"] = F.sum(sign * F.floor((scaled - F.floor(scaled)) * _FINE))
+    switches = materialize(
+        ranges.where("start <= end")
+        .select("*", F.explode(edges).alias("_sign", position))
+        .groupBy(key, position)
+        .agg(F.lit(True).alias("_is_switch"), *named(parts))
+    )
     summed = running(
-        stack([rows, switches.select(key, position, "_sign", *named(parts))]),
+        stack([rows, switches]),
         [key],
-        order_by=[position, F.asc_nulls_last("_sign")],
-        slice_by=number_slice(position),
+        order_by=[position, F.asc_nulls_last("_is_switch")],
         measures={part: (F.sum, F.col(part)) for part in parts},
     )
 
@@ -43,4 +48,4 @@ def covering_sums(
         return (or_zero(f"_coarse_{name}") + or_zero(f"_fine_{name}") / _FINE) / _COARSE
 
     totals = (total(name).alias(name) for name in amounts)
-    return summed.where(F.col("_sign").isNull()).select(*rows.columns, *totals)
+    return summed.where(F.col("_is_switch").isNull()).select(*rows.columns, *totals)

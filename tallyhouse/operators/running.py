@@ -1,34 +1,31 @@
-"""Running totals and ranks that never put a whole hot key into one task."""
+"""Running totals and ranks that never put a whole hot key into one task.
+
+A large key is cut into slices along its order. Each slice is summarised, the summaries are chained
+into an opening balance per slice, and every slice then runs on its own from that balance. The
+slices are Spark's range partitions, which are even however the values are distributed, as long as
+`order_by` tells the rows apart.
+
+The input is read several times, so it should be stored or cheap to compute.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, any_of
-from tallyhouse.functions.times import slot_of
+from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.skew import PARTS, hot_buckets, with_parts
+from tallyhouse.operators.skew import hot_buckets, key_bucket
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.workspace import materialize
 
-# An aggregate that can be applied to its own results (`F.sum`, `F.min` or `F.max`) and its input.
-Measure = tuple[Callable[[str], Column], Column]
-
-# Ten minutes cut a year into about 50,000 slices, which one task can chain in a moment.
-TIME_SLICE = timedelta(minutes=10)
-
-
-def time_slice(time: ColumnOrName) -> Column:
-    """Slices for `running` along a timestamp."""
-    return slot_of(time, TIME_SLICE)
-
+# By name: an aggregate that can be applied to its own results (sum, min or max), and its input.
+Measures = Mapping[str, tuple[Callable[[str], Column], Column]]
 
-def number_slice(number: ColumnOrName) -> Column:
-    """Slices for `running` along a rank or position."""
-    return F.shiftright(number, 16)
+# Slices reach tasks by hash, which only evens out if there are several for each task.
+_SLICES_PER_TASK = 4
 
 
 def running(
@@ -36,71 +33,77 @@ def running(
     keys: Sequence[str],
     *,
     order_by: Sequence[ColumnOrName],
-    slice_by: Column,
-    measures: Mapping[str, Measure],
+    measures: Measures,
     include_current: bool = True,
 ) -> DataFrame:
     """Add a column per measure, aggregated over the key's rows up to this one.
 
-    The result is that of a window over `keys`. Ordinary keys are computed just so. A hot key is
-    cut into slices by `slice_by`, an integer that must never fall along `order_by`: each slice is
-    summarised, the summaries are chained into an opening balance per slice, and every slice then
-    runs on its own from that balance.
+    The result is that of a window over `keys`. Only hot keys are sliced.
     """
-    marked = with_parts(rows, keys, hot_buckets(rows, keys))
-    sliced = marked.withColumn("_slice", F.when(F.col(PARTS) > 1, slice_by))
-    return _by_slices(sliced, F.col(PARTS) > 1, keys, order_by, measures, include_current)
+    parts_by_bucket = dict(hot_buckets(rows, keys).collect())
+    is_hot = key_bucket(keys).isin(list(parts_by_bucket))
+    inputs = [_with_inputs(rows.where(~is_hot), measures).withColumn("_slice", F.lit(0))]
+    if parts_by_bucket:
+        most = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        count = min(sum(parts_by_bucket.values()), most)
+        ranges = rows.where(is_hot).repartitionByRange(count, *keys, *order_by)
+        inputs.append(_as_slices(ranges, keys, measures))
+    return _accumulate(stack(inputs), keys, order_by, measures, include_current)
 
 
 def ranked(
     rows: DataFrame,
     keys: Sequence[str],
     *,
-    order_by: Sequence[Column],
+    order_by: Sequence[ColumnOrName],
     rank: str,
-    measures: Mapping[str, Measure] | None = None,
+    measures: Measures | None = None,
 ) -> DataFrame:
     """Number the rows of each key from 1, with further running `measures` if wanted.
 
-    Meant for few, large keys, or none. `order_by` must decide every tie. The slices are Spark's
-    range partitions, which are even whatever the values are; they are written down because
-    another evaluation would sample other bounds.
+    Meant for few, large keys, or none: all are sliced.
     """
-    ranges = rows.repartitionByRange(*keys, *order_by).withColumn("_slice", F.spark_partition_id())
     counted = {rank: (F.sum, F.lit(1)), **(measures or {})}
-    return _by_slices(materialize(ranges), F.lit(True), keys, order_by, counted, True)
+    inputs = _as_slices(rows.repartitionByRange(*keys, *order_by), keys, counted)
+    return _accumulate(inputs, keys, order_by, counted, include_current=True)
 
 
-def _by_slices(
-    sliced: DataFrame,
-    is_cut: Column,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    measures: Mapping[str, Measure],
-    include_current: bool,
-) -> DataFrame:
-    def over(window: WindowSpec) -> dict[str, Column]:
-        return {name: combine(name).over(window) for name, (combine, _) in measures.items()}
+def _as_slices(ranges: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """The rows with their partition as `_slice`, and an `_opening` row per key and slice.
 
-    inputs = sliced.withColumns({name: value for name, (_, value) in measures.items()})
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    The slices are written down because another evaluation would sample other bounds.
+    """
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    inputs = _with_inputs(sliced, measures)
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        inputs.where(is_cut)
-        .groupBy(*keys, "_slice")
+        inputs.groupBy(*keys, "_slice")
         .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
-        .withColumns({**over(earlier_slices), "_opening": F.lit(True)})
-        .where(any_of(F.col(name).isNotNull() for name in measures))
+        .withColumns({**_over(earlier, measures), "_opening": F.lit(True)})
     )
+    return stack([inputs, openings])
+
+
+def _accumulate(
+    inputs: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    measures: Measures,
+    include_current: bool,
+) -> DataFrame:
     so_far = (
         Window.partitionBy(*keys, "_slice")
-        .orderBy(F.desc_nulls_last("_opening"), *order_by)
+        .orderBy(F.desc("_opening"), *order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
     )
-    return (
-        stack([inputs.drop(PARTS), openings])
-        .withColumns(over(so_far))
-        .where(F.col("_opening").isNull())
-        .drop("_slice", "_opening")
-    )
+    totals = inputs.withColumns(_over(so_far, measures))
+    return totals.where(~F.col("_opening")).drop("_slice", "_opening")
+
+
+def _with_inputs(rows: DataFrame, measures: Measures) -> DataFrame:
+    values = {name: value for name, (_, value) in measures.items()}
+    return rows.withColumns({**values, "_opening": F.lit(False)})
+
+
+def _over(window: WindowSpec, measures: Measures) -> dict[str, Column]:
+    return {name: combine(name).over(window) for name, (combine, _) in measures.items()}

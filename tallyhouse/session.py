@@ -48,6 +48,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partition_per_core(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 

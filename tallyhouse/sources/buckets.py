@@ -13,13 +13,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import MARK_WHEN_FINISHED, Folder
 
 
 def bucket_count(spark: SparkSession) -> int:
     """As many buckets as a shuffle has partitions: rows just grouped by the column stay put."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(shuffle_partitions(spark), most)
 
 
 def write_buckets(rows: DataFrame, folder: Folder, column: str, buckets: int) -> None:

@@ -20,7 +20,7 @@ from tallyhouse.operators.cooccurrence import shared_pairs
 from tallyhouse.operators.joins import grid_join, lookup, with_keys, without_keys
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.ranges import covering_sums
-from tallyhouse.operators.running import ranked, running, time_slice
+from tallyhouse.operators.running import ranked, running
 from tallyhouse.operators.similarity import similar_sets
 from tallyhouse.sources.workspace import small_frame
 from tests.support import assert_rows, at, rows_of
@@ -68,7 +68,6 @@ def test_running_equals_a_window(at_scale, include_current):
         rows,
         ["key"],
         order_by=["time", "id"],
-        slice_by=time_slice("time"),
         measures=measures,
         include_current=include_current,
     )

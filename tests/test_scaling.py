@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.datasets import AD_EVENTS
 from tallyhouse.models.graph import MODELS
 from tallyhouse.models.warehouse import Warehouse, derive_from_raw
+from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.joins import grid_join, lookup
 from tallyhouse.operators.running import running
 from tallyhouse.sources.files import Folder
@@ -57,16 +58,17 @@ def test_grid_join_spreads_a_key_that_is_hot_on_the_right(cluster):
 
 
 def test_running_spreads_a_hot_key(cluster):
-    totals = running(
-        with_hot_key(cluster),
-        ["key"],
-        order_by=["id"],
-        slice_by=F.expr("id DIV 500"),
-        measures={"total": (F.sum, F.col("id"))},
-    )
+    measures = {"total": (F.sum, F.col("id"))}
+    totals = running(with_hot_key(cluster), ["key"], order_by=["id"], measures=measures)
     assert largest_task_share(totals) < 1 / 8
 
 
+def test_as_of_join_spreads_a_burst_of_one_key_in_one_instant(cluster):
+    burst = with_hot_key(cluster).withColumn("time", F.expr("TIMESTAMP_NTZ '2024-01-01'"))
+    joined = as_of_join(burst, burst, ["key"], at=F.col("time"), candidate_time="time", name="last")
+    assert largest_task_share(joined) < 1 / 8
+
+
 def test_a_table_is_broadcast_only_within_the_limit(spark, capsys):
     rows = with_hot_key(spark)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
