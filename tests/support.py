@@ -23,6 +23,7 @@ from tallyhouse.sources.workspace import small_frame
 # Nothing is broadcast by size and a few rows make a key hot. The zone has a clock change.
 AS_AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "3",
     MIN_PART_ROWS_SETTING: "3",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }

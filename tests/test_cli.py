@@ -45,10 +45,13 @@ def test_loading_and_building_a_new_warehouse(run, folder, landing):
     assert_rows(sales.select("product_name", "total_conversions"), [("Tent", 0)])
 
 
-def test_watching_and_merging(run, folder, landing):
+def test_watching_refreshing_and_merging(run, folder, landing):
     run("watch", landing, folder / "warehouse")
+    run("refresh", folder / "warehouse")
     run("merge", landing, folder / "tables")
-    assert_rows(Warehouse(folder / "warehouse").read("stg_products"), [TENT])
+    warehouse = Warehouse(folder / "warehouse")
+    assert_rows(warehouse.read("stg_products"), [TENT])
+    assert warehouse.read("fct_product_sales").count() == 1
     assert_rows(KeyedTable.of(PRODUCTS, folder / "tables/products").read(), [TENT])
 
 

@@ -11,7 +11,7 @@ from tallyhouse.models.graph import MODELS
 from tallyhouse.models.warehouse import Warehouse, derive_from_raw
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.joins import grid_join, lookup
-from tallyhouse.operators.running import running
+from tallyhouse.operators.running import ranked, running
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.snapshot import Snapshot
@@ -63,6 +63,12 @@ def test_running_spreads_a_hot_key(cluster):
     assert largest_task_share(totals) < 1 / 8
 
 
+def test_ranks_run_on_across_slices(cluster):
+    ranks = ranked(with_hot_key(cluster), [], order_by=[F.desc("id")], rank="rank")
+    assert largest_task_share(ranks) < 1 / 3
+    assert ranks.where(F.col("rank") == ROWS - F.col("id")).count() == ROWS
+
+
 def test_as_of_join_spreads_a_burst_of_one_key_in_one_instant(cluster):
     burst = with_hot_key(cluster).withColumn("time", F.expr("TIMESTAMP_NTZ '2024-01-01'"))
     joined = as_of_join(burst, burst, ["key"], at=F.col("time"), candidate_time="time", name="last")
