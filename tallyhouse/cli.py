@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+import tallyhouse
 from tallyhouse import catalog
 from tallyhouse.datasets import DATASETS
 from tallyhouse.models.warehouse import Warehouse
@@ -81,7 +82,7 @@ def _hourly(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
-    """the same without loading, for a warehouse that a stream feeds"""
+    """refresh the incremental models and rebuild the marts, without loading"""
     return build.inventory(hourly.refresh_models(_warehouse(spark, options)))
 
 
@@ -144,7 +145,7 @@ def _parser() -> ArgumentParser:
     common.add_argument("--output", help="write the result to this new folder and show nothing")
     common.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    parser = ArgumentParser(prog="tallyhouse", description=__doc__)
+    parser = ArgumentParser(prog="tallyhouse", description=tallyhouse.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="list the queries").set_defaults(command=None)
 

@@ -12,7 +12,9 @@ from tallyhouse.functions.times import month_of, week_of
 from tallyhouse.models import measures
 from tallyhouse.models.intermediate import campaign_months, campaign_totals
 from tallyhouse.models.measures import MEASURES, measures_as, roll_up, totals
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.nested import Breakdown, fill_empty_arrays, with_breakdowns
+from tallyhouse.sources.workspace import small_frame
 
 ALL_CAMPAIGNS = "All Campaigns"
 MOVING_AVERAGE_ROWS = (7, 30)
@@ -89,16 +91,17 @@ def conversion_funnel(dimension: DataFrame, days: DataFrame) -> DataFrame:
     Only the overall row includes unknown campaigns, and it exists even without any data. A null
     channel and a null platform each give a row with a null segment.
     """
-    per_campaign = campaign_totals(days)
-    overall = roll_up(per_campaign).withColumn("segment", F.lit(ALL_CAMPAIGNS))
-    known = per_campaign.join(dimension, "campaign_id").selectExpr(
-        *MEASURES,
-        LOADED_AT,
-        "stack(2, 'Channel: ', channel, 'Platform: ', platform) AS (kind, value)",
+    known = dimension.withColumn("known", F.lit(True))
+    segments = f"stack(3, '{ALL_CAMPAIGNS}', '', 'Channel: ', channel, 'Platform: ', platform)"
+    members = (
+        campaign_totals(days)
+        .join(known, "campaign_id", "left")
+        .selectExpr("*", f"{segments} AS (kind, value)")
+        .where(F.col("known") | (F.col("kind") == ALL_CAMPAIGNS))
     )
-    by_segment = roll_up(known, "kind", "value").withColumn("segment", F.concat("kind", "value"))
-    return overall.unionByName(by_segment.drop("kind", "value")).select(
-        "segment",
+    always = small_frame(days.sparkSession, [(ALL_CAMPAIGNS, "")], "kind string, value string")
+    return roll_up(stack([members, always]), "kind", "value").select(
+        F.concat("kind", "value").alias("segment"),
         *MEASURES,
         measures.click_through_rate().alias("impression_to_click_rate"),
         measures.conversion_rate().alias("click_to_conversion_rate"),

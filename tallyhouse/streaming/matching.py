@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.events import is_click
 from tallyhouse.functions.times import date_of
+from tallyhouse.operators.calendar import dates_in
 from tallyhouse.operators.joins import grid_join, stack
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import AppendTable
@@ -54,8 +55,8 @@ class ClickMatcher(StreamingJob):
         if not self.seen.parts_before(label):
             self.matches.append(_pairs(new, new).distinct(), label)
             return
-        days = new.select(F.explode(F.sequence(F.col("date") - 1, F.col("date") + 1)).alias("date"))
-        is_near = F.col("date").isin([row.date for row in days.distinct().collect()])
+        near = {day + step * CLICK_WINDOW for day in dates_in(new) for step in (-1, 0, 1)}
+        is_near = F.col("date").isin(sorted(near))
         old = self.seen.read_before(label).where(is_near)
         matched = self.matches.read_before(label).where(is_near)
         pairs = stack([_pairs(new, stack([old, new])), _pairs(old, new)])
