@@ -18,8 +18,13 @@ def has_plain_sql(name: str) -> bool:
 
 
 def plain_sql(name: str) -> str:
-    """The statement of that name, preceded by all those that it reads."""
-    definitions = (f"{each} AS (\n{_FILES[each].read_text()})" for each in _with_upstream(name))
+    """The statement of that name, preceded by all those that it reads.
+
+    Each is materialized: inlined into a join, a `DISTINCT ON` gives DuckDB varying results.
+    """
+    definitions = (
+        f"{each} AS MATERIALIZED (\n{_FILES[each].read_text()})" for each in _with_upstream(name)
+    )
     return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM {name}"
 
 
