@@ -66,20 +66,19 @@ class Folder:
             stream.close()
 
     def write_record(self, name: str, record: dict[str, Any]) -> None:
-        """Store a JSON record under a name that appears only once the record is whole.
+        """Store a JSON record. Records are immutable: one that exists already stays as it is."""
+        if not (self / name).exists():
+            self.write_bytes(name, json.dumps(record).encode())
 
-        Records are immutable: one that exists already stays as it is.
-        """
-        target = self / name
-        if target.exists():
-            return
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a small, new file under a name that appears only once the file is whole."""
         draft = self / f".{name}.{uuid.uuid4().hex}"
         stream = self._fs.create(draft._location, False)
         try:
-            stream.write(bytearray(json.dumps(record).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
-        draft.move_to(target)
+        draft.move_to(self / name)
 
     def scratch_until_exit(self) -> Folder:
         """Make a new, hidden subfolder that is removed when the application ends."""
