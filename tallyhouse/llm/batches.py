@@ -11,7 +11,6 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -113,16 +112,3 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     if len(filled):
         sums[filled] = np.add.reduceat(values, bounds[filled], dtype=sums.dtype)
     return sums
-
-
-def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Split at ASCII white space and lower A-Z.
-
-    Returns the distinct words, every word of the texts as an index into them, and the bounds of
-    each text among those indexes.
-    """
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.not_equal(parts.values, "")
-    coded = parts.values.filter(is_word).dictionary_encode()
-    bounds = bounds_of(is_word.to_numpy(zero_copy_only=False))[parts.offsets.to_numpy()]
-    return coded.dictionary, coded.indices.to_numpy(), bounds

@@ -1,8 +1,13 @@
-"""Mixing 64-bit numbers in numpy, alike in every process."""
+"""64-bit hashes in numpy, alike in every process."""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
+
+from tallyhouse.llm.batches import bounds_of
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -10,3 +15,17 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the bounds of each text among them.
+
+    Words are split at ASCII white space, and A to Z are lowered.
+    """
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    is_word = pc.not_equal(parts.values, "")
+    coded = parts.values.filter(is_word).dictionary_encode()
+    distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)
+    bounds = bounds_of(is_word.to_numpy(zero_copy_only=False))[parts.offsets.to_numpy()]
+    return hashes[coded.indices.to_numpy()], bounds

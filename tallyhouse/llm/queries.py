@@ -7,10 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import or_false, or_zero
 from tallyhouse.llm import bpe
-from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.corpus import document_key, read_table
+from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.language_id import identify_languages, train_language_model
+from tallyhouse.llm.line_dedup import deduplicate_lines
+from tallyhouse.llm.lm_scoring import score_texts, train_markov_model
+from tallyhouse.llm.near_dedup import Resemblance, near_duplicate_groups
 from tallyhouse.llm.quality import judge_quality
+from tallyhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.training_order import write_training_order
 
@@ -29,6 +35,24 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one, exactly or nearly."""
+    return deduplicate_lines(read_table(spark, data_dir)).select(
+        "row.doc_id",
+        "text",
+        F.size("removed").cast("long").alias("n_removed"),
+        F.col("removed").alias("removed_lines"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words; the least id is kept."""
+    groups = near_duplicate_groups(read_table(spark, data_dir), Resemblance(shingle_words=4))
+    own, least = F.col("key.doc_id"), F.col("root.doc_id")
+    kept = own.eqNullSafe(least).alias("kept")
+    return groups.select(own, "n_shingles", least.alias("component_id"), kept)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it passes the thresholds of its kind."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -64,9 +88,63 @@ def token_round_trips(
     )
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of `benchmark`, which, and whether with other values."""
+    docs = read_table(spark, data_dir)
+    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    by_document = found.groupBy("key").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sum("n_tokens").alias("n_matched_tokens"),
+        F.bool_or("reparameterised").alias("reparameterised"),
+    )
+    return (
+        docs.select(document_key())
+        .join(by_document, "key", "left")
+        .select(
+            "key.doc_id",
+            F.isnotnull("item_ids").alias("contaminated"),
+            F.coalesce("item_ids", F.array()).alias("item_ids"),
+            or_zero("n_matched_tokens").alias("n_matched_tokens"),
+            or_false("reparameterised").alias("reparameterised"),
+        )
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest for the base rules, and all rules' spans."""
+    docs = read_table(spark, data_dir)
+    span = F.struct("start", "rule", F.concat_ws(":", "kind", "start", "end").alias("text"))
+    found = find_secrets(docs).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("found"))
+
+    def of_rules(*numbers: int) -> Column:
+        return F.filter("found", lambda each: each["rule"].isin(*numbers))
+
+    counts = (
+        or_zero(F.array_size(of_rules(number))).cast("long").alias(f"n_{rule.kind}")
+        for number, rule in enumerate(BASE_RULES)
+    )
+    base = F.concat_ws(",", of_rules(*range(len(BASE_RULES)))["text"])
+    spans = F.concat_ws(",", "found.text").alias("spans")
+    return (
+        docs.select(document_key())
+        .join(found, "key", "left")
+        .select("key.doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans)
+    )
+
+
 def training_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the documents as shuffled token shards; return where each sequence lies."""
     path = vocabulary_path(ENCODING_VOCABULARY, tokenizer_dir)
     return write_training_order(read_table(spark, data_dir), path, out_dir)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability. A fifth of the documents is held out of training."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(1, of=5)
+    model = train_markov_model(docs.where(~held_out))
+    train_tokens = F.lit(model.lexicon.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
