@@ -1,27 +1,25 @@
 """Each channel's removal effect in a first-order Markov chain of user paths.
 
 A user's touches are cut at every conversion into paths that convert; what follows the last
-conversion is a lost path. Spark counts the steps of all paths, which leaves a matrix with a row
-and a column per channel.
+conversion is a lost path. Spark counts the steps of all paths, which leaves a sparse matrix with
+a row and a column per channel, and inverts it block by block, however many channels there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.attribution import journeys
-from tallyhouse.functions.columns import present
+from tallyhouse.functions.columns import or_zero, present
 from tallyhouse.models.intermediate import with_channel
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.running import running
-from tallyhouse.sources.workspace import collect_at_most, materialize, small_frame
+from tallyhouse.operators.matrices import inverse
+from tallyhouse.operators.running import ranked, running
+from tallyhouse.sources.workspace import materialize
 
-# The chain is solved as a dense matrix. More channels than this mean that the column is damaged.
-MAX_CHANNELS = 1_000
+# The states of the chain: these two, and then the channels.
+_START, _CONVERTED = 0, 1
 
 _ROUNDING_NOISE = 1e-12
 
@@ -31,9 +29,18 @@ def removal_effects(events: DataFrame, conversions: DataFrame, campaigns: DataFr
 
     `attributed_paths` splits the converting paths in proportion. Both are null without any.
     """
-    steps = collect_at_most(transitions(events, conversions, campaigns), (MAX_CHANNELS + 1) ** 2)
-    schema = "channel string, removal_effect double, attributed_paths double"
-    return small_frame(events.sparkSession, _solve(steps), schema)
+    steps = materialize(transitions(events, conversions, campaigns))
+    entered = steps.groupBy(F.col("target").alias("channel")).agg(F.sum("steps").alias("entered"))
+    numbered = ranked(entered.where(present("channel")), [], order_by=["channel"], rank="state")
+    channels = materialize(numbered.withColumn("state", F.col("state") + _CONVERTED))
+    size = channels.count() + 2
+    visits = inverse(_identity_less_chain(steps, channels, size), size)
+
+    effects = materialize(channels.join(_effects(visits), "state"))
+    converting_paths = entered.where(F.isnull("channel")).select("entered").scalar()
+    share = F.try_divide("removal_effect", effects.agg(F.sum("removal_effect")).scalar())
+    attributed = (converting_paths * share).alias("attributed_paths")
+    return effects.select("channel", "removal_effect", attributed)
 
 
 def transitions(events: DataFrame, conversions: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -62,28 +69,33 @@ def transitions(events: DataFrame, conversions: DataFrame, campaigns: DataFrame)
     )
 
 
-def _solve(steps: Sequence[Row]) -> list[tuple]:
+def _identity_less_chain(steps: DataFrame, channels: DataFrame, size: int) -> DataFrame:
+    """The matrix whose inverse holds the expected visits from each state to each other."""
+    paths = steps.where(F.isnull("source")).agg(F.sum("steps")).scalar()
+    sources = channels.selectExpr("channel AS source", "state AS row", "entered")
+    chain = (
+        steps.join(sources, "source", "left")
+        .join(channels.selectExpr("channel AS target", "state AS column"), "target", "left")
+        .select("row", "column", (-F.col("steps") / F.coalesce("entered", paths)).alias("value"))
+        .fillna({"row": _START, "column": _CONVERTED})
+    )
+    return chain.union(steps.sparkSession.range(size).selectExpr("id", "id", "1D"))
+
+
+def _effects(visits: DataFrame) -> DataFrame:
     """One inversion serves all channels.
 
     What a channel's removal loses is the chance of ever entering it times the chance of converting
     from there, and both can be read off the expected numbers of visits.
     """
-    channels = sorted({step.target for step in steps} - {None})
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"found {len(channels)} channels, expected at most {MAX_CHANNELS}")
-    index = {name: place for place, name in enumerate([None, *channels])}
-    counts = np.zeros((len(index), len(index)))
-    for step in steps:
-        counts[index[step.source], index[step.target]] = step.steps
-    converting_paths = counts[:, 0].sum()
-    if converting_paths == 0:
-        return [(channel, None, None) for channel in channels]
-
-    entered = counts[:, 1:].sum(axis=0)
-    visits = np.linalg.inv(np.eye(len(channels)) - counts[1:, 1:] / entered[:, None])
-    opens = counts[0, 1:] / counts[0].sum()
-    converts = visits @ (counts[1:, 0] / entered)
-    effects = (opens @ visits) / np.diag(visits) * converts / (opens @ converts)
-    effects[effects < _ROUNDING_NOISE] = 0
-    attributed = converting_paths * effects / effects.sum()
-    return list(zip(channels, effects.tolist(), attributed.tolist()))
+    row, column = F.col("row"), F.col("column")
+    kinds = (row == _START, row == column, column == _CONVERTED)
+    from_start, from_itself, converts = (or_zero(F.max(F.when(k, F.col("value")))) for k in kinds)
+    overall = visits.where(kinds[0] & kinds[2]).select("value").scalar()
+    effect = F.try_divide("lost", overall)
+    return (
+        visits.where(kinds[0] | kinds[1] | kinds[2])
+        .groupBy(F.greatest(row, column).alias("state"))
+        .agg((from_start / from_itself * converts).alias("lost"))
+        .withColumn("removal_effect", F.when(effect < _ROUNDING_NOISE, 0).otherwise(effect))
+    )

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import logging
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +23,10 @@ from tallyhouse.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
+_PACKAGE = Path(__file__).parent.parent
+_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
+_supplying = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -71,9 +80,18 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_at_most(rows: DataFrame, limit: int) -> list[Row]:
-    """Fetch a summary that is expected to be small. A larger one is an error, never cut short."""
-    fetched = rows.take(limit + 1)
-    if len(fetched) > limit:
-        raise ValueError(f"expected at most {limit} rows of {', '.join(rows.columns)}")
-    return fetched
+def supply_library(spark: SparkSession) -> None:
+    """Let executors import this library. One that runs from an archive was submitted with it."""
+    context = spark.sparkContext
+    with _supplying:
+        if context in _supplied_contexts or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for path in sorted(_PACKAGE.rglob("*.py")):
+                archive.writestr(path.relative_to(_PACKAGE.parent).as_posix(), path.read_bytes())
+        folder = shared_folder(spark).scratch_until_exit()
+        name = f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+        folder.write_bytes(name, content.getvalue())
+        context.addPyFile((folder / name).uri)
+        _supplied_contexts.add(context)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
-import pytest
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,8 +123,20 @@ def test_removal_effects_are_null_if_no_path_converts(spark):
     assert_rows(result, [("a", None, None)])
 
 
-def test_a_damaged_channel_column_is_an_error(spark, monkeypatch):
-    monkeypatch.setattr(markov, "MAX_CHANNELS", 1)
-    events, sales = journey(spark, [("a", TICK), ("b", TICK)])
-    with pytest.raises(ValueError, match="found 2 channels"):
-        markov.removal_effects(events, sales, channels(spark, "a", "b"))
+def test_any_number_of_channels_is_solved(spark):
+    """Every user sees two neighbours in a ring of channels, and every third user then buys."""
+    size = 1_001
+    names = [f"c{n:04d}" for n in range(size)]
+    events = [
+        (f"e{n}-{step}", f"u{n}", names[(n + step) % size], "click", BOUGHT_AT + step * TICK, None)
+        for n in range(size)
+        for step in (-1, 0)
+    ]
+    sales = [(f"v{n}", f"u{n}", None, None, BOUGHT_AT, 1.0) for n in range(0, size, 3)]
+
+    # From a channel, half of the steps lead on, and the others convert or are lost.
+    converts = sum(0.5 ** (k + 1) * np.roll(np.arange(size) % 3 == 0, -k) for k in range(60))
+    effects = 2 * converts / converts.sum()
+    activity = frame_of(spark, AD_EVENTS, events), frame_of(spark, CONVERSIONS, sales)
+    result = markov.removal_effects(*activity, channels(spark, *names))
+    assert_rows(result, zip(names, effects.tolist(), (effects * len(sales) / 2).tolist()))
