@@ -4,11 +4,13 @@ This is prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity
 Cleaning", 2006). Similar sets share many members, so each set may hide a few without losing a
 partner. It hides those that belong to the most sets: a member of every set, which would make every
 pair a candidate, then makes none. The hidden members count again when candidates are verified.
+
+The smaller set of a pair must share a larger part of itself, and so hides more. Members of every
+set stay visible only in sets so small that these members alone make them similar to each other.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,13 +36,13 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
         return shared * needed.denominator >= (F.col("size_a") + F.col("size_b")) * needed.numerator
 
     marked = materialize(_hide_busiest(members, needed, min_size))
-    visible = marked.where(F.col("degree") < F.col("hidden_from")).drop("degree")
-    met = lookup(_side(visible, "a"), _side(visible, "b"), "member", spread_by="set_a", how="inner")
+    smaller, larger = _visible(marked, "a"), _visible(marked, "b")
+    met = lookup(smaller, larger, "member", spread_by="set_a", how="inner")
 
     # A shared member that either set hides is hidden by the one that starts hiding first.
     a_hides_first = F.col("hidden_from_a") <= F.col("hidden_from_b")
     candidates = materialize(
-        met.where((F.col("set_a") < F.col("set_b")) & enough(F.least("size_a", "size_b")))
+        met.where(F.expr("(size_a, set_a) < (size_b, set_b)") & enough(F.col("size_a")))
         .groupBy(
             *_PAIR,
             a_hides_first.alias("a_hides"),
@@ -49,19 +51,24 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
         .agg(F.count("*").alias("shared"))
         .where(enough(F.col("shared") + F.col("unseen")))
     )
+    by_name = [F.expr(f"struct(set_{role} AS set, size_{role} AS n)") for role in "ab"]
+    first, second = F.least(*by_name), F.greatest(*by_name)
     return (
         stack([candidates, _hidden_matches(candidates, marked)])
         .groupBy(*_PAIR)
         .agg(F.sum("shared").alias("shared"))
         .where(enough(F.col("shared")))
+        .select(first["set"], second["set"], first["n"], second["n"], "shared")
+        .toDF(*_PAIR, "shared")
     )
 
 
 def _hide_busiest(members: DataFrame, needed: Fraction, min_size: int) -> DataFrame:
     """Each membership that can be shared, with the number of sets of its member, `degree`.
 
-    Its set has `size` members and hides the `hidden` ones whose degree is `hidden_from` or more.
-    That is always fewer than the set must share with any partner.
+    Its set has `size` members. As the smaller of a pair it hides the `hidden_a` ones whose degree
+    is `hidden_from_a` or more, and as the larger the `hidden_b` ones from `hidden_from_b`. That is
+    always fewer than it must share with any such partner.
     """
     degrees = members.groupBy("member").agg(F.count("*").alias("degree"))
     graded = materialize(lookup(members, degrees, "member", spread_by="set", how="inner"))
@@ -74,36 +81,41 @@ def _hide_busiest(members: DataFrame, needed: Fraction, min_size: int) -> DataFr
             "at_least": F.sum("count").over(whole_set.orderBy(F.desc("degree"))),
         }
     )
-    allowance = F.greatest(
-        whole_quotient(F.col("size") * needed.numerator, F.lit(needed.denominator)),
-        F.lit(math.ceil(2 * min_size * needed) - 1),
+    size, threshold = F.col("size"), needed / (1 - needed)
+    least_partner = F.greatest(
+        whole_quotient(size * threshold.numerator, F.lit(threshold.denominator)), F.lit(min_size)
     )
-    can_hide = F.col("at_least") <= allowance
+
+    def hiding(role: str, partner_size: Column) -> list[Column]:
+        can_hide = F.col("at_least") * needed.denominator < (size + partner_size) * needed.numerator
+        return [
+            F.max(F.when(can_hide, F.col("at_least")).otherwise(0)).alias(f"hidden_{role}"),
+            F.max(F.when(~can_hide, F.col("degree") + 1)).alias(f"hidden_from_{role}"),
+        ]
+
     sets = (
-        from_the_top.where(F.col("size") >= min_size)
+        from_the_top.where(size >= min_size)
         .groupBy("set", "size")
-        .agg(
-            F.max(F.when(can_hide, F.col("at_least")).otherwise(0)).alias("hidden"),
-            F.max(F.when(~can_hide, F.col("degree") + 1)).alias("hidden_from"),
-        )
+        .agg(*hiding("a", size), *hiding("b", least_partner))
     )
     return lookup(graded.where(F.col("degree") > 1), sets, "set", spread_by="member", how="inner")
 
 
-def _side(memberships: DataFrame, side: str) -> DataFrame:
-    renamed = {name: f"{name}_{side}" for name in memberships.columns if name != "member"}
-    return memberships.withColumnsRenamed(renamed)
+def _visible(marked: DataFrame, role: str) -> DataFrame:
+    own = (f"{name} AS {name}_{role}" for name in ("set", "size"))
+    shown = marked.where(F.col("degree") < F.col(f"hidden_from_{role}"))
+    return shown.selectExpr("member", *own, f"hidden_{role}", f"hidden_from_{role}")
 
 
 def _hidden_matches(candidates: DataFrame, marked: DataFrame) -> DataFrame:
     """One row per candidate pair and hidden member that both of its sets have."""
     roles = candidates.selectExpr(
-        *_PAIR, "IF(a_hides, set_a, set_b) AS hider", "IF(a_hides, set_b, set_a) AS set"
-    )
-    hidden = marked.where(F.col("degree") >= F.col("hidden_from")).selectExpr(
-        "set AS hider", "member"
+        *_PAIR, "a_hides", "IF(a_hides, set_a, set_b) AS hider", "IF(a_hides, set_b, set_a) AS set"
     )
-    probes = lookup(hidden, roles, "hider", spread_by="member", how="inner")
+    limits = "stack(2, true, hidden_from_a, false, hidden_from_b) AS (a_hides, hidden_from)"
+    limited = marked.selectExpr("set AS hider", "member", "degree", limits)
+    hidden = limited.where(F.col("degree") >= F.col("hidden_from"))
+    probes = lookup(hidden, roles, ["hider", "a_hides"], spread_by="member", how="inner")
     return probes.join(marked, ["set", "member"], "left_semi").select(
         *_PAIR, F.lit(1).alias("shared")
     )

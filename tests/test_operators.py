@@ -9,10 +9,12 @@ from datetime import date, timedelta
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import matrices
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.calendar import fill_dates
 from tallyhouse.operators.components import connected_components
@@ -212,3 +214,23 @@ def test_a_member_of_every_set_makes_no_candidates(spark):
     own = spark.range(200_000).selectExpr("id DIV 10 AS set", "id DIV 20 * 10 + id % 10 AS member")
     crawler = spark.range(20_000).selectExpr("id AS set", "-1L AS member")
     assert similar_sets(own.union(crawler), Fraction(1, 5), 10).count() == 10_000
+
+
+def test_several_crawlers_make_no_candidates(spark):
+    """Four of each set's twenty members are in all twenty thousand sets."""
+    own = spark.range(320_000).selectExpr("id DIV 16 AS set", "id DIV 32 * 16 + id % 16 AS member")
+    crawlers = spark.range(80_000).selectExpr("id DIV 4 AS set", "-1 - id % 4 AS member")
+    pairs = similar_sets(own.union(crawlers), Fraction(1, 5), 10)
+    assert_rows(pairs.groupBy("shared").count(), [(20, 10_000)])
+
+
+def test_the_blockwise_inverse_equals_numpys(at_scale, monkeypatch):
+    monkeypatch.setattr(matrices, "BLOCK_SIDE", 4)
+    draw = np.random.default_rng(1)
+    matrix = np.eye(10) - draw.random((10, 10)) * (draw.random((10, 10)) < 0.12) / 4
+    entries = [(int(i), int(j), matrix[i, j]) for i, j in np.argwhere(matrix)]
+    found = np.zeros_like(matrix)
+    given = small_frame(at_scale, entries, "row long, column long, value double")
+    for row, column, value in matrices.inverse(given, 10).collect():
+        found[row, column] = value
+    assert np.allclose(found, np.linalg.inv(matrix))
