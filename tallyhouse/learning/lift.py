@@ -3,7 +3,8 @@
 A *unit* is a known user in a month with ads, from the user's signup on. Units are alike if they
 share the month, the segment, and the classes of earlier purchases, of earlier touches and of other
 campaigns seen that month. The units that a campaign touched are compared with the like units that
-it did not, by all their conversions of the month, whichever campaign the checkout recorded.
+it did not. On both sides only the conversions from the unit's first touch to the end of the month
+count, whichever campaign the checkout recorded: an ad cannot have caused what came before it.
 
 This is no experiment: what made a campaign choose its users, beyond these traits, counts as lift.
 """
@@ -14,12 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.attribution.journeys import all_touches, traceable
-from tallyhouse.functions.columns import or_zero
+from tallyhouse.functions.columns import or_zero, present
 from tallyhouse.functions.ratios import ratio
 from tallyhouse.functions.times import month_of
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import grid_join, lookup, stack
+from tallyhouse.operators.running import running
 from tallyhouse.sources.workspace import materialize
 
+_UNIT = ["user_id", "month"]
+_CELL = ["campaign_id", "stratum"]
+
 
 def incremental_lift(
     events: DataFrame, conversions: DataFrame, campaigns: DataFrame, users: DataFrame
@@ -33,44 +38,43 @@ def incremental_lift(
     exposures = materialize(
         all_touches(events)
         .groupBy("campaign_id", "user_id", month_of("timestamp").alias("month"))
-        .agg(F.count("*").alias("touches"))
+        .agg(F.count("*").alias("touches"), F.min("timestamp").alias("timestamp"))
     )
     units = materialize(_units(exposures, conversions, users))
-    everyone = materialize(units.groupBy("stratum").agg(*_moments(F.lit(True), "all")))
+    sales = traceable(conversions).select("conversion_id", "user_id", "timestamp")
+    sales = sales.withColumn("month", month_of("timestamp"))
+    bought = materialize(lookup(sales, units, _UNIT, spread_by="conversion_id", how="inner"))
+    touched = materialize(lookup(exposures, units, _UNIT, spread_by="campaign_id", how="inner"))
+    controls = materialize(_controls(units, touched))
 
     # A touched unit is compared where it would be without the campaign, and is no control.
-    touched = lookup(exposures, units, ["user_id", "month"], spread_by="campaign_id", how="inner")
-    cells = materialize(
-        touched.selectExpr(
-            "campaign_id",
-            "conversions",
-            "stack(2, true, stratum_without_one, false, stratum) AS (is_compared, stratum)",
-        )
-        .groupBy("campaign_id", "stratum")
-        .agg(*_moments(F.col("is_compared"), "own"), *_moments(~F.col("is_compared"), "barred"))
+    exposed = touched.select("campaign_id", *_UNIT)
+    compared = touched.selectExpr(*exposed.columns, "timestamp", "stratum_without_one AS stratum")
+    barred = grid_join(bought, exposed, _UNIT, spread_by=("conversion_id", "campaign_id"))
+    compared = _with_later_sales(compared, bought, _UNIT, "own")
+    compared = _with_later_sales(compared, bought, ["stratum"], "of_stratum")
+    compared = _with_later_sales(compared, barred, _CELL, "of_barred")
+    cells = compared.groupBy(*_CELL).agg(
+        F.count("*").alias("units"),
+        F.sum("own").alias("own"),
+        F.sum(F.col("of_stratum") - F.col("of_barred")).alias("of_controls"),
     )
 
-    def controls(name: str) -> Column:
-        return F.col(f"all_{name}") - F.col(f"barred_{name}")
-
     def matched_sum(value: Column) -> Column:
-        return or_zero(F.sum(F.when(controls("units") > 0, value)))
+        return or_zero(F.sum(F.when(F.col("controls") > 0, value)))
 
-    own, mean = F.col("own_units"), ratio(controls("conversions"), controls("units"))
-    variance = F.greatest(ratio(controls("squares"), controls("units")) - mean * mean, F.lit(0))
-    incremental = matched_sum(F.col("own_conversions") - own * mean)
+    expected = ratio("of_controls", "controls")
+    variance = expected * or_zero("dispersion") * (1 + ratio("units", "controls"))
     effects = (
-        lookup(cells, everyone, "stratum", spread_by="campaign_id")
+        cells.join(controls, _CELL, "left")
         .groupBy("campaign_id")
         .agg(
-            F.sum(own).alias("exposed_units"),
-            matched_sum(own).alias("matched_units"),
-            matched_sum(F.col("own_conversions")).alias("conversions"),
-            matched_sum(own * mean).alias("expected_conversions"),
-            incremental.alias("incremental_conversions"),
-            F.sqrt(matched_sum(own * variance * (1 + ratio(own, controls("units"))))).alias(
-                "standard_error"
-            ),
+            F.sum("units").alias("exposed_units"),
+            matched_sum(F.col("units")).alias("matched_units"),
+            matched_sum(F.col("own")).alias("conversions"),
+            matched_sum(expected).alias("expected_conversions"),
+            matched_sum(F.col("own") - expected).alias("incremental_conversions"),
+            F.sqrt(matched_sum(variance)).alias("standard_error"),
         )
         .withColumn("lift", ratio("incremental_conversions", "expected_conversions"))
     )
@@ -113,11 +117,30 @@ def _size_class(count: Column) -> Column:
     return F.ceil(F.log2(or_zero(count) + 1))
 
 
-def _moments(condition: Column, prefix: str) -> list[Column]:
-    """Aggregates over the units that meet a condition, from which mean and variance follow."""
-    conversions = F.when(condition, F.col("conversions")).otherwise(0)
-    return [
-        F.count_if(condition).alias(f"{prefix}_units"),
-        F.sum(conversions).alias(f"{prefix}_conversions"),
-        F.sum(F.pow(conversions, 2)).alias(f"{prefix}_squares"),
-    ]
+def _controls(units: DataFrame, touched: DataFrame) -> DataFrame:
+    """Per campaign and stratum, the untouched units, and their conversions' variance over mean."""
+    powers = {f"power{n}": F.pow("conversions", n) for n in range(3)}
+    sums = [F.sum(name).alias(name) for name in powers]
+    by_stratum = units.withColumns(powers).groupBy("stratum")
+    everyone = materialize(by_stratum.agg(F.struct(*sums).alias("all")))
+    compared = touched.selectExpr("campaign_id", "stratum_without_one AS stratum")
+    barred = materialize(stack([touched.withColumns(powers), compared]).groupBy(*_CELL).agg(*sums))
+    count, total, squares = (F.col("all")[name] - or_zero(name) for name in powers)
+    dispersion = F.greatest(ratio(squares, total) - ratio(total, count), F.lit(0))
+    return lookup(barred, everyone, "stratum", spread_by="campaign_id").select(
+        *_CELL, count.alias("controls"), dispersion.alias("dispersion")
+    )
+
+
+def _with_later_sales(
+    touches: DataFrame, sales: DataFrame, keys: list[str], name: str
+) -> DataFrame:
+    """Add to each touch the number of its key's sales at or after it, by counting backwards."""
+    moments = stack([touches, sales.select(*keys, "timestamp", "conversion_id")])
+    counted = running(
+        materialize(moments),
+        keys,
+        order_by=[F.desc("timestamp"), F.desc("conversion_id"), "user_id", "campaign_id"],
+        measures={name: (F.sum, present("conversion_id").cast("long"))},
+    )
+    return counted.where(F.isnull("conversion_id")).drop("conversion_id")

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.datasets import ACTIVITY, AD_EVENTS, CAMPAIGNS, CONVERSIONS, PRODUCTS, USERS
 from tallyhouse.learning.clicks import click_probabilities
 from tallyhouse.learning.clustering import cluster_buyers
+from tallyhouse.learning.experiments import holdout_lift
 from tallyhouse.learning.forecast import forecast_revenue
 from tallyhouse.learning.lift import incremental_lift
 from tallyhouse.learning.media_mix import fit_media_mix
 from tallyhouse.learning.propensity import purchase_probabilities
 from tallyhouse.learning.recommendations import recommend
 from tallyhouse.reports.queries import SCORING_DATE
-from tallyhouse.sources.snapshot import current
+from tallyhouse.sources.snapshot import Snapshot, current
 
 TRAINING_CUTOFF = date(2024, 4, 1)
 
@@ -65,3 +66,9 @@ def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_incremental_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversions that each campaign caused, against similar users whom it did not reach."""
     return incremental_lift(*current(spark, data_dir, *ACTIVITY, CAMPAIGNS, USERS))
+
+
+def campaign_holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversions that each tested campaign caused, against the users held out of it."""
+    snapshot = Snapshot(spark, data_dir)
+    return holdout_lift(snapshot.holdouts(), snapshot.current(CONVERSIONS))

@@ -1,9 +1,13 @@
 """Products to advertise to each buyer, from association rules on top of plain popularity.
 
+A rule "who buys a also buys b" is learned from purchases that lie near each other in one buyer's
+history, as word vectors are learned from words near each other in a text. Every purchase counts,
+and the work is linear in their number however many products a buyer has.
+
 A product's score for a user is the share of all buyers who have it, plus the confidence of every
-rule "who has a also has b" that leads to it from a product of the user's. The lists are the exact
-best under this score, yet users are never crossed with the catalogue: a product that no rule leads
-to can only be listed if it is among the most popular that the user lacks.
+rule that leads to it from a product of the user's. The lists are the exact best under this score,
+yet users are never crossed with the catalogue: a product that no rule leads to can only be listed
+if it is among the most popular that the user lacks.
 """
 
 from __future__ import annotations
@@ -15,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_zero, present
 from tallyhouse.functions.times import date_of
-from tallyhouse.operators.cooccurrence import shared_pairs
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.running import ranked, running
@@ -23,6 +26,9 @@ from tallyhouse.sources.workspace import materialize
 
 LIST_LENGTH = 10
 
+# Two purchases of a buyer are near if they are at most so many places apart.
+CONTEXT = 8
+
 # A rule's confidence is damped as if its premise had this many more buyers who lack the other
 # product, and weaker rules than the minimum are taken for chance.
 PRIOR_BUYERS = 5
@@ -34,7 +40,8 @@ def recommend(
 ) -> DataFrame:
     """For each buyer before `cutoff`, the best known products that only others had bought."""
     earlier = conversions.where(present("user_id") & (date_of("timestamp") < cutoff))
-    purchases = materialize(earlier.select("user_id", "product_id").distinct())
+    first_time = F.min("timestamp").alias("at")
+    purchases = materialize(earlier.groupBy("user_id", "product_id").agg(first_time))
     sold = purchases.groupBy("product_id").count().join(products, "product_id", "left_semi")
 
     # From here on a product is known by its rank in popularity.
@@ -43,10 +50,10 @@ def recommend(
     )
     holdings = materialize(
         lookup(purchases, catalogue, "product_id", spread_by="user_id", how="inner").selectExpr(
-            "user_id AS owner", "item"
+            "user_id AS owner", "item", "count AS owners", "at"
         )
     )
-    owned = holdings.withColumn("owned", F.lit(True))
+    owned = holdings.select("owner", "item", F.lit(True).alias("owned"))
     candidates = materialize(
         stack([owned, _popular_enough(holdings, length), _by_rules(holdings)])
         .groupBy("owner", "item")
@@ -63,12 +70,19 @@ def recommend(
 
 def _by_rules(holdings: DataFrame) -> DataFrame:
     """Every rule that applies to an owner. Confidences are decimals, to add up in any order."""
+    place = {"place": (F.sum, F.lit(1))}
+    history = materialize(running(holdings, ["owner"], order_by=["at", "item"], measures=place))
+    shared = history.where("owners >= 2")
+    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + CONTEXT))
+    later = shared.selectExpr("owner", "place", "item AS other", "owners AS other_owners")
     rules = (
-        shared_pairs(holdings)
-        .selectExpr(
-            "shared",
-            "stack(2, item_a, item_b, owners_a, item_b, item_a, owners_b) AS (item, next, owners)",
-        )
+        shared.withColumn("place", following)
+        .join(later, ["owner", "place"])
+        .selectExpr("stack(2, item, other, owners, other, item, other_owners)")
+        .toDF("item", "next", "owners")
+        .groupBy("item", "next", "owners")
+        .agg(F.count("*").alias("shared"))
+        .where("shared >= 2")
         .withColumn("confidence", F.col("shared") / (F.col("owners") + PRIOR_BUYERS))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
         .select("item", "next", F.col("confidence").cast("decimal(7,6)"))

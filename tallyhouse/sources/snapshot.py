@@ -14,6 +14,7 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import stream_table
 
 MANIFEST_SCHEMA = "object_key string, run_at timestamp_ntz"
+HOLDOUT_SCHEMA = "campaign_id string, user_id string, held_out boolean, entered_at timestamp_ntz"
 
 
 def raw_table_name(dataset: Dataset) -> str:
@@ -61,6 +62,10 @@ class Snapshot:
         """The keys that the producer's runs reported."""
         return self._read("batch_manifest.parquet", StructType.fromDDL(MANIFEST_SCHEMA))
 
+    def holdouts(self) -> DataFrame:
+        """The log of hold-out tests: who entered which campaign's test, when, in which group."""
+        return self._read("campaign_holdouts.parquet", StructType.fromDDL(HOLDOUT_SCHEMA))
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet((self.folder / name).path)
         return rows.select(*schema.names)

@@ -111,4 +111,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             (f"{name}/{batch:{KEY_TIME_FORMAT}}.parquet", batch + timedelta(minutes=attempt))
             for attempt, batch in enumerate(listed)
         ]
+    entries = [
+        (f"c{draw.randrange(14)}", one_of("u", 40), maybe(True, False, False), moment(LOADS[-1]))
+        for _ in range(200)
+    ]
+    tables["campaign_holdouts"] = [*entries, *entries[:20], ("lonely", "u0", False, DAYS[0])]
     return tables

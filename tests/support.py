@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -32,6 +32,14 @@ SCHEMAS = {
     **{f"raw_{each.name}": to_arrow_schema(each.raw_schema) for each in DATASETS},
     **{f"landing_{each.name}": to_arrow_schema(each.landing_schema) for each in DATASETS},
     "batch_manifest": pa.schema({"object_key": pa.string(), "run_at": pa.timestamp("us")}),
+    "campaign_holdouts": pa.schema(
+        {
+            "campaign_id": pa.string(),
+            "user_id": pa.string(),
+            "held_out": pa.bool_(),
+            "entered_at": pa.timestamp("us"),
+        }
+    ),
 }
 
 
@@ -54,6 +62,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the action's tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def write_file(path: Path, schema: pa.Schema, rows: Iterable[Sequence]) -> None:
     """Write a Parquet file that appears under its name only once it is whole."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -143,8 +143,17 @@ def test_recommendations_equal_scoring_every_product(at_scale, awkward_dir):
         for product in products:
             buyers[product].add(user)
 
+    histories = defaultdict(dict)
+    sales = sql_result("stg_conversions", awkward_dir).to_pylist()
+    known = [s for s in sales if s["timestamp"] and s["product_id"] in owned.get(s["user_id"], ())]
+    known.sort(key=lambda s: (s["timestamp"], -len(buyers[s["product_id"]]), s["product_id"]))
+    for sale in known:
+        history = histories[sale["user_id"]]
+        history.setdefault(sale["product_id"], len(history))
+
     def confidence(premise: str, product: str) -> float:
-        shared = len(buyers[premise] & buyers[product])
+        both = (histories[user] for user in buyers[premise] & buyers[product])
+        shared = sum(abs(at[premise] - at[product]) <= recommendations.CONTEXT for at in both)
         value = shared / (len(buyers[premise]) + recommendations.PRIOR_BUYERS)
         return round(value, 6) if shared >= 2 and value >= recommendations.MIN_CONFIDENCE else 0
 
@@ -160,6 +169,18 @@ def test_recommendations_equal_scoring_every_product(at_scale, awkward_dir):
     assert_rows(queries.product_recommendations(at_scale, awkward_dir), expected)
 
 
+def test_two_buyers_of_everything_cost_linear_work(spark):
+    """Pairing the products that these two share would make over a thousand million rules."""
+    products = spark.range(50_000).selectExpr("format_string('p%05d', id) AS product_id")
+    buyers = products.selectExpr("*", "explode(array('a', 'b')) AS user_id")
+    sales = buyers.union(spark.sql("SELECT 'p30000', 'newcomer'"))
+    seconds = "int(substr(product_id, 2)) * INTERVAL 1 SECOND"
+    dated = sales.selectExpr("*", f"TIMESTAMP_NTZ '2024-01-01' + {seconds} AS timestamp")
+    lists = recommendations.recommend(dated, products, date(2024, 2, 1)).collect()
+    assert [row.user_id for row in lists] == ["newcomer"] * 10
+    assert all("p29990" < row.product_id < "p30010" for row in lists)
+
+
 def test_forecast_beats_a_flat_one(spark, shop):
     both = queries.channel_revenue_forecast(spark, shop).toPandas()
     flat = sql_result("flat_revenue_forecast", shop).to_pandas()
@@ -224,3 +245,17 @@ def test_lift_finds_a_planted_effect_and_sees_through_targeting(at_scale):
     assert abs(idle.incremental_conversions) < 3 * idle.standard_error < planted / 3
     assert abs(works.incremental_conversions - planted) < 3 * works.standard_error < planted / 3
     assert works.matched_units == sum(event[2] == "works" for event in events)
+
+
+def test_an_ad_gets_no_credit_or_blame_for_earlier_purchases(spark):
+    """One campaign is shown to those who have bought, the other to half of those who have not."""
+    users = [(f"u{n}", None, None, None, None) for n in range(300)]
+    sales = [(f"v{n}", f"u{n}", None, None, at("2024-03-28 09:00"), 1.0) for n in range(100)]
+    events = [
+        (f"e{n}", f"u{n}", "buyers" if n < 100 else "others", "click", at("2024-03-28 10:00"), None)
+        for n in range(200)
+    ]
+    tables = zip((AD_EVENTS, CONVERSIONS, CAMPAIGNS, USERS), (events, sales, [], users))
+    result = incremental_lift(*(frame_of(spark, *table) for table in tables))
+    figures = result.select("campaign_id", "matched_units", "incremental_conversions")
+    assert_rows(figures, [("buyers", 100, 0.0), ("others", 100, 0.0)])
