@@ -37,37 +37,34 @@ def campaign_scorecard(dimension: DataFrame, days: DataFrame) -> DataFrame:
 def channel_metrics(campaigns: DataFrame, days: DataFrame) -> DataFrame:
     """Totals and rates per channel, with a nested breakdown by month."""
     known = campaign_months(days).join(campaigns.select("campaign_id", "channel"), "campaign_id")
-    by_month = [
+    return _overview(known, "channel", monthly_metrics=by_month(with_order_value=True))
+
+
+def platform_metrics(dimension: DataFrame, days: DataFrame) -> DataFrame:
+    """Totals and rates per platform, with nested breakdowns by channel and by month."""
+    known = campaign_months(days).join(dimension, "campaign_id")
+    return _overview(known, "platform", channel_metrics=by_channel(), monthly_metrics=by_month())
+
+
+def by_month(*, with_order_value: bool = False) -> Breakdown:
+    fields = [
         *measures_as("monthly"),
         measures.click_through_rate().alias("monthly_ctr"),
         measures.conversion_rate().alias("monthly_conversion_rate"),
-        measures.average_order_value().alias("monthly_aov"),
+        *([measures.average_order_value().alias("monthly_aov")] if with_order_value else []),
         measures.revenue_per_click().alias("monthly_rpc"),
     ]
-    return _overview(known, "channel", monthly_metrics=Breakdown("month", by_month))
+    return Breakdown("month", fields)
 
 
-def platform_metrics(dimension: DataFrame, days: DataFrame) -> DataFrame:
-    """Totals and rates per platform, with nested breakdowns by channel and by month."""
-    known = campaign_months(days).join(dimension, "campaign_id")
-    by_channel = [
+def by_channel() -> Breakdown:
+    fields = [
         *map(F.col, MEASURES),
         measures.click_through_rate().alias("ctr"),
         measures.conversion_rate().alias("conversion_rate"),
         measures.revenue_per_click().alias("revenue_per_click"),
     ]
-    by_month = [
-        *measures_as("monthly"),
-        measures.click_through_rate().alias("monthly_ctr"),
-        measures.conversion_rate().alias("monthly_conversion_rate"),
-        measures.revenue_per_click().alias("monthly_rpc"),
-    ]
-    return _overview(
-        known,
-        "platform",
-        channel_metrics=Breakdown("channel", by_channel),
-        monthly_metrics=Breakdown("month", by_month),
-    )
+    return Breakdown("channel", fields)
 
 
 def _overview(performance: DataFrame, key: str, **breakdowns: Breakdown) -> DataFrame:

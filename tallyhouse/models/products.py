@@ -24,12 +24,12 @@ def product_sales(products: DataFrame, conversions: DataFrame, dimension: DataFr
     Channel and platform are the campaign's, so these two arrays leave out unknown campaigns.
     """
     breakdowns = {
-        "monthly_sales": _sales_by("month", "monthly"),
-        "sales_by_channel": _sales_by("channel", "channel", only_where="known"),
-        "sales_by_platform": _sales_by("platform", "platform", only_where="known"),
+        "monthly_sales": sales_by("month", "monthly"),
+        "sales_by_channel": sales_by("channel", "channel", only_where="known"),
+        "sales_by_platform": sales_by("platform", "platform", only_where="known"),
     }
-    monthly = _monthly_sales(conversions, dimension, "channel", "platform")
-    sold = with_breakdowns(monthly, "product_id", _sales_totals(), breakdowns)
+    monthly = monthly_sales(conversions, dimension, "channel", "platform")
+    sold = with_breakdowns(monthly, "product_id", sales_totals(), breakdowns)
     catalogue = products.selectExpr("product_id", "name AS product_name", "category")
     return fill_empty_arrays(catalogue.join(sold, "product_id", "left"), *breakdowns).select(
         *catalogue.columns,
@@ -59,28 +59,32 @@ def category_performance(
         .withColumn("avg_price", ratio("total_revenue", "total_conversions"))
     )
     breakdowns = {
-        "monthly_performance": _sales_by("month", "monthly"),
-        "channel_performance": _sales_by("channel", "channel", only_where="known"),
+        "monthly_performance": sales_by("month", "monthly"),
+        "channel_performance": sales_by("channel", "channel", only_where="known"),
     }
-    monthly = _monthly_sales(conversions, campaigns, "channel").join(
+    monthly = monthly_sales(conversions, campaigns, "channel").join(
         products.select("product_id", "category"), "product_id"
     )
-    sold = with_breakdowns(monthly, "category", _sales_totals(), breakdowns)
-    mart = summary.join(_best_sellers(categorised), "category").join(sold, "category", "left")
+    sold = with_breakdowns(monthly, "category", sales_totals(), breakdowns)
+    mart = summary.join(_top_products(categorised), "category").join(sold, "category", "left")
     return fill_empty_arrays(mart, *breakdowns).select(
         *summary.columns, "top_products", *breakdowns, LOADED_AT
     )
 
 
-def _best_sellers(performance: DataFrame) -> DataFrame:
+def best_sellers(performance: DataFrame) -> DataFrame:
     """Each category's products with the most revenue; ties go to the smaller id, unsold last."""
     by_revenue = [F.desc_nulls_last("revenue"), F.asc("product_id")]
-    best = top_per_key(performance, ["category"], by_revenue, TOP_PRODUCTS, rank="rank")
+    return top_per_key(performance, ["category"], by_revenue, TOP_PRODUCTS, rank="position")
+
+
+def _top_products(performance: DataFrame) -> DataFrame:
     entry = F.struct("product_id", F.col("name").alias("product_name"), "conversions", "revenue")
-    return best.groupBy("category").agg(ordered_array(entry, ["rank"]).alias("top_products"))
+    listed = ordered_array(entry, ["position"]).alias("top_products")
+    return best_sellers(performance).groupBy("category").agg(listed)
 
 
-def _monthly_sales(conversions: DataFrame, campaigns: DataFrame, *attributes: str) -> DataFrame:
+def monthly_sales(conversions: DataFrame, campaigns: DataFrame, *attributes: str) -> DataFrame:
     """Sales per product, month and campaign attributes; `known` is null for an unknown campaign.
 
     A product has few such rows however well it sells.
@@ -92,7 +96,7 @@ def _monthly_sales(conversions: DataFrame, campaigns: DataFrame, *attributes: st
     return sales(placed, "product_id", month_of("timestamp").alias("month"), "known", *attributes)
 
 
-def _sales_totals() -> dict[str, Column]:
+def sales_totals() -> dict[str, Column]:
     return {
         "conversions": F.sum("conversions"),
         "revenue": sum_amounts("revenue"),
@@ -100,6 +104,6 @@ def _sales_totals() -> dict[str, Column]:
     }
 
 
-def _sales_by(dimension: str, prefix: str, only_where: str | None = None) -> Breakdown:
+def sales_by(dimension: str, prefix: str, only_where: str | None = None) -> Breakdown:
     fields = [F.col(name).alias(f"{prefix}_{name}") for name in ("conversions", "revenue")]
     return Breakdown(dimension, fields, only_where)

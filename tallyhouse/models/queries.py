@@ -4,17 +4,17 @@ A stored model is written to its place in the warehouse `out_dir`, by default a
 session's shared one, and read back from there. The models that it reads are computed on the way
 and not stored; `tallyhouse.plans.build` builds a whole warehouse and shares that work.
 
-The flat tables at the end unnest the marts' arrays, for dashboards that cannot read nested data.
+The flat tables at the end hold the marts' breakdowns, for tools that cannot read nested data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.graph import CAMPAIGN_DAYS, in_order
-from tallyhouse.models.marketing import period_metrics
+from tallyhouse.models import flat
+from tallyhouse.models.graph import CAMPAIGN_DAYS, CAMPAIGN_DIMENSION, in_order
+from tallyhouse.models.marketing import by_channel, by_month, period_metrics
 from tallyhouse.models.warehouse import Warehouse, derive_from_raw
-from tallyhouse.operators.nested import unnest
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.workspace import output_folder
 
@@ -29,9 +29,8 @@ def _view(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     return in_order(name, derive_from_raw(Snapshot(spark, data_dir), name))
 
 
-def _flat(name: str, array: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = derive_from_raw(Snapshot(spark, data_dir), name)
-    return unnest(mart, mart.columns[:1], array)
+def _models(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [derive_from_raw(Snapshot(spark, data_dir), name) for name in names]
 
 
 def stg_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -151,44 +150,52 @@ def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and rates per channel and month."""
-    return _flat("fct_channel_metrics", "monthly_metrics", spark, data_dir)
+    tables = _models(spark, data_dir, "stg_campaigns", CAMPAIGN_DAYS)
+    return flat.performance_by(*tables, "channel", by_month(with_order_value=True))
 
 
 def platform_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and rates per platform and month."""
-    return _flat("fct_platform", "monthly_metrics", spark, data_dir)
+    tables = _models(spark, data_dir, CAMPAIGN_DIMENSION, CAMPAIGN_DAYS)
+    return flat.performance_by(*tables, "platform", by_month())
 
 
 def platform_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and rates per platform and channel."""
-    return _flat("fct_platform", "channel_metrics", spark, data_dir)
+    tables = _models(spark, data_dir, CAMPAIGN_DIMENSION, CAMPAIGN_DAYS)
+    return flat.performance_by(*tables, "platform", by_channel())
 
 
 def product_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product and month."""
-    return _flat("fct_product_sales", "monthly_sales", spark, data_dir)
+    tables = _models(spark, data_dir, "stg_products", "stg_conversions")
+    return flat.sales_by_month(*tables, "product_id")
 
 
 def product_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product and channel."""
-    return _flat("fct_product_sales", "sales_by_channel", spark, data_dir)
+    tables = _models(spark, data_dir, "stg_products", "stg_conversions", "stg_campaigns")
+    return flat.sales_by_campaign_trait(*tables, "product_id", "channel")
 
 
 def product_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product and platform."""
-    return _flat("fct_product_sales", "sales_by_platform", spark, data_dir)
+    tables = _models(spark, data_dir, "stg_products", "stg_conversions", CAMPAIGN_DIMENSION)
+    return flat.sales_by_campaign_trait(*tables, "product_id", "platform")
 
 
 def category_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per category and month."""
-    return _flat("fct_category_performance", "monthly_performance", spark, data_dir)
+    tables = _models(spark, data_dir, "stg_products", "stg_conversions")
+    return flat.sales_by_month(*tables, "category")
 
 
 def category_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per category and channel."""
-    return _flat("fct_category_performance", "channel_performance", spark, data_dir)
+    tables = _models(spark, data_dir, "stg_products", "stg_conversions", "stg_campaigns")
+    return flat.sales_by_campaign_trait(*tables, "category", "channel")
 
 
 def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best sellers of each category."""
-    return _flat("fct_category_performance", "top_products", spark, data_dir)
+    return flat.top_products(*_models(spark, data_dir, "int_product_performance"))

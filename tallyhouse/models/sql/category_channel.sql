@@ -7,10 +7,10 @@ FROM (
         category,
         channel,
         count(*) AS channel_conversions,
-        sum(revenue::DECIMAL(18, 2))::DOUBLE AS channel_revenue
+        sum(revenue::DECIMAL(18, 2))::DOUBLE AS channel_revenue,
+        max(stg_conversions._loaded_at) AS _loaded_at
     FROM stg_conversions
     JOIN stg_products USING (product_id)
     JOIN dim_campaign USING (campaign_id)
-    WHERE category IS NOT NULL
     GROUP BY ALL
 )

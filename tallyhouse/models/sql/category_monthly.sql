@@ -7,9 +7,9 @@ FROM (
         category,
         date_trunc('month', timestamp)::DATE AS month,
         count(*) AS monthly_conversions,
-        sum(revenue::DECIMAL(18, 2))::DOUBLE AS monthly_revenue
+        sum(revenue::DECIMAL(18, 2))::DOUBLE AS monthly_revenue,
+        max(stg_conversions._loaded_at) AS _loaded_at
     FROM stg_conversions
     JOIN stg_products USING (product_id)
-    WHERE category IS NOT NULL
     GROUP BY ALL
 )

@@ -4,8 +4,8 @@ SELECT
     product_id,
     name AS product_name,
     conversions,
-    revenue
+    revenue,
+    _loaded_at
 FROM int_product_performance
-WHERE category IS NOT NULL
 WINDOW best_first AS (PARTITION BY category ORDER BY revenue DESC, product_id)
 QUALIFY position <= 5

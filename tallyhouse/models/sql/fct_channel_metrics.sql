@@ -5,7 +5,9 @@ SELECT
     rpc AS overall_revenue_per_click,
     rpm AS overall_rpm,
     (
-        SELECT list(struct_pack(*COLUMNS(* EXCLUDE (channel, position))) ORDER BY position)
+        SELECT list(
+            struct_pack(*COLUMNS(* EXCLUDE (channel, position, _loaded_at))) ORDER BY position
+        )
         FROM (SELECT whole.channel) LEFT JOIN channel_monthly USING (channel)
     ) AS monthly_metrics,
     _loaded_at

@@ -5,11 +5,15 @@ SELECT
     rpc AS overall_revenue_per_click,
     rpm AS overall_rpm,
     (
-        SELECT list(struct_pack(*COLUMNS(* EXCLUDE (platform, position))) ORDER BY position)
+        SELECT list(
+            struct_pack(*COLUMNS(* EXCLUDE (platform, position, _loaded_at))) ORDER BY position
+        )
         FROM (SELECT whole.platform) LEFT JOIN platform_by_channel USING (platform)
     ) AS channel_metrics,
     (
-        SELECT list(struct_pack(*COLUMNS(* EXCLUDE (platform, position))) ORDER BY position)
+        SELECT list(
+            struct_pack(*COLUMNS(* EXCLUDE (platform, position, _loaded_at))) ORDER BY position
+        )
         FROM (SELECT whole.platform) LEFT JOIN platform_monthly USING (platform)
     ) AS monthly_metrics,
     _loaded_at

@@ -7,7 +7,8 @@ FROM (
         product_id,
         platform,
         count(*) AS platform_conversions,
-        sum(revenue::DECIMAL(18, 2))::DOUBLE AS platform_revenue
+        sum(revenue::DECIMAL(18, 2))::DOUBLE AS platform_revenue,
+        max(stg_conversions._loaded_at) AS _loaded_at
     FROM stg_conversions
     JOIN stg_products USING (product_id)
     JOIN dim_campaign USING (campaign_id)

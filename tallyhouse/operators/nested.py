@@ -84,14 +84,6 @@ def fill_empty_arrays(rows: DataFrame, *arrays: str, keep_where: Column | None =
     return rows.withColumns({name: filled(name) for name in arrays})
 
 
-def unnest(rows: DataFrame, keys: Sequence[str], array: str) -> DataFrame:
-    """One flat row per entry of a filled array, with its `position` from 1; blanks give none."""
-    entries = rows.select(*keys, F.posexplode(array).alias("offset", "entry"))
-    return entries.where(F.col("entry") != _blank_entry(rows, array)).select(
-        *keys, (F.col("offset") + 1).alias("position"), "entry.*"
-    )
-
-
 def _blank_entry(rows: DataFrame, array: str) -> Column:
     entry = rows.schema[array].dataType.elementType
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in entry)
