@@ -14,6 +14,7 @@ from tallyhouse import catalog
 from tallyhouse.datasets import DATASETS
 from tallyhouse.models.warehouse import Warehouse
 from tallyhouse.plans import build, hourly, merging, publishing
+from tallyhouse.plans.drift import audit_drift
 from tallyhouse.plans.loading import Loader, reported_keys
 from tallyhouse.session import create_session
 from tallyhouse.sources.files import Folder
@@ -91,6 +92,17 @@ def _restate(spark: SparkSession, options: Namespace) -> DataFrame:
     return build.inventory(hourly.run_restatement(_warehouse(spark, options), options.since))
 
 
+def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
+    """show the rows in which the incremental models differ from a full refresh"""
+    return audit_drift(_warehouse(spark, options))
+
+
+def _obsolete(spark: SparkSession, options: Namespace) -> None:
+    """list the superseded folders of the upserted tables, for a retention policy to expire"""
+    for path in _warehouse(spark, options).obsolete_folders():
+        print(path)
+
+
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """merge each dataset's newest batch file into a table keyed by id"""
     merging.merge_latest_batches(_landing(spark, options), Folder(spark, options.tables))
@@ -100,7 +112,8 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     """stream new batch files into the raw and staging tables"""
     landing, warehouse = _landing(spark, options), _warehouse(spark, options)
     every = timedelta(seconds=options.every) if options.every else None
-    running = [RawIngest(warehouse, each).start(landing.stream(each), every) for each in DATASETS]
+    streams = {each: landing.stream(each, options.files_per_trigger) for each in DATASETS}
+    running = [RawIngest(warehouse, each).start(stream, every) for each, stream in streams.items()]
     if every:
         spark.streams.awaitAnyTermination()
     for query in running:
@@ -172,11 +185,17 @@ def _parser() -> ArgumentParser:
     )
     add("refresh", _refresh, "warehouse")
     add("restate", _restate, "warehouse").add_argument(
-        "--since", required=True, type=datetime.fromisoformat, help="the oldest stamp to look at"
+        "--since", type=datetime.fromisoformat, help="leave loads with an older stamp for later"
     )
-    add("watch", _watch, "landing", "warehouse").add_argument(
+    add("audit", _audit, "warehouse")
+    add("obsolete", _obsolete, "warehouse")
+    watching = add("watch", _watch, "landing", "warehouse")
+    watching.add_argument(
         "--every", type=float, metavar="SECONDS", help="keep running, and look for files so often"
     )
+    watching.add_argument(
+        "--files-per-trigger", type=int, metavar="N", help="the most files in one micro-batch"
+    )
     add("register", _register, "warehouse")
     add("sql", _sql, "warehouse").add_argument("statement")
     add("query", _query, "data").add_argument(

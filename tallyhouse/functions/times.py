@@ -6,7 +6,7 @@ session's zone, which moves times around a clock change. Nothing here depends on
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -21,6 +21,9 @@ KEY_TIME_PATTERN = "yyyyMMdd_HHmmss"
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
+# From a column of dates, whether each is wanted.
+DateFilter = Callable[[Column], Column]
+
 
 def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -45,11 +48,10 @@ def calendar_months(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
 
 
-def date_among(time: ColumnOrName, days: Collection[date | None]) -> Column:
-    """Whether the time falls on one of `days`, which may include the null date."""
-    day = date_of(time)
-    listed = day.isin(sorted(each for each in days if each is not None))
-    return listed | day.isNull() if None in days else listed
+def among(days: Collection[date | None]) -> DateFilter:
+    """Whether a date is one of `days`, which may include the null date."""
+    listed = sorted(each for each in days if each is not None)
+    return lambda day: day.isin(listed) | day.isNull() if None in days else day.isin(listed)
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -56,8 +56,17 @@ def campaign_days(events: DataFrame, conversions: DataFrame) -> DataFrame:
 
 def campaign_dimension(campaigns: DataFrame, events: DataFrame) -> DataFrame:
     """Each campaign with its platform: the commonest among its ad events, the greatest on a tie."""
+    return with_elected_platform(campaigns, platform_votes(events))
+
+
+def platform_votes(events: DataFrame, weight: ColumnOrName | None = None) -> DataFrame:
+    """The `count` of ad events per campaign and platform, or the sum of their `weight`."""
     ballot = ("campaign_id", "platform")
-    votes = events.where(present(*ballot)).groupBy(*ballot).count()
+    votes = F.count("*") if weight is None else F.sum(weight)
+    return events.where(present(*ballot)).groupBy(*ballot).agg(votes.alias("count"))
+
+
+def with_elected_platform(campaigns: DataFrame, votes: DataFrame) -> DataFrame:
     platforms = votes.groupBy("campaign_id").agg(
         F.max(F.struct("count", "platform"))["platform"].alias("platform")
     )

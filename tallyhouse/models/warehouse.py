@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.datasets import DATASETS, Dataset
@@ -18,7 +20,7 @@ from tallyhouse.models.intermediate import campaign_day_schema
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.snapshot import Snapshot, raw_table_name
-from tallyhouse.sources.tables import DatedTable, RawTable, store
+from tallyhouse.sources.tables import DatedTable, RawTable, SwappedTable
 
 _RAW = {raw_name(dataset): dataset for dataset in DATASETS}
 _STAGED = {staging_name(dataset): dataset for dataset in DATASETS}
@@ -39,6 +41,12 @@ class Warehouse:
         self.folder = folder
         self.raw_folder = folder / "raw"
         self.campaign_days = DatedTable(self._location(CAMPAIGN_DAYS), campaign_day_schema())
+        self.platform_votes = KeyedTable(
+            folder / "intermediate" / "platform_votes",
+            "campaign_id string, platform string, count bigint",
+            ["campaign_id", "platform"],
+            id_column="campaign_id",
+        )
 
     def raw(self, dataset: Dataset) -> RawTable:
         return RawTable(self.raw_folder / raw_table_name(dataset), dataset)
@@ -53,7 +61,9 @@ class Warehouse:
         elif name == CAMPAIGN_DAYS:
             self.campaign_days.replace(rows)
         else:
-            return store(rows, self._location(name))
+            stored = SwappedTable(self._location(name)).replace(rows)
+            self._follow_in_catalog(name)
+            return stored
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
@@ -66,7 +76,7 @@ class Warehouse:
             return self.campaign_days.read()
         if MODELS[name].layer is None:
             return derive(name, self.table)
-        return self.spark.read.parquet(self._location(name).path)
+        return SwappedTable(self._location(name)).read()
 
     def read(self, name: str) -> DataFrame:
         """A model, in the order that it is meant to be read in."""
@@ -78,13 +88,35 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
 
     def register_marts(self) -> None:
-        """Enter the marts in the catalog as `<layer>.<name>`, where dashboard tools find them."""
+        """Enter the marts in the catalog as `<layer>.<name>`, where dashboard tools find them.
+
+        Every later rebuild with that catalog points the entries at the new contents.
+        """
         for mart in MARTS:
-            table = f"{mart.layer}.{mart.name}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {mart.layer}")
-            if not self.spark.catalog.tableExists(table):
-                self.spark.catalog.createTable(table, self._location(mart.name).uri, "parquet")
-            self.spark.catalog.refreshTable(table)
+            if not self.spark.catalog.tableExists(entry := _catalog_name(mart.name)):
+                current = SwappedTable(self._location(mart.name)).current()
+                self.spark.catalog.createTable(entry, current.uri, "parquet")
+            self._follow_in_catalog(mart.name)
+
+    def obsolete_folders(self) -> list[str]:
+        """The superseded parts of the upserted tables, for a retention policy to expire."""
+        tables = [*map(self.staging, DATASETS), self.platform_votes]
+        return [path for table in tables for path in table.obsolete_folders()]
+
+    def _follow_in_catalog(self, name: str) -> None:
+        """Point a model's entry at its current copy, unless the entry is another warehouse's."""
+        entry, table = _catalog_name(name), SwappedTable(self._location(name))
+        if not self.spark.catalog.tableExists(entry):
+            return
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {entry} AS JSON").first()[0])
+        if Folder(self.spark, details["location"]).uri in [copy.uri for copy in table.copies]:
+            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION :uri", {"uri": table.current().uri})
+            self.spark.catalog.refreshTable(entry)
 
     def _location(self, name: str) -> Folder:
         return self.folder / MODELS[name].layer / name
+
+
+def _catalog_name(model: str) -> str:
+    return f"{MODELS[model].layer}.{model}"

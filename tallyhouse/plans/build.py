@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.datasets import DATASETS, LOADED_AT
+from tallyhouse.datasets import CAMPAIGNS, CONVERSIONS, DATASETS, LOADED_AT, PRODUCTS
 from tallyhouse.models import graph
 from tallyhouse.models.graph import Model
+from tallyhouse.models.intermediate import with_elected_platform
 from tallyhouse.models.warehouse import Warehouse
 from tallyhouse.operators.joins import stack
+from tallyhouse.plans.incremental import refresh_platform_votes
 from tallyhouse.session import concurrently
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.workspace import materialize
@@ -22,26 +23,43 @@ logger = logging.getLogger(__name__)
 Tables = dict[str, DataFrame]
 
 
+class BuildError(RuntimeError):
+    """Some models could not be built. `failures` has each one's error by its name."""
+
+    def __init__(self, failures: Mapping[str, Exception]):
+        super().__init__(f"could not build {', '.join(sorted(failures))}")
+        self.failures = dict(failures)
+
+
 def build_layers(
     warehouse: Warehouse, layers: Sequence[Sequence[Model]], inputs: Mapping[str, DataFrame]
 ) -> Tables:
     """Store the models of each layer side by side, and return them together with `inputs`.
 
-    Views become temporary views of the session. A failure stops all later layers.
+    Views become temporary views of the session. If models fail, the others of their layer are
+    still built, no later layer is, and a `BuildError` names them. A failed mart keeps its contents.
     """
-    tables = dict(inputs)
+    tables, failures = dict(inputs), {}
 
     def build(model: Model) -> DataFrame:
-        logger.info("building %s", model.name)
-        rows = graph.derive(model.name, tables.__getitem__)
+        rows = model.build(*(tables[name] for name in model.reads))
         if model.layer is not None:
             return warehouse.replace(model.name, rows)
         graph.in_order(model.name, rows).createOrReplaceTempView(model.name)
         return rows
 
+    def attempt(model: Model) -> None:
+        logger.info("building %s", model.name)
+        try:
+            tables[model.name] = build(model)
+        except Exception as error:
+            logger.error("could not build %s: %s", model.name, str(error).partition("\n")[0])
+            failures[model.name] = error
+
     for layer in layers:
-        built = concurrently(warehouse.spark, build, layer)
-        tables.update(zip((model.name for model in layer), built))
+        concurrently(warehouse.spark, attempt, layer)
+        if failures:
+            raise BuildError(failures) from next(iter(failures.values()))
     return tables
 
 
@@ -58,19 +76,22 @@ def full_refresh(snapshot: Snapshot, warehouse: Warehouse) -> Tables:
 def rebuild_marts(warehouse: Warehouse) -> Tables:
     """Build everything that follows from the stored staging tables and campaign-days.
 
-    A staging table that several models read has its recent changes merged in once for all.
+    A staging table that several models read has its recent changes merged in once for all. The
+    ad events are not read: the campaigns' platforms come from counts that follow their changes.
     """
-    layers = ([graph.MODELS[graph.CAMPAIGN_DIMENSION]], graph.VIEWS, graph.MARTS)
-    readers = Counter(name for layer in layers for model in layer for name in model.reads)
-    staged = [model.name for model in graph.STAGING]
+    shared = [graph.staging_name(dataset) for dataset in (CAMPAIGNS, PRODUCTS, CONVERSIONS)]
 
     def read(name: str) -> DataFrame:
+        if name == graph.CAMPAIGN_DIMENSION:
+            campaigns = warehouse.staging(CAMPAIGNS).read()
+            votes = refresh_platform_votes(warehouse)
+            return warehouse.replace(name, with_elected_platform(campaigns, votes))
         rows = warehouse.table(name)
-        return materialize(rows) if name in staged and readers[name] > 1 else rows
+        return materialize(rows) if name in shared else rows
 
-    kept = [*staged, graph.CAMPAIGN_DAYS]
+    kept = [graph.CAMPAIGN_DIMENSION, graph.CAMPAIGN_DAYS, *(model.name for model in graph.STAGING)]
     inputs = dict(zip(kept, concurrently(warehouse.spark, read, kept)))
-    return build_layers(warehouse, layers, inputs)
+    return build_layers(warehouse, (graph.VIEWS, graph.MARTS), inputs)
 
 
 def inventory(tables: Tables) -> DataFrame:

@@ -6,18 +6,17 @@ from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from tallyhouse.datasets import ACTIVITY, DATASETS, Dataset
+from tallyhouse.datasets import DATASETS, Dataset
 from tallyhouse.models import graph
 from tallyhouse.models.warehouse import Warehouse
-from tallyhouse.operators.joins import with_keys
 from tallyhouse.plans import incremental
 from tallyhouse.plans.build import Tables, build_layers, raw_tables, rebuild_marts
 from tallyhouse.plans.loading import Loader
+from tallyhouse.plans.restating import Loads, Restater
 from tallyhouse.session import concurrently
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.snapshot import Snapshot
+from tallyhouse.sources.tables import IMPORTED
 
 _ADOPTED = "adopted.json"
 
@@ -41,9 +40,14 @@ def adopt_history(snapshot: Snapshot, warehouse: Warehouse) -> None:
         partial(build_layers, warehouse, layers, raw_tables(snapshot)),
     ]
     concurrently(warehouse.spark, lambda step: step(), steps)
+    Restater(warehouse).record({each: _imported_loads(warehouse, each) for each in DATASETS})
     warehouse.folder.write_record(_ADOPTED, {"from": snapshot.folder.path})
 
 
+def _imported_loads(warehouse: Warehouse, dataset: Dataset) -> list[str]:
+    return [name for name in warehouse.raw(dataset).loads() if name.endswith(IMPORTED)]
+
+
 def run_hourly(
     landing: Landing, warehouse: Warehouse, keys: Collection[str], *, inclusive: bool = False
 ) -> Tables:
@@ -67,21 +71,13 @@ def refresh_models(warehouse: Warehouse, *, inclusive: bool = False) -> Tables:
     return rebuild_marts(warehouse)
 
 
-def run_restatement(warehouse: Warehouse, since: datetime) -> Tables:
-    """Take in what hourly runs passed over among the rows stamped at `since` or later.
+def run_restatement(warehouse: Warehouse, since: datetime | None = None) -> Tables:
+    """Take in what hourly runs passed over in the loads that no restatement has taken yet.
 
-    Stragglers reach staging, and late rows and corrections reach their campaign-days.
+    Stragglers reach staging, and late rows and corrections reach their campaign-days. Loads that
+    are stamped before `since` are left for a later run.
     """
-    arrivals = {dataset: warehouse.raw(dataset).read(since) for dataset in DATASETS}
-
-    def stage(dataset: Dataset) -> None:
-        warehouse.staging(dataset).keep_greatest(arrivals[dataset], dataset.precedence)
-
-    def all_versions(dataset: Dataset) -> DataFrame:
-        # Hourly runs may have superseded a version already, which only the raw log still knows.
-        versions = warehouse.raw(dataset).read().select(dataset.key, "timestamp").distinct()
-        return with_keys(versions, arrivals[dataset].select(dataset.key), dataset.key)
-
-    concurrently(warehouse.spark, stage, DATASETS)
-    incremental.restate_dates_of(warehouse, map(all_versions, ACTIVITY))
+    logs = {dataset: warehouse.raw(dataset) for dataset in DATASETS}
+    offered = {each: Loads(raw.loads(since), raw.read_with_load()) for each, raw in logs.items()}
+    Restater(warehouse).absorb(offered)
     return rebuild_marts(warehouse)

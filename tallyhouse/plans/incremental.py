@@ -1,47 +1,45 @@
-"""Refreshing staging and the campaign-days without rebuilding them.
+"""Refreshing staging, the campaign-days and the platform votes without rebuilding them.
 
-There are two rules for late data. The high-water rule only ever adds what is newer than anything
-stored: it is cheap and stored figures never move, but late rows and corrections are lost.
-Restating recomputes every date that arriving rows touch, and so equals a full rebuild.
+The high-water rule only ever adds what is newer than anything stored: it is cheap and stored
+figures never move, but late rows and corrections are lost until `restating` takes them in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from datetime import date, timedelta
+from collections.abc import Callable, Mapping
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.datasets import ACTIVITY, LOADED_AT, Dataset
-from tallyhouse.functions.times import date_among, date_of, month_of
-from tallyhouse.models.intermediate import campaign_days
+from tallyhouse.datasets import ACTIVITY, AD_EVENTS, LOADED_AT, Dataset
+from tallyhouse.functions.times import DateFilter, among, date_of, month_of
+from tallyhouse.models.intermediate import campaign_days, platform_votes
 from tallyhouse.models.warehouse import Warehouse
 from tallyhouse.operators.calendar import dates_in
 from tallyhouse.operators.dedup import current_rows, current_rows_where
 from tallyhouse.operators.joins import stack
-from tallyhouse.session import concurrently
+from tallyhouse.sources.keyed import SIGN
 from tallyhouse.sources.tables import DatedTable
 
 Logs = Mapping[Dataset, DataFrame]
 
-# Gives the current rows of a dataset that meet a condition, or all of them for None.
-CurrentRows = Callable[[Dataset, Column | None], DataFrame]
+# Gives the current rows of a dataset whose date is wanted, or all of them for None.
+CurrentRows = Callable[[Dataset, DateFilter | None], DataFrame]
 
 
 def from_logs(logs: Logs) -> CurrentRows:
-    def select(dataset: Dataset, condition: Column | None) -> DataFrame:
-        if condition is None:
+    def select(dataset: Dataset, wanted: DateFilter | None) -> DataFrame:
+        if wanted is None:
             return current_rows(logs[dataset], dataset)
-        return current_rows_where(logs[dataset], dataset, condition)
+        return current_rows_where(logs[dataset], dataset, wanted(date_of("timestamp")))
 
     return select
 
 
 def from_staging(warehouse: Warehouse) -> CurrentRows:
-    def select(dataset: Dataset, condition: Column | None) -> DataFrame:
-        rows = warehouse.staging(dataset).read()
-        return rows if condition is None else rows.where(condition)
+    def select(dataset: Dataset, wanted: DateFilter | None) -> DataFrame:
+        staging = warehouse.staging(dataset)
+        return staging.read() if wanted is None else staging.read_dates(wanted)
 
     return select
 
@@ -51,17 +49,38 @@ def refresh_staging(warehouse: Warehouse, dataset: Dataset, *, inclusive: bool =
 
     The log is cut at the mark before it is deduplicated, so only new loads are read. An empty
     table has no mark and is built whole. With `inclusive`, rows at the mark are taken again.
+    Activity is merged so that staging notes what it replaces, which other tables follow.
     """
     raw, staging = warehouse.raw(dataset), warehouse.staging(dataset)
     mark = staging.high_water_mark()
-    if mark is None:
-        staging.replace(current_rows(raw.read(), dataset))
+    recent = raw.read(since=mark if inclusive or mark is None else mark + timedelta.resolution)
+    if staging.exists() and recent.isEmpty():
         return
-    recent = raw.read(since=mark if inclusive else mark + timedelta.resolution)
-    if not recent.isEmpty():
+    if mark is None:
+        staging.replace(current_rows(recent, dataset))
+    elif dataset in ACTIVITY:
+        staging.keep_greatest(recent, dataset.precedence)
+    else:
         staging.upsert(current_rows(recent, dataset))
 
 
+def refresh_platform_votes(warehouse: Warehouse) -> DataFrame:
+    """Bring the counts of ad events per campaign and platform level with staging; return them.
+
+    Each update is labelled with the version of staging that it reaches, and reads only staging's
+    changes since the last. All events are counted only if staging was rebuilt in between.
+    """
+    staging, votes = warehouse.staging(AD_EVENTS), warehouse.platform_votes
+    version, counted = str(staging.version()), votes.last_label()
+    if counted != version:
+        changes = staging.changes_since(int(counted)) if counted else None
+        if changes is None:
+            votes.replace(platform_votes(staging.read()), version)
+        else:
+            votes.accumulate(platform_votes(changes, SIGN), version, count="count")
+    return votes.read()
+
+
 def extend_campaign_days(
     table: DatedTable, current: CurrentRows, *, inclusive: bool = False
 ) -> None:
@@ -73,8 +92,8 @@ def extend_campaign_days(
         if newest is None:
             table.replace(_campaign_days(current, None))
         else:
-            day = date_of("timestamp")
-            table.write_dates(_campaign_days(current, day >= newest if inclusive else day > newest))
+            is_new = (lambda day: day >= newest) if inclusive else (lambda day: day > newest)
+            table.write_dates(_campaign_days(current, is_new))
 
 
 def replay_monthly_runs(table: DatedTable, logs: Logs) -> None:
@@ -86,32 +105,14 @@ def replay_monthly_runs(table: DatedTable, logs: Logs) -> None:
         extend_campaign_days(table, from_logs(visible))
 
 
-def absorb_arrivals(warehouse: Warehouse, arrivals: Logs) -> set[date | None]:
-    """Merge whole batches of activity into staging, however old, and restate the dates they change.
-
-    Staging keeps its change under a digest of the batches' stamps. A run that stopped halfway
-    therefore finds the same dates when it is repeated, though the old versions are gone by then.
-    """
-    stamps = stack(rows.select(LOADED_AT) for rows in arrivals.values()).distinct()
-    label = stamps.agg(F.hex(F.bit_xor(F.xxhash64(LOADED_AT)))).first()[0]
-    if label is None:
-        return set()
-
-    def stage(dataset: Dataset) -> DataFrame:
-        staging = warehouse.staging(dataset)
-        return staging.keep_greatest(arrivals[dataset], dataset.precedence, label)
-
-    return restate_dates_of(warehouse, concurrently(warehouse.spark, stage, arrivals))
-
-
-def restate_dates_of(warehouse: Warehouse, versions: Iterable[DataFrame]) -> set[date | None]:
-    """Recompute from staging the campaign-days of every date in `versions`; return these dates."""
-    days = dates_in(*versions)
-    if days:
-        restated = _campaign_days(from_staging(warehouse), date_among("timestamp", days))
-        warehouse.campaign_days.rewrite_dates(days, restated)
-    return days
+def restate_dates_of(warehouse: Warehouse, changes: list[DataFrame | None]) -> None:
+    """Recompute from staging the campaign-days of the dates in `changes`; of all, given a None."""
+    staged = from_staging(warehouse)
+    if any(rows is None for rows in changes):
+        warehouse.campaign_days.replace(_campaign_days(staged, None))
+    elif days := dates_in(*changes):
+        warehouse.campaign_days.rewrite_dates(days, _campaign_days(staged, among(days)))
 
 
-def _campaign_days(current: CurrentRows, condition: Column | None) -> DataFrame:
-    return campaign_days(*(current(dataset, condition) for dataset in ACTIVITY))
+def _campaign_days(current: CurrentRows, wanted: DateFilter | None) -> DataFrame:
+    return campaign_days(*(current(dataset, wanted) for dataset in ACTIVITY))

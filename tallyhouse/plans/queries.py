@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +27,11 @@ from tallyhouse.models.warehouse import Warehouse
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans import build, hourly, incremental, merging
 from tallyhouse.plans.cumulative import CumulativeDataset
+from tallyhouse.plans.drift import audit_drift
 from tallyhouse.plans.loading import Loader, raw_inventory, reported_keys
 from tallyhouse.plans.product_totals import ProductTotals
 from tallyhouse.plans.publishing import landing_inventory, publish
+from tallyhouse.plans.restating import Loads, Restater
 from tallyhouse.session import concurrently
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.landing import Landing
@@ -65,8 +66,16 @@ def restating_warehouse_run(
     hourly.adopt_history(snapshot, warehouse)
     landing = publish(snapshot, out / "landing")
     Loader(landing, warehouse).load_listed(reported_keys(snapshot.manifest()))
-    stamps = (batch.at for dataset in DATASETS for batch in landing.batches(dataset))
-    return _campaign_totals(hourly.run_restatement(warehouse, min(stamps, default=datetime.max)))
+    return _campaign_totals(hourly.run_restatement(warehouse))
+
+
+def warehouse_drift_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """After an hourly run, the rows that the high-water rules have lost or left stale."""
+    out = output_folder(spark, out_dir, "drift")
+    hourly_warehouse_run(spark, data_dir, out.path)
+    return audit_drift(Warehouse(out / "warehouse"))
 
 
 def publish_batch_files(
@@ -171,12 +180,11 @@ def restate_campaign_daily(
     """Store the history's campaign-days, then rewrite the dates that the waiting rows touch."""
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir, "restatement")
     warehouse = Warehouse(out / "warehouse")
-    if warehouse.campaign_days.newest_date() is None:
+    restater = Restater(warehouse)
+    if not restater.has_run():
         _stage_history(snapshot, {each: warehouse.staging(each) for each in ACTIVITY})
-        staged = incremental.from_staging(warehouse)
-        incremental.extend_campaign_days(warehouse.campaign_days, staged)
-    arrivals = {each: snapshot.arrivals(each) for each in ACTIVITY}
-    incremental.absorb_arrivals(warehouse, arrivals)
+        restater.absorb({})
+    restater.absorb({each: Loads.of_batches(snapshot.arrivals(each)) for each in ACTIVITY})
     return warehouse.campaign_days.read()
 
 

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import MARK_WHEN_FINISHED, Folder
 
+_PAGE_ROWS = 1_000
+
 
 def bucket_count(spark: SparkSession) -> int:
     """As many buckets as a shuffle has partitions: rows just grouped by the column stay put."""
@@ -23,11 +25,23 @@ def bucket_count(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), most)
 
 
-def write_buckets(rows: DataFrame, folder: Folder, column: str, buckets: int) -> None:
-    """Write one file per bucket into a new folder."""
-    writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
+def write_buckets(
+    rows: DataFrame, folder: Folder, column: str, buckets: int, order_by: str
+) -> None:
+    """Write one file per bucket into an empty folder.
+
+    A filter on `order_by` skips a file's other pages, and one that names some values of `column`
+    skips the row groups whose Bloom filter lacks them.
+    """
+    options = {
+        **MARK_WHEN_FINISHED,
+        "parquet.page.row.count.limit": _PAGE_ROWS,
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+    writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(order_by)
     with _catalog_entry(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", path=folder.uri, **MARK_WHEN_FINISHED)
+        writer.saveAsTable(name, "parquet", path=folder.uri, **options)
 
 
 def read_buckets(folder: Folder, schema: StructType, column: str, buckets: int) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -15,6 +16,9 @@ from pyspark.sql import SparkSession
 # Write options under which Spark leaves the marker that `Folder.finished_names` looks for.
 MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The folders that this process has made in order to remove them later.
+_MADE_HERE: set[str] = set()
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store, addressed as Spark addresses it."""
@@ -41,6 +45,33 @@ class Folder:
         self._fs.mkdirs(self._location)
         return self
 
+    def create_as_own(self) -> Folder:
+        """Make this folder, which must be new, so that `remove_if_own` may remove it."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        _MADE_HERE.add(self.create().uri)
+        return self
+
+    def remove_if_own(self) -> None:
+        """Remove the folder if this process made it. What other runs stored is never removed."""
+        if self.uri in _MADE_HERE:
+            self._fs.delete(self._location, True)
+            _MADE_HERE.discard(self.uri)
+
+    def files(self) -> list[Folder]:
+        """The entries that are not hidden; for the path of a file, that file."""
+        if self._fs.getFileStatus(self._location).isFile():
+            return [self]
+        return [self / name for name in self.names()]
+
+    def parquet_layout(self) -> str:
+        """For the path of a Parquet file, the schema in its footer. Reading it runs no job."""
+        jvm, settings = self.spark._jvm, self._fs.getConf()
+        source = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        opener = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(opener.open(source.fromPath(self._location, settings))) as reader:
+            return reader.getFileMetaData().getSchema().toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries that are not hidden; none if the folder is missing."""
         if not self.exists():
@@ -53,6 +84,10 @@ class Folder:
         markers = self._fs.globStatus((self / "*/_SUCCESS")._location)
         return sorted(marker.getPath().getParent().getName() for marker in markers or ())
 
+    def touch(self) -> None:
+        """Set the modification time to now, where the file system lets one."""
+        self._fs.setTimes(self._location, time.time_ns() // 1_000_000, -1)
+
     def move_to(self, target: Folder) -> None:
         """Give this folder the path of `target`, which must not exist."""
         if target.exists() or not self._fs.rename(self._location, target._location):
@@ -89,11 +124,11 @@ class Folder:
     @contextmanager
     def scratch(self) -> Iterator[Folder]:
         """Make a new, hidden subfolder that is removed when the block ends."""
-        folder = (self / f"_scratch-{uuid.uuid4().hex}").create()
+        folder = (self / f"_scratch-{uuid.uuid4().hex}").create_as_own()
         try:
             yield folder
         finally:
-            self._fs.delete(folder._location, True)
+            folder.remove_if_own()
 
     @cached_property
     def _location(self) -> JavaObject:

@@ -6,7 +6,8 @@ base and the changes since, and its rows are the latest per key. Once enough cha
 they are folded into a new base.
 
 A partition counts only when Spark has marked it complete, and is never modified afterwards. A
-write that fails therefore leaves the table as it was, and readers are never disturbed.
+write that fails therefore leaves the table as it was. A writer removes its own partitions once
+they lie two bases back, so a reader has the time between two folds to finish.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructType
 
 from tallyhouse.datasets import LOADED_AT, Dataset
+from tallyhouse.functions.times import DateFilter, date_of
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.joins import stack, with_keys, without_keys
-from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.sources.buckets import bucket_count, read_buckets, write_buckets
 from tallyhouse.sources.files import MARK_WHEN_FINISHED, Folder
 from tallyhouse.sources.tables import conform, with_text_column
@@ -31,12 +32,17 @@ from tallyhouse.sources.workspace import small_frame
 # In a change: 1 on a row that the table gains, -1 on a row that it loses.
 SIGN = "_sign"
 
-_BASE, _CHANGE = "base", "change"
-_KEY_HASH = "_key_hash"
+# A base replaces the contents and a fold restates them. A delta, unlike a change, also lists every
+# row that it takes the place of.
+_BASE, _FOLD, _CHANGE, _DELTA = "base", "fold", "change", "delta"
+_KEY_HASH, _DATE = "_key_hash", "_date"
+
+# Up to so many ids are named to the Parquet reader. More would hit nearly every row group.
+_PUSHED_IDS = 100
 
 
 class _Part(NamedTuple):
-    """One write. `buckets` is 0 unless it is bucketed, and `label` may be empty."""
+    """One write. `buckets` is 0 for a change or a delta, and `label` may be empty."""
 
     number: int
     kind: str
@@ -57,12 +63,13 @@ class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
     A change may carry a label that names its cause, such as a batch. A change whose label the table
-    has seen is not applied again, which makes a job safe to repeat even when it adds to totals or
-    updates several tables.
+    has seen since it was last replaced is not applied again, which makes a job safe to repeat even
+    when it adds to totals or updates several tables.
 
     Null is a key value like any other, except in `id_column`: a key column with few rows per value,
-    in which null is an error. A large base is bucketed by that column, or without one by a hash of
-    the key, so that looking up a batch's keys shuffles only the batch.
+    in which null is an error. The base is bucketed by that column, or without one by a hash of the
+    key, so that looking up a batch's keys shuffles only the batch. Each bucket is sorted by the
+    date of the column `dated_by`, if there is one, so that `read_dates` skips the other dates.
     """
 
     def __init__(
@@ -72,12 +79,14 @@ class KeyedTable:
         keys: Sequence[str],
         *,
         id_column: str | None = None,
+        dated_by: str | None = None,
         max_changes: int = 24,
     ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.id_column = id_column
+        self.dated_by = dated_by
         self.max_changes = max_changes
         self._bucket_column = id_column or _KEY_HASH
         self._bucket_value = id_column or f"xxhash64({', '.join(self.keys)})"
@@ -85,23 +94,39 @@ class KeyedTable:
     @classmethod
     def of(cls, dataset: Dataset, folder: Folder) -> KeyedTable:
         """A table of a dataset's stamped rows, keyed by their id."""
-        return cls(folder, dataset.raw_schema, [dataset.key], id_column=dataset.key)
+        time = "timestamp" if "timestamp" in dataset.columns else None
+        return cls(folder, dataset.raw_schema, [dataset.key], id_column=dataset.key, dated_by=time)
 
     def exists(self) -> bool:
         return bool(self._live_parts())
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows as of now; with `only`, those that equal one of its rows in its key columns."""
-        parts = self._live_parts()
-        if len(parts) <= 1:
-            rows = self._scan(parts, only)
-        elif only is not None:
-            rows = self._latest(self._scan(parts, only))
-        else:
-            base, changes = self._scan(parts[:1]), self._scan(parts[1:])
-            untouched = without_keys(base, changes.select(*self.keys), self.id_column)
-            rows = stack([untouched, self._latest(changes)])
-        return rows.select(*self.schema.names)
+        return self._current(only).select(*self.schema.names)
+
+    def read_dates(self, wanted: DateFilter) -> DataFrame:
+        """The rows as of now whose date is wanted."""
+        return self._current(None).where(wanted(F.col(_DATE))).select(*self.schema.names)
+
+    def version(self) -> int:
+        """A number that rises with every write."""
+        return max((part.number for part in self._finished_parts()), default=0)
+
+    def last_label(self) -> str:
+        """The label of the last write that was no fold."""
+        return ["", *(part.label for part in self._finished_parts() if part.kind != _FOLD)][-1]
+
+    def changes_since(self, version: int) -> DataFrame | None:
+        """The rows gained and lost after a version, with their `SIGN`.
+
+        None if the table cannot tell: after `replace` or `upsert`, or once parts are removed.
+        """
+        stored = {_Part.named(name).number for name in self.folder.names()}
+        parts = [p for p in self._finished_parts() if p.number > version and p.kind != _FOLD]
+        is_unbroken = version in stored and stored.issuperset(range(version, max(stored)))
+        if not is_unbroken or any(part.kind != _DELTA for part in parts):
+            return None
+        return self._scan(parts).select(*self.schema.names, SIGN)
 
     def high_water_mark(self) -> datetime | None:
         """The greatest load stamp written since the base; None for an empty table.
@@ -119,7 +144,7 @@ class KeyedTable:
         return datetime.fromisoformat(mark) if mark else None
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that reading no longer needs, for a retention policy to expire."""
+        """The folders that new readers no longer need, for a retention policy to expire."""
         base = min((part.name for part in self._live_parts()), default="")
         return [(self.folder / name).path for name in self.folder.names() if name < base]
 
@@ -128,9 +153,9 @@ class KeyedTable:
         if not self.exists():
             self.replace(self.read() if rows is None else rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, one per key, the whole contents."""
-        self._write(conform(rows, self.schema).withColumn(SIGN, F.lit(1)), _BASE, "")
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Make `rows`, one per key, the whole contents. Earlier labels are forgotten."""
+        self._write(conform(rows, self.schema).withColumn(SIGN, F.lit(1)), _BASE, label)
 
     def upsert(self, rows: DataFrame, label: str = "", removing: DataFrame | None = None) -> None:
         """Insert `rows`, one per key, or put them in place of the stored rows of their keys.
@@ -140,7 +165,7 @@ class KeyedTable:
         changes = [conform(rows, self.schema).withColumn(SIGN, F.lit(1))]
         if removing is not None:
             changes.append(removing.select(*self.keys, F.lit(-1).alias(SIGN)))
-        self._commit(stack(changes), label)
+        self._commit(stack(changes), _CHANGE, label)
 
     def keep_greatest(
         self, rows: DataFrame, precedence: Sequence[str], label: str = ""
@@ -173,7 +198,7 @@ class KeyedTable:
         """
         wanted = touched.selectExpr(f"{self._bucket_value} AS {self._bucket_column}")
         image = f"struct({', '.join(values)})"
-        stored = self._scan(self._live_parts(), wanted).selectExpr(
+        stored = self._look_up(wanted).selectExpr(
             *self.keys, f"struct(part, {SIGN}, {image} AS image) AS stored"
         )
         arrived = conform(rows, self.schema).selectExpr(*self.keys, f"{image} AS arrived")
@@ -190,19 +215,31 @@ class KeyedTable:
             .where("image IS NOT NULL")
             .select(*self.keys, "image.*", SIGN)
         )
-        return self._scan([self._commit(changes, label)]).drop("part", _KEY_HASH)
+        return self._scan(self._commit(changes, _DELTA, label)).select(*self.schema.names, SIGN)
+
+    def _look_up(self, wanted: DataFrame) -> DataFrame:
+        """All stored versions with the `wanted` values of the bucket column."""
+        parts = self._live_parts()
+        if parts and self.id_column and len(few := wanted.take(_PUSHED_IDS + 1)) <= _PUSHED_IDS:
+            return self._scan(parts).where(F.col(self.id_column).isin([row[0] for row in few]))
+        return self._scan(parts, wanted)
 
-    def _commit(self, changes: DataFrame, label: str) -> _Part:
-        """Store a change unless its label is there already."""
+    def _commit(self, changes: DataFrame, kind: str, label: str) -> list[_Part]:
+        """Store a change unless its label is known; return its part, if that is still there."""
         finished = self._finished_parts()
-        for part in finished:
-            if label and part.label == label:
-                return part
-        if not finished:
-            return self._write(changes.where(F.col(SIGN) > 0), _BASE, label)
-        if len(_since_base(finished)) > self.max_changes:
-            self.replace(self.read())
-        return self._write(changes, _CHANGE, label)
+        live = _since_base(finished)
+        if not live:
+            return [self._write(changes.where(F.col(SIGN) > 0), _BASE, label)]
+        notes = self.folder / "_labels"
+        folded = notes.read_record(live[0].label)["labels"] if live[0].kind == _FOLD else []
+        labels = folded + [part.label for part in live if part.label and part.kind != _FOLD]
+        if label in labels:
+            return [part for part in finished if part.label == label and part.kind != _FOLD][-1:]
+        if len(live) > self.max_changes:
+            note = f"through{live[-1].number}"
+            notes.write_record(note, {"labels": labels})
+            self._write(self.read().withColumn(SIGN, F.lit(1)), _FOLD, note)
+        return [self._write(changes, kind, label)]
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> _Part:
         rows = rows.select(*self.schema.names, SIGN)
@@ -211,16 +248,32 @@ class KeyedTable:
         else:
             failure = f"raise_error('{self.id_column} must not be null')"
             rows = rows.where(f"IF({self.id_column} IS NULL, {failure}, true)")
-        is_large_base = kind == _BASE and not fits_broadcast(rows)
-        buckets = bucket_count(self.folder.spark) if is_large_base else 0
+        if self.dated_by is not None:
+            rows = rows.withColumn(_DATE, date_of(self.dated_by))
+        buckets = bucket_count(self.folder.spark) if kind in (_BASE, _FOLD) else 0
         number = 1 + max((_Part.named(name).number for name in self.folder.names()), default=0)
         part = _Part(number, kind, buckets, label)
-        if buckets:
-            write_buckets(rows, self.folder / part.name, self._bucket_column, buckets)
-        else:
-            rows.write.options(**MARK_WHEN_FINISHED).parquet((self.folder / part.name).path)
+        target = (self.folder / part.name).create_as_own()
+        if not buckets:
+            rows.write.options(**MARK_WHEN_FINISHED).parquet(target.path, "append")
+            return part
+        long_obsolete = self.obsolete_folders()
+        order_by = _DATE if self.dated_by else self._bucket_column
+        write_buckets(rows, target, self._bucket_column, buckets, order_by)
+        for path in long_obsolete:
+            Folder(self.folder.spark, path).remove_if_own()
         return part
 
+    def _current(self, only: DataFrame | None) -> DataFrame:
+        parts = self._live_parts()
+        if len(parts) <= 1:
+            return self._scan(parts, only)
+        if only is not None:
+            return self._latest(self._scan(parts, only))
+        base, changes = self._scan(parts[:1]), self._scan(parts[1:])
+        untouched = without_keys(base, changes.select(*self.keys), self.id_column)
+        return stack([untouched, self._latest(changes)])
+
     def _finished_parts(self) -> list[_Part]:
         return [_Part.named(name) for name in self.folder.finished_names()]
 
@@ -232,6 +285,8 @@ class KeyedTable:
         stored = StructType(list(self.schema)).add(SIGN, IntegerType())
         if self.id_column is None:
             stored.add(_KEY_HASH, LongType())
+        if self.dated_by is not None:
+            stored.add(_DATE, DateType())
         schema = with_text_column(stored, "part")
         if not parts:
             return small_frame(self.folder.spark, [], schema)
@@ -252,6 +307,6 @@ class KeyedTable:
 
 
 def _since_base(parts: list[_Part]) -> list[_Part]:
-    """The newest base, then the changes since."""
-    bases = [index for index, part in enumerate(parts) if part.kind == _BASE]
+    """The newest base or fold, then the changes since."""
+    bases = [index for index, part in enumerate(parts) if part.kind in (_BASE, _FOLD)]
     return parts[bases[-1] :] if bases else []

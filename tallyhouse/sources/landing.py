@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,9 +13,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.datasets import BATCH_AT, DATASETS_BY_NAME, LOADED_AT, Dataset
 from tallyhouse.functions.times import KEY_TIME_FORMAT, key_time_text, parse_key_time
+from tallyhouse.operators.joins import stack
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import conform, stream_table, write_partitions
@@ -24,6 +28,9 @@ _FILE_NAME = r"([0-9]{8}_[0-9]{6})\.parquet"
 # The types that Spark's Parquet reader widens to a declared one.
 _WIDENED = {"int": "double", "float": "double"}
 
+# The types that Spark's Parquet reader gives to a column that was written without one.
+_NULL_TYPES = ("int", "void")
+
 
 class UnreadableBatchError(RuntimeError):
     """A batch file is damaged or does not have its dataset's columns."""
@@ -62,6 +69,7 @@ class Landing:
     def __init__(self, folder: Folder):
         self.spark = folder.spark
         self.folder = folder
+        self._types_by_layout: dict[str, dict[str, str]] = {}
 
     def publish(self, dataset: Dataset, rows: DataFrame) -> list[Batch]:
         """Write the rows of each `batch_at` under its key, and return these batches.
@@ -79,6 +87,9 @@ class Landing:
                 if not batches:
                     (self.folder / dataset.name).create()
                 if not (target := self.folder / batch.key).exists():
+                    # Streams take files by modification time.
+                    for file in (drafts / draft).files():
+                        file.touch()
                     (drafts / draft).move_to(target)
                 batches.append(batch)
         return batches
@@ -96,9 +107,10 @@ class Landing:
         return [batch for batch in map(Batch.from_key, keys) if batch is not None]
 
     def faults(self, batches: Sequence[Batch]) -> dict[Batch, str]:
-        """Why batches cannot be loaded, each judged by its own columns.
+        """Why batches cannot be loaded, every file judged by its own columns.
 
-        The order of the columns and extra ones do not matter.
+        The order of the columns and extra ones do not matter, nor does the type of a column that
+        holds only nulls.
         """
         found = concurrently(self.spark, self._fault, batches)
         return {batch: fault for batch, fault in zip(batches, found) if fault is not None}
@@ -112,10 +124,19 @@ class Landing:
 
     def read(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of batches of one dataset, by column name, stamped with their batch's time."""
-        reader = self.spark.read.schema(batches[0].dataset.batch_schema)
-        paths = [(self.folder / batch.key).path for batch in batches]
-        rows = reader.option("ignoreCorruptFiles", "false").parquet(*paths)
-        return rows.withColumn(LOADED_AT, _batch_time())
+        dataset = batches[0].dataset
+        paths_by_untyped = defaultdict(list)
+        for batch in batches:
+            for file in (self.folder / batch.key).files():
+                paths_by_untyped[self._untyped_columns(file, dataset)].append(file.path)
+
+        def read_files(untyped: frozenset[str], paths: list[str]) -> DataFrame:
+            schema = StructType([field for field in dataset.fields if field.name not in untyped])
+            reader = self.spark.read.schema(schema).option("ignoreCorruptFiles", "false")
+            stamped = reader.parquet(*paths).withColumn(LOADED_AT, _batch_time())
+            return stamped.to(dataset.raw_schema)
+
+        return stack(read_files(*group) for group in paths_by_untyped.items())
 
     def read_all(self, dataset: Dataset) -> DataFrame:
         batches = self.batches(dataset)
@@ -128,18 +149,51 @@ class Landing:
         return rows.withColumn(LOADED_AT, _batch_time()).where(F.col(LOADED_AT).isNotNull())
 
     def _fault(self, batch: Batch) -> str | None:
+        files = (self.folder / batch.key).files()
+        if not files:
+            return "no Parquet file"
+        faults = [
+            f"{fault} in {posixpath.basename(file.path)}" if len(files) > 1 else fault
+            for file in files
+            if (fault := self._file_fault(file, batch.dataset))
+        ]
+        return "; ".join(faults) or None
+
+    def _file_fault(self, file: Folder, dataset: Dataset) -> str:
         try:
-            found = dict(self.spark.read.parquet((self.folder / batch.key).path).dtypes)
+            found, untyped = self._types(file), self._untyped_columns(file, dataset)
         except (PySparkException, Py4JJavaError):
             return "not readable as Parquet"
         faults = []
-        for field in batch.dataset.fields:
-            kind, declared = found.get(field.name), field.dataType.simpleString()
+        for field in dataset.fields:
+            kind = found.get(field.name)
             if kind is None:
                 faults.append(f"missing column {field.name}")
-            elif declared not in (kind, _WIDENED.get(kind)):
-                faults.append(f"column {field.name} is {kind}, not {declared}")
-        return ", ".join(faults) or None
+            elif not _fits(kind, field) and field.name not in untyped:
+                faults.append(f"column {field.name} is {kind}, not {field.dataType.simpleString()}")
+        return ", ".join(faults)
+
+    def _untyped_columns(self, file: Folder, dataset: Dataset) -> frozenset[str]:
+        """Those of another type that hold only nulls, as a writer without a schema leaves them."""
+        found = self._types(file)
+        others = (f.name for f in dataset.fields if f.name in found and not _fits(found[f.name], f))
+
+        def holds_only_nulls(name: str) -> bool:
+            rows = self.spark.read.parquet(file.path)
+            n_rows, n_values = rows.agg(F.count("*"), F.count(name)).first()
+            return n_values == 0 if n_rows else found[name] in _NULL_TYPES
+
+        return frozenset(filter(holds_only_nulls, others))
+
+    def _types(self, file: Folder) -> dict[str, str]:
+        layout = file.parquet_layout()
+        if layout not in self._types_by_layout:
+            self._types_by_layout[layout] = dict(self.spark.read.parquet(file.path).dtypes)
+        return self._types_by_layout[layout]
+
+
+def _fits(kind: str, field: StructField) -> bool:
+    return field.dataType.simpleString() in (kind, _WIDENED.get(kind))
 
 
 def _batch_time() -> Column:

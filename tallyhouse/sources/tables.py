@@ -16,12 +16,15 @@ from pyspark.sql.types import StringType, StructType
 from tallyhouse.datasets import LOADED_AT, Dataset
 from tallyhouse.functions.times import KEY_TIME_FORMAT, key_time_text, time_literal
 from tallyhouse.operators.skew import estimated_bytes
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import MARK_WHEN_FINISHED, Folder
 from tallyhouse.sources.workspace import materialized, small_frame
 
 # The name that Spark gives to the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How the name of a load ends whose rows were stamped elsewhere.
+IMPORTED = "-history"
+
 _TASK_BYTES = 128 * 1024 * 1024
 
 # Spark's file source ignores a file that is more than this much older than the newest one it has
@@ -39,7 +42,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def store(rows: DataFrame, table: Folder) -> DataFrame:
     """Replace a table's contents with `rows`, and return the stored rows."""
-    rows.write.mode("overwrite").parquet(table.path)
+    rows.write.mode("overwrite").options(**MARK_WHEN_FINISHED).parquet(table.path)
     return table.spark.read.schema(rows.schema).parquet(table.path)
 
 
@@ -76,6 +79,40 @@ def with_text_column(schema: StructType, name: str) -> StructType:
     return StructType(list(schema)).add(name, StringType())
 
 
+class SwappedTable:
+    """A table that is replaced whole, and shows its new contents only once they are complete.
+
+    It has two copies. A write overwrites the one that readers are not given, and then numbers it
+    as the newer. A reader is thus undisturbed until the next write but one.
+    """
+
+    _NUMBER = "_version.json"
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self.copies = [folder / "a", folder / "b"]
+
+    def current(self) -> Folder:
+        """The folder of the newest complete contents."""
+        newest = max(self.copies, key=self._version)
+        if not self._version(newest):
+            raise FileNotFoundError(f"{self.folder} has not been built")
+        return newest
+
+    def read(self) -> DataFrame:
+        return self.folder.spark.read.parquet(self.current().path)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the contents, and return the stored rows."""
+        spare, shown = sorted(self.copies, key=self._version)
+        stored = store(rows, spare)
+        spare.write_record(self._NUMBER, {"version": self._version(shown) + 1})
+        return stored
+
+    def _version(self, copy: Folder) -> int:
+        return copy.read_record(self._NUMBER)["version"] if (copy / self._NUMBER).exists() else 0
+
+
 class AppendTable:
     """A table that grows by named parts. Appending a part again replaces it.
 
@@ -96,6 +133,12 @@ class AppendTable:
     def read(self) -> DataFrame:
         return read_table(self.folder, self.schema)
 
+    def parts(self) -> list[str]:
+        return [name.removeprefix("part=") for name in self.folder.names()]
+
+    def finished_parts(self) -> list[str]:
+        return [name.removeprefix("part=") for name in self.folder.finished_names()]
+
     def parts_before(self, part: str) -> list[str]:
         return [name for name in self.folder.names() if name < f"part={part}"]
 
@@ -129,7 +172,8 @@ class RawTable:
         """Take over rows that were stamped elsewhere, from any number of loads."""
         newest = rows.agg(F.max(LOADED_AT)).first()[0]
         if newest is not None:
-            store(conform(rows, self.schema), self.folder / f"load={_stamp_text(newest)}-history")
+            load = self.folder / f"load={_stamp_text(newest)}{IMPORTED}"
+            store(conform(rows, self.schema), load)
 
     def append(self, rows: DataFrame, piece: str | None = None) -> None:
         """Add rows that are stamped with the times of their batches, by column name.
@@ -149,6 +193,11 @@ class RawTable:
             rows = rows.where(recent & (F.col(LOADED_AT) >= time_literal(since)))
         return rows.drop("load")
 
+    def loads(self, since: datetime | None = None) -> list[str]:
+        """The names of all loads, or of those that can hold a stamp of `since` or later."""
+        names = (name.removeprefix("load=") for name in self.folder.names())
+        return [name for name in names if since is None or name >= _stamp_text(since)]
+
     def read_with_load(self) -> DataFrame:
         """All rows, with the name of their folder as `load`."""
         return read_table(self.folder, with_text_column(self.schema, "load"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.datasets import ACTIVITY, CONVERSIONS, Dataset
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import from_cents, to_cents
-from tallyhouse.functions.times import date_among, date_of
+from tallyhouse.functions.times import among, date_of
 from tallyhouse.models import intermediate
 from tallyhouse.operators.calendar import dates_in
 from tallyhouse.operators.dedup import current_rows
@@ -28,7 +28,8 @@ class LiveCampaignDays(StreamingJob):
     """Keeps the campaign-days current from one stream that stacks ad events and conversions.
 
     The campaign-days that a micro-batch adds a row to or takes one from are recomputed, because
-    their newest stamp cannot be had by subtraction. All others are not written.
+    their newest stamp cannot be had by subtraction. Other dates are not read, and other
+    campaign-days are not written.
     """
 
     def __init__(self, folder: Folder):
@@ -46,11 +47,11 @@ class LiveCampaignDays(StreamingJob):
             return self.current[dataset].keep_greatest(own, dataset.precedence, label)
 
         changes = stack(concurrently(self.spark, merge, ACTIVITY))
-        activity = [table.read() for table in self.current.values()]
+        tables = self.current.values()
         if not self.days.exists():
-            self.days.upsert(intermediate.campaign_days(*activity), label)
+            self.days.upsert(intermediate.campaign_days(*(each.read() for each in tables)), label)
         elif dates := dates_in(changes):
-            recent = (each.where(date_among("timestamp", dates)) for each in activity)
+            recent = (each.read_dates(among(dates)) for each in tables)
             touched = _dated(changes).select(*self.days.keys).distinct()
             recomputed = with_keys(intermediate.campaign_days(*recent), touched)
             self.days.upsert(recomputed, label, removing=touched)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.datasets import LOADED_AT, Dataset
 from tallyhouse.functions.times import time_literal
 from tallyhouse.models.warehouse import Warehouse
+from tallyhouse.operators.dedup import first_deliveries
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import AppendTable
-from tallyhouse.streaming.job import StreamingJob, first_arrivals
+from tallyhouse.streaming.job import StreamingJob
+
+logger = logging.getLogger(__name__)
 
 
 class RawIngest(StreamingJob):
@@ -44,21 +48,65 @@ class RawIngest(StreamingJob):
 class FirstDeliveries(StreamingJob):
     """Appends each id once, as it was first delivered; all later deliveries are dropped.
 
-    Loads must arrive in the order of their stamps, and each whole in one micro-batch.
+    Files are not read in the order of their loads. So the earliest deliveries seen are held back
+    until all files present are read, and the cut into micro-batches makes no difference. A job
+    that keeps running passes them on after each micro-batch. An earlier delivery that turns up
+    after its id was passed on cannot be taken back: it is reported, and kept in `overtaken`.
     """
 
     def __init__(self, folder: Folder, dataset: Dataset):
         super().__init__(folder)
         self.dataset = dataset
         self.table = AppendTable(folder / dataset.name, dataset.raw_schema)
+        self.overtaken = AppendTable(folder / "overtaken", dataset.raw_schema)
+        self._held = AppendTable(folder / "held", dataset.raw_schema.add("is_new", "boolean"))
+        self._keeps_running = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Each id's earliest delivery so far, in the micro-batch that brings it."""
+        now = F.unix_micros(F.current_timestamp())
         earliness = (time_literal(datetime.min) - F.col(LOADED_AT)).alias("earliness")
-        first = F.max(F.struct(earliness, *self.dataset.precedence)).alias("first")
-        return first_arrivals(stream, [self.dataset.key], first).select(self.dataset.key, "first.*")
+        first = F.struct(earliness, *self.dataset.precedence, (-F.col("now")).alias("seniority"))
+        return (
+            stream.withColumn("now", now)
+            .groupBy(self.dataset.key)
+            .agg(F.max(first), F.min("now"), F.max("now"))
+            .toDF(self.dataset.key, "first", "since", "now")
+            .where(-F.col("first.seniority") == F.col("now"))
+            .select(self.dataset.key, "first.*", F.expr("since = now AS is_new"))
+        )
+
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        self._keeps_running = every is not None
+        return super().start(stream, every)
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        self.table.append(rows, label)
+        self._held.append(rows, label)
+        if self._keeps_running:
+            self._pass_on()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        self.start(stream).awaitTermination()
+        self._pass_on()
+        return self.read()
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _pass_on(self) -> None:
+        """A part is named after the last held one that it covers; a half-written one is redone."""
+        done = max(self.table.finished_parts(), default="")
+        for last in sorted({*self.table.parts()[-1:], *self._held.parts()[-1:]} - {done}):
+            part = F.col("part")
+            held = self._held.read_with_part().where((part > done) & (part <= last))
+            is_new = F.max("is_new").over(Window.partitionBy(self.dataset.key))
+            best = first_deliveries(held.withColumn("is_new", is_new), self.dataset)
+            if not held.where("NOT is_new").isEmpty():
+                self._report(self.overtaken.append(best.where("NOT is_new"), last).count())
+            self.table.append(best.where("is_new"), last)
+            done = last
+
+    def _report(self, n_overtaken: int) -> None:
+        if n_overtaken:
+            where = self.overtaken.folder
+            logger.warning("%d ids were passed on before an older load; see %s", n_overtaken, where)

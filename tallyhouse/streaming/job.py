@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import defaults, partition_per_core
+from tallyhouse.session import defaults, is_local, partition_per_core
 from tallyhouse.sources.files import Folder
 
 # Nothing is dropped for lateness, so state grows with the stream and must not live on the heap.
@@ -50,8 +50,8 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Look for new files `every` so often; without that, stop when those present are done.
 
-        State stays cut into as many parts as on the first start: the session's shuffle partitions
-        if it sets them, else one per core.
+        State stays cut into as many parts as on the first start: the session's shuffle partitions.
+        Only a local session that does not set them gets one per core.
         """
         trigger = (
             {"availableNow": True}
@@ -65,7 +65,8 @@ class StreamingJob(ABC):
             .foreachBatch(lambda rows, number: self.apply(rows, f"{number:09d}"))
             .trigger(**trigger)
         )
-        with defaults(stream.sparkSession, _STATE_ON_DISK | partition_per_core(self.spark)):
+        partitions = partition_per_core(self.spark) if is_local(self.spark) else {}
+        with defaults(stream.sparkSession, _STATE_ON_DISK | partitions):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

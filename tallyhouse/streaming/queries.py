@@ -2,6 +2,7 @@
 
 Tables and progress are stored under `out_dir`, by default a new folder in the session's shared
 one. Calling again with the same `out_dir` processes only the files that have been added since.
+`files_per_trigger` bounds a micro-batch; by default one takes all files that are present.
 """
 
 from __future__ import annotations
@@ -20,66 +21,101 @@ from tallyhouse.streaming.matching import ClickMatcher
 from tallyhouse.streaming.windows import ChannelActivity, UserSessions
 
 
-def stream_raw_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_raw_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
     """Stream the waiting ad-event files into raw and staging; return the staging table."""
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir, "ingest")
     job = RawIngest(Warehouse(out / "warehouse"), AD_EVENTS)
     if not job.staging.exists():
         job.raw.import_history(snapshot.raw(AD_EVENTS))
         job.staging.replace(snapshot.current(AD_EVENTS))
-    return job.catch_up(publish(snapshot, out / "landing", [AD_EVENTS]).stream(AD_EVENTS))
+    landing = publish(snapshot, out / "landing", [AD_EVENTS])
+    return job.catch_up(landing.stream(AD_EVENTS, files_per_trigger))
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_event_dedup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
     """Each ad event once, as it was first delivered."""
     job = FirstDeliveries(output_folder(spark, out_dir, "first-deliveries"), AD_EVENTS)
-    return job.catch_up(Snapshot(spark, data_dir).stream(AD_EVENTS))
+    stream = Snapshot(spark, data_dir).stream(AD_EVENTS, files_per_trigger=files_per_trigger)
+    return job.catch_up(stream)
 
 
 def stream_daily_campaign(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Live campaign-days that absorb late rows and corrections."""
     job = LiveCampaignDays(output_folder(spark, out_dir, "live-campaign-days"))
-    return job.catch_up(Snapshot(spark, data_dir).stream(*ACTIVITY))
+    stream = Snapshot(spark, data_dir).stream(*ACTIVITY, files_per_trigger=files_per_trigger)
+    return job.catch_up(stream)
 
 
 def stream_category_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Live conversions, buyers and revenue per product category and date."""
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir, "category-sales")
-    return LiveCategorySales(out, snapshot.current(PRODUCTS)).catch_up(snapshot.stream(CONVERSIONS))
+    stream = snapshot.stream(CONVERSIONS, files_per_trigger=files_per_trigger)
+    return LiveCategorySales(out, snapshot.current(PRODUCTS)).catch_up(stream)
 
 
 def stream_late_event_routing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The waiting ad events per campaign and date, apart from those that missed their day."""
     out = output_folder(spark, out_dir, "late-events")
     landing = publish(Snapshot(spark, data_dir), out / "landing", [AD_EVENTS])
-    return LateEventRouter(out).catch_up(landing.stream(AD_EVENTS))
+    return LateEventRouter(out).catch_up(landing.stream(AD_EVENTS, files_per_trigger))
 
 
 def stream_click_conversion_join(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Each conversion with its buyer's clicks on that campaign in the 24 hours before."""
     job = ClickMatcher(output_folder(spark, out_dir, "click-matches"))
-    return job.catch_up(Snapshot(spark, data_dir).stream(*ACTIVITY))
+    stream = Snapshot(spark, data_dir).stream(*ACTIVITY, files_per_trigger=files_per_trigger)
+    return job.catch_up(stream)
 
 
 def stream_channel_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Live impressions, clicks and their rate per channel, over 24 hours sliding by 6."""
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir, "channel-activity")
-    return ChannelActivity(out, snapshot.current(CAMPAIGNS)).catch_up(snapshot.stream(AD_EVENTS))
+    stream = snapshot.stream(AD_EVENTS, files_per_trigger=files_per_trigger)
+    return ChannelActivity(out, snapshot.current(CAMPAIGNS)).catch_up(stream)
 
 
 def stream_user_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Each user's ad events as visits that end after 30 minutes without any."""
     job = UserSessions(output_folder(spark, out_dir, "sessions"))
-    return job.catch_up(Snapshot(spark, data_dir).stream(AD_EVENTS))
+    stream = Snapshot(spark, data_dir).stream(AD_EVENTS, files_per_trigger=files_per_trigger)
+    return job.catch_up(stream)

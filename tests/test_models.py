@@ -6,12 +6,14 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.models import queries
 from tallyhouse.models.graph import MODELS
 from tallyhouse.models.warehouse import Warehouse
 from tallyhouse.plans.build import full_refresh
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.snapshot import Snapshot
-from tests.support import assert_matches_sql, assert_rows, at, write_tables
+from tallyhouse.sources.workspace import materialize
+from tests.support import assert_matches_sql, assert_rows, at, sql_result, write_tables
 
 OLD, NEW = at("2024-02-01"), at("2024-02-02")
 SUNDAY, MONDAY, LATER = at("2023-12-31 23:59:59"), at("2024-01-01"), at("2024-01-20")
@@ -125,10 +127,32 @@ def test_models_can_be_queried_in_sql(spark, warehouse):
     assert_rows(channels, [("Video", 2)])
 
 
-def test_marts_can_be_entered_in_the_catalog(spark, warehouse):
+def test_marts_can_be_entered_in_the_catalog_and_follow_rebuilds(spark, warehouse):
     warehouse.register_marts()
-    assert spark.table("marts_marketing.fct_campaign").count() == 2
     assert spark.table("marts_product.fct_product_sales").count() == 7
+    scorecard = materialize(warehouse.table("fct_campaign"))
+    for rows in (1, 0, 2):
+        warehouse.replace("fct_campaign", scorecard.limit(rows))
+        assert spark.table("marts_marketing.fct_campaign").count() == rows
+
+
+@pytest.mark.parametrize(
+    ("flat", "measure", "model", "total"),
+    [
+        (queries.channel_monthly, "monthly_impressions", "int_channel_performance", "impressions"),
+        (queries.platform_by_channel, "impressions", "int_platform_performance", "impressions"),
+        (queries.category_monthly, "monthly_conversions", "int_product_performance", "conversions"),
+    ],
+)
+def test_flat_tables_add_up_to_their_models(spark, shop_dirs, flat, measure, model, total):
+    data_dir = str(shop_dirs / "sf0.01")
+    expected = sum(sql_result(model, data_dir)[total].to_pylist())
+    assert flat(spark, data_dir).groupBy().sum(measure).first()[0] == expected
+
+
+@pytest.mark.parametrize("flat", [queries.product_monthly, queries.product_by_channel])
+def test_sales_without_a_platform_do_not_open_the_ad_events(spark, awkward_dir, flat):
+    assert not [name for name in flat(spark, awkward_dir).inputFiles() if "ad_events" in name]
 
 
 def test_a_rebuild_replaces_every_model(spark, folder, shop_dirs, awkward_dir):

@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
+from datetime import timedelta
+from uuid import NAMESPACE_OID, uuid5
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.datasets import AD_EVENTS, CONVERSIONS, DATASETS, PRODUCTS, USERS
-from tallyhouse.models.warehouse import Warehouse
-from tallyhouse.plans import hourly, incremental, merging, queries
+from tallyhouse.models import graph
+from tallyhouse.models.warehouse import Warehouse, derive_from_raw
+from tallyhouse.plans import build, hourly, incremental, merging, queries
+from tallyhouse.plans.drift import audit_drift
 from tallyhouse.plans.loading import Loader
 from tallyhouse.plans.publishing import publish
+from tallyhouse.plans.restating import Loads, Restater
 from tallyhouse.sources.landing import Batch, Landing, UnreadableBatchError
 from tallyhouse.sources.snapshot import Snapshot
-from tallyhouse.sources.workspace import small_frame
+from tallyhouse.sources.workspace import materialize, small_frame
 from tests.awkward import BATCHES, awkward_tables
-from tests.support import assert_matches_sql, assert_rows, at, write_batch, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    rows_read,
+    sql_result,
+    write_batch,
+    write_tables,
+)
 
+DAY = timedelta(days=1)
+INCREMENTAL = [*(model.name for model in graph.STAGING), graph.CAMPAIGN_DAYS]
 FIRST, SECOND = at("2024-01-01 06:00"), at("2024-01-02 06:00")
 TENT = ("p", "Tent", "Camping", 99.0)
 
@@ -130,6 +148,8 @@ def test_a_restatement_after_an_hourly_run_equals_a_full_build(
     landing = publish(snapshot, folder / "landing")
     keys = [batch.key for dataset in DATASETS for batch in landing.batches(dataset)]
     hourly.run_hourly(landing, warehouse, keys)
+    stale = {name: warehouse.table(name).toArrow() for name in INCREMENTAL}
+    drift = materialize(audit_drift(warehouse))
     tables = hourly.run_restatement(warehouse, since=BATCHES[0])
 
     rows = awkward_tables(seed=1)
@@ -139,3 +159,76 @@ def test_a_restatement_after_an_hourly_run_equals_a_full_build(
     )
     for name in ("stg_ad_events", "int_campaign_performance", "fct_campaign", "fct_product_sales"):
         assert_matches_sql(tables[name], name, everything)
+    fresh = {name: sql_result(name, everything) for name in INCREMENTAL}
+    differences = [row for name in INCREMENTAL for row in drift_of(name, stale[name], fresh[name])]
+    assert {row[3] for row in differences} == {"missing", "extra", "changed"}
+    assert_rows(drift, differences)
+    assert_rows(audit_drift(warehouse), [])
+
+
+def drift_of(name: str, stored: pa.Table, fresh: pa.Table) -> Iterator[tuple]:
+    old, new = (
+        {(row[table.column_names[0]], row.get("date")): row for row in table.to_pylist()}
+        for table in (stored, fresh)
+    )
+    for key in old.keys() | new.keys():
+        before, after = old.get(key, {}), new.get(key, {})
+        if before != after:
+            drift = "changed" if before and after else "extra" if before else "missing"
+            columns = [column for column in before if after and before[column] != after[column]]
+            gap = (after.get("revenue") or 0.0) - (before.get("revenue") or 0.0)
+            yield name, *key, drift, columns, gap
+
+
+def test_a_batch_counts_though_another_dataset_had_one_with_its_stamp(spark, tmp_path):
+    click = ("e", "u", "c", "click", FIRST, None, SECOND)
+    sale = ("v", "u", "p", "c", FIRST, 50.0, SECOND)
+    for number, sales in enumerate(([], [sale])):
+        waiting = {"landing_ad_events": [click], "landing_conversions": sales}
+        data = write_tables(tmp_path / str(number), **waiting)
+        days = queries.restate_campaign_daily(spark, data, str(tmp_path / "out"))
+    assert_rows(days.select("clicks", "conversions", "revenue"), [(1, 1, 50.0)])
+
+
+def test_a_batch_is_upserted_again_after_a_full_refresh(spark, tmp_path, warehouse):
+    old, new = (("v" + str(time), "u", "p", "c", time, 1.0, time) for time in (FIRST, SECOND))
+    data = write_tables(tmp_path / "data", raw_conversions=[old], landing_conversions=[new])
+    queries.incremental_staging_upsert(spark, data, str(tmp_path))
+    warehouse.replace("stg_conversions", Snapshot(spark, data).current(CONVERSIONS))
+    assert_rows(queries.incremental_staging_upsert(spark, data, str(tmp_path)), [old, new])
+
+
+def test_small_batches_do_not_make_runs_read_the_history(spark, tmp_path, landing, warehouse):
+    size, start = 120_000, at("2023-01-01")
+    history = [
+        (uuid5(NAMESPACE_OID, str(n)).hex, "u", "c", "click", start + n % 100 * DAY, "web", FIRST)
+        for n in range(size)
+    ]
+    campaigns = [(name, None, None, None, None, FIRST) for name in ("c", "d")]
+    data = write_tables(tmp_path / "data", raw_ad_events=history, raw_campaigns=campaigns)
+    hourly.adopt_history(Snapshot(spark, data), warehouse)
+    hourly.run_hourly(landing, warehouse, [])
+
+    moved = (history[0][0], "u", "d", "click", SECOND, "phone_app")
+    key = write_batch(tmp_path / "landing", AD_EVENTS, SECOND, [moved])
+    assert rows_read(spark, lambda: hourly.run_hourly(landing, warehouse, [key])) < size / 4
+    assert rows_read(spark, lambda: hourly.run_restatement(warehouse)) < size / 3
+    scorecard = warehouse.table("fct_campaign").select("campaign_id", "platform", "total_clicks")
+    assert_rows(scorecard, [("c", "web", size - 1), ("d", "phone_app", 1)])
+
+    raw = warehouse.raw(AD_EVENTS)
+    again = Restater(warehouse).absorb({AD_EVENTS: Loads(raw.loads(), raw.read_with_load())})
+    assert again == {AD_EVENTS: []}
+
+
+def test_a_failed_mart_is_named_and_kept_while_the_others_are_replaced(spark, tmp_path, warehouse):
+    marts = [graph.MODELS[name] for name in ("fct_product_sales", "fct_category_performance")]
+    data = write_tables(tmp_path / "data", raw_products=[(*TENT, FIRST)])
+    inputs = {n: derive_from_raw(Snapshot(spark, data), n) for mart in marts for n in mart.reads}
+    build.build_layers(warehouse, [marts], inputs)
+
+    doomed = replace(marts[0], build=lambda *_: spark.range(8).selectExpr("1 DIV (id - 7) AS id"))
+    emptied = {name: rows.limit(0) for name, rows in inputs.items()}
+    with pytest.raises(build.BuildError, match="could not build fct_product_sales$"):
+        build.build_layers(warehouse, [[doomed, marts[1]]], emptied)
+    assert [warehouse.table(mart.name).count() for mart in marts] == [1, 0]

@@ -15,26 +15,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.datasets import CONVERSIONS, PRODUCTS, USERS
 from tallyhouse.plans.publishing import publish
+from tallyhouse.sources import files
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.keyed import SIGN, KeyedTable
 from tallyhouse.sources.landing import Batch, Landing
 from tallyhouse.sources.snapshot import Snapshot
-from tallyhouse.sources.tables import DatedTable, RawTable, conform
-from tallyhouse.sources.workspace import (
-    collect_at_most,
-    materialize,
-    materialized,
-    shared_folder,
-    small_frame,
-)
-from tests.support import assert_rows, at, frame_of, write_batch, write_file, write_tables
+from tallyhouse.sources.tables import DatedTable, RawTable, SwappedTable, conform
+from tallyhouse.sources.workspace import materialize, materialized, shared_folder, small_frame
+from tests.support import SCHEMAS, assert_rows, at, frame_of, write_batch, write_file, write_tables
 
 PAIRS = "key string, value bigint"
 
 
 @pytest.fixture(params=["spark", "at_scale"])
 def table(request, tmp_path) -> KeyedTable:
-    """A keyed table with a plain base, then one with a bucketed base."""
+    """A keyed table whose changes are broadcast, then one whose changes are shuffled."""
     folder = Folder(request.getfixturevalue(request.param), str(tmp_path))
     return KeyedTable(folder, PAIRS, ["key"], max_changes=2)
 
@@ -214,7 +209,64 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert not file.exists()
 
 
-def test_a_summary_that_is_too_large_is_an_error(spark):
-    assert len(collect_at_most(spark.range(3), 3)) == 3
-    with pytest.raises(ValueError, match="at most 2 rows"):
-        collect_at_most(spark.range(3), 2)
+def test_labels_outlive_folds_but_not_a_rebuild_and_copies_stay_few(spark, folder):
+    table = KeyedTable(folder, PAIRS, ["key"], max_changes=1)
+    one = small_frame(spark, [("a", 1)], PAIRS)
+    for label in "1234561":
+        table.accumulate(one, label, count="value")
+        assert len(folder.names()) <= 4
+    assert_rows(table.read(), [("a", 6)])
+    table.replace(one)
+    table.accumulate(one, "6", count="value")
+    assert_rows(table.read(), [("a", 2)])
+
+
+def test_parts_of_another_run_are_listed_but_not_removed(spark, folder, monkeypatch):
+    table, one = KeyedTable(folder, PAIRS, ["key"]), small_frame(spark, [("a", 1)], PAIRS)
+    table.replace(one)
+    [foreign] = folder.names()
+    monkeypatch.setattr(files, "_MADE_HERE", set())
+    for _ in range(3):
+        table.replace(one)
+    assert len(folder.names()) == 3 and (folder / foreign).path in table.obsolete_folders()
+
+
+def test_changes_are_known_only_if_every_write_noted_what_it_replaced(spark, folder):
+    table = KeyedTable(folder, PAIRS, ["key"])
+    table.replace(small_frame(spark, [("a", 1)], PAIRS))
+    start = table.version()
+    table.keep_greatest(small_frame(spark, [("a", 2)], PAIRS), ["value"])
+    assert_rows(table.changes_since(start), [("a", 1, -1), ("a", 2, 1)])
+    assert table.changes_since(0) is None
+    table.upsert(small_frame(spark, [("a", 3)], PAIRS))
+    assert table.changes_since(start) is None
+
+
+def test_a_swapped_table_keeps_its_contents_through_a_failed_write(spark, folder):
+    table = SwappedTable(folder)
+    for size in (1, 2, 3):
+        before = table.replace(spark.range(size))
+    with pytest.raises(PySparkException):
+        table.replace(spark.range(8).selectExpr("1 DIV (id - 7) AS id"))
+    assert table.read().count() == 3
+    table.replace(spark.range(4))
+    assert (before.count(), table.read().count(), len(folder.names())) == (3, 4, 2)
+
+
+def test_an_untyped_column_of_nulls_is_read_as_declared(folder, tmp_path):
+    batch, tent = Batch(PRODUCTS, at("2024-01-01")), ("p", "Tent", "Camping", 9.0)
+    untyped = {"product_id": pa.string(), **dict.fromkeys(PRODUCTS.attributes, pa.null())}
+    write_file(tmp_path / batch.key, pa.schema(untyped), [("q", None, None, None)])
+    write_batch(tmp_path, PRODUCTS, at("2024-01-02"), [tent])
+    assert Landing(folder).faults([batch]) == {}
+    expected = [("q", None, None, None, batch.at), (*tent, at("2024-01-02"))]
+    assert_rows(Landing(folder).read_all(PRODUCTS), expected)
+
+
+@pytest.mark.parametrize("incomplete", ["0", "1"])
+def test_every_file_of_a_batch_must_have_all_columns(folder, tmp_path, incomplete):
+    batch, schema = Batch(PRODUCTS, at("2024-01-01")), SCHEMAS["raw_products"]
+    for name in "01":
+        columns = schema.remove(3) if name == incomplete else schema
+        write_file(tmp_path / batch.key / name, columns, [])
+    assert Landing(folder).faults([batch]) == {batch: f"missing column price in {incomplete}"}

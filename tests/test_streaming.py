@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -90,6 +92,28 @@ def test_cuts_restarts_and_a_crash_do_not_change_the_result(spark, tmp_path, awk
     assert_matches_sql(result, name, awkward_dir)
 
 
+def test_first_deliveries_do_not_depend_on_the_file_order(spark, tmp_path, awkward_dir, caplog):
+    for number, loads in enumerate(reversed(IN_ORDER)):
+        rows = [row for row in TABLES["raw_ad_events"] if row[-1] in loads]
+        deliver(tmp_path, AD_EVENTS, str(number), rows)
+        os.utime(tmp_path / raw_table_name(AD_EVENTS) / f"{number}.parquet", (0, number + 1))
+    run = partial(queries.stream_event_dedup, spark, str(tmp_path), str(tmp_path / "out"))
+    assert_matches_sql(run(files_per_trigger=1), "stream_event_dedup", awkward_dir)
+    assert "older load" not in caplog.text
+
+    too_late = (*TABLES["raw_ad_events"][0][:-1], at("2020-01-01"))
+    deliver(tmp_path, AD_EVENTS, "straggler", [too_late])
+    assert_matches_sql(run(), "stream_event_dedup", awkward_dir)
+    assert "1 ids were passed on before an older load" in caplog.text
+    job = FirstDeliveries(Folder(spark, str(tmp_path / "out")), AD_EVENTS)
+    assert_rows(job.overtaken.read(), [too_late])
+
+
+def test_published_batches_are_streamed_oldest_first(spark, awkward_dir):
+    counts = queries.stream_late_event_routing(spark, awkward_dir, files_per_trigger=2)
+    assert_matches_sql(counts, "stream_late_event_routing", awkward_dir)
+
+
 def publish_events(landing: Path, batches: list) -> None:
     for batch in batches:
         rows = [row[:-1] for row in TABLES["landing_ad_events"] if row[-1] == batch]
