@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.workspace import shared_folder
+from tallyhouse.sources.workspace import supply_library
 
 Columns = Mapping[str, Any]
 
 BATCH_BYTES = 4 << 20
 
-_PACKAGE = Path(__file__).parent.parent
-_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
-
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -32,7 +25,7 @@ def map_partitions(
 
     A batch is never empty, and holds at most `BATCH_BYTES` or else a single row.
     """
-    _supply_package(rows.sparkSession)
+    supply_library(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -59,22 +52,6 @@ def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
-def _supply_package(spark: SparkSession) -> None:
-    """Let executors import this library. One that runs from an archive was submitted with it."""
-    context = spark.sparkContext
-    if context in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    folder = shared_folder(spark).scratch_until_exit()
-    name = f"{_PACKAGE.name}{Path(folder.path).name}.zip"
-    folder.write_bytes(name, content.getvalue())
-    context.addPyFile((folder / name).uri)
-    _supplied_contexts.add(context)
-
-
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Strings or binaries as their joined bytes and the bounds between them, without a copy."""
     wide = values.cast(pa.large_binary())
@@ -91,7 +68,8 @@ def flat_numbers(values: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray, n
 
 def as_binaries(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The runs of `numbers` between `bounds`, each packed into one binary value."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * numbers.itemsize), pa.py_buffer(numbers)]
+    offsets = bounds.astype(np.int64) * numbers.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 

@@ -74,7 +74,8 @@ def _leftover_tiles(placed: DataFrame, store: Store) -> DataFrame:
     rows = placed.join(store(buckets.where("strays > 0").dropDuplicates(["items"])), "bucket")
 
     def seat(row: Column, column: Column, probe: bool) -> Column:
-        return F.struct(F.xxhash64("bucket", row, column).alias("tile"), F.lit(probe).alias("probe"))
+        tile = F.xxhash64("bucket", row, column)
+        return F.struct(tile.alias("tile"), F.lit(probe).alias("probe"))
 
     strays, size = F.col("strays"), F.col("size")
     as_probe = F.transform(_all_parts(size), lambda part: seat(_own_part(strays), part, True))

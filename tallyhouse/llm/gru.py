@@ -6,6 +6,7 @@ per direction, and the recurrent ones a further slice per gate: update, reset an
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,12 +43,13 @@ def label_positions(network: Network, windows: np.ndarray) -> np.ndarray:
     """Probabilities of shape (label, position, window); 0 at padding."""
     states = np.empty((2, *windows.shape, network.recurrent.shape[-1]), network.inputs.dtype)
     for direction, order in enumerate(_DIRECTIONS):
-        for target, step in zip(states[direction, order], _scan(network, direction, windows[order])):
+        steps = _scan(network, direction, windows[order])
+        for target, step in zip(states[direction, order], steps):
             target[:] = step.state
     return _softmax(network, states, windows)
 
 
-def _scan(network: Network, direction: int, windows: np.ndarray):
+def _scan(network: Network, direction: int, windows: np.ndarray) -> Iterator[_Step]:
     inputs, recurrent = network.inputs[direction], network.recurrent[direction]
     state = np.zeros((windows.shape[1], recurrent.shape[-1]), inputs.dtype)
     for symbols in windows:
@@ -121,9 +123,7 @@ def _backpropagate(
     )
 
 
-def fit(
-    windows: np.ndarray, labels: np.ndarray, *, hidden: int, steps: int, seed: int
-) -> Network:
+def fit(windows: np.ndarray, labels: np.ndarray, *, hidden: int, steps: int, seed: int) -> Network:
     """Adam on random batches of the windows, with a step size that falls to zero."""
     random = np.random.default_rng(seed)
     network = new_network(labels.max() + 1, hidden, random)

@@ -72,7 +72,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     or one with a null id, and no column but `text` affects a prediction.
     """
     if model.network is None:
-        return docs.select(doc_id(), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+        return docs.select(doc_id()).withColumns(unknown)
 
     def predict(batch: pa.RecordBatch) -> Columns:
         pooled = _pooled_probabilities(model.network, batch["text"])

@@ -69,7 +69,7 @@ class Lexicon:
         return counts
 
     def smoothed_totals(self) -> tuple[float, float]:
-        """The counts, each plus a half, of all tokens and of the rare words; both with the unknown."""
+        """The counts, each plus a half, of all tokens and of the rare words, unknown included."""
         total = self.n_tokens + 0.5 * (self.n_distinct + 1)
         own = self.counts[(self.symbols != _RARE) & (self.counts > 0)]
         return total, total - (own + 0.5).sum()
@@ -128,7 +128,8 @@ def score_texts(docs: DataFrame, model: MarkovLanguageModel) -> DataFrame:
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     score = partial(_score, model.lexicon, model.tables)
     with scratch_tables(docs.sparkSession) as store:
-        scored = map_batches(docs.select(doc_id(), whole_text()), score, f"{schema}, others array<long>")
+        texts = docs.select(doc_id(), whole_text())
+        scored = map_batches(texts, score, f"{schema}, others array<long>")
         scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
         # So far every word outside the lexicon was taken for unknown, with a count of one half.
         found = (
@@ -163,7 +164,8 @@ def _split_vocabulary(
     totals = counts.agg(or_zero(F.sum("n")), F.count("*"), or_zero(F.sum(ends)))
     n_tokens, n_distinct, n_ends = totals.first()
     words, is_frequent = counts.where("word IS NOT NULL"), F.col("n") > frequent_share * n_tokens
-    frequent = words.where(is_frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    commonest_first = [("n", "descending"), ("word", "ascending")]
+    frequent = words.where(is_frequent).toArrow().sort_by(commonest_first)
 
     word_counts = frequent["n"].to_numpy()
     n_emitted = np.count_nonzero(word_counts[:emitted_words] >= _MIN_SYMBOL_COUNT)
@@ -183,7 +185,8 @@ def _first_guess(symbol_counts: np.ndarray, states: int, seed: int) -> hmm.Table
     """Lasting states that each distort the unigram model at random, so that they soon part ways."""
     noise = np.random.default_rng(seed).lognormal(0, 1, (len(symbol_counts), states))
     staying = np.eye(states) * states
-    return hmm.Tables(np.ones(states), staying, symbol_counts[:, None] * noise).normalised(_PSEUDO_COUNT)
+    counts = hmm.Tables(np.ones(states), staying, symbol_counts[:, None] * noise)
+    return counts.normalised(_PSEUDO_COUNT)
 
 
 def _summed_counts(sequences: DataFrame, tables: hmm.Tables) -> hmm.Tables:

@@ -106,7 +106,9 @@ def _sign(resemblance: Resemblance, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _confirm(docs: DataFrame, resemblance: Resemblance, store: Store, tiles: DataFrame) -> DataFrame:
+def _confirm(
+    docs: DataFrame, resemblance: Resemblance, store: Store, tiles: DataFrame
+) -> DataFrame:
     def seats(batch: pa.RecordBatch) -> Iterator[_Seat]:
         sets = minhash.shingle_sets(batch["text"], resemblance.shingle_words)
         return map(_Seat, *(batch[name].to_pylist() for name in ("tile", "probe", "group")), sets)

@@ -199,7 +199,8 @@ def _thresholds(
     nearest = F.coalesce(*scopes)
     least_spreads = F.create_map(*(F.lit(part) for r in rules for part in (r.name, r.least_spread)))
     margin = reach * F.greatest(nearest["upper"] - nearest["lower"], least_spreads[F.col("rule")])
-    limits = F.struct(*named({"least": nearest["lower"] - margin, "most": nearest["upper"] + margin}))
+    least, most = nearest["lower"] - margin, nearest["upper"] + margin
+    limits = F.struct(least.alias("least"), most.alias("most"))
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", limits)))
     return groups.groupBy("peers").agg(by_rule.alias("limits"))
 

@@ -40,7 +40,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -89,11 +90,10 @@ def find_secrets(
 
 
 def trigram_postings(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
-    """The inverted index: a row of `trigram` and `key` for every three bytes of lower-cased text."""
+    """The inverted index: rows of `trigram`, three bytes of lower-cased text, and `key`."""
     # Binding the key keeps it from being computed again at every position.
-    lowered = keyed_texts(docs).select(
-        let(F.col("key"), lambda key: key).alias("key"), F.lower("text").cast("binary").alias("data")
-    )
+    key = let(F.col("key"), lambda bound: bound).alias("key")
+    lowered = keyed_texts(docs).select(key, F.lower("text").cast("binary").alias("data"))
     starts = F.when(F.length("data") >= 3, F.sequence(F.lit(1), F.length("data") - 2))
     trigram = F.substring("data", "start", 3).cast("string").alias("trigram")
     found = lowered.withColumn("start", F.explode(starts)).select(trigram, "key")
@@ -111,7 +111,8 @@ def _candidates(postings: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
 def _is_satisfied(query: Query | str) -> Column:
     if isinstance(query, str):
         return F.array_contains("trigrams", query)
-    return reduce(operator.and_ if query.needs_all else operator.or_, map(_is_satisfied, query.parts))
+    combine = operator.and_ if query.needs_all else operator.or_
+    return reduce(combine, map(_is_satisfied, query.parts))
 
 
 def _spans(suspects: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:

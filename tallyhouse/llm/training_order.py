@@ -144,9 +144,12 @@ def _encoded_ranges(docs: DataFrame, rank_file: bytes, dtype: str) -> DataFrame:
             ids, bounds = codec.encode(batch["text"])
             ids = np.insert(ids.astype(dtype), bounds[1:], codec.size)
             bounds = bounds + np.arange(len(bounds))
-            starts = so_far + bounds[:-1]
-            yield {"doc_id": batch["doc_id"], "start": starts, "ids": as_binaries(ids, bounds),
-                   "length": np.diff(bounds)}
+            yield {
+                "doc_id": batch["doc_id"],
+                "start": so_far + bounds[:-1],
+                "length": np.diff(bounds),
+                "ids": as_binaries(ids, bounds),
+            }
             so_far += len(ids)
 
     # The input partition spreads the repeats of one row; their order makes no difference.

@@ -25,7 +25,8 @@ _LOWERING = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def prose(seed: int, n_words: int, letters: str = string.ascii_lowercase) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(n_words))
+    words = ("".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def with_word(text: str, position: int, word: str) -> str:
@@ -69,7 +70,8 @@ def data_folder(
     spark: SparkSession, path, rows: Iterable[Sequence], items: Iterable[Sequence] = ()
 ) -> str:
     corpus(spark, rows).write.parquet(f"{path}/documents.parquet")
-    small_frame(spark, items, "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    benchmark = small_frame(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 

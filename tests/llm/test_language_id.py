@@ -14,7 +14,8 @@ from tests.llm.corpora import ODD_ROWS, corpus, data_folder, prose
 from tests.support import assert_rows, rows_of
 
 ALPHABETS = {"aa": "abcdefghijklmnop", "zz": "klmnopqrstuvwxyzäö"}
-LABELLED = [(n, prose(n, 40, ALPHABETS[lang]), lang) for n, lang in enumerate(["aa"] * 30 + ["zz"] * 3)]
+LABELS = ["aa"] * 30 + ["zz"] * 3
+LABELLED = [(n, prose(n, 40, ALPHABETS[lang]), lang) for n, lang in enumerate(LABELS)]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +26,7 @@ def model(spark):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    network = gru.Network(*(3.0 * weights.astype(float) for weights in gru.new_network(3, 4, random)))
+    network = gru.Network(*(3.0 * each.astype(float) for each in gru.new_network(3, 4, random)))
     windows, labels = random.integers(5, size=(7, 6)), random.integers(3, size=6)
     windows[4:, 2] = gru.PAD
 
@@ -35,7 +36,8 @@ def test_gradients_equal_finite_differences():
 
     for name, slope in gru.gradients(network, windows, labels)._asdict().items():
         step = 1e-6 * random.normal(size=slope.shape)
-        above, below = (network._replace(**{name: getattr(network, name) + s}) for s in (step, -step))
+        weights = getattr(network, name)
+        above, below = (network._replace(**{name: weights + shift}) for shift in (step, -step))
         assert (loss(above) - loss(below)) / 2 == pytest.approx((slope * step).sum(), rel=1e-5)
 
 
@@ -43,7 +45,7 @@ def test_a_position_sees_both_sides_but_no_padding():
     network = gru.new_network(2, 8, np.random.default_rng(0))
     windows = np.array([[1, 2, 3], [9, 2, 3], [1, 2, 9]]).T
     plain = gru.label_positions(network, windows)
-    padded = gru.label_positions(network, np.pad(windows, ((0, 5), (0, 0)), constant_values=gru.PAD))
+    padded = gru.label_positions(network, np.vstack([windows, np.full((5, 3), gru.PAD)]))
     assert len(set(plain[0, 1])) == 3
     assert np.allclose(padded[:, :3], plain) and not padded[:, 3:].any()
 

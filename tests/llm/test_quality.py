@@ -59,7 +59,7 @@ def test_a_text_is_judged_by_its_peers_or_else_by_its_language(at_scale):
 
 def test_merged_sketches_give_the_quartiles_of_the_whole(spark):
     values = np.random.default_rng(0).lognormal(size=2_001)
-    rows = small_frame(spark, [(n % 7, value) for n, value in enumerate(values)], "peers int, x double")
+    rows = small_frame(spark, [(n % 7, x) for n, x in enumerate(values)], "peers int, x double")
     sketches = quality.sketch(rows, [quality.Rule("x", "x", 0)])
     found = quality.quartiles(sketches, F.lit(True)).first()
     expected = np.quantile(values, [0.25, 0.75])
@@ -70,7 +70,8 @@ def test_labelled_junk_goes_and_clean_documents_stay(spark, shop_dirs):
     labels = pq.read_table(shop_dirs / "sf0.01/labels.parquet").to_pydict()
     is_clean = dict(zip(labels["doc_id"], labels["quality"]))
     verdicts = queries.quality_verdicts(spark, str(shop_dirs / "sf0.01")).where("n_words >= 50")
-    right = [row.kept == is_clean[row.doc_id] for row in verdicts.collect() if row.doc_id in is_clean]
+    labelled = [row for row in verdicts.collect() if row.doc_id in is_clean]
+    right = [row.kept == is_clean[row.doc_id] for row in labelled]
     assert np.mean(right) > 0.99
 
 

@@ -63,7 +63,7 @@ def test_the_sequences_in_stream_order_are_the_documents(written, rank_path):
     assert set(sequences[order[-1]][lengths[order[-1]] - 1 :]) == {codec.size}
 
     owners = np.repeat(np.arange(len(ids)), [len(each) for each in documents])
-    expected = [[ids[n] for n in np.unique(owners[at : at + 128])] for at in range(0, len(owners), 128)]
+    expected = [[ids[n] for n in np.unique(owners[at:][:128])] for at in range(0, len(owners), 128)]
     assert index["doc_ids"].take(order).to_pylist() == expected
 
 
