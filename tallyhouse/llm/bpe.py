@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from base64 import b64decode
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -10,14 +9,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.batches import Columns, flat_bytes, flat_numbers, map_batches
+from tallyhouse.llm.batches import Columns, as_binaries, flat_bytes, flat_numbers, map_batches
 from tallyhouse.llm.corpus import doc_id, whole_text
 from tallyhouse.llm.pretokens import split_pretokens
 from tallyhouse.llm.transducer import MergeTransducer, decode_utf8
 
-_REMEMBERED_PRETOKENS = 1 << 19
 _IDS_PER_CHUNK = 4_096
 
 
@@ -30,23 +29,24 @@ class Codec:
         self.size = max(self.ranks.values()) + 1
         self.transducer = MergeTransducer(self.ranks)
         by_id = {rank: token for token, rank in self.ranks.items()}
-        unknown = "\N{REPLACEMENT CHARACTER}".encode()
-        self._tokens = pa.array([by_id.get(n, unknown) for n in range(self.size + 1)], "large_binary")
-        self._packed_ids = lru_cache(_REMEMBERED_PRETOKENS)(self._encode_pretoken)
+        self._tokens = pa.array(map(by_id.get, range(self.size + 1)), pa.large_binary())
+        self._spellings = self._tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode())
+        self._own_ids = as_binaries(np.arange(self.size, dtype=np.intc), np.arange(self.size + 1))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of each text among them."""
+        """The ids of all texts, and the bounds of each text among them.
+
+        In a rank file, a pre-token that is listed is that token, whatever the merges would make.
+        """
         pretokens, text_bounds = split_pretokens(texts)
         coded = pretokens.dictionary_encode()
-        packed = pa.array(map(self._packed_ids, coded.dictionary.to_pylist()), pa.large_binary())
-        ids, pretoken_bounds = flat_numbers(packed.take(coded.indices), np.intc)
+        listed = pc.index_in(coded.dictionary, self._tokens).fill_null(-1).to_numpy()
+        merged = self.transducer.encode(coded.dictionary.filter(listed < 0))
+        sources = np.where(listed < 0, self.size - 1 + np.cumsum(listed < 0), listed)
+        packed = pa.concat_arrays([self._own_ids, merged]).take(sources[coded.indices.to_numpy()])
+        ids, pretoken_bounds = flat_numbers(packed, np.intc)
         return ids, pretoken_bounds[text_bounds]
 
-    def _encode_pretoken(self, pretoken: bytes) -> bytes:
-        """In a rank file, a pre-token that is listed is that token, whatever the merges make."""
-        listed = self.ranks.get(pretoken)
-        return array("i", self.transducer.encode(pretoken) if listed is None else [listed]).tobytes()
-
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The text of each run of ids."""
         data, offsets = self._bytes_of(ids)
@@ -62,7 +62,8 @@ class Codec:
         return decode_utf8(self._bytes_of(np.asarray(ids, np.int64))[0].tobytes() for ids in chunks)
 
     def _bytes_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return flat_bytes(self._tokens.take(np.where((ids < 0) | (ids > self.size), self.size, ids)))
+        is_known = (ids >= 0) & (ids < self.size)
+        return flat_bytes(self._spellings.take(np.where(is_known, ids, self.size)))
 
 
 @lru_cache(maxsize=1)

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
-from itertools import pairwise, takewhile
+from itertools import pairwise
 from math import inf
+from os.path import commonprefix
 
-_REMEMBERED_ARCS = 1 << 18
+import numpy as np
+import pyarrow as pa
+
+from tallyhouse.llm.batches import as_binaries, flat_bytes, flat_numbers
+
+# The input symbol that follows the last byte.
+END = 256
+
+_REMEMBERED_STATES = 400_000
+_REMEMBERED_MERGES = 100_000
 
 
 class MergeTransducer:
@@ -20,39 +31,86 @@ class MergeTransducer:
     are the state. A later byte reaches back only through a chain of merges of rising rank, which
     bounds the lookahead by the vocabulary and not by the input.
 
-    Arcs are determinised on first use, and the least recently used are forgotten.
+    Arcs are determinised on first use and entered in a table, which is emptied when it grows large.
     """
 
-    START = b""
-
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._unfinished = {token[:end] for token in ranks for end in range(len(token))}
-        self.arc = lru_cache(_REMEMBERED_ARCS)(self._determinise)
-        self.final_output = lru_cache(_REMEMBERED_ARCS)(self._merge)
-
-    def encode(self, data: bytes) -> list[int]:
-        arc, state, ids = self.arc, self.START, []
-        for byte in data:
-            written, state = arc(state, byte)
-            ids += written
-        ids += self.final_output(state)
-        return ids
-
-    def _determinise(self, state: bytes, byte: int) -> tuple[tuple[int, ...], bytes]:
-        """The ids that no further input can change, and the next state."""
-        pending = state + bytes([byte])
+        self._merged = lru_cache(_REMEMBERED_MERGES)(self._merge)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start a sparse table, in which 0 marks what is not determinised yet.
+
+        A state is the place of a block that maps a symbol's high bits to the place of another
+        block, which maps its low four bits to the number of an arc.
+        """
+        self._table = array("i", [0] * 16)
+        self._pending: dict[int, bytes] = {}
+        self._states: dict[bytes, int] = {}
+        self._targets = array("i", [0])
+        self._written, self._written_bounds = array("i"), array("q", [0, 0])
+
+    def encode(self, inputs: pa.Array) -> pa.Array:
+        """Run all byte strings side by side; each result holds its ids as packed C integers."""
+        if len(self._pending) > _REMEMBERED_STATES:
+            self._forget()
+        data, bounds = flat_bytes(inputs)
+        symbols = np.insert(data.astype(np.int16), bounds[1:], END)
+        bounds = bounds + np.arange(len(bounds))
+        path = np.empty(len(symbols), np.intc)
+        places, states = bounds[:-1], np.full(len(inputs), self._state(b""))
+        while len(places):
+            read = symbols[places]
+            arcs = path[places] = self._arcs(states, read)
+            places, states = places[read != END] + 1, np.take(self._targets, arcs[read != END])
+        outputs = as_binaries(np.array(self._written), np.array(self._written_bounds))
+        ids, offsets = flat_numbers(outputs.take(path), np.intc)
+        return as_binaries(ids, offsets[bounds])
+
+    def _arcs(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        arcs = np.take(self._table, np.take(self._table, states + (symbols >> 4)) + (symbols & 15))
+        missing = np.flatnonzero(arcs == 0)
+        if len(missing):
+            for state, symbol in set(zip(states[missing].tolist(), symbols[missing].tolist())):
+                self._add_arc(state, symbol)
+            arcs[missing] = self._arcs(states[missing], symbols[missing])
+        return arcs
+
+    def _new_block(self, length: int) -> int:
+        self._table.frombytes(bytes(length * self._table.itemsize))
+        return len(self._table) - length
+
+    def _state(self, pending: bytes) -> int:
+        if pending not in self._states:
+            self._states[pending] = self._new_block((END >> 4) + 1)
+            self._pending[self._states[pending]] = pending
+        return self._states[pending]
+
+    def _add_arc(self, state: int, symbol: int) -> None:
+        written, pending = self.determinise(self._pending[state], symbol)
+        high, low = divmod(symbol, 16)
+        block = self._table[state + high] = self._table[state + high] or self._new_block(16)
+        self._table[block + low] = len(self._targets)
+        self._targets.append(self._state(pending))
+        self._written.extend(written)
+        self._written_bounds.append(len(self._written))
+
+    def determinise(self, pending: bytes, symbol: int) -> tuple[tuple[int, ...], bytes]:
+        """The ids that no further input can change, and the bytes that are pending after them."""
+        if symbol == END:
+            return self._merged(pending), b""
+        pending += bytes([symbol])
         if pending in self._unfinished:
             return (), pending
         starts = (at for at in range(1, len(pending) + 1) if pending[at:] in self._unfinished)
-        guesses = [self.final_output(pending[:at]) for at in starts]
-        agreed = takewhile(lambda ids: len(set(ids)) == 1, zip(*guesses))
-        written = tuple(ids[0] for ids in agreed)
+        written = commonprefix([self._merged(pending[:at]) for at in starts])
         return written, pending[sum(map(self._lengths.get, written)) :]
 
     def _merge(self, pending: bytes) -> tuple[int, ...]:
-        """What a state writes if the input ends: merge the pair of least rank, leftmost first."""
+        """Merge the pair of least rank, the leftmost of equals, for as long as there is one."""
         parts = [pending[at : at + 1] for at in range(len(pending))]
         while len(parts) > 1:
             ranks = [self._ranks.get(left + right, inf) for left, right in pairwise(parts)]
@@ -92,7 +150,7 @@ def decode_utf8(chunks: Iterable[bytes]) -> Iterator[str]:
 
 
 def _unfinished_bytes(data: bytes) -> int:
-    """Run the machine whose state is the bytes still expected. It forgets all but the last three."""
+    """Run the machine whose state is the bytes still expected. Only the last three can matter."""
     expected, held = (), 0
     for byte in data[-3:]:
         if expected and byte in expected[0]:

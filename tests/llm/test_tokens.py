@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import codecs
 import hashlib
-import json
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +35,7 @@ TRICKY = [
     "\U00016ea0\U000323b0x",
 ]
 FRAGMENTS = st.sampled_from([*"'strevmld  \n\t \x1c1.é漢🙂", "'re", "'ll", "  "])
+TELLING_BYTES = st.sampled_from(b"a\x80\x9f\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff")
 EXAMPLES = settings(max_examples=300, deadline=None, database=None)
 
 
@@ -79,7 +79,7 @@ def test_pretokens_are_the_matches_of_the_pattern(texts):
 def test_counts_equal_the_tokenizers_library(spark, data_dir, rows):
     tokenizer = Tokenizer.from_file(queries.vocabulary_path(queries.COUNTING_VOCABULARY))
     counts = [len(tokenizer.encode(text or "", add_special_tokens=False)) for _, text in rows]
-    expected = [(id_, len((text or "").encode()), n, n > 512) for (id_, text), n in zip(rows, counts)]
+    expected = [(id_, len((t or "").encode()), n, n > 512) for (id_, t), n in zip(rows, counts)]
     assert_rows(queries.token_counts(spark, data_dir).drop("n_whole_tokens"), expected)
 
 
@@ -101,7 +101,9 @@ def test_a_tokenizer_that_splits_differently_is_refused(spark):
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, data_dir, rows, codec):
     encode = library_encoding(codec.ranks).encode_ordinary
     encoded = ((id_, text or "", encode(text or "")) for id_, text in rows)
-    expected = [(id_, len(ids), sha256(",".join(map(str, ids))), sha256(t)) for id_, t, ids in encoded]
+    expected = [
+        (id_, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for id_, text, ids in encoded
+    ]
     assert_rows(queries.token_round_trips(spark, data_dir), expected)
 
 
@@ -129,19 +131,20 @@ def test_the_transducer_merges_as_tiktoken_under_any_ranks(tokens, text):
     listed = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
     ranks = {token: rank for rank, token in enumerate(listed)}
     expected = library_encoding(ranks, ".+").encode_ordinary(text)
-    assert MergeTransducer(ranks).encode(text.encode()) == expected
+    [packed] = MergeTransducer(ranks).encode(pa.array([text])).to_pylist()
+    assert list(np.frombuffer(packed, np.intc)) == expected
 
 
 @pytest.mark.parametrize("unit", ["a", "-", " ", "ab", "inter", "漢字", "0123456789"])
 def test_the_lookahead_does_not_grow_with_the_input(codec, unit):
-    state = MergeTransducer.START
+    state = b""
     for byte in (unit * 2_000).encode():
-        _, state = codec.transducer.arc(state, byte)
+        _, state = codec.transducer.determinise(state, byte)
         assert len(state) <= 100
 
 
 @EXAMPLES
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x9f\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff")).map(bytes)))
+@given(st.lists(st.lists(TELLING_BYTES).map(bytes)))
 def test_any_cut_of_any_bytes_decodes_as_the_whole(chunks):
     assert "".join(decode_utf8(chunks)) == codecs.decode(b"".join(chunks), errors="replace")
 
