@@ -15,7 +15,7 @@ from tallyhouse.sources.workspace import supply_library
 
 Columns = Mapping[str, Any]
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def map_partitions(

@@ -25,7 +25,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     is_word = pc.not_equal(parts.values, "")
     coded = parts.values.filter(is_word).dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
+    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)
     bounds = bounds_of(is_word.to_numpy(zero_copy_only=False))[parts.offsets.to_numpy()]
     return hashes[coded.indices.to_numpy()], bounds
