@@ -40,6 +40,10 @@ class Warehouse:
         self.spark = folder.spark
         self.folder = folder
         self.raw_folder = folder / "raw"
+        self._staging = {
+            dataset: KeyedTable.of(dataset, self._location(name))
+            for name, dataset in _STAGED.items()
+        }
         self.campaign_days = DatedTable(self._location(CAMPAIGN_DAYS), campaign_day_schema())
         self.platform_votes = KeyedTable(
             folder / "intermediate" / "platform_votes",
@@ -52,7 +56,7 @@ class Warehouse:
         return RawTable(self.raw_folder / raw_table_name(dataset), dataset)
 
     def staging(self, dataset: Dataset) -> KeyedTable:
-        return KeyedTable.of(dataset, self._location(staging_name(dataset)))
+        return self._staging[dataset]
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole contents of a stored model, and return the stored rows."""

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import ACTIVITY, LOADED_AT, Dataset
+from tallyhouse.datasets import ACTIVITY, DATASETS, LOADED_AT, Dataset
 from tallyhouse.functions.times import key_time_text
 from tallyhouse.models.warehouse import Warehouse
 from tallyhouse.plans import incremental
@@ -34,6 +34,12 @@ class Loads(NamedTuple):
         return cls([row.load for row in rows.select("load").distinct().collect()], rows)
 
 
+class _Progress(NamedTuple):
+    origin: int
+    version: int
+    loads: list[str]
+
+
 class Restater:
     """Restates one warehouse. All that it remembers is stored there."""
 
@@ -46,19 +52,15 @@ class Restater:
 
     def absorb(self, offered: Mapping[Dataset, Loads]) -> dict[Dataset, list[str]]:
         """Merge the new loads into staging, however old, and restate; return these loads."""
-        last = self._last_record()
-        new = {
-            dataset: sorted(set(loads.names) - set(last["loads"].get(dataset.name, ())))
-            for dataset, loads in offered.items()
-        }
+        progress = {dataset: self._progress(dataset) for dataset in {*offered, *ACTIVITY}}
+        new = {each: sorted({*offered[each].names} - {*progress[each].loads}) for each in offered}
 
         def stage(dataset: Dataset) -> None:
             rows = offered[dataset].rows.where(F.col("load").isin(new[dataset]))
             self.warehouse.staging(dataset).keep_greatest(rows, dataset.precedence)
 
         def changes(dataset: Dataset) -> DataFrame | None:
-            version = last["versions"].get(dataset.name, 0)
-            return self.warehouse.staging(dataset).changes_since(version)
+            return self.warehouse.staging(dataset).changes_since(progress[dataset].version)
 
         concurrently(self.warehouse.spark, stage, [dataset for dataset in new if new[dataset]])
         incremental.restate_dates_of(self.warehouse, list(map(changes, ACTIVITY)))
@@ -67,13 +69,17 @@ class Restater:
 
     def record(self, taken: Mapping[Dataset, Collection[str]]) -> None:
         """Note that staging holds these loads too, and that the campaign-days are level with it."""
-        loads = self._last_record()["loads"]
-        for dataset, names in taken.items():
-            loads[dataset.name] = sorted({*loads.get(dataset.name, ()), *names})
-        versions = {each.name: self.warehouse.staging(each).version() for each in ACTIVITY}
-        name = f"{len(self._records.names()):09d}.json"
-        self._records.write_record(name, {"loads": loads, "versions": versions})
-
-    def _last_record(self) -> dict:
-        names = self._records.names()
-        return self._records.read_record(names[-1]) if names else {"loads": {}, "versions": {}}
+        record = {}
+        for dataset in DATASETS:
+            staging = self.warehouse.staging(dataset)
+            loads = sorted({*self._progress(dataset).loads, *taken.get(dataset, ())})
+            record[dataset.name] = _Progress(staging.origin(), staging.version(), loads)._asdict()
+        self._records.write_record(f"{len(self._records.names()):09d}.json", record)
+
+    def _progress(self, dataset: Dataset) -> _Progress:
+        """As last recorded, unless the staging table has been rebuilt since."""
+        if names := self._records.names():
+            progress = _Progress(**self._records.read_record(names[-1])[dataset.name])
+            if progress.origin == self.warehouse.staging(dataset).origin():
+                return progress
+        return _Progress(origin=0, version=0, loads=[])

@@ -36,6 +36,7 @@ SIGN = "_sign"
 # row that it takes the place of.
 _BASE, _FOLD, _CHANGE, _DELTA = "base", "fold", "change", "delta"
 _KEY_HASH, _DATE = "_key_hash", "_date"
+_LINEAGES = "_lineages"
 
 # Up to so many ids are named to the Parquet reader. More would hit nearly every row group.
 _PUSHED_IDS = 100
@@ -90,6 +91,7 @@ class KeyedTable:
         self.max_changes = max_changes
         self._bucket_column = id_column or _KEY_HASH
         self._bucket_value = id_column or f"xxhash64({', '.join(self.keys)})"
+        self._opened: dict[_Part, DataFrame] = {}
 
     @classmethod
     def of(cls, dataset: Dataset, folder: Folder) -> KeyedTable:
@@ -112,6 +114,10 @@ class KeyedTable:
         """A number that rises with every write."""
         return max((part.number for part in self._finished_parts()), default=0)
 
+    def origin(self) -> int:
+        """The version at which the table was started or last replaced; 0 before that."""
+        return self._lineage(self._live_parts())["origin"]
+
     def last_label(self) -> str:
         """The label of the last write that was no fold."""
         return ["", *(part.label for part in self._finished_parts() if part.kind != _FOLD)][-1]
@@ -230,17 +236,23 @@ class KeyedTable:
         live = _since_base(finished)
         if not live:
             return [self._write(changes.where(F.col(SIGN) > 0), _BASE, label)]
-        notes = self.folder / "_labels"
-        folded = notes.read_record(live[0].label)["labels"] if live[0].kind == _FOLD else []
-        labels = folded + [part.label for part in live if part.label and part.kind != _FOLD]
-        if label in labels:
+        lineage = self._lineage(live)
+        if label in lineage["labels"]:
             return [part for part in finished if part.label == label and part.kind != _FOLD][-1:]
         if len(live) > self.max_changes:
             note = f"through{live[-1].number}"
-            notes.write_record(note, {"labels": labels})
+            (self.folder / _LINEAGES).write_record(note, lineage)
             self._write(self.read().withColumn(SIGN, F.lit(1)), _FOLD, note)
         return [self._write(changes, kind, label)]
 
+    def _lineage(self, live: Sequence[_Part]) -> dict:
+        """The `origin` and the `labels` since. A fold's label names the note that holds them."""
+        earlier = {"origin": live[0].number if live else 0, "labels": []}
+        if live and live[0].kind == _FOLD:
+            earlier = (self.folder / _LINEAGES).read_record(live[0].label)
+        labels = [part.label for part in live if part.label and part.kind != _FOLD]
+        return {**earlier, "labels": earlier["labels"] + labels}
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> _Part:
         rows = rows.select(*self.schema.names, SIGN)
         if self.id_column is None:
@@ -292,8 +304,10 @@ class KeyedTable:
             return small_frame(self.folder.spark, [], schema)
         scans = []
         if (base := parts[0]).buckets:
-            rows = read_buckets(self.folder / base.name, stored, self._bucket_column, base.buckets)
-            scans.append(rows.withColumn("part", F.lit("")))
+            if base not in self._opened:
+                folder, column = self.folder / base.name, self._bucket_column
+                self._opened = {base: read_buckets(folder, stored, column, base.buckets)}
+            scans.append(self._opened[base].withColumn("part", F.lit("")))
         if paths := [(self.folder / part.name).path for part in parts if not part.buckets]:
             reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
             scans.append(reader.parquet(*paths))

@@ -180,13 +180,18 @@ def drift_of(name: str, stored: pa.Table, fresh: pa.Table) -> Iterator[tuple]:
             yield name, *key, drift, columns, gap
 
 
-def test_a_batch_counts_though_another_dataset_had_one_with_its_stamp(spark, tmp_path):
+def test_a_batch_counts_though_its_stamp_was_seen_before(spark, tmp_path, warehouse):
+    """First with another dataset, then before its own staging table was rebuilt."""
     click = ("e", "u", "c", "click", FIRST, None, SECOND)
     sale = ("v", "u", "p", "c", FIRST, 50.0, SECOND)
     for number, sales in enumerate(([], [sale])):
         waiting = {"landing_ad_events": [click], "landing_conversions": sales}
         data = write_tables(tmp_path / str(number), **waiting)
-        days = queries.restate_campaign_daily(spark, data, str(tmp_path / "out"))
+        days = queries.restate_campaign_daily(spark, data, str(tmp_path))
+    assert_rows(days.select("clicks", "conversions", "revenue"), [(1, 1, 50.0)])
+
+    warehouse.replace("stg_conversions", Snapshot(spark, data).current(CONVERSIONS))
+    days = queries.restate_campaign_daily(spark, data, str(tmp_path))
     assert_rows(days.select("clicks", "conversions", "revenue"), [(1, 1, 50.0)])
 
 
