@@ -38,9 +38,10 @@ def normal_words(line: str) -> tuple[str, ...]:
 
 def simhash(words: tuple[str, ...]) -> int:
     spelled = [word.encode() for word in set(words)]
-    hashes = np.array([xxh64_intdigest(word, seed=42) for word in spelled], "<u8")
+    weights = np.array([min(len(word), 15) for word in spelled], "<u8")
+    features = np.array([xxh64_intdigest(word, seed=42) for word in spelled], "<u8") << 4 | weights
+    hashes = np.array([xxh64_intdigest(each.tobytes(), seed=42) for each in features], "<u8")
     bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    weights = np.array([len(word) for word in spelled])
     return int(np.packbits(2 * weights @ bits > weights.sum(), bitorder="little").view("<i8")[0])
 
 
@@ -58,7 +59,11 @@ def edit_distance(one: str, other: str) -> int:
 
 def brute_force(rows: list[tuple], likeness: Likeness) -> list[tuple]:
     documents = sorted({row[:2] for row in rows if row[1]}, key=lambda d: (d[0] is None, d[0]))
-    places = [(d, n, normal_words(line)) for d in documents for n, line in enumerate(d[1].split("\n"))]
+    places = [
+        (document, number, normal_words(line))
+        for document in documents
+        for number, line in enumerate(document[1].split("\n"))
+    ]
     lines = list(dict.fromkeys(words for _, _, words in places if words))
     hashes, texts = list(map(simhash, lines)), list(map(" ".join, lines))
 
