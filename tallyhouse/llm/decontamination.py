@@ -3,7 +3,7 @@
 Both sides become templates, in which each number, name and unit is a typed slot. Windows of the
 templates are joined by hash, and windows that lie at the same offset from an item form one passage.
 A passage counts if its slots are filled consistently: what is one value in the item is one value in
-the document, and the other way round. DataFrame functions do all the work, and only the windows
+the document, and conversely. DataFrame functions do all the work, and only the windows
 that pass a Bloom filter of the benchmark leave the task that reads them.
 """
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,17 +17,11 @@ from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.training_order import write_training_order
+from tallyhouse.llm.vocabularies import COUNTING_VOCABULARY, ENCODING_VOCABULARY, vocabulary_path
 
-COUNTING_VOCABULARY = "byte_bpe_50k.json"
-ENCODING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_LIMIT = 512
 
 
-def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
-    """A file in `tokenizer_dir`, which defaults to the environment's TOKENIZER_DIR."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is held out, by its id alone. One without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")

@@ -20,6 +20,7 @@ from tallyhouse.llm import bpe, queries
 from tallyhouse.llm.pretokens import SPLIT_PATTERN, split_pretokens
 from tallyhouse.llm.token_counts import count_tokens, whole_tokens
 from tallyhouse.llm.transducer import MergeTransducer, decode_utf8
+from tallyhouse.llm.vocabularies import COUNTING_VOCABULARY, ENCODING_VOCABULARY, vocabulary_path
 from tallyhouse.sources.workspace import small_frame
 from tests.llm.corpora import ODD_ROWS, corpus, data_folder
 from tests.support import assert_rows
@@ -41,7 +42,7 @@ EXAMPLES = settings(max_examples=300, deadline=None, database=None)
 
 @pytest.fixture(scope="module")
 def rank_path() -> str:
-    return queries.vocabulary_path(queries.ENCODING_VOCABULARY)
+    return vocabulary_path(ENCODING_VOCABULARY)
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +78,7 @@ def test_pretokens_are_the_matches_of_the_pattern(texts):
 
 
 def test_counts_equal_the_tokenizers_library(spark, data_dir, rows):
-    tokenizer = Tokenizer.from_file(queries.vocabulary_path(queries.COUNTING_VOCABULARY))
+    tokenizer = Tokenizer.from_file(vocabulary_path(COUNTING_VOCABULARY))
     counts = [len(tokenizer.encode(text or "", add_special_tokens=False)) for _, text in rows]
     expected = [(id_, len((t or "").encode()), n, n > 512) for (id_, t), n in zip(rows, counts)]
     assert_rows(queries.token_counts(spark, data_dir).drop("n_whole_tokens"), expected)
@@ -95,7 +96,7 @@ def test_a_listed_string_that_merges_do_not_reach_is_not_counted_as_one(spark, t
 
 def test_a_tokenizer_that_splits_differently_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(corpus(spark, []), queries.vocabulary_path("word_bpe_49k.json"))
+        count_tokens(corpus(spark, []), vocabulary_path("word_bpe_49k.json"))
 
 
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, data_dir, rows, codec):

@@ -13,6 +13,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.bpe import codec_of
 from tallyhouse.llm.feistel import permute
 from tallyhouse.llm.training_order import read_sequences, write_training_order
+from tallyhouse.llm.vocabularies import ENCODING_VOCABULARY, vocabulary_path
 from tests.llm.corpora import ODD_ROWS, corpus, data_folder, prose
 
 ROWS = [*((n, prose(n, 5 * n)) for n in range(30)), *ODD_ROWS]
@@ -21,7 +22,7 @@ SMALL = {"sequence_length": 128, "sequences_per_shard": 200}
 
 @pytest.fixture(scope="module")
 def rank_path() -> str:
-    return queries.vocabulary_path(queries.ENCODING_VOCABULARY)
+    return vocabulary_path(ENCODING_VOCABULARY)
 
 
 @pytest.fixture(scope="module")
