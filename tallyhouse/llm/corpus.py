@@ -44,15 +44,19 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
-def document_key(text_hash: Column | None = None) -> Column:
+def text_hash() -> Column:
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash")
+
+
+def document_key(known_hash: Column | None = None) -> Column:
     """What tells documents apart. Rows with one id and one text are the same document.
 
     Keys order by id, null last, and then by a hash of the text, so that ties fall the same way in
     every run. Unlike a null id, a key that holds one joins with itself.
     """
-    text_hash = F.xxhash64(whole_text()) if text_hash is None else text_hash
+    hashed = text_hash() if known_hash is None else known_hash.alias("text_hash")
     unnamed = F.isnull("doc_id").alias("unnamed")
-    return F.struct(unnamed, doc_id(), text_hash.alias("text_hash")).alias("key")
+    return F.struct(unnamed, doc_id(), hashed).alias("key")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import candidates, queries
-from tallyhouse.llm.line_dedup import Likeness, line_fingerprints
+from tallyhouse.llm.line_dedup import Likeness, are_alike, line_fingerprints
+from tallyhouse.sources.workspace import small_frame
 from tests.llm.corpora import ODD_ROWS, components, corpus, data_folder, prose, with_word
 from tests.support import assert_rows, rows_of
 
@@ -110,6 +112,19 @@ def test_variants_go_but_reordered_and_wordless_lines_stay(result):
     assert sum(removed[n] == (1, 2) for n in range(10, 50)) >= 36
 
 
+def test_shortcuts_decide_as_the_edit_distance_does(spark):
+    chance, pairs = random.Random(0), []
+    for _ in range(300):
+        words = chance.choices(["a", "of", "the", "é", "longword"], k=chance.randint(9, 30))
+        edited = list(words)
+        for at in chance.sample(range(len(words)), chance.randint(0, 4)):
+            edited[at : at + chance.randint(0, 2)] = chance.choices(["a", "longward"], k=at % 3)
+        pairs.append((" ".join(words), " ".join(edited)))
+    lines = small_frame(spark, pairs, "one string, other string")
+    expected = [(*pair, 5 * edit_distance(*pair) <= max(map(len, pair))) for pair in pairs]
+    assert_rows(lines.withColumn("alike", are_alike(lines.one, lines.other, 80)), expected)
+
+
 def test_hashes_within_the_promised_distance_share_a_key():
     masks = Likeness().key_masks()
     for bits in combinations(range(64), 3):
