@@ -17,8 +17,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and the bounds of each text among them.
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words' hashes, every word as an index into them, and each text's bounds.
 
     Words are split at ASCII white space, and A to Z are lowered.
     """
@@ -28,4 +28,4 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)
     bounds = bounds_of(is_word.to_numpy(zero_copy_only=False))[parts.offsets.to_numpy()]
-    return hashes[coded.indices.to_numpy()], bounds
+    return hashes, coded.indices.to_numpy(), bounds

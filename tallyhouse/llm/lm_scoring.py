@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,12 +43,12 @@ _PSEUDO_COUNT = 0.05
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent words with their `counts` and `symbols`, and the totals of all words.
+    """The frequent words, sorted, with their `counts` and `symbols`, and the totals of all words.
 
     `counts` and `symbols` have two more entries: for any other word, and for the end.
     """
 
-    words: pa.Array
+    words: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
     n_tokens: int
@@ -57,11 +56,12 @@ class Lexicon:
 
     def entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every token's entry, the bounds of each text among them, and the other words' hashes."""
-        hashes, bounds = hashed_words(texts)
+        hashes, codes, bounds = hashed_words(texts)
         hashes, other = hashes.view(np.int64), len(self.words)
-        entries = pc.index_in(hashes, self.words).fill_null(other).to_numpy()
+        places = np.searchsorted(self.words, hashes)
+        entries = np.where(np.append(self.words, 0)[places] == hashes, places, other)[codes]
         ended = np.insert(entries, bounds[1:], other + 1)
-        return ended, bounds + np.arange(len(bounds)), hashes[entries == other]
+        return ended, bounds + np.arange(len(bounds)), hashes[codes[entries == other]]
 
     def symbol_counts(self) -> np.ndarray:
         counts = np.bincount(self.symbols, self.counts)
@@ -128,7 +128,7 @@ def score_texts(docs: DataFrame, model: MarkovLanguageModel) -> DataFrame:
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     score = partial(_score, model.lexicon, model.tables)
     with scratch_tables(docs.sparkSession) as store:
-        texts = docs.select(doc_id(), whole_text())
+        texts = docs.select(doc_id(), whole_text()).sortWithinPartitions(F.octet_length("text"))
         scored = map_batches(texts, score, f"{schema}, others array<long>")
         scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
         # So far every word outside the lexicon was taken for unknown, with a count of one half.
@@ -150,10 +150,10 @@ def score_texts(docs: DataFrame, model: MarkovLanguageModel) -> DataFrame:
 
 def _count_tokens(batch: pa.RecordBatch) -> Columns:
     """The end is counted as the null word."""
-    words, counts = pc.value_counts(hashed_words(batch["text"])[0].view(np.int64)).flatten()
+    hashes, codes, _ = hashed_words(batch["text"])
     return {
-        "word": pa.concat_arrays([words, pa.nulls(1, pa.int64())]),
-        "n": np.append(counts.to_numpy(), batch.num_rows),
+        "word": pa.concat_arrays([pa.array(hashes.view(np.int64)), pa.nulls(1, pa.int64())]),
+        "n": np.append(np.bincount(codes), batch.num_rows),
     }
 
 
@@ -172,7 +172,9 @@ def _split_vocabulary(
     symbols = np.full(len(frequent) + 2, _RARE, _SYMBOL)
     symbols[:n_emitted], symbols[-1] = _RARE + 1 + np.arange(n_emitted), _END
     all_counts = np.append(word_counts, [0, n_ends])
-    lexicon = Lexicon(frequent["word"].combine_chunks(), all_counts, symbols, n_tokens, n_distinct)
+    hashes = frequent["word"].to_numpy()
+    order = np.append(np.argsort(hashes), [-2, -1])
+    lexicon = Lexicon(np.sort(hashes), all_counts[order], symbols[order], n_tokens, n_distinct)
     return lexicon, words.where(~is_frequent)
 
 

@@ -17,7 +17,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Per text, the sorted 64-bit hashes of its distinct shingles. A short text is one shingle."""
-    hashes, bounds = hashed_words(texts)
+    distinct, codes, bounds = hashed_words(texts)
+    hashes = distinct[codes]
     for first, end in pairwise(bounds):
         used = max(min(width, end - first), 1)
         count = end - first - used + 1
