@@ -125,6 +125,26 @@ def test_shortcuts_decide_as_the_edit_distance_does(spark):
     assert_rows(lines.withColumn("alike", are_alike(lines.one, lines.other, 80)), expected)
 
 
+def test_long_lines_are_compared_only_where_they_differ(spark):
+    """Neither quick bound finds its way back after the middle, and whole lines would take hours."""
+    start, end = "ä " * 150_000, " ".join(f"w{n}" for n in range(60_000))
+    pair = [f"{start}{middle * 50}{end}" for middle in ("one ", "zwölf ")]
+    lines = small_frame(spark, [pair], "one string, other string")
+    assert_rows(lines.select(are_alike(lines.one, lines.other, 80)), [(True,)])
+
+
+@pytest.mark.parametrize("min_percent", [50, 80, 100])
+def test_common_ends_may_overlap_or_be_the_whole_line(spark, min_percent):
+    texts = ["aaaa", "aaaaa", "aaaaaaa", "aaéaa", "éaaaa", "aaaa😀", "ababa", "aba", "b"]
+    pairs = [(one, other) for one in texts for other in texts]
+    lines = small_frame(spark, pairs, "one string, other string")
+    expected = [
+        (*pair, 100 * edit_distance(*pair) <= (100 - min_percent) * max(map(len, pair)))
+        for pair in pairs
+    ]
+    assert_rows(lines.withColumn("alike", are_alike(lines.one, lines.other, min_percent)), expected)
+
+
 def test_hashes_within_the_promised_distance_share_a_key():
     masks = Likeness().key_masks()
     for bits in combinations(range(64), 3):
