@@ -12,6 +12,7 @@ probe is to be compared with every other row. A hot bucket is split over many ti
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,12 +27,13 @@ Confirm = Callable[[DataFrame], DataFrame]
 TILE_SIDE = 512
 
 
-def linked_groups(entries: DataFrame, confirm: Confirm, store: Store) -> DataFrame:
+def linked_groups(entries: DataFrame, confirm: Confirm, store: Store, passes: int = 1) -> DataFrame:
     """From rows of `bucket` and `node`, each linked `node` with its group's least, the `root`.
 
-    Roots have no row. `entries` is read twice, so it should be cheap to compute.
+    Roots have no row. `entries` is read `passes` + 1 times, so it should be cheap to compute. Each
+    pass counts a share of the buckets, so more passes need less disk.
     """
-    members = _in_shared_buckets(entries, store)
+    members = _in_shared_buckets(entries, store, passes)
     groups = connected_components(confirm(store(_star_tiles(members, store))))
 
     placed = members.where(F.col("size") > 2).join(groups, "node", "left")
@@ -44,9 +46,11 @@ def linked_groups(entries: DataFrame, confirm: Confirm, store: Store) -> DataFra
     return store(moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged))
 
 
-def _in_shared_buckets(entries: DataFrame, store: Store) -> DataFrame:
+def _in_shared_buckets(entries: DataFrame, store: Store, passes: int) -> DataFrame:
     """Most buckets hold one item; of those, only the hash is ever shuffled."""
-    sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shares = [shared.where(f"pmod(bucket, {passes}) = {n}") for n in range(passes)]
+    sizes = reduce(DataFrame.union, map(store, shares)) if passes > 1 else store(shared)
     members = possibly_among(entries, sizes, "bucket").join(sizes, "bucket")
     return store(members.withColumn("company", F.sum("size").over(Window.partitionBy("node"))))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -67,16 +68,13 @@ def brute_force(rows: list[tuple], likeness: Likeness) -> list[tuple]:
         for number, line in enumerate(document[1].split("\n"))
     ]
     lines = list(dict.fromkeys(words for _, _, words in places if words))
-    hashes, texts = list(map(simhash, lines)), list(map(" ".join, lines))
+    texts = list(map(" ".join, lines))
+    letters = list(map(Counter, texts))
 
     def are_linked(a: int, b: int) -> bool:
-        differing = (hashes[a] ^ hashes[b]) % 2**64
         allowed = max(len(texts[a]), len(texts[b])) * (100 - likeness.min_percent) // 100
-        return (
-            differing.bit_count() <= likeness.max_bits
-            and any(differing & mask == 0 for mask in likeness.key_masks())
-            and edit_distance(texts[a], texts[b]) <= allowed
-        )
+        least_edits = max((letters[a] - letters[b]).total(), (letters[b] - letters[a]).total())
+        return least_edits <= allowed and edit_distance(texts[a], texts[b]) <= allowed
 
     links = (pair for pair in combinations(range(len(lines)), 2) if are_linked(*pair))
     firsts = {lines[root] for root in components(range(len(lines)), links).values()}
@@ -109,7 +107,23 @@ def test_the_result_equals_brute_force(result):
 def test_variants_go_but_reordered_and_wordless_lines_stay(result):
     removed = {row[0]: row[3] for row in rows_of(result)}
     assert [removed[n] for n in (1, 2, 3, 4, 5, 9_999)] == [(4,), (0,), (0,), (), (0,), (0,)]
-    assert sum(removed[n] == (1, 2) for n in range(10, 50)) >= 36
+    assert all(removed[n] == (1, 2) for n in range(10, 50))
+
+
+def test_like_lines_are_found_however_far_apart_their_simhashes_lie(spark, tmp_path):
+    # Made-up lines, and copies of them with changed words and deliberate typos.
+    pairs = [("house", "mouse"), ("abcde fghij klmno", "abXde fghj klmnYo")]
+    for n_words in (8, 12, 20, 45, 80, 130):
+        line = copy = prose(n_words, n_words)
+        for at in range(3, n_words, 10):
+            copy = with_word(copy, at, "typo")
+        pairs.append((line, copy))
+    for line in (prose(200, 45), prose(201, 30, "天地玄黄宇宙洪荒日月").replace(" ", "")):
+        pairs.append((line, "".join(c if at % 20 else "x" for at, c in enumerate(line))))
+    rows = [(n, "\n".join(lines)) for n, lines in enumerate(zip(*pairs))]
+    expected = brute_force(rows, Likeness())
+    assert [row[2] for row in expected] == [0, len(pairs)]
+    assert_rows(queries.deduplicated_lines(spark, data_folder(spark, tmp_path, rows)), expected)
 
 
 def test_shortcuts_decide_as_the_edit_distance_does(spark):
