@@ -61,7 +61,8 @@ class Overlap:
 
     Its consistent passages must cover `min_tokens` of the item's tokens, or `min_share` of a short
     item's. An item shorter than `window` is one window. A window with fewer than `min_literals`
-    tokens that are no slots, like a row of a table, fits too much to be evidence.
+    tokens that are no slots, like a row of a table, fits too much as a template, and counts only
+    where a document has its very tokens. So a verbatim copy of any item is found.
     """
 
     window: int = 8
@@ -82,11 +83,16 @@ def find_contamination(
     """
     with scratch_tables(docs.sparkSession) as store:
         known = store(_benchmark_windows(benchmark, overlap))
-        lengths = [row.length for row in known.select("length").distinct().collect()]
+        kinds = known.select("length", "verbatim").distinct().collect()
+        lengths = F.lit([kind.length for kind in kinds]).cast("array<int>").alias("length")
+        verbatim = F.lit([kind.verbatim for kind in kinds]).cast("array<boolean>").alias("verbatim")
         texts = _with_template(keyed_texts(docs))
-        windows = _windows(texts, F.explode(F.lit(lengths).cast("array<int>")), overlap.window)
-        suspects = possibly_among(windows, known, "hash").select("key", "hash", *_window_content())
-        matches = suspects.join(known, "hash").where(F.col("shape") == F.col("item_shape"))
+        windows = _windows(texts.select("*", F.inline(F.arrays_zip(lengths, verbatim))))
+        hashed = windows.withColumn("hash", _window_hash(overlap.window))
+        keys = ["hash", "verbatim"]
+        suspects = possibly_among(hashed, known, "hash").select("key", *keys, *_window_content())
+        is_equal = F.expr("IF(verbatim, `values` = item_values, shape = item_shape)")
+        matches = suspects.join(known, keys).where(is_equal)
         return materialize(_held_items(_passages(matches), overlap))
 
 
@@ -118,41 +124,54 @@ def _with_template(texts: DataFrame) -> DataFrame:
     )
 
 
-def _windows(templates: DataFrame, length: Column, longest: int) -> DataFrame:
-    """A row per window, with its `length`, its `start` and the `hash` of its template."""
+def _windows(templates: DataFrame) -> DataFrame:
+    """A row per window of the row's `length`, with its `start`."""
     last = F.size("template") - F.col("length")
-    parts = (
-        F.when(F.col("length") > step, F.get("template", F.col("start") + step))
-        for step in range(longest)
-    )
-    return (
-        templates.withColumn("length", length)
-        .withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumn("hash", F.xxhash64(*parts))
-    )
+    return templates.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
 
 
-def _window_content(prefix: str = "") -> list[Column]:
-    def cut(array: str) -> Column:
-        return F.slice(array, F.col("start") + 1, F.col("length"))
+def _window_hash(longest: int) -> Column:
+    """The hash of a `verbatim` window's tokens, or of another's template."""
+
+    def hashed(array: str) -> Column:
+        parts = (
+            F.when(F.col("length") > step, F.get(array, F.col("start") + step))
+            for step in range(longest)
+        )
+        return F.xxhash64(*parts)
+
+    return F.when(F.col("verbatim"), hashed("tokens")).otherwise(hashed("template"))
 
-    content = {"start": F.col("start"), "shape": cut("template"), "values": cut("tokens")}
+
+def _cut(array: str) -> Column:
+    return F.slice(array, F.col("start") + 1, F.col("length"))
+
+
+def _window_content(prefix: str = "") -> list[Column]:
+    content = {"start": F.col("start"), "shape": _cut("template"), "values": _cut("tokens")}
     return [column.alias(prefix + name) for name, column in content.items()]
 
 
 def _benchmark_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each item is entered twice: a copy in one case has no capitals to tell names by."""
+    """Every window as it stands, and as a template if it has enough literals.
+
+    Each item is entered twice: a copy in one case has no capitals to tell names by.
+    """
     items = benchmark.select("item_id", whole_text()).distinct()
     spellings = items.select(
         F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
         F.explode(F.array("text", F.lower("text"))).alias("text"),
     )
     length = F.least(F.size("template"), F.lit(overlap.window))
-    windows = _windows(_with_template(spellings), length, overlap.window).select(
-        "item", F.size("template").alias("item_tokens"), "hash", "length", *_window_content("item_")
+    literals = F.filter(_cut("template"), lambda token: ~_is_slot(token))
+    return (
+        _windows(_with_template(spellings).withColumn("length", length).where("length > 0"))
+        .withColumn("verbatim", F.explode(F.lit([True, False])))
+        .where(F.col("verbatim") | (F.size(literals) >= overlap.min_literals))
+        .withColumns({"item_tokens": F.size("template"), "hash": _window_hash(overlap.window)})
+        .select("item", "item_tokens", "hash", "length", "verbatim", *_window_content("item_"))
+        .distinct()
     )
-    literals = F.filter("item_shape", lambda token: ~_is_slot(token))
-    return windows.distinct().where(F.size(literals) >= overlap.min_literals)
 
 
 def _is_slot(token: Column) -> Column:
@@ -162,7 +181,7 @@ def _is_slot(token: Column) -> Column:
 def _passages(matches: DataFrame) -> DataFrame:
     """Per document, item and offset, the aligned tokens; there are no more than the item has."""
     aligned = F.transform(
-        "shape",
+        "item_shape",
         lambda token, step: F.struct(
             (F.col("item_start") + step).alias("position"),
             _is_slot(token).alias("is_slot"),

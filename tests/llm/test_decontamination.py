@@ -44,7 +44,8 @@ CASES = [
     (PASSAGE.replace(" ", " inserted ", 1) + " " + ASKED * 3, [1, 2], 59 + 24, False),
     (f"{ODD_ROWS[3][1]} {PASSAGE}", [2], 60, False),
     (among_prose("Name the largest moon of Neptune!"), [3], 6, True),
-    (among_prose(" ".join(map(str, range(100)))), None, 0, False),
+    (among_prose(" ".join(map(str, range(100)))), [4], 15, False),
+    (among_prose(" ".join(map(str, range(100, 200)))), None, 0, False),
     (prose(7, 20), [], 20, False),
 ]
 
@@ -58,6 +59,23 @@ def test_items_are_found_by_template_and_consistent_slots(at_scale, tmp_path):
     assert_rows(queries.benchmark_overlaps(at_scale, data_dir), expected)
 
 
+def test_verbatim_copies_count_however_dense_in_numbers_and_names(spark, tmp_path):
+    median = "Find the median of 12, 15, 18, 21, 24, 27, 30, 33, 36, 39, 42, 45"
+    items = [(1, median), (2, "Sort Oslo, Lima, Bern, Riga, Doha, Rome by size"), (3, "17 + 25?")]
+    cases = [
+        (median, [1], 16),
+        (median.title(), [1], 16),
+        (items[1][1], [2], 9),
+        (items[2][1], [3], 2),
+        ("Find the median of " + ", ".join(map(str, range(50, 62))), [], 0),
+        ("Rank Anna, Ben, Carl, Dora, Emil, Finn by size", [], 0),
+    ]
+    rows = [(n, among_prose(case[0])) for n, case in enumerate(cases)]
+    expected = [(n, bool(ids), ids, covered, False) for n, (_, ids, covered) in enumerate(cases)]
+    data_dir = data_folder(spark, tmp_path, rows, items)
+    assert_rows(queries.benchmark_overlaps(spark, data_dir), expected)
+
+
 def test_flagged_documents_are_those_that_share_thirteen_words_with_an_item(spark, shop_dirs):
     def windows(text: str) -> set[tuple]:
         words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
