@@ -5,9 +5,11 @@ history, as word vectors are learned from words near each other in a text. Every
 and the work is linear in their number however many products a buyer has.
 
 A product's score for a user is the share of all buyers who have it, plus the confidence of every
-rule that leads to it from a product of the user's. The lists are the exact best under this score,
-yet users are never crossed with the catalogue: a product that no rule leads to can only be listed
-if it is among the most popular that the user lacks.
+rule that leads to it from a product of the user's, plus an affinity that links purchases however
+far apart: its category's share of the user's whole basket, times its own share of that category's
+purchases. The lists are the exact best under this score, yet users are never crossed with the
+catalogue: a product that no rule leads to can only be listed if it is among the most popular that
+the user lacks, overall or in a category of the user's.
 """
 
 from __future__ import annotations
@@ -42,7 +44,9 @@ def recommend(
     earlier = conversions.where(present("user_id") & (date_of("timestamp") < cutoff))
     first_time = F.min("timestamp").alias("at")
     purchases = materialize(earlier.groupBy("user_id", "product_id").agg(first_time))
-    sold = purchases.groupBy("product_id").count().join(products, "product_id", "left_semi")
+    category = F.col("category") if "category" in products.columns else F.lit(None).cast("string")
+    known = products.groupBy("product_id").agg(F.max(category).alias("category"))
+    sold = purchases.groupBy("product_id").count().join(known, "product_id")
 
     # From here on a product is known by its rank in popularity.
     catalogue = materialize(
@@ -50,19 +54,23 @@ def recommend(
     )
     holdings = materialize(
         lookup(purchases, catalogue, "product_id", spread_by="user_id", how="inner").selectExpr(
-            "user_id AS owner", "item", "count AS owners", "at"
+            "user_id AS owner", "item", "count AS owners", "at", "category"
         )
     )
     owned = holdings.select("owner", "item", F.lit(True).alias("owned"))
+    popular = _popular_enough(holdings, ["owner"], length)
     candidates = materialize(
-        stack([owned, _popular_enough(holdings, length), _by_rules(holdings)])
+        stack([owned, popular, _by_category(holdings, catalogue, length), _by_rules(holdings)])
         .groupBy("owner", "item")
         .agg(F.max("owned").alias("owned"), F.sum("confidence").alias("confidence"))
         .where(F.col("owned").isNull())
     )
     popularity = F.col("count") / holdings.agg(F.count_distinct("owner")).scalar()
-    scored = lookup(candidates, catalogue, "item", spread_by="owner", how="inner").withColumn(
-        "score", or_zero("confidence").cast("double") + popularity
+    listed = lookup(candidates, catalogue, "item", spread_by="owner", how="inner")
+    tastes = materialize(_tastes(holdings))
+    scored = lookup(listed, tastes, ["owner", "category"], spread_by="item").withColumn(
+        "score",
+        or_zero("confidence").cast("double") + popularity + or_zero("taste") * F.col("count"),
     )
     lists = top_per_key(scored, ["owner"], [F.desc("score"), F.asc("item")], length, "list_rank")
     return lists.selectExpr("owner AS user_id", "list_rank", "product_id", "score")
@@ -91,10 +99,31 @@ def _by_rules(holdings: DataFrame) -> DataFrame:
     return applied.selectExpr("owner", "next AS item", "confidence")
 
 
-def _popular_enough(holdings: DataFrame, length: int) -> DataFrame:
-    """The first `length` ranks for every owner, and one more for each of them that is owned."""
-    numbered = running(holdings, ["owner"], order_by=["item"], measures={"nth": (F.sum, F.lit(1))})
+def _tastes(holdings: DataFrame) -> DataFrame:
+    """Per owner and category, the affinity that each buyer of a product in it adds."""
+    baskets = holdings.groupBy("owner").agg(F.count("*").alias("basket"))
+    totals = holdings.groupBy("category").agg(F.count("*").alias("total"))
+    held = holdings.where("category IS NOT NULL").groupBy("owner", "category").count()
+    shares = lookup(held.join(baskets, "owner"), totals, "category", spread_by="owner")
+    return shares.selectExpr("owner", "category", "count / basket / total AS taste")
+
+
+def _by_category(holdings: DataFrame, catalogue: DataFrame, length: int) -> DataFrame:
+    """The products that are popular enough within each category of an owner's."""
+    shelved = catalogue.select("category", "item")
+    shelves = materialize(ranked(shelved, ["category"], order_by=["item"], rank="spot"))
+    held = lookup(holdings, shelves, ["category", "item"], spread_by="owner", how="inner")
+    keys = ["owner", "category"]
+    spots = _popular_enough(held.selectExpr(*keys, "spot AS item"), keys, length)
+    wanted = spots.withColumnRenamed("item", "spot")
+    found = lookup(wanted, shelves, ["category", "spot"], spread_by="owner", how="inner")
+    return found.select("owner", "item")
+
+
+def _popular_enough(holdings: DataFrame, keys: list[str], length: int) -> DataFrame:
+    """The first `length` ranks for every key, and one more for each of them that is owned."""
+    numbered = running(holdings, keys, order_by=["item"], measures={"nth": (F.sum, F.lit(1))})
     nth = F.col("nth")
     ranks = F.sequence(F.when(nth == 1, 1).otherwise(nth + length), nth + length)
     needed = numbered.where((nth == 1) | (F.col("item") < nth + length))
-    return needed.select("owner", F.explode(ranks).alias("item"))
+    return needed.select(*keys, F.explode(ranks).alias("item"))

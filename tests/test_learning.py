@@ -157,10 +157,21 @@ def test_recommendations_equal_scoring_every_product(at_scale, awkward_dir):
         value = shared / (len(buyers[premise]) + recommendations.PRIOR_BUYERS)
         return round(value, 6) if shared >= 2 and value >= recommendations.MIN_CONFIDENCE else 0
 
+    catalogue = sql_result("stg_products", awkward_dir).to_pylist()
+    category = {each["product_id"]: each["category"] for each in catalogue}
+    totals = Counter(category[each] for products in owned.values() for each in products)
+
+    def affinity(products: set[str], product: str) -> float:
+        kind = category[product]
+        alike = sum(kind is not None and category[each] == kind for each in products)
+        return alike / len(products) * len(buyers[product]) / totals[kind]
+
     expected = []
     for user, products in owned.items():
         scores = {
-            other: sum(confidence(each, other) for each in products) + len(them) / len(owned)
+            other: sum(confidence(each, other) for each in products)
+            + len(them) / len(owned)
+            + affinity(products, other)
             for other, them in buyers.items()
             if other not in products
         }
@@ -169,6 +180,18 @@ def test_recommendations_equal_scoring_every_product(at_scale, awkward_dir):
     assert_rows(queries.product_recommendations(at_scale, awkward_dir), expected)
 
 
+def test_an_early_purchase_still_draws_products_of_its_category(spark):
+    products = spark.range(14).selectExpr(
+        "format_string('p%02d', id) AS product_id",
+        "CASE WHEN id IN (0, 13) THEN 'tents' WHEN id = 12 THEN 'hats' ELSE 'bags' END AS category",
+        "IF(id < 12, 'regular', 'other') AS user_id",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 DAY AS timestamp",
+    )
+    lists = recommendations.recommend(products, products, date(2024, 2, 1))
+    found = lists.where("user_id = 'regular'").select("list_rank", "product_id")
+    assert_rows(found, [(1, "p13"), (2, "p12")])
+
+
 def test_two_buyers_of_everything_cost_linear_work(spark):
     """Pairing the products that these two share would make over a thousand million rules."""
     products = spark.range(50_000).selectExpr("format_string('p%05d', id) AS product_id")
