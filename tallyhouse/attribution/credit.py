@@ -92,13 +92,18 @@ def _payments(ranges: DataFrame) -> DataFrame:
 
 def time_decay(events: DataFrame, conversions: DataFrame) -> DataFrame:
     """Each conversion's credit per campaign of its journey; a touch's weight halves weekly."""
-    touches, sales = journeys.find_journeys(events, conversions)
-    ledger = materialize(journeys.encounters(touches, sales, "campaign_id"))
+    # Ids are long. A touch's only serves to spread a hot key, and a conversion goes by a number.
+    touched = events.withColumn("event_id", F.hash("event_id"))
+    ids = {"given_id": F.col("conversion_id"), "conversion_id": F.monotonically_increasing_id()}
+    bought = materialize(journeys.traceable(conversions).withColumns(ids))
+    touches, sales = journeys.find_journeys(touched, bought)
+    ledger = materialize(journeys.encounters(touches, sales, "campaign_id").drop("revenue"))
     weights = materialize(_decayed_weights(ledger, touches))
     totals = weights.groupBy("conversion_id").agg(F.sum("weight").alias("total"))
+    totals = totals.join(bought.select(*ids, "revenue"), "conversion_id")
     credit = F.col("weight") / F.col("total")
     return lookup(weights, totals, "conversion_id", spread_by="campaign_id").select(
-        "conversion_id",
+        F.col("given_id").alias("conversion_id"),
         "campaign_id",
         "touches",
         credit.alias("credit"),
@@ -140,7 +145,7 @@ def _decayed_weights(ledger: DataFrame, touches: DataFrame) -> DataFrame:
         },
     )
     return (
-        sums.where(present("conversion_id"))
-        .groupBy("conversion_id", "campaign_id", "revenue")
+        sums.where(present("conversion_id", "weight"))
+        .groupBy("conversion_id", "campaign_id")
         .agg(F.sum("touches").alias("touches"), F.sum("weight").alias("weight"))
     )

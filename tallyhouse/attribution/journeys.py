@@ -102,7 +102,7 @@ def encounters(touches: DataFrame, conversions: DataFrame, column: str) -> DataF
     """Each conversion once for every value of `column` that occurs in its journey."""
     blocks = F.posexplode(F.array(block(), block() + 1)).alias("blocks_back", "block")
     is_own = F.col("blocks_back") == 0
-    seen = (
+    seen = materialize(
         touches.select("user_id", column, "timestamp", blocks)
         .groupBy("user_id", "block", column)
         .agg(

@@ -33,11 +33,11 @@ def click_probabilities(
     events: DataFrame, campaigns: DataFrame, users: DataFrame, cutoff: date
 ) -> DataFrame:
     """Score the impressions from `cutoff` on, having learned only from the events before it."""
-    examples = impressions = materialize(_with_next_click(events))
+    examples = impressions = materialize(_with_next_click(events, cutoff))
     traits = {"campaign_id": (campaigns, "channel"), "user_id": (users, "segment")}
     for key, (table, trait) in traits.items():
         known = table.select(key, trait)
-        examples = lookup(examples, known, key, spread_by="event_id", census=impressions)
+        examples = lookup(examples, known, key, spread_by="id_hash", census=impressions)
     examples = materialize(examples)
     clicked_in_time = or_false(F.col("clicked_on") < cutoff)
     training = examples.where(F.col("shown_on") < cutoff).withColumn("clicked", clicked_in_time)
@@ -49,7 +49,7 @@ def click_probabilities(
     odds_factor = F.lit(1.0)
     for key in _CONTACT:
         corrections = materialize(_corrections(fitted, key))
-        scored = lookup(scored, corrections, key, spread_by="event_id", census=later)
+        scored = lookup(scored, corrections, key, spread_by="id_hash", census=later)
         odds_factor *= F.exp(or_zero(f"{key}_correction"))
     for_click, against = F.col("chance") * odds_factor, 1 - F.col("chance")
     return scored.select(
@@ -59,12 +59,17 @@ def click_probabilities(
     )
 
 
-def _with_next_click(events: DataFrame) -> DataFrame:
-    """Each impression, with the date of the user's click on that campaign straight after it."""
-    placed = events.where(present(*_CONTACT, "timestamp"))
+def _with_next_click(events: DataFrame, cutoff: date) -> DataFrame:
+    """Each impression, with the date of the user's click on that campaign straight after it.
+
+    Only those that are to be scored keep their id. A short `id_hash` is enough to spread hot keys.
+    """
+    placed = events.where(present(*_CONTACT, "timestamp")).withColumn("id_hash", F.hash("event_id"))
+    scored_id = F.when(date_of("timestamp") >= cutoff, F.col("event_id")).alias("event_id")
+    shared = ["id_hash", *_CONTACT, "timestamp"]
     followed = as_of_join(
-        placed.where(is_impression()).select("event_id", *_CONTACT, "timestamp", "platform"),
-        placed.where(is_click()).select("event_id", *_CONTACT, "timestamp"),
+        placed.where(is_impression()).select(scored_id, *shared, "platform"),
+        placed.where(is_click()).select(*shared),
         _CONTACT,
         at=F.col("timestamp"),
         candidate_time="timestamp",

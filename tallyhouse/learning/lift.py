@@ -23,7 +23,7 @@ from tallyhouse.operators.running import running
 from tallyhouse.sources.workspace import materialize
 
 _UNIT = ["user_id", "month"]
-_CELL = ["campaign_id", "stratum"]
+_CELL = ["campaign", "stratum"]
 
 
 def incremental_lift(
@@ -40,18 +40,31 @@ def incremental_lift(
         .groupBy("campaign_id", "user_id", month_of("timestamp").alias("month"))
         .agg(F.count("*").alias("touches"), F.min("timestamp").alias("timestamp"))
     )
-    units = materialize(_units(exposures, conversions, users))
-    sales = traceable(conversions).select("conversion_id", "user_id", "timestamp")
-    sales = sales.withColumn("month", month_of("timestamp"))
-    bought = materialize(lookup(sales, units, _UNIT, spread_by="conversion_id", how="inner"))
-    touched = materialize(lookup(exposures, units, _UNIT, spread_by="campaign_id", how="inner"))
+    # Ids are long, so campaigns, units and sales go by numbers, which storing them makes final.
+    number = F.monotonically_increasing_id()
+    sales = traceable(conversions).select("user_id", "timestamp", number.alias("sale"))
+    sales = materialize(sales.withColumn("month", month_of("timestamp")))
+    units = materialize(_units(exposures, sales, users).withColumn("unit", number))
+    shown = materialize(exposures.select("campaign_id").distinct().withColumn("campaign", number))
+    numbered = lookup(exposures, shown, "campaign_id", spread_by=_UNIT, how="inner")
+    moments = lookup(
+        stack([numbered, sales]).select(*_UNIT, "timestamp", "campaign", "sale"),
+        units,
+        _UNIT,
+        spread_by=["campaign", "sale"],
+        how="inner",
+        census=stack([exposures, sales]),
+    )
+    moments = materialize(moments.drop(*_UNIT))
+    bought = moments.where(present("sale")).select("sale", "unit", "stratum", "timestamp")
+    touched = moments.where(present("campaign"))
     controls = materialize(_controls(units, touched))
 
     # A touched unit is compared where it would be without the campaign, and is no control.
-    exposed = touched.select("campaign_id", *_UNIT)
+    exposed = touched.select("campaign", "unit")
     compared = touched.selectExpr(*exposed.columns, "timestamp", "stratum_without_one AS stratum")
-    barred = grid_join(bought, exposed, _UNIT, spread_by=("conversion_id", "campaign_id"))
-    compared = _with_later_sales(compared, bought, _UNIT, "own")
+    barred = grid_join(bought, exposed, ["unit"], spread_by=("sale", "campaign"))
+    compared = _with_later_sales(compared, bought, ["unit"], "own")
     compared = _with_later_sales(compared, bought, ["stratum"], "of_stratum")
     compared = _with_later_sales(compared, barred, _CELL, "of_barred")
     cells = compared.groupBy(*_CELL).agg(
@@ -67,7 +80,7 @@ def incremental_lift(
     variance = expected * or_zero("dispersion") * (1 + ratio("units", "controls"))
     effects = (
         cells.join(controls, _CELL, "left")
-        .groupBy("campaign_id")
+        .groupBy("campaign")
         .agg(
             F.sum("units").alias("exposed_units"),
             matched_sum(F.col("units")).alias("matched_units"),
@@ -79,25 +92,24 @@ def incremental_lift(
         .withColumn("lift", ratio("incremental_conversions", "expected_conversions"))
     )
     names = campaigns.selectExpr("campaign_id", "name AS campaign_name", "channel")
-    return names.join(effects, "campaign_id", "right")
+    return names.join(shown.join(effects, "campaign").drop("campaign"), "campaign_id", "right")
 
 
-def _units(exposures: DataFrame, conversions: DataFrame, users: DataFrame) -> DataFrame:
+def _units(exposures: DataFrame, sales: DataFrame, users: DataFrame) -> DataFrame:
     """Each unit's `conversions`, its `stratum`, and the one it had with one campaign less."""
     months = F.explode(exposures.agg(F.collect_set("month")).scalar()).alias("month")
     members = users.select("user_id", "segment", "signup_date", months).where(
         F.col("signup_date").isNull() | (month_of("signup_date") <= F.col("month"))
     )
-    bought = traceable(conversions).withColumn("month", month_of("timestamp"))
     monthly = (
-        stack([members.withColumn("is_member", F.lit(True)), exposures, bought])
+        stack([members.withColumn("is_member", F.lit(True)), exposures, sales])
         .groupBy("user_id", "month")
         .agg(
             F.max("is_member").alias("is_member"),
             F.max(F.when(F.col("is_member"), F.xxhash64("segment"))).alias("segment"),
             F.count("campaign_id").alias("campaigns"),
             F.sum("touches").alias("touches"),
-            F.count("conversion_id").alias("conversions"),
+            F.count("sale").alias("conversions"),
         )
     )
     past = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
@@ -123,11 +135,11 @@ def _controls(units: DataFrame, touched: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in powers]
     by_stratum = units.withColumns(powers).groupBy("stratum")
     everyone = materialize(by_stratum.agg(F.struct(*sums).alias("all")))
-    compared = touched.selectExpr("campaign_id", "stratum_without_one AS stratum")
+    compared = touched.selectExpr("campaign", "stratum_without_one AS stratum")
     barred = materialize(stack([touched.withColumns(powers), compared]).groupBy(*_CELL).agg(*sums))
     count, total, squares = (F.col("all")[name] - or_zero(name) for name in powers)
     dispersion = F.greatest(ratio(squares, total) - ratio(total, count), F.lit(0))
-    return lookup(barred, everyone, "stratum", spread_by="campaign_id").select(
+    return lookup(barred, everyone, "stratum", spread_by="campaign").select(
         *_CELL, count.alias("controls"), dispersion.alias("dispersion")
     )
 
@@ -136,11 +148,11 @@ def _with_later_sales(
     touches: DataFrame, sales: DataFrame, keys: list[str], name: str
 ) -> DataFrame:
     """Add to each touch the number of its key's sales at or after it, by counting backwards."""
-    moments = stack([touches, sales.select(*keys, "timestamp", "conversion_id")])
+    moments = stack([touches, sales.select(*keys, "timestamp", "sale")])
     counted = running(
         materialize(moments),
         keys,
-        order_by=[F.desc("timestamp"), F.desc("conversion_id"), "user_id", "campaign_id"],
-        measures={name: (F.sum, present("conversion_id").cast("long"))},
+        order_by=[F.desc("timestamp"), F.desc("sale"), "unit", "campaign"],
+        measures={name: (F.sum, present("sale").cast("long"))},
     )
-    return counted.where(F.isnull("conversion_id")).drop("conversion_id")
+    return counted.where(F.isnull("sale")).drop("sale")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.datasets import LOADED_AT, Dataset
 from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.operators.bloom import BloomFilter
+from tallyhouse.sources.workspace import materialize
 
 
 def top_per_key(
@@ -40,6 +42,20 @@ def current_rows(
     return top_per_key(log, [dataset.key, *within], order_by)
 
 
+def current_rows_in_place(log: DataFrame, dataset: Dataset) -> DataFrame:
+    """The same rows as `current_rows`, for readers that do not need them dealt out by id.
+
+    An id that was loaded once has no rival. The ids are counted by their hashes, and only the rows
+    of those that may repeat are shuffled.
+    """
+    id_hash = f"xxhash64({dataset.key})"
+    repeated = log.groupBy(F.expr(id_hash).alias("id_hash")).count().where("count > 1")
+    rivals = BloomFilter.of(repeated, "id_hash")
+    rivals = rivals._replace(bits=materialize(rivals.bits))
+    single = rivals.failing(log, id_hash)
+    return single.unionByName(current_rows(rivals.passing(log, id_hash), dataset))
+
+
 def current_rows_where(log: DataFrame, dataset: Dataset, condition: Column) -> DataFrame:
     """The current rows that meet a condition.
 

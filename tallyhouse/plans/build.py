@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +17,7 @@ from tallyhouse.models.warehouse import Warehouse
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.incremental import refresh_platform_votes
 from tallyhouse.session import concurrently
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.workspace import materialize
 
@@ -24,11 +27,15 @@ Tables = dict[str, DataFrame]
 
 
 class BuildError(RuntimeError):
-    """Some models could not be built. `failures` has each one's error by its name."""
+    """Some models could not be built. `failures` has each one's error by its name.
 
-    def __init__(self, failures: Mapping[str, Exception]):
+    `finished` names the tables that were complete by then.
+    """
+
+    def __init__(self, failures: Mapping[str, Exception], finished: Collection[str] = ()):
         super().__init__(f"could not build {', '.join(sorted(failures))}")
         self.failures = dict(failures)
+        self.finished = set(finished)
 
 
 def build_layers(
@@ -59,7 +66,7 @@ def build_layers(
     for layer in layers:
         concurrently(warehouse.spark, attempt, layer)
         if failures:
-            raise BuildError(failures) from next(iter(failures.values()))
+            raise BuildError(failures, tables) from next(iter(failures.values()))
     return tables
 
 
@@ -67,10 +74,43 @@ def raw_tables(snapshot: Snapshot) -> Tables:
     return {graph.raw_name(dataset): snapshot.raw(dataset) for dataset in DATASETS}
 
 
-def full_refresh(snapshot: Snapshot, warehouse: Warehouse) -> Tables:
-    """Build every model from the raw logs, replacing what the warehouse held."""
+def full_refresh(snapshot: Snapshot, warehouse: Warehouse, *, resume: bool = False) -> Tables:
+    """Build every model from the raw logs, replacing what the warehouse held.
+
+    A refresh that fails records the models that it did store. With `resume`, these are not built
+    again, provided that neither a raw file nor a staging table has changed since.
+    """
     layers = (graph.STAGING, graph.SHARED, graph.VIEWS, graph.MARTS)
-    return build_layers(warehouse, layers, raw_tables(snapshot))
+    raw, records = raw_tables(snapshot), warehouse.folder / "refreshes"
+    files, runs = _files_digest(raw), records.names()
+
+    def state() -> dict:
+        return {"raw": files, "staging": [warehouse.staging(each).version() for each in DATASETS]}
+
+    def record(reusable: Collection[str]) -> None:
+        stored = [name for name, model in graph.MODELS.items() if model.layer and name in reusable]
+        records.write_record(f"{len(runs):09d}.json", {"state": state(), "reusable": stored})
+
+    last = records.read_record(runs[-1]) if resume and runs else None
+    kept = last["reusable"] if last and last["state"] == state() else []
+    due = [[model for model in layer if model.name not in kept] for layer in layers]
+    try:
+        tables = build_layers(warehouse, due, raw | {name: warehouse.table(name) for name in kept})
+    except BuildError as error:
+        record(error.finished)
+        raise
+    record(())
+    return tables
+
+
+def _files_digest(tables: Tables) -> str:
+    """Changes whenever a file of the tables is added, removed or written again."""
+    stamps = sorted(
+        (uri, Folder(rows.sparkSession, unquote(uri)).size_and_time())
+        for rows in tables.values()
+        for uri in rows.inputFiles()
+    )
+    return sha256(repr(stamps).encode()).hexdigest()
 
 
 def rebuild_marts(warehouse: Warehouse) -> Tables:

@@ -13,28 +13,44 @@ from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.models import graph
 from tallyhouse.models.intermediate import CAMPAIGN_DAY_KEYS
 from tallyhouse.models.warehouse import Warehouse
+from tallyhouse.operators.bloom import BloomFilter
+from tallyhouse.operators.dedup import current_rows_in_place
 from tallyhouse.operators.joins import stack
-
-_KEYS = {
-    **{graph.staging_name(dataset): (dataset.key,) for dataset in DATASETS},
-    graph.CAMPAIGN_DAYS: CAMPAIGN_DAY_KEYS,
-}
+from tallyhouse.sources.workspace import materialize
 
 
 def audit_drift(warehouse: Warehouse) -> DataFrame:
     """A row per key of an incrementally kept model that a refresh from raw would alter.
 
     The `drift` is `missing` from the stored table, `extra` in it, or `changed` in the
-    `changed_columns`. `revenue_gap` is the refreshed less the stored revenue. Nothing is written.
+    `changed_columns`. `revenue_gap` is the refreshed less the stored revenue. Nothing is written
+    to the warehouse.
+
+    Stored and refreshed staging rows are first matched by a 64-bit hash of all their columns, so
+    that only those without a match are shuffled whole.
     """
+    fresh, found = {}, []
+    for dataset in DATASETS:
+        name = graph.staging_name(dataset)
+        fresh[name] = current_rows_in_place(warehouse.raw(dataset).read(), dataset)
+        unmatched = _without_most_matches(warehouse.table(name), fresh[name])
+        found.append(_differences(name, *unmatched, [dataset.key]))
+    name = graph.CAMPAIGN_DAYS
+    days = graph.derive(name, fresh.__getitem__)
+    return stack([*found, _differences(name, warehouse.table(name), days, CAMPAIGN_DAY_KEYS)])
 
-    def refreshed(name: str) -> DataFrame:
-        return graph.derive(name, refreshed) if name in graph.MODELS else warehouse.table(name)
 
-    return stack(
-        _differences(name, warehouse.table(name), refreshed(name), keys)
-        for name, keys in _KEYS.items()
+def _without_most_matches(stored: DataFrame, fresh: DataFrame) -> list[DataFrame]:
+    """Each side's rows that the other lacks, and on both sides a few that they share."""
+    # A hash passes over nulls, so it is also told where they are.
+    row_hash = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in stored.columns)})"
+    hashes = stack(
+        rows.selectExpr(f"{row_hash} AS row_hash", f"{sign} AS sign")
+        for rows, sign in ((stored, -1), (fresh, 1))
     )
+    odd = hashes.groupBy("row_hash").agg(F.sum("sign").alias("balance")).where("balance != 0")
+    unmatched = BloomFilter.of(materialize(odd), "row_hash")
+    return [unmatched.passing(rows, row_hash) for rows in (stored, fresh)]
 
 
 def _differences(name: str, stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.datasets import DATASETS, Dataset
 from tallyhouse.operators.dedup import current_rows
+from tallyhouse.operators.joins import stack, with_keys, without_keys
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.landing import Batch, Landing
+from tallyhouse.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -47,17 +49,19 @@ def merge_latest_batches(landing: Landing, tables: Folder) -> dict[Dataset, Data
             logger.warning("no batch files for %s", dataset.name)
             return before.withColumn("action", F.lit("kept"))
         merge_batch(table, landing, batches[-1])
-        return _with_actions(table.read(), before, landing.read(batches[-1:]), dataset.key)
+        return _with_actions(table, before, landing.read(batches[-1:]), dataset.key)
 
     return dict(zip(DATASETS, concurrently(landing.spark, merge, DATASETS)))
 
 
-def _with_actions(after: DataFrame, before: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    delivered = batch.select(key).distinct()
-    matched = before.select(key, F.lit(True).alias("matched")).join(delivered, key, "left_semi")
-    actions = (
-        delivered.unionByName(matched, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(F.when(F.max("matched"), "updated").otherwise("inserted").alias("action"))
-    )
-    return after.join(actions, key, "left").fillna({"action": "kept"})
+def _with_actions(table: KeyedTable, before: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The batch's rows are labelled and stored first; all others just pass by their ids.
+
+    In one plan, a task would hold the buffers of every join at once, and of every table that the
+    caller stacks on this one.
+    """
+    delivered = materialize(batch.select(key).distinct())
+    matched = with_keys(before.select(key), delivered, key).withColumn("action", F.lit("updated"))
+    merged = table.read(only=delivered).join(materialize(matched), key, "left")
+    kept = without_keys(table.read(), delivered, key).withColumn("action", F.lit("kept"))
+    return stack([kept, materialize(merged.fillna({"action": "inserted"}))])

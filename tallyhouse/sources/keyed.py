@@ -24,6 +24,7 @@ from tallyhouse.datasets import LOADED_AT, Dataset
 from tallyhouse.functions.times import DateFilter, date_of
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.joins import stack, with_keys, without_keys
+from tallyhouse.session import table_writer
 from tallyhouse.sources.buckets import bucket_count, read_buckets, write_buckets
 from tallyhouse.sources.files import MARK_WHEN_FINISHED, Folder
 from tallyhouse.sources.tables import conform, with_text_column
@@ -267,7 +268,7 @@ class KeyedTable:
         part = _Part(number, kind, buckets, label)
         target = (self.folder / part.name).create_as_own()
         if not buckets:
-            rows.write.options(**MARK_WHEN_FINISHED).parquet(target.path, "append")
+            table_writer(rows).options(**MARK_WHEN_FINISHED).parquet(target.path, "append")
             return part
         long_obsolete = self.obsolete_folders()
         order_by = _DATE if self.dated_by else self._bucket_column

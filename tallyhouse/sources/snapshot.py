@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.datasets import BATCH_AT, LOADED_AT, Dataset
-from tallyhouse.operators.dedup import current_rows
+from tallyhouse.datasets import AD_EVENTS, BATCH_AT, LOADED_AT, Dataset
+from tallyhouse.operators.dedup import current_rows, current_rows_in_place
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import stream_table
 
@@ -72,5 +73,15 @@ class Snapshot:
 
 
 def current(spark: SparkSession, data_dir: str, *datasets: Dataset) -> list[DataFrame]:
-    """The current rows of several datasets of a data folder."""
-    return [Snapshot(spark, data_dir).current(dataset) for dataset in datasets]
+    """The current rows of several datasets of a data folder, for analyses.
+
+    The ad events far outnumber the rest, so a large log of them is not shuffled whole.
+    """
+    snapshot = Snapshot(spark, data_dir)
+
+    def read(dataset: Dataset) -> DataFrame:
+        if dataset == AD_EVENTS and not fits_broadcast(log := snapshot.raw(dataset)):
+            return current_rows_in_place(log, dataset)
+        return snapshot.current(dataset)
+
+    return list(map(read, datasets))

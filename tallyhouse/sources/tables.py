@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructType
 from tallyhouse.datasets import LOADED_AT, Dataset
 from tallyhouse.functions.times import KEY_TIME_FORMAT, key_time_text, time_literal
 from tallyhouse.operators.skew import estimated_bytes
+from tallyhouse.session import table_writer
 from tallyhouse.sources.files import MARK_WHEN_FINISHED, Folder
 from tallyhouse.sources.workspace import materialized, small_frame
 
@@ -42,7 +43,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def store(rows: DataFrame, table: Folder) -> DataFrame:
     """Replace a table's contents with `rows`, and return the stored rows."""
-    rows.write.mode("overwrite").options(**MARK_WHEN_FINISHED).parquet(table.path)
+    table_writer(rows).mode("overwrite").options(**MARK_WHEN_FINISHED).parquet(table.path)
     return table.spark.read.schema(rows.schema).parquet(table.path)
 
 
@@ -68,7 +69,8 @@ def stream_table(
 def write_partitions(rows: DataFrame, table: Folder, column: str, *, keep_others: bool) -> None:
     """Write one folder per value of `column`; each task makes a file for every value it holds."""
     (
-        rows.write.mode("overwrite")
+        table_writer(rows)
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(column)
         .parquet(table.path)
