@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm import candidates, queries
+from tallyhouse.llm import candidates, line_dedup, queries
 from tallyhouse.llm.line_dedup import Likeness, are_alike, line_fingerprints
 from tallyhouse.sources.workspace import small_frame
 from tests.llm.corpora import ODD_ROWS, components, corpus, data_folder, prose, with_word
@@ -139,6 +139,27 @@ def test_shortcuts_decide_as_the_edit_distance_does(spark):
     assert_rows(lines.withColumn("alike", are_alike(lines.one, lines.other, 80)), expected)
 
 
+def test_bags_turn_down_unlike_lines_and_never_a_pair_within_the_edits(spark):
+    # Made-up lines, and copies of them with deliberate typos.
+    chance, pairs = random.Random(0), [("a", "b"), ("a" * 200, "a" * 70), ("ab" * 200, "b" * 250)]
+    for n in range(200):
+        edited = list(line := prose(n, chance.randint(1, 30)))
+        for _ in range(chance.randint(0, 8)):
+            at = chance.randint(1, len(edited))
+            edited[at : at + chance.randint(0, 1)] = chance.choices("aé漢😀 ", k=at % 2)
+        pairs.append((line, "".join(edited)))
+    cases = [(*pair, int(edit_distance(*pair)), True) for pair in pairs]
+    cases += [(prose(n, 40)[:80], prose(n + 50, 40)[:80], 16, False) for n in range(50)]
+    lines = [(text, text, len(text)) for text in {text for case in cases for text in case[:2]}]
+    lines = small_frame(spark, lines, "node string, text string, length int")
+    bags = line_dedup.letters_and_bags(lines).drop("letters")
+    found = small_frame(spark, cases, "one string, other string, edits int, passes boolean")
+    for side in ("one", "other"):
+        found = found.join(bags.toDF(side, f"{side}_bag"), side)
+    passes = line_dedup.bags_may_be_within(F.col("one_bag"), F.col("other_bag"), F.col("edits"))
+    assert_rows(found.select("one", "other", "edits", passes), cases)
+
+
 def test_long_lines_are_compared_only_where_they_differ(spark):
     """Neither quick bound finds its way back after the middle, and whole lines would take hours."""
     start, end = "ä " * 150_000, " ".join(f"w{n}" for n in range(60_000))
