@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import candidates, line_dedup, queries
 from tallyhouse.llm.line_dedup import Likeness, are_alike, line_fingerprints
-from tallyhouse.sources.workspace import small_frame
+from tallyhouse.sources.workspace import materialize, small_frame
 from tests.llm.corpora import ODD_ROWS, components, corpus, data_folder, prose, with_word
 from tests.support import assert_rows, rows_of
 
@@ -160,6 +160,28 @@ def test_bags_turn_down_unlike_lines_and_never_a_pair_within_the_edits(spark):
     assert_rows(found.select("one", "other", "edits", passes), cases)
 
 
+def test_crowded_tiles_are_taken_in_passes_that_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LEAST_SEATS_PER_PASS", 1)
+    texts = [f"{prose(n // 2, 10)} {n % 2}" for n in range(40)]
+    lines = [(n, text, len(text)) for n, text in enumerate(texts)]
+    seats = [(n // 2, n % 2 == 0, n, n, False) for n in range(40)]
+    seat_schema, stored = "tile long, probe boolean, node long, group long, mirrored boolean", []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    pairs = line_dedup._close_pairs(
+        small_frame(spark, lines, "node long, text string, length int"),
+        Likeness(),
+        store,
+        small_frame(spark, seats, seat_schema),
+    )
+    nodes = pairs.selectExpr("one.node AS one", "other.node AS other")
+    assert_rows(nodes, [(n, n + 1) for n in range(0, 40, 2)])
+    assert [rows.count() for rows in stored if rows.columns == pairs.columns] == [10, 10]
+
+
 def test_long_lines_are_compared_only_where_they_differ(spark):
     """Neither quick bound finds its way back after the middle, and whole lines would take hours."""
     start, end = "ä " * 150_000, " ".join(f"w{n}" for n in range(60_000))
