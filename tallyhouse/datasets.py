@@ -49,6 +49,11 @@ class Dataset:
     def attributes(self) -> list[str]:
         return self.columns[1:]
 
+    @property
+    def ids(self) -> list[str]:
+        """The key, and the columns that name a row of another dataset."""
+        return [name for name in self.columns if name.endswith("_id")]
+
     @property
     def precedence(self) -> list[str]:
         """The columns that decide between versions of an id: the greatest wins, null lowest."""

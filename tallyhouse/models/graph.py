@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.datasets import DATASETS, Dataset
 from tallyhouse.models import intermediate, marketing, products
-from tallyhouse.operators.dedup import current_rows
+from tallyhouse.operators.dedup import current_rows_in_buckets
 
 CAMPAIGN_DAYS = "int_campaign_performance"
 CAMPAIGN_DIMENSION = "dim_campaign"
@@ -37,7 +37,7 @@ def staging_name(dataset: Dataset) -> str:
 
 
 def _staging_model(dataset: Dataset) -> Model:
-    build = partial(current_rows, dataset=dataset)
+    build = partial(current_rows_in_buckets, dataset=dataset)
     return Model(staging_name(dataset), build, (raw_name(dataset),), "staging")
 
 

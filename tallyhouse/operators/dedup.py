@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.datasets import LOADED_AT, Dataset
 from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.ids import unpacked, with_packed, with_unpacked
 from tallyhouse.operators.bloom import BloomFilter
+from tallyhouse.operators.skew import fits_broadcast, hot_buckets, key_bucket
+from tallyhouse.sources.buckets import bucket_count
 from tallyhouse.sources.workspace import materialize
 
 
@@ -42,6 +45,22 @@ def current_rows(
     return top_per_key(log, [dataset.key, *within], order_by)
 
 
+def current_rows_in_buckets(log: DataFrame, dataset: Dataset) -> DataFrame:
+    """The same rows as `current_rows`, already dealt out as the buckets of a keyed table.
+
+    A large log is shuffled unsorted and with packed ids. Only the rows of hot ids are reduced
+    before that, so no task holds more than a bucket.
+    """
+    if fits_broadcast(log):
+        return current_rows(log, dataset)
+    buckets = bucket_count(log.sparkSession)
+    if hot := dict(hot_buckets(log, [dataset.key]).collect()):
+        is_hot = key_bucket([dataset.key]).isin(list(hot))
+        log = log.where(~is_hot).unionByName(current_rows(log.where(is_hot), dataset))
+    dealt = with_packed(log, *dataset.ids).repartition(buckets, unpacked(dataset.key))
+    return current_rows(with_unpacked(dealt, *dataset.ids), dataset)
+
+
 def current_rows_in_place(log: DataFrame, dataset: Dataset) -> DataFrame:
     """The same rows as `current_rows`, for readers that do not need them dealt out by id.
 

@@ -16,7 +16,7 @@ from tallyhouse.functions.times import DateFilter, among, date_of, month_of
 from tallyhouse.models.intermediate import campaign_days, platform_votes
 from tallyhouse.models.warehouse import Warehouse
 from tallyhouse.operators.calendar import dates_in
-from tallyhouse.operators.dedup import current_rows, current_rows_where
+from tallyhouse.operators.dedup import current_rows, current_rows_in_buckets, current_rows_where
 from tallyhouse.operators.joins import stack
 from tallyhouse.sources.keyed import SIGN
 from tallyhouse.sources.tables import DatedTable
@@ -57,7 +57,7 @@ def refresh_staging(warehouse: Warehouse, dataset: Dataset, *, inclusive: bool =
     if staging.exists() and recent.isEmpty():
         return
     if mark is None:
-        staging.replace(current_rows(recent, dataset))
+        staging.replace(current_rows_in_buckets(recent, dataset))
     elif dataset in ACTIVITY:
         staging.keep_greatest(recent, dataset.precedence)
     else:

@@ -157,7 +157,7 @@ def incremental_staging_upsert(
     """Upsert the conversion batches that pass the high-water mark; return the staging table."""
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir, "upsert")
     staging = Warehouse(out / "warehouse").staging(CONVERSIONS)
-    staging.create_if_missing(snapshot.current(CONVERSIONS))
+    staging.create_if_missing(snapshot.current_in_buckets(CONVERSIONS))
     landing = publish(snapshot, out / "landing", [CONVERSIONS])
     for batch in landing.batches(CONVERSIONS):
         merging.merge_batch_if_newer(staging, landing, batch)
@@ -211,6 +211,6 @@ def _stage_history(snapshot: Snapshot, tables: Mapping[Dataset, KeyedTable]) ->
     """Start those of the tables that do not exist yet with their dataset's current rows."""
 
     def stage(dataset: Dataset) -> None:
-        tables[dataset].create_if_missing(snapshot.current(dataset))
+        tables[dataset].create_if_missing(snapshot.current_in_buckets(dataset))
 
     concurrently(snapshot.spark, stage, tables)

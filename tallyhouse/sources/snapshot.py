@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.datasets import AD_EVENTS, BATCH_AT, LOADED_AT, Dataset
-from tallyhouse.operators.dedup import current_rows, current_rows_in_place
+from tallyhouse.operators.dedup import current_rows, current_rows_in_buckets, current_rows_in_place
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.sources.files import Folder
@@ -44,6 +44,10 @@ class Snapshot:
         """The current row of every id."""
         return current_rows(self.raw(dataset), dataset)
 
+    def current_in_buckets(self, dataset: Dataset) -> DataFrame:
+        """The same rows, for starting a keyed table."""
+        return current_rows_in_buckets(self.raw(dataset), dataset)
+
     def stream(self, *datasets: Dataset, files_per_trigger: int | None = None) -> DataFrame:
         """Raw logs, stacked into one stream: first their history, then every load that is added."""
         return stack(

@@ -32,7 +32,7 @@ def stream_raw_ingest(
     job = RawIngest(Warehouse(out / "warehouse"), AD_EVENTS)
     if not job.staging.exists():
         job.raw.import_history(snapshot.raw(AD_EVENTS))
-        job.staging.replace(snapshot.current(AD_EVENTS))
+        job.staging.replace(snapshot.current_in_buckets(AD_EVENTS))
     landing = publish(snapshot, out / "landing", [AD_EVENTS])
     return job.catch_up(landing.stream(AD_EVENTS, files_per_trigger))
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -64,13 +65,29 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the action's tasks read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, action))
+
+
+class Volume(NamedTuple):
+    rows: int
+    size: int
+
+
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> Volume:
+    """How many rows and bytes the action's tasks write to shuffles."""
+    stages = _stages(spark, action)
+    rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    return Volume(rows, sum(stage.shuffleWriteBytes() for stage in stages))
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     stages = range(first_stage, context.dagScheduler().nextStageId())
     known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 def write_file(path: Path, schema: pa.Schema, rows: Iterable[Sequence]) -> None:
