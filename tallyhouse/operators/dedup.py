@@ -65,14 +65,13 @@ def current_rows_in_place(log: DataFrame, dataset: Dataset) -> DataFrame:
     """The same rows as `current_rows`, for readers that do not need them dealt out by id.
 
     An id that was loaded once has no rival. The ids are counted by their hashes, and only the rows
-    of those that may repeat are shuffled.
+    of those that may repeat are shuffled, once however often the result is read.
     """
     id_hash = f"xxhash64({dataset.key})"
     repeated = log.groupBy(F.expr(id_hash).alias("id_hash")).count().where("count > 1")
-    rivals = BloomFilter.of(repeated, "id_hash")
-    rivals = rivals._replace(bits=materialize(rivals.bits))
-    single = rivals.failing(log, id_hash)
-    return single.unionByName(current_rows(rivals.passing(log, id_hash), dataset))
+    rivals = BloomFilter.of(repeated, "id_hash").stored()
+    winners = materialize(current_rows(rivals.passing(log, id_hash), dataset))
+    return rivals.failing(log, id_hash).unionByName(winners)
 
 
 def current_rows_where(log: DataFrame, dataset: Dataset, condition: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.datasets import DATASETS
 from tallyhouse.functions.columns import labels_where, or_zero
+from tallyhouse.functions.ids import unpacked, with_packed
 from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.models import graph
 from tallyhouse.models.intermediate import CAMPAIGN_DAY_KEYS
@@ -57,11 +58,9 @@ def _differences(name: str, stored: DataFrame, fresh: DataFrame, keys: Sequence[
     """Both sides meet in one aggregation, in which two null keys are equal."""
     values = {column: kind for column, kind in stored.dtypes if column not in keys}
     sides = {"stored": stored, "fresh": fresh}
-    paired = (
-        stack(rows.select(*keys, F.struct(*values).alias(side)) for side, rows in sides.items())
-        .groupBy(*keys)
-        .agg(*(F.max(side).alias(side) for side in sides))
-    )
+    both = stack(rows.select(*keys, F.struct(*values).alias(side)) for side, rows in sides.items())
+    by_key = with_packed(both, keys[0]).groupBy(*keys)
+    paired = by_key.agg(*(F.max(side).alias(side) for side in sides))
 
     def exact(side: str, column: str) -> Column:
         value = F.col(side)[column]
@@ -77,7 +76,7 @@ def _differences(name: str, stored: DataFrame, fresh: DataFrame, keys: Sequence[
     }
     return paired.select(
         F.lit(name).alias("model"),
-        F.col(keys[0]).alias("id"),
+        unpacked(keys[0]).alias("id"),
         (F.col("date") if "date" in keys else F.lit(None).cast("date")).alias("date"),
         drift.otherwise("changed").alias("drift"),
         labels_where(differing).alias("changed_columns"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.datasets import AD_EVENTS, Dataset
 from tallyhouse.functions.ids import with_packed, with_unpacked
 from tallyhouse.models.graph import MODELS
-from tallyhouse.operators.dedup import current_rows
+from tallyhouse.operators.dedup import current_rows, current_rows_in_place
 from tallyhouse.operators.skew import MIN_PART_ROWS_SETTING
 from tallyhouse.sources.workspace import materialize, small_frame
 from tests.support import assert_rows, rows_of, shuffled
@@ -66,3 +66,9 @@ def test_staging_reduces_a_hot_id_before_the_shuffle(cluster):
     log = log_of(cluster, AD_EVENTS, EVENTS, event_id=uuid_of("least(id DIV 2, 500)"))
     build, expected = MODELS["stg_ad_events"].build, rows_of(current_rows(log, AD_EVENTS))
     assert shuffled(cluster, lambda: assert_rows(build(log), expected)).rows < EVENTS / 10
+
+
+def test_rereading_the_current_rows_shuffles_no_versions_again(cluster):
+    log = log_of(cluster, AD_EVENTS, EVENTS, event_id=uuid_of("id % 15000"))
+    current, expected = current_rows_in_place(log, AD_EVENTS), rows_of(current_rows(log, AD_EVENTS))
+    assert shuffled(cluster, lambda: assert_rows(current, expected)).rows == 0
