@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.attribution.journeys import all_touches, traceable
 from tallyhouse.functions.columns import or_zero, present
+from tallyhouse.functions.ids import with_packed, with_unpacked
 from tallyhouse.functions.ratios import ratio
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.joins import grid_join, lookup, stack
@@ -25,6 +26,9 @@ from tallyhouse.sources.workspace import materialize
 _UNIT = ["user_id", "month"]
 _CELL = ["campaign", "stratum"]
 
+# A unit with more sales than this, and more campaigns too, is heavy: their pairs are not listed.
+MANY = 64
+
 
 def incremental_lift(
     events: DataFrame, conversions: DataFrame, campaigns: DataFrame, users: DataFrame
@@ -36,15 +40,16 @@ def incremental_lift(
     incremental ones if the campaign had no effect.
     """
     exposures = materialize(
-        all_touches(events)
+        with_packed(all_touches(events), "campaign_id", "user_id")
         .groupBy("campaign_id", "user_id", month_of("timestamp").alias("month"))
         .agg(F.count("*").alias("touches"), F.min("timestamp").alias("timestamp"))
     )
     # Ids are long, so campaigns, units and sales go by numbers, which storing them makes final.
     number = F.monotonically_increasing_id()
     sales = traceable(conversions).select("user_id", "timestamp", number.alias("sale"))
-    sales = materialize(sales.withColumn("month", month_of("timestamp")))
-    units = materialize(_units(exposures, sales, users).withColumn("unit", number))
+    sales = materialize(with_packed(sales, "user_id").withColumn("month", month_of("timestamp")))
+    units = _units(exposures, sales, with_packed(users, "user_id"))
+    units = materialize(units.withColumn("unit", number))
     shown = materialize(exposures.select("campaign_id").distinct().withColumn("campaign", number))
     numbered = lookup(exposures, shown, "campaign_id", spread_by=_UNIT, how="inner")
     moments = lookup(
@@ -59,19 +64,7 @@ def incremental_lift(
     bought = moments.where(present("sale")).select("sale", "unit", "stratum", "timestamp")
     touched = moments.where(present("campaign"))
     controls = materialize(_controls(units, touched))
-
-    # A touched unit is compared where it would be without the campaign, and is no control.
-    exposed = touched.select("campaign", "unit")
-    compared = touched.selectExpr(*exposed.columns, "timestamp", "stratum_without_one AS stratum")
-    barred = grid_join(bought, exposed, ["unit"], spread_by=("sale", "campaign"))
-    compared = _with_later_sales(compared, bought, ["unit"], "own")
-    compared = _with_later_sales(compared, bought, ["stratum"], "of_stratum")
-    compared = _with_later_sales(compared, barred, _CELL, "of_barred")
-    cells = compared.groupBy(*_CELL).agg(
-        F.count("*").alias("units"),
-        F.sum("own").alias("own"),
-        F.sum(F.col("of_stratum") - F.col("of_barred")).alias("of_controls"),
-    )
+    cells = _cells(touched, bought)
 
     def matched_sum(value: Column) -> Column:
         return or_zero(F.sum(F.when(F.col("controls") > 0, value)))
@@ -92,7 +85,40 @@ def incremental_lift(
         .withColumn("lift", ratio("incremental_conversions", "expected_conversions"))
     )
     names = campaigns.selectExpr("campaign_id", "name AS campaign_name", "channel")
-    return names.join(shown.join(effects, "campaign").drop("campaign"), "campaign_id", "right")
+    effects = with_unpacked(shown.join(effects, "campaign").drop("campaign"), "campaign_id")
+    return names.join(effects, "campaign_id", "right")
+
+
+def _cells(touched: DataFrame, bought: DataFrame) -> DataFrame:
+    """Per campaign and stratum, the compared `units`, their `own` later sales and the controls'.
+
+    A touched unit is compared where it would be without the campaign, and its sales are barred
+    from the controls'. They are listed once for each of its campaigns, unless it has many of both:
+    then each unit that is compared in one of its cells asks for their number.
+    """
+    columns = ["campaign", "unit", "timestamp", "stratum_without_one AS stratum"]
+    buyers, compared = touched.where("conversions > 0"), touched.selectExpr(*columns)
+    asking = [buyers.selectExpr(*columns, "true AS is_own")]
+    if not (heavy := buyers.where("is_heavy")).isEmpty():
+        heavy = materialize(heavy.selectExpr(*_CELL, "unit", "false AS is_own"))
+        moments = compared.drop("unit")
+        asking.append(lookup(moments, heavy, _CELL, spread_by="timestamp", how="inner"))
+    by_unit = _with_later_sales(stack(asking), bought, ["unit"], "later").selectExpr(
+        *_CELL, "IF(is_own, later, 0) AS own", "IF(is_own, 0, later) AS of_barred"
+    )
+    light = buyers.where("NOT is_heavy").select("campaign", "unit")
+    barred = grid_join(bought, light, ["unit"], spread_by=("sale", "campaign"))
+    compared = _with_later_sales(compared, bought, ["stratum"], "of_stratum")
+    compared = _with_later_sales(compared, barred, _CELL, "of_barred")
+    return (
+        stack([compared, by_unit.where("own + of_barred > 0")])
+        .groupBy(*_CELL)
+        .agg(
+            F.count("of_stratum").alias("units"),
+            or_zero(F.sum("own")).alias("own"),
+            (F.sum("of_stratum") - F.sum("of_barred")).alias("of_controls"),
+        )
+    )
 
 
 def _units(exposures: DataFrame, sales: DataFrame, users: DataFrame) -> DataFrame:
@@ -121,7 +147,8 @@ def _units(exposures: DataFrame, sales: DataFrame, users: DataFrame) -> DataFram
     seen = F.col("campaigns")
     strata = {"stratum": stratum(seen), "stratum_without_one": stratum(seen - 1)}
     units = monthly.withColumns(strata).where("is_member")
-    return units.select("user_id", "month", "conversions", *strata)
+    is_heavy = (F.least("conversions", "campaigns") > MANY).alias("is_heavy")
+    return units.select("user_id", "month", "conversions", is_heavy, *strata)
 
 
 def _size_class(count: Column) -> Column:

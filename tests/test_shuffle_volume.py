@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.datasets import AD_EVENTS, Dataset
+from tallyhouse.datasets import AD_EVENTS, CONVERSIONS, Dataset
 from tallyhouse.functions.ids import with_packed, with_unpacked
+from tallyhouse.learning import lift, queries
 from tallyhouse.models.graph import MODELS
 from tallyhouse.operators.dedup import current_rows, current_rows_in_place
 from tallyhouse.operators.skew import MIN_PART_ROWS_SETTING
@@ -72,3 +73,23 @@ def test_rereading_the_current_rows_shuffles_no_versions_again(cluster):
     log = log_of(cluster, AD_EVENTS, EVENTS, event_id=uuid_of("id % 15000"))
     current, expected = current_rows_in_place(log, AD_EVENTS), rows_of(current_rows(log, AD_EVENTS))
     assert shuffled(cluster, lambda: assert_rows(current, expected)).rows == 0
+
+
+def test_lift_does_not_pair_all_sales_of_a_user_with_all_campaigns(cluster):
+    events = log_of(cluster, AD_EVENTS, 500, user_id="'u'")
+    sales = log_of(cluster, CONVERSIONS, 500, user_id="'u'")
+    campaigns = small_frame(cluster, [], "campaign_id string, name string, channel string")
+    users = cluster.sql("SELECT 'u' AS user_id, '' AS segment, date(NULL) AS signup_date")
+
+    def estimate() -> None:
+        result = lift.incremental_lift(events, sales, campaigns, users)
+        assert materialize(result).where("exposed_units = 1").count() == 500
+
+    assert shuffled(cluster, estimate).rows < 500 * 500 / 5
+
+
+def test_lift_is_the_same_whichever_units_are_heavy(spark, shop_dirs, monkeypatch):
+    data_dir = str(shop_dirs / "sf0.01")
+    expected = rows_of(queries.campaign_incremental_lift(spark, data_dir))
+    monkeypatch.setattr(lift, "MANY", 1)
+    assert_rows(queries.campaign_incremental_lift(spark, data_dir), expected)
