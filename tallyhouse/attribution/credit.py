@@ -11,6 +11,7 @@ from tallyhouse.attribution import journeys
 from tallyhouse.attribution.journeys import LOOKBACK
 from tallyhouse.functions.columns import named, or_zero, present
 from tallyhouse.functions.events import is_click
+from tallyhouse.functions.ids import unpacked, with_packed
 from tallyhouse.functions.ratios import ratio
 from tallyhouse.functions.times import micros_between, slot_start
 from tallyhouse.operators.as_of import as_of_join
@@ -93,9 +94,10 @@ def _payments(ranges: DataFrame) -> DataFrame:
 def time_decay(events: DataFrame, conversions: DataFrame) -> DataFrame:
     """Each conversion's credit per campaign of its journey; a touch's weight halves weekly."""
     # Ids are long. A touch's only serves to spread a hot key, and a conversion goes by a number.
-    touched = events.withColumn("event_id", F.hash("event_id"))
+    touched = with_packed(events, "user_id", "campaign_id")
+    touched = touched.withColumn("event_id", F.hash("event_id"))
     ids = {"given_id": F.col("conversion_id"), "conversion_id": F.monotonically_increasing_id()}
-    bought = materialize(journeys.traceable(conversions).withColumns(ids))
+    bought = materialize(with_packed(journeys.traceable(conversions), "user_id").withColumns(ids))
     touches, sales = journeys.find_journeys(touched, bought)
     ledger = materialize(journeys.encounters(touches, sales, "campaign_id").drop("revenue"))
     weights = materialize(_decayed_weights(ledger, touches))
@@ -104,7 +106,7 @@ def time_decay(events: DataFrame, conversions: DataFrame) -> DataFrame:
     credit = F.col("weight") / F.col("total")
     return lookup(weights, totals, "conversion_id", spread_by="campaign_id").select(
         F.col("given_id").alias("conversion_id"),
-        "campaign_id",
+        unpacked("campaign_id").alias("campaign_id"),
         "touches",
         credit.alias("credit"),
         (credit * F.col("revenue")).alias("credited_revenue"),

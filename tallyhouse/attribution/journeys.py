@@ -21,8 +21,10 @@ from tallyhouse.functions.columns import or_zero, present
 from tallyhouse.functions.events import is_touch
 from tallyhouse.functions.times import slot_of
 from tallyhouse.models.intermediate import with_channel
+from tallyhouse.operators.bloom import BloomFilter
 from tallyhouse.operators.joins import grid_join, lookup, stack
 from tallyhouse.operators.running import running
+from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.sources.workspace import materialize
 
 LOOKBACK = timedelta(days=30)
@@ -76,7 +78,8 @@ def find_journeys(
 def _touches_in_windows(events: DataFrame, conversions: DataFrame) -> DataFrame:
     """The touches that lie in any window, each once.
 
-    A touch does if a conversion follows in its own block, or soon enough in the next.
+    A touch does if a conversion follows in its own block, or soon enough in the next. Those with
+    no conversion in either are not shuffled, but for a few.
     """
     blocks = F.posexplode(F.array(block(), block() - 1)).alias("blocks_ahead", "block")
     is_own = F.col("blocks_ahead") == 0
@@ -91,6 +94,10 @@ def _touches_in_windows(events: DataFrame, conversions: DataFrame) -> DataFrame:
     )
     touches = all_touches(events)
     placed = touches.withColumn("block", block())
+    if not fits_broadcast(covered):
+        covered = materialize(covered)
+        keys = "user_id, block"
+        placed = BloomFilter.of(covered, keys).passing(placed, keys)
     return (
         lookup(placed, covered, ["user_id", "block"], spread_by="event_id", how="inner")
         .where("timestamp <= until OR timestamp >= since")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.attribution import credit
 from tallyhouse.datasets import AD_EVENTS, CONVERSIONS, Dataset
 from tallyhouse.functions.ids import with_packed, with_unpacked
 from tallyhouse.learning import lift, queries
@@ -93,3 +94,12 @@ def test_lift_is_the_same_whichever_units_are_heavy(spark, shop_dirs, monkeypatc
     expected = rows_of(queries.campaign_incremental_lift(spark, data_dir))
     monkeypatch.setattr(lift, "MANY", 1)
     assert_rows(queries.campaign_incremental_lift(spark, data_dir), expected)
+
+
+def test_time_decay_does_not_shuffle_the_touches_of_users_who_never_buy(cluster):
+    events, sales = log_of(cluster, AD_EVENTS, 5 * EVENTS), log_of(cluster, CONVERSIONS, 100)
+
+    def attribute() -> None:
+        assert_rows(credit.time_decay(events, sales).select("touches", "credit"), [(1, 1.0)] * 100)
+
+    assert shuffled(cluster, attribute).rows < EVENTS
