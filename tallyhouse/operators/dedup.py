@@ -53,7 +53,7 @@ def current_rows_in_buckets(log: DataFrame, dataset: Dataset) -> DataFrame:
     """
     if fits_broadcast(log):
         return current_rows(log, dataset)
-    buckets = bucket_count(log.sparkSession)
+    buckets = bucket_count(log)
     if hot := dict(hot_buckets(log, [dataset.key]).collect()):
         is_hot = key_bucket([dataset.key]).isin(list(hot))
         log = log.where(~is_hot).unionByName(current_rows(log.where(is_hot), dataset))

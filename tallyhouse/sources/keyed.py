@@ -263,7 +263,7 @@ class KeyedTable:
             rows = rows.where(f"IF({self.id_column} IS NULL, {failure}, true)")
         if self.dated_by is not None:
             rows = rows.withColumn(_DATE, date_of(self.dated_by))
-        buckets = bucket_count(self.folder.spark) if kind in (_BASE, _FOLD) else 0
+        buckets = bucket_count(rows) if kind in (_BASE, _FOLD) else 0
         number = 1 + max((_Part.named(name).number for name in self.folder.names()), default=0)
         part = _Part(number, kind, buckets, label)
         target = (self.folder / part.name).create_as_own()

@@ -12,6 +12,8 @@ from tallyhouse.learning import lift, queries
 from tallyhouse.models.graph import MODELS
 from tallyhouse.operators.dedup import current_rows, current_rows_in_place
 from tallyhouse.operators.skew import MIN_PART_ROWS_SETTING
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.workspace import materialize, small_frame
 from tests.support import assert_rows, rows_of, shuffled
 
@@ -103,3 +105,16 @@ def test_time_decay_does_not_shuffle_the_touches_of_users_who_never_buy(cluster)
         assert_rows(credit.time_decay(events, sales).select("touches", "credit"), [(1, 1.0)] * 100)
 
     assert shuffled(cluster, attribute).rows < EVENTS
+
+
+def test_a_larger_log_gets_more_buckets_and_not_larger_ones(cluster, tmp_path):
+    cluster.conf.set("spark.tallyhouse.bucketBytes", "50000")
+
+    def largest_bucket(size: int) -> int:
+        table = KeyedTable.of(AD_EVENTS, Folder(cluster, str(tmp_path / str(size))))
+        table.replace(MODELS["stg_ad_events"].build(log_of(cluster, AD_EVENTS, size)))
+        files = table.read().selectExpr("input_file_name() AS file").toPandas().file
+        assert len(files) == size
+        return files.value_counts().max()
+
+    assert largest_bucket(EVENTS) < 1.5 * largest_bucket(EVENTS // 4)
