@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_false, or_zero, present
 from tallyhouse.functions.events import is_click, is_impression
+from tallyhouse.functions.ids import unpacked, with_packed
 from tallyhouse.functions.times import date_of
 from tallyhouse.learning.classifier import fit_classifier, with_probability
 from tallyhouse.operators.as_of import as_of_join
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.bloom import BloomFilter
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.sources.workspace import materialize
 
 CLICK_DELAY = timedelta(minutes=2)
@@ -27,6 +29,7 @@ FEATURES = ["channel", "segment", "platform"]
 CORRECTION_SPREAD = 0.3
 
 _CONTACT = ("campaign_id", "user_id")
+_IDS = ("event_id", *_CONTACT)
 
 
 def click_probabilities(
@@ -36,7 +39,7 @@ def click_probabilities(
     examples = impressions = materialize(_with_next_click(events, cutoff))
     traits = {"campaign_id": (campaigns, "channel"), "user_id": (users, "segment")}
     for key, (table, trait) in traits.items():
-        known = table.select(key, trait)
+        known = materialize(with_packed(table.select(key, trait), key))
         examples = lookup(examples, known, key, spread_by="id_hash", census=impressions)
     examples = materialize(examples)
     clicked_in_time = or_false(F.col("clicked_on") < cutoff)
@@ -53,7 +56,7 @@ def click_probabilities(
         odds_factor *= F.exp(or_zero(f"{key}_correction"))
     for_click, against = F.col("chance") * odds_factor, 1 - F.col("chance")
     return scored.select(
-        "event_id",
+        unpacked("event_id").alias("event_id"),
         present("clicked_on").alias("clicked"),
         (for_click / (for_click + against)).alias("click_probability"),
     )
@@ -63,13 +66,18 @@ def _with_next_click(events: DataFrame, cutoff: date) -> DataFrame:
     """Each impression, with the date of the user's click on that campaign straight after it.
 
     Only those that are to be scored keep their id. A short `id_hash` is enough to spread hot keys.
+    Where the user never clicked on the campaign, an impression is hardly ever shuffled.
     """
     placed = events.where(present(*_CONTACT, "timestamp")).withColumn("id_hash", F.hash("event_id"))
     scored_id = F.when(date_of("timestamp") >= cutoff, F.col("event_id")).alias("event_id")
     shared = ["id_hash", *_CONTACT, "timestamp"]
+    shown = placed.where(is_impression()).select(scored_id, *shared, "platform")
+    clicks, contact = placed.where(is_click()).select(*shared), ", ".join(_CONTACT)
+    ever_clicked = BloomFilter.of(clicks, contact).stored()
+    ignored = with_packed(ever_clicked.failing(shown, contact), *_IDS)
     followed = as_of_join(
-        placed.where(is_impression()).select(scored_id, *shared, "platform"),
-        placed.where(is_click()).select(*shared),
+        with_packed(ever_clicked.passing(shown, contact), *_IDS),
+        with_packed(clicks, *_CONTACT),
         _CONTACT,
         at=F.col("timestamp"),
         candidate_time="timestamp",
@@ -78,7 +86,7 @@ def _with_next_click(events: DataFrame, cutoff: date) -> DataFrame:
         within=CLICK_DELAY,
     )
     dates = {"shown_on": date_of("timestamp"), "clicked_on": date_of("click.timestamp")}
-    return followed.withColumns(dates).drop("timestamp", "click")
+    return stack([followed, ignored]).withColumns(dates).drop("timestamp", "click")
 
 
 def _corrections(fitted: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.attribution import credit
 from tallyhouse.datasets import AD_EVENTS, CONVERSIONS, Dataset
 from tallyhouse.functions.ids import with_packed, with_unpacked
-from tallyhouse.learning import lift, queries
+from tallyhouse.learning import clicks, lift, queries
 from tallyhouse.models.graph import MODELS
 from tallyhouse.operators.dedup import current_rows, current_rows_in_place
 from tallyhouse.operators.skew import MIN_PART_ROWS_SETTING
@@ -118,3 +118,14 @@ def test_a_larger_log_gets_more_buckets_and_not_larger_ones(cluster, tmp_path):
         return files.value_counts().max()
 
     assert largest_bucket(EVENTS) < 1.5 * largest_bucket(EVENTS // 4)
+
+
+def test_impressions_of_a_campaign_that_the_user_never_clicked_are_not_shuffled(cluster):
+    shown = log_of(cluster, AD_EVENTS, EVENTS)
+    events = shown.union(log_of(cluster, AD_EVENTS, 100, event_type="'click'"))
+
+    def label() -> None:
+        days = clicks._with_next_click(events, queries.TRAINING_CUTOFF).toPandas().clicked_on
+        assert (len(days), days.count()) == (EVENTS, 100)
+
+    assert shuffled(cluster, label).rows < EVENTS / 10
