@@ -13,11 +13,13 @@ from pyspark.sql.types import StructType
 from tallyhouse.datasets import LOADED_AT
 from tallyhouse.functions.columns import ColumnOrName, or_zero, present
 from tallyhouse.functions.events import count_touches
+from tallyhouse.functions.ids import with_packed, with_unpacked
 from tallyhouse.functions.money import from_cents, sum_amounts, sum_cents
 from tallyhouse.functions.times import date_of, month_of
 from tallyhouse.models import measures
 from tallyhouse.models.measures import MEASURES, measures_as, roll_up
 from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.skew import fits_broadcast
 
 CAMPAIGN_DAY_KEYS = ("campaign_id", "date")
 
@@ -39,19 +41,24 @@ def campaign_days(events: DataFrame, conversions: DataFrame) -> DataFrame:
     bought = conversions.where(present("campaign_id", "timestamp")).select(
         *shared, "revenue", F.lit(False).alias("is_event")
     )
-    return (
-        stack([seen, bought])
-        .groupBy(*CAMPAIGN_DAY_KEYS)
-        .agg(
-            *count_touches(),
-            F.count_if(~F.col("is_event")).alias("conversions"),
-            from_cents(sum_cents("revenue")).alias("revenue"),
-            F.max(LOADED_AT).alias(LOADED_AT),
-            F.max("is_event").alias("has_event"),
-        )
-        .where("has_event")
-        .drop("has_event")
+    days = _per_campaign_and(
+        "date",
+        stack([seen, bought]),
+        *count_touches(),
+        F.count_if(~F.col("is_event")).alias("conversions"),
+        from_cents(sum_cents("revenue")).alias("revenue"),
+        F.max(LOADED_AT).alias(LOADED_AT),
+        F.max("is_event").alias("has_event"),
     )
+    return days.where("has_event").drop("has_event")
+
+
+def _per_campaign_and(key: str, activity: DataFrame, *aggregates: Column) -> DataFrame:
+    """In a large table, a task sees few rows of each group, so most are shuffled: these packed."""
+    if fits_broadcast(activity):
+        return activity.groupBy("campaign_id", key).agg(*aggregates)
+    groups = with_packed(activity, "campaign_id").groupBy("campaign_id", key)
+    return with_unpacked(groups.agg(*aggregates), "campaign_id")
 
 
 def campaign_dimension(campaigns: DataFrame, events: DataFrame) -> DataFrame:
@@ -61,9 +68,9 @@ def campaign_dimension(campaigns: DataFrame, events: DataFrame) -> DataFrame:
 
 def platform_votes(events: DataFrame, weight: ColumnOrName | None = None) -> DataFrame:
     """The `count` of ad events per campaign and platform, or the sum of their `weight`."""
-    ballot = ("campaign_id", "platform")
+    ballots = events.where(present("campaign_id", "platform"))
     votes = F.count("*") if weight is None else F.sum(weight)
-    return events.where(present(*ballot)).groupBy(*ballot).agg(votes.alias("count"))
+    return _per_campaign_and("platform", ballots, votes.alias("count"))
 
 
 def with_elected_platform(campaigns: DataFrame, votes: DataFrame) -> DataFrame:

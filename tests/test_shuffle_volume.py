@@ -10,6 +10,7 @@ from tallyhouse.datasets import AD_EVENTS, CONVERSIONS, Dataset
 from tallyhouse.functions.ids import with_packed, with_unpacked
 from tallyhouse.learning import clicks, lift, queries
 from tallyhouse.models.graph import MODELS
+from tallyhouse.models.intermediate import campaign_days
 from tallyhouse.operators.dedup import current_rows, current_rows_in_place
 from tallyhouse.operators.skew import MIN_PART_ROWS_SETTING
 from tallyhouse.sources.files import Folder
@@ -129,3 +130,8 @@ def test_impressions_of_a_campaign_that_the_user_never_clicked_are_not_shuffled(
         assert (len(days), days.count()) == (EVENTS, 100)
 
     assert shuffled(cluster, label).rows < EVENTS / 10
+
+
+def test_campaign_days_shuffle_less_than_the_text_of_the_ids(cluster):
+    events, sales = log_of(cluster, AD_EVENTS, EVENTS), log_of(cluster, CONVERSIONS, 100)
+    assert shuffled(cluster, lambda: materialize(campaign_days(events, sales))).size < 30 * EVENTS
