@@ -122,8 +122,8 @@ def _confirm(
     texts = possibly_among(keyed_texts(docs).toDF("node", "text"), tiles, "node")
     seated = tiles.join(store(top_per_key(texts, ["node"], ["node"])), "node")
     ordered = seated.repartition("tile").sortWithinPartitions("tile", F.desc("probe"))
-    seats = ordered.drop("node", "mirrored")
-    return map_partitions(seats, compare, f"one {KEY_TYPE}, other {KEY_TYPE}")
+    rows = ordered.drop("node", "mirrored")
+    return map_partitions(rows, compare, f"one {KEY_TYPE}, other {KEY_TYPE}")
 
 
 def _links(tile: Iterable[_Seat], min_percent: int) -> Iterator[tuple[dict, dict]]:
