@@ -122,7 +122,7 @@ def _confirm(
     texts = possibly_among(keyed_texts(docs).toDF("node", "text"), tiles, "node")
     seated = tiles.join(store(top_per_key(texts, ["node"], ["node"])), "node")
     ordered = seated.repartition("tile").sortWithinPartitions("tile", F.desc("probe"))
-    rows = ordered.drop("node", "mirrored")
+    rows = ordered.select("tile", "probe", "group", "text")
     return map_partitions(rows, compare, f"one {KEY_TYPE}, other {KEY_TYPE}")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import candidates, line_dedup, queries
+from tallyhouse.llm.corpus import scratch_tables
 from tallyhouse.llm.line_dedup import Likeness, are_alike, line_fingerprints
 from tallyhouse.sources.workspace import materialize, small_frame
 from tests.llm.corpora import ODD_ROWS, components, corpus, data_folder, prose, with_word
@@ -182,6 +183,55 @@ def test_crowded_tiles_are_taken_in_passes_that_lose_no_pair(spark, monkeypatch)
     assert [rows.count() for rows in stored if rows.columns == pairs.columns] == [10, 10]
 
 
+def test_unlike_lines_with_a_common_passage_never_leave_their_tile(spark):
+    # Made-up lines that end in one passage; only the last is a near copy, of the first.
+    texts = [f"{prose(n, 40)[:120]} {prose(99, 30)}" for n in range(40)]
+    texts.append(with_word(texts[0], 3, "zwölf"))
+    lines = [(n, text, len(text)) for n, text in enumerate(texts)]
+    seats = [(0, probe, n, n, True) for n in range(len(texts)) for probe in (True, False)]
+    seat_schema = "tile long, probe boolean, node long, group long, mirrored boolean"
+    pairs = line_dedup._close_pairs(
+        small_frame(spark, lines, "node long, text string, length int"),
+        Likeness(),
+        materialize,
+        small_frame(spark, seats, seat_schema),
+    )
+    assert_rows(pairs.selectExpr("one.node AS one", "other.node AS other"), [(0, 40)])
+
+
+def meetings_and_roots(spark, buckets: list[range], alike: str) -> tuple[list[list], dict]:
+    """The pairs compared at each step, and the groups, if the SQL condition `alike` links nodes."""
+    steps = []
+
+    def confirm(tiles):
+        probes, others = tiles.where("probe").alias("one"), tiles.where("NOT probe").alias("other")
+        met = probes.join(others, "tile").where(candidates.must_meet(tiles))
+        steps.append([tuple(sorted(row)) for row in met.select("one.node", "other.node").collect()])
+        return met.where(alike).selectExpr("one.group AS one", "other.group")
+
+    entries = [(bucket, node) for bucket, nodes in enumerate(buckets) for node in nodes]
+    with scratch_tables(spark) as store:
+        rows = small_frame(spark, entries, "bucket long, node long")
+        return steps, dict(candidates.linked_groups(rows, confirm, store).collect())
+
+
+def test_strays_meet_exactly_once_in_all_the_buckets_they_share(spark, monkeypatch):
+    monkeypatch.setattr(candidates, "TILE_SIDE", 8)
+    buckets = [range(first, first + 30) for first in range(12)]
+    steps, roots = meetings_and_roots(spark, buckets, "false")
+    assert sorted(steps[-1]) == sorted({pair for each in buckets for pair in combinations(each, 2)})
+    assert roots == {}
+
+
+def test_near_copies_that_are_unlike_their_hub_cost_linear_work(spark):
+    """The hub is the greatest node. Node 0 is like a single other one, and is linked even so."""
+    low, high = "least(one.node, other.node)", "greatest(one.node, other.node)"
+    alike = f"IF({low} = 0, {high} = 777, {high} < 1999)"
+    steps, roots = meetings_and_roots(spark, [range(2_000)], alike)
+    assert roots == dict.fromkeys(range(1, 1_999), 0)
+    assert sum(map(len, steps)) < 25 * 2_000
+
+
 def test_long_lines_are_compared_only_where_they_differ(spark):
     """Neither quick bound finds its way back after the middle, and whole lines would take hours."""
     start, end = "ä " * 150_000, " ".join(f"w{n}" for n in range(60_000))
