@@ -199,6 +199,20 @@ def test_unlike_lines_with_a_common_passage_never_leave_their_tile(spark):
     assert_rows(pairs.selectExpr("one.node AS one", "other.node AS other"), [(0, 40)])
 
 
+def test_tiles_of_few_bytes_are_still_compared_in_many_tasks(at_scale):
+    texts = [f"{prose(n // 2, 10)} {n % 2}" for n in range(40)]
+    lines = [(n, text, len(text)) for n, text in enumerate(texts)]
+    seats = [(n // 2, n % 2 == 0, n, n, False) for n in range(40)]
+    seat_schema = "tile long, probe boolean, node long, group long, mirrored boolean"
+    pairs = line_dedup._close_pairs(
+        small_frame(at_scale, lines, "node long, text string, length int"),
+        Likeness(),
+        materialize,
+        small_frame(at_scale, seats, seat_schema),
+    )
+    assert_rows(pairs.select(F.spark_partition_id()).distinct(), [(0,), (1,), (2,)])
+
+
 def meetings_and_roots(spark, buckets: list[range], alike: str) -> tuple[list[list], dict]:
     """The pairs compared at each step, and the groups, if the SQL condition `alike` links nodes."""
     steps = []
