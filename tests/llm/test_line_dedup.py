@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -254,6 +255,36 @@ def test_long_lines_are_compared_only_where_they_differ(spark):
     assert_rows(lines.select(are_alike(lines.one, lines.other, 80)), [(True,)])
 
 
+def test_a_long_line_with_edits_all_over_is_matched_in_linear_time(spark):
+    """The edit distance of these two lines takes minutes."""
+    # A made-up line without spaces, and a copy of it with deliberate typos.
+    line = prose(0, 40_000, "天地玄黄宇宙洪荒日月").replace(" ", "")
+    copy = "".join(c if at % 50 else "x" * (at % 3) for at, c in enumerate(line))
+    lines = small_frame(spark, [(line, copy)], "one string, other string")
+    started = time.monotonic()
+    assert_rows(lines.select(are_alike(lines.one, lines.other, 80)), [(True,)])
+    assert time.monotonic() - started < 30
+
+
+def test_no_bound_misjudges_lines_around_a_common_passage(spark):
+    # Made-up lines that differ at both ends, many by about the allowed edits.
+    chance, cases = random.Random(0), []
+    for n in range(600):
+        letters = chance.choice(["ab", "abcdefghijklmnop", "aé漢😀"])
+        passage = prose(n, chance.randint(1, 50), letters)
+        ends = [chance.choices(letters, k=chance.randint(0, len(passage) // 3)) for _ in range(4)]
+        pair = [passage.join(map("".join, each)) for each in (ends[:2], ends[2:])]
+        cases.append((*pair, int(edit_distance(*pair))))
+    expected = [(*case, 5 * case[2] <= max(map(len, case[:2])), True, True) for case in cases]
+    assert 100 < sum(row[3] for row in expected) < 500
+
+    lines = small_frame(spark, cases, "one string, other string, edits int")
+    one, other, edits = map(F.col, lines.columns)
+    lower_holds = line_dedup.may_be_within(*map(line_dedup.letter_bytes, (one, other)), edits)
+    upper_holds = line_dedup._anchored_edits(one, other, edits) >= edits
+    assert_rows(lines.select("*", are_alike(one, other, 80), lower_holds, upper_holds), expected)
+
+
 @pytest.mark.parametrize("min_percent", [50, 80, 100])
 def test_common_ends_may_overlap_or_be_the_whole_line(spark, min_percent):
     texts = ["aaaa", "aaaaa", "aaaaaaa", "aaéaa", "éaaaa", "aaaa😀", "ababa", "aba", "b"]
