@@ -247,6 +247,70 @@ def test_near_copies_that_are_unlike_their_hub_cost_linear_work(spark):
     assert sum(map(len, steps)) < 25 * 2_000
 
 
+def test_buckets_with_the_same_items_count_once_and_none_loses_an_item(at_scale):
+    lone = [(n,) for n in range(500)]
+    shared = [tuple(range(5_000)), *((n, n + 1) for n in range(500))]
+    buckets = list(enumerate(lone + shared * 3))
+    entries = [(bucket, node) for bucket, nodes in buckets for node in nodes]
+    rows = small_frame(at_scale, entries, "bucket long, node long")
+    with scratch_tables(at_scale) as store:
+        shares = [rows.where(f"bucket % 2 = {n}") for n in range(2)]
+        members = candidates.in_distinct_buckets(shares, store)
+        found = members.groupBy("bucket", "size").agg(F.sort_array(F.collect_list("node")))
+        assert sorted(rows_of(found.drop("bucket"))) == sorted(zip(map(len, shared), shared))
+
+
+def test_a_hot_bucket_is_spread_over_all_tasks(at_scale):
+    session, loads = at_scale.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def store(rows):
+        if rows.columns == ["bucket", "node"]:
+            loads.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return materialize(rows)
+
+    entries = small_frame(session, [(7, n) for n in range(6_000)], "bucket long, node long")
+    candidates.in_distinct_buckets([entries], store)
+    assert sum(loads) == 6_000
+    assert max(loads) < 2_500
+
+
+def test_lines_that_meet_few_others_get_no_bags(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "letters_and_bags", lambda _: pytest.fail("bags were built"))
+    texts = [f"{prose(n // 2, 10)} {n % 2}" for n in range(40)]
+    lines = [(n, text, len(text)) for n, text in enumerate(texts)]
+    seats = [(n // 4, n % 4 == 0, n, n, False) for n in range(40)]
+    seat_schema = "tile long, probe boolean, node long, group long, mirrored boolean"
+    pairs = line_dedup._close_pairs(
+        small_frame(spark, lines, "node long, text string, length int"),
+        Likeness(),
+        materialize,
+        small_frame(spark, seats, seat_schema),
+    )
+    nodes = pairs.selectExpr("one.node AS one", "other.node AS other")
+    assert_rows(nodes, [(n, n + 1) for n in range(0, 40, 4)])
+
+
+def gram_minima(text: str, size: int) -> list[int]:
+    ring = f"{text} {text[:10]}"
+    grams = {ring[at : at + size].encode("utf-32-be") for at in range(len(text) + 1)}
+    hashes = np.array([xxh64_intdigest(gram, seed=42) >> 32 for gram in grams], np.uint32)
+    factors = random.Random(0).sample(range(1, 2**31, 2), 64)
+    return [int((hashes * np.uint32(factor)).min()) & 65535 for factor in factors]
+
+
+def test_lines_of_any_length_are_signed_whole_in_linear_time(spark):
+    sizes = {prose(0, 9, "aé漢😀")[:36]: (4, 6), prose(1, 40): (8,), prose(2, 200_000): (10,)}
+    lines = [(n, text, len(text)) for n, text in enumerate(sizes)]
+    expected = [(n, size, *gram_minima(text, size)) for n, text, _ in lines for size in sizes[text]]
+    rows = materialize(small_frame(spark, lines, "node long, text string, length int"))
+    started = time.monotonic()
+    signatures = line_dedup._gram_signatures(rows, Likeness())
+    assert_rows(signatures.select("node", "size", *map(line_dedup._minhash, range(64))), expected)
+    assert time.monotonic() - started < 30
+
+
 def test_long_lines_are_compared_only_where_they_differ(spark):
     """Neither quick bound finds its way back after the middle, and whole lines would take hours."""
     start, end = "ä " * 150_000, " ".join(f"w{n}" for n in range(60_000))
